@@ -3,6 +3,18 @@
 from tests.compare import ask, assert_matches, assert_unique_ids, cases
 from tillhouse.analytics import buyers, buyers_sql, firms, firms_sql, ratings, ratings_sql
 from tillhouse.audits import integrity, integrity_sql, source, source_sql
+from tillhouse.drilldowns import (
+    assortment,
+    assortment_sql,
+    directories,
+    directories_sql,
+    earnings,
+    earnings_sql,
+    intake,
+    intake_sql,
+    sales,
+    sales_sql,
+)
 from tillhouse.plans import (
     dimensions,
     dimensions_sql,
@@ -101,11 +113,54 @@ LOADS = {
     incremental_load.warehouse_incremental_load: incremental_load_sql.LOAD_LOG,
     incremental_load.incremental_load_resume: incremental_load_sql.RECONCILIATION,
     relational.database_fact_transfer: relational_sql.FACTS_WITH_PRODUCT_NAMES,
+    relational.customers_from_database: relational_sql.CUSTOMERS,
+    relational.deliveries_to_database: intake_sql.LOADABLE_SALES,
+    full_load.warehouse_refresh: full_load_sql.ROWS_BEFORE_AND_AFTER,
+    publishing.publish_product_ratings: product_sql.REVIEWED_PRODUCTS,
     revenue.stream_monthly_revenue: revenue_sql.MONTHLY_SALES,
     revenue.stream_country_daily_revenue: revenue_sql.DAILY_SALES_BY_COUNTRY,
     customers.stream_customer_upsert: merges_sql.DELIVERED_CUSTOMERS,
 }
 
+DRILLDOWNS = {
+    assortment.brand_ratings: assortment_sql.BRAND_RATINGS,
+    assortment.clearance_list: assortment_sql.CLEARANCE_LIST,
+    assortment.current_stock: assortment_sql.CURRENT_STOCK,
+    assortment.expiring_stock: assortment_sql.EXPIRING_STOCK,
+    assortment.last_sales: assortment_sql.LAST_SALES,
+    assortment.price_coverage: assortment_sql.PRICE_COVERAGE,
+    assortment.product_catalog: assortment_sql.PRODUCT_CATALOG,
+    assortment.realised_prices: assortment_sql.REALISED_PRICES,
+    directories.people_on_file: directories_sql.PEOPLE_ON_FILE,
+    directories.pet_owners: directories_sql.PET_OWNERS,
+    directories.seller_directory: directories_sql.SELLER_DIRECTORY,
+    directories.store_directory: directories_sql.STORE_DIRECTORY,
+    directories.supplier_contacts: directories_sql.SUPPLIER_CONTACTS,
+    earnings.best_and_worst_month: earnings_sql.BEST_AND_WORST_MONTH,
+    earnings.cross_border_revenue: earnings_sql.CROSS_BORDER_REVENUE,
+    earnings.revenue_by_brand: earnings_sql.REVENUE_BY_BRAND,
+    earnings.seller_ranking: earnings_sql.SELLER_RANKING,
+    earnings.store_assortments: earnings_sql.STORE_ASSORTMENTS,
+    earnings.store_trends: earnings_sql.STORE_TRENDS,
+    earnings.yearly_growth: earnings_sql.YEARLY_GROWTH,
+    intake.delivered_sales: intake_sql.LOADABLE_SALES,
+    intake.delivery_periods: intake_sql.DELIVERY_PERIODS,
+    intake.email_addresses: intake_sql.EMAIL_ADDRESSES,
+    intake.ignored_supplier_changes: intake_sql.IGNORED_SUPPLIER_CHANGES,
+    intake.postal_code_coverage: intake_sql.POSTAL_CODE_COVERAGE,
+    intake.resent_sales: intake_sql.RESENT_SALES,
+    intake.store_matches: intake_sql.STORE_MATCHES,
+    intake.supplier_city_matches: intake_sql.SUPPLIER_CITY_MATCHES,
+    intake.unreadable_numbers: intake_sql.UNREADABLE_NUMBERS,
+    sales.discounted_sales: sales_sql.DISCOUNTED_SALES,
+    sales.first_purchases: sales_sql.FIRST_PURCHASES,
+    sales.irregular_sales: sales_sql.IRREGULAR_SALES,
+    sales.largest_sales: sales_sql.LARGEST_SALES,
+    sales.price_quantity_correlation: sales_sql.PRICE_QUANTITY_CORRELATION,
+    sales.sales_ledger: sales_sql.SALES_LEDGER,
+    sales.sales_without_copies: sales_sql.SALES_WITHOUT_COPIES,
+}
+
 WITH_ASSIGNED_IDS = {
     dimensions.dim_country: dimensions_sql.COUNTRIES,
     dimensions.dim_state: dimensions_sql.STATES,
@@ -122,6 +177,7 @@ WITH_ASSIGNED_IDS = {
     dimensions.dim_pet: dimensions_sql.PETS,
     dimensions.dim_store: dimensions_sql.STORES,
     merges.merge_lookups: merges_sql.NEW_LOOKUPS,
+    merges.merge_country: merges_sql.MERGED_COUNTRIES,
     merges.merge_city: merges_sql.NEW_CITIES,
     merges.merge_supplier: merges_sql.MERGED_SUPPLIERS,
     merges.merge_store: merges_sql.MERGED_STORES,
@@ -129,7 +185,7 @@ WITH_ASSIGNED_IDS = {
 }
 
 
-@cases(REPORTS | AUDITS | LOADS)
+@cases(REPORTS | AUDITS | LOADS | DRILLDOWNS)
 def test_result_equals_the_statement(spark, data_dir, job, statement):
     assert_matches(job(spark, data_dir), data_dir, statement)
 
@@ -150,6 +206,12 @@ def test_facts_refer_to_the_store_that_they_name(spark, data_dir):
     assert set(named) <= set(dimensions.dim_store(spark, data_dir).select(key).collect())
 
 
-def test_most_reviewed_products_come_in_order(spark, data_dir):
-    rows = quality.quality_most_reviewed_products(spark, data_dir).collect()
-    assert rows == ask(data_dir, quality_sql.MOST_REVIEWED)[1]
+@cases(
+    {
+        quality.quality_most_reviewed_products: quality_sql.MOST_REVIEWED,
+        assortment.clearance_list: assortment_sql.CLEARANCE_LIST,
+        sales.largest_sales: sales_sql.LARGEST_SALES,
+    }
+)
+def test_rows_come_in_the_order_of_the_statement(spark, data_dir, job, statement):
+    assert job(spark, data_dir).collect() == ask(data_dir, statement)[1]

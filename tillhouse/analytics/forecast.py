@@ -73,7 +73,8 @@ def backtest(monthly: DataFrame) -> DataFrame:
         .join(calendar, "month")
     )
     fitted = _with_shares(grid)
-    expected = F.col("share") * F.col("level") + _persistence(fitted) * F.col("last_deviation")
+    recurring = _persistence(fitted) * F.zeroifnull("last_deviation")
+    expected = F.col("share") * F.col("level") + recurring
     forecast = F.coalesce(expected * growth**_DAMPING, "last_year_cents") / 100
     return fitted.where(F.col("month") >= first_test).select(
         "product_category",
@@ -93,8 +94,11 @@ def _yearly_growth(past: Mapping[int, int]) -> float:
 def _seasonal_level(past: Mapping[int, int], month: int, growth: float) -> float | None:
     """The chain's revenue in this month of the last two years, at last year's size."""
     last, older = past.get(month - _YEAR), past.get(month - 2 * _YEAR)
-    if last is None or older is None:
-        return last and float(last)
+    if last is None:
+        # With under a year of history there is no season to learn, only a level.
+        return float(median(past.values())) if past and month - _YEAR < min(past) else None
+    if older is None:
+        return float(last)
     ratio = min(max(older * growth / last, 1 - _OLDER_YEAR_BAND), 1 + _OLDER_YEAR_BAND)
     return last * (1 + ratio) / 2
 

@@ -68,7 +68,9 @@ def _centres(scaled: DataFrame, segments: int) -> list[list[float]]:
         return [[0.0] * len(_FEATURES)]
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="weight", maxIter=50, tol=0.01, seed=seed).fit(points)
+        # The block solver fails when there are fewer different points than segments.
+        means = KMeans(k=segments, weightCol="weight", maxIter=50, tol=0.01, solver="row")
+        return means.setSeed(seed).fit(points)
 
     models = map_concurrently(scaled.sparkSession, fit, range(_STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

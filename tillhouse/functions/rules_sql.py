@@ -38,9 +38,9 @@ def _half_even(dividend: str, divisor: str) -> str:
     return f"({whole} + ({twice_rest} + {whole} % 2 > {divisor})::int)"
 
 
-def mean(amount: str) -> str:
+def mean(amount: str, per: str = "") -> str:
     """A mean of money, half away from zero to six places and then half even to two."""
-    count = f"nullif(count({amount}), 0)"
+    count = f"nullif({per or f'count({amount})'}, 0)"
     millionths = f"(2 * (abs(sum({amount})) * 1000000)::hugeint + {count}) // (2 * {count})"
     cents = f"sign(sum({amount})) * {_half_even(millionths, '10000')}"
     return f"(({cents})::decimal(20,0) * 0.01)::decimal(18,2)"

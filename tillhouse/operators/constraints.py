@@ -21,18 +21,20 @@ def _stacked(tables: Tables, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     )
 
 
-def incomplete_rows(tables: Tables, required: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per table that has rows, the ``broken_rows`` that lack a required value.
+def incomplete_rows(
+    tables: Tables, required: Mapping[str, Sequence[str]], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per table and group of its rows, the ``broken_rows`` that lack a required value.
 
     As this check sees every row, it also reports ``row_count`` and the highest id, ``last_id``.
     """
     lacking = {
-        name: ["id", " OR ".join(f"{column} IS NULL" for column in columns) + " AS lacking"]
+        name: ["id", *by, " OR ".join(f"{column} IS NULL" for column in columns) + " AS lacking"]
         for name, columns in required.items()
     }
     return (
         _stacked(tables, lacking)
-        .groupBy("table_name")
+        .groupBy("table_name", *by)
         .agg(
             F.count_if("lacking").alias("broken_rows"),
             F.count("*").alias("row_count"),
@@ -41,16 +43,17 @@ def incomplete_rows(tables: Tables, required: Mapping[str, Sequence[str]]) -> Da
     )
 
 
-def repeated_ids(tables: Tables) -> DataFrame:
+def repeated_ids(tables: Tables, within: Mapping[str, str]) -> DataFrame:
     """Per table, the ``broken_rows`` whose id another row already has.
 
+    For a table listed in ``within``, only rows that agree in that integer column are compared.
     Ids are folded into 64-bit masks before the shuffle. Fact ids come in long runs, so a fact
     table sends one row per 64 facts.
     """
     masks = (
-        _stacked(tables, dict.fromkeys(tables, ["id"]))
+        _stacked(tables, {name: ["id", f"{within.get(name, 0)} AS scope"] for name in tables})
         .where("id IS NOT NULL")
-        .groupBy("table_name", F.shiftright("id", 6))
+        .groupBy("table_name", "scope", F.shiftright("id", 6))
         .agg(F.expr("count(*) - bit_count(bit_or(shiftleft(1L, int(id & 63)))) AS surplus"))
     )
     return masks.where("surplus > 0").groupBy("table_name").agg(F.expr("sum(surplus) broken_rows"))

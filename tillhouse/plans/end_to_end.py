@@ -5,16 +5,16 @@ from pyspark.sql import SparkSession
 from tillhouse.plans.full_load import load_export
 from tillhouse.plans.publishing import publish_reports
 from tillhouse.settings import require
-from tillhouse.warehouse.loading import Load
+from tillhouse.warehouse.validation import Findings
 
 
-def export_to_reports(spark: SparkSession, source: str, warehouse: str, reports: str) -> Load:
+def export_to_reports(spark: SparkSession, source: str, warehouse: str, reports: str) -> Findings:
     """Rebuild the warehouse from a CSV export, then the 18 reports from that warehouse.
 
     If the load fails or is refused, the earlier reports stay as they are.
     """
     require(source=source, warehouse=warehouse, reports=reports)
-    load = load_export(spark, source, warehouse)
-    if load.accepted:
+    findings = load_export(spark, source, warehouse)
+    if findings.sound:
         publish_reports(spark, warehouse, reports)
-    return load
+    return findings

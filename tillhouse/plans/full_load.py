@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tillhouse.model.records import CUSTOMER_COLUMNS, NUMBER_TYPES, PRODUCT_COLUMNS
 from tillhouse.model.tables import FACT, TABLES
 from tillhouse.operators.lookups import look_up
-from tillhouse.plans.incremental_load import LOAD_LOG
 from tillhouse.plans.staging import STAGING, stage_export, stage_typed
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.inputs import read_flat_sales
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.store import TableFiles, TableStore
-from tillhouse.warehouse.loading import Load, load_records, start_empty
+from tillhouse.warehouse.loading import apply, copy_warehouse, prepare, start_empty
 from tillhouse.warehouse.stored import Warehouse
+from tillhouse.warehouse.validation import Findings
 
 _SUMMARY_SCHEMA = "table_name string, row_count bigint, violations bigint, published boolean"
 
@@ -48,31 +48,30 @@ def create_warehouse(store: TableStore) -> None:
     """Publish the 17 tables with their declared types and no rows."""
     draft = store.begin()
     start_empty(draft)
-    draft.tables.pop(LOAD_LOG, None)
     draft.tables.update({name: TableFiles(table.schema) for name, table in TABLES.items()})
     draft.commit()
 
 
-def rebuild(store: TableStore, records: DataFrame) -> Load:
+def rebuild(store: TableStore, records: DataFrame) -> Findings:
     """Replace all 17 tables with those of the raw or typed records, or none if a check fails."""
     draft = store.begin()
     start_empty(draft)
-    draft.tables.pop(LOAD_LOG, None)
-    load = load_records(draft, records)
-    if load.accepted:
+    changes = prepare(draft, records)
+    if changes.findings.sound:
+        apply(draft, changes)
         draft.commit()
     else:
         draft.discard()
-    return load
+    return changes.findings
 
 
-def load_export(spark: SparkSession, source: str, target: str) -> Load:
+def load_export(spark: SparkSession, source: str, target: str) -> Findings:
     """Stage a CSV export and rebuild the warehouse from it."""
     staged = stage_export(spark, source, target)
     return rebuild(TableStore(spark, target), staged)
 
 
-def load_typed(records: DataFrame, target: str) -> Load:
+def load_typed(records: DataFrame, target: str) -> Findings:
     """Store raw records as the typed staging table and rebuild the warehouse from that table."""
     with_text = records.withColumns({f"{name}_text": F.col(name) for name in _TIE_BREAKERS})
     staged = stage_typed(with_text, target)
@@ -80,14 +79,12 @@ def load_typed(records: DataFrame, target: str) -> Load:
     return rebuild(TableStore(records.sparkSession, target), ordered_by_text)
 
 
-def load_summary(store: TableStore, load: Load) -> DataFrame:
+def load_summary(store: TableStore, findings: Findings) -> DataFrame:
     """The rows and violations of the staging table and of each table that a full load wrote."""
-    tables = [(n, c.rows_offered, c.violations, load.accepted) for n, c in load.tables.items()]
-    staging = (
-        store.current()
-        .read(STAGING)
-        .select(F.lit(STAGING), F.count("*"), F.lit(0), F.lit(load.accepted))
-    )
+    rows, published = findings.row_counts, findings.sound
+    tables = [(name, rows[name], findings.violations[name], published) for name in TABLES]
+    staged = store.current().read(STAGING)
+    staging = staged.select(F.lit(STAGING), F.count("*"), F.lit(0), F.lit(published))
     return small_frame(store.spark, tables, _SUMMARY_SCHEMA).union(staging)
 
 
@@ -102,6 +99,17 @@ def sales_with_names(warehouse: Warehouse) -> DataFrame:
     return named.select(*own, *(name for names in _SALE_NAMES.values() for name in names))
 
 
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a copy of a data folder's warehouse with one built from its raw records.
+
+    Returns each table's rows before and after. A refused load leaves them as they were.
+    """
+    store = copy_warehouse(spark, data_dir, scratch_path(spark, "warehouse"))
+    before = Warehouse(store.current()).row_counts().withColumnRenamed("row_count", "rows_before")
+    rebuild(store, read_flat_sales(spark, data_dir))
+    return before.join(Warehouse(store.current()).row_counts(), "table_name")
+
+
 def warehouse_load_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty warehouse from typed staging and read each sale back through its references.
 

@@ -1,6 +1,41 @@
-"""The sales of a freshly loaded warehouse in DuckDB SQL."""
+"""A freshly loaded warehouse in DuckDB SQL: the sizes of its tables, and its sales."""
 
+from tillhouse.model.tables import TABLES
+from tillhouse.plans import dimensions_sql
 from tillhouse.plans.dimensions_sql import CUSTOMERS, FACTS, PRODUCTS, SELLERS, SUPPLIERS
+from tillhouse.plans.incremental_load_sql import STORED_ROWS
+
+_MEMBERS = {
+    "country": dimensions_sql.COUNTRIES,
+    "state": dimensions_sql.STATES,
+    "city": dimensions_sql.CITIES,
+    "supplier": SUPPLIERS,
+    "product": PRODUCTS,
+    "pet_breed": dimensions_sql.PET_BREEDS,
+    "pet": dimensions_sql.PETS,
+    "customer": CUSTOMERS,
+    "seller": SELLERS,
+    "store": dimensions_sql.STORES,
+    "fact_sales": FACTS,
+}
+_BUILT_ROWS = " UNION ALL ".join(f"SELECT '{name}' FROM ({rows})" for name, rows in _MEMBERS.items())
+
+BUILT_TABLES = f"""
+WITH built AS (SELECT dim_name FROM ({dimensions_sql.PRODUCT_LOOKUPS}) UNION ALL {_BUILT_ROWS}),
+nameless AS (SELECT count(*) FROM ({PRODUCTS}) WHERE name IS NULL)
+SELECT table_name, (SELECT count(*) FROM built WHERE dim_name = table_name) AS row_count,
+    if(table_name = 'product', (FROM nameless), 0) AS violations, (FROM nameless) = 0 AS published
+FROM (SELECT unnest({list(TABLES)}) AS table_name)
+"""
+
+ROWS_BEFORE_AND_AFTER = f"""
+WITH stored_rows (stored_in) AS ({STORED_ROWS})
+SELECT table_name, rows_before, if(published, row_count, rows_before) AS row_count
+FROM (
+    SELECT *, (SELECT count(*) FROM stored_rows WHERE stored_in = table_name) AS rows_before
+    FROM ({BUILT_TABLES})
+)
+"""
 
 SALES_WITH_NAMES = f"""
 WITH products AS ({PRODUCTS})

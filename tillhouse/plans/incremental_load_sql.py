@@ -24,7 +24,8 @@ _UPSERTS = " UNION ALL ".join(
     for entity in ("product", "customer", "seller")
 )
 
-_STORED_ROWS = " UNION ALL ".join(
+# The name of its table for every stored row.
+STORED_ROWS = "SELECT dim_name FROM wh_lookup UNION ALL " + " UNION ALL ".join(
     f"SELECT '{table}' FROM wh_{table.removesuffix('_sales')}"
     for table in "country city supplier product customer seller store fact_sales".split()
 )
@@ -41,7 +42,7 @@ changes (table_name, batch_no, is_new) AS (
     UNION ALL SELECT 'fact_sales', batch_no, true FROM ({DELIVERED_SALES})
     UNION ALL {_UPSERTS}
 ),
-stored_rows (stored_in) AS (SELECT dim_name FROM wh_lookup UNION ALL {_STORED_ROWS}),
+stored_rows (stored_in) AS ({STORED_ROWS}),
 entries AS (
     SELECT batch_no, table_name, loaded, count(*) FILTER (is_new) AS rows_added,
         count(*) FILTER (NOT is_new) AS rows_updated

@@ -14,7 +14,7 @@ from tillhouse.operators.merging import union_all
 from tillhouse.sources.inputs import read_staged_batches
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.store import TableStore
-from tillhouse.warehouse.loading import copy_warehouse, load_records
+from tillhouse.warehouse.loading import apply, copy_warehouse, prepare
 from tillhouse.warehouse.stored import Warehouse
 
 # How each small dimension fills the columns of the common list; the others are null.
@@ -29,10 +29,7 @@ _LISTED_AS = {
 def merge_tables(store: TableStore, deliveries: DataFrame, *tables: str) -> Warehouse:
     """Merge deliveries into some tables, as if by ascending ``batch_no`` but in a single pass."""
     draft = store.begin()
-    load = load_records(draft, deliveries, with_ancestors(*tables), check_ids_only=True)
-    if not load.accepted:
-        draft.discard()
-        raise RuntimeError(f"no unused ids were found for the new rows: {load.tables}")
+    apply(draft, prepare(draft, deliveries, with_ancestors(*tables), check_ids_only=True))
     return Warehouse(draft.commit())
 
 
@@ -60,6 +57,11 @@ def merge_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([listed(table) for table in _LISTED_AS])
 
 
+def merge_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All countries after adding the unseen ones. Stored rows keep their ids."""
+    return _with_origin(_merged(spark, data_dir, "country").spelled_out("country"))
+
+
 def merge_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that the deliveries add. One without a state is not added a second time."""
     return _merged(spark, data_dir, "city").spelled_out("city").dropna(subset="batch_no")

@@ -12,12 +12,18 @@ from tillhouse.plans.dimensions_sql import (
     SUPPLIER_VALUES,
 )
 
-_STORED_CITIES = """
+STORED_CITIES = """
 SELECT c.id, [c.name, s.name, n.name] AS place
 FROM wh_city c JOIN wh_country n ON n.id = c.country_id LEFT JOIN wh_lookup s ON s.id = c.state_id
 WHERE c.state_id IS NULL OR s.id IS NOT NULL
 """
 
+STORED_STORES = f"""
+SELECT s.id AS known_id, s.name AS known_name, s.location AS known_location, c.place
+FROM wh_store s LEFT JOIN ({STORED_CITIES}) c ON c.id = s.city_id
+WHERE c.id IS NOT NULL OR NOT EXISTS (FROM wh_city WHERE id = s.city_id)
+"""
+
 
 def _deciding(key: str, batch_order: str, columns: tuple[str, ...]) -> str:
     order = f"b.batch_no {batch_order}, {ascending('b.id', *(f'b.{name}' for name in columns))}"
@@ -72,6 +78,12 @@ ANTI JOIN known ON member IS NOT DISTINCT FROM [dim_name, name, country, pet_typ
 WHERE name IS NOT NULL GROUP BY ALL
 """
 
+MERGED_COUNTRIES = f"""
+SELECT id AS stored_id, NULL::int AS batch_no, name FROM wh_country
+UNION ALL
+SELECT NULL, batch_no, name FROM ({NEW_LOOKUPS}) WHERE dim_name = 'country'
+"""
+
 NEW_CITIES = f"""
 WITH offers (name, state, country, batch_no) AS (
     SELECT store_city, nullif(store_state, ''), store_country, batch_no FROM staged_batches
@@ -79,7 +91,7 @@ WITH offers (name, state, country, batch_no) AS (
     SELECT supplier_city, NULL, supplier_country, batch_no FROM staged_batches
 )
 SELECT name, state, country, min(batch_no) AS batch_no
-FROM offers ANTI JOIN ({_STORED_CITIES}) ON place IS NOT DISTINCT FROM [name, state, country]
+FROM offers ANTI JOIN ({STORED_CITIES}) ON place IS NOT DISTINCT FROM [name, state, country]
 WHERE name IS NOT NULL AND country IS NOT NULL GROUP BY ALL
 """
 
@@ -98,11 +110,7 @@ WHERE supplier_name IS NOT NULL
 """
 
 MERGED_STORES = f"""
-WITH known AS (
-    SELECT s.name AS known_name, s.location AS known_location, c.place
-    FROM wh_store s LEFT JOIN ({_STORED_CITIES}) c ON c.id = s.city_id
-    WHERE c.id IS NOT NULL OR NOT EXISTS (FROM wh_city WHERE id = s.city_id)
-)
+WITH known AS ({STORED_STORES})
 SELECT id AS stored_id, NULL::int AS batch_no, name, location, phone, email,
     {_name("wh_city", "city_id")} AS city, {_name("wh_lookup", "state_id")} AS state,
     {_name("wh_country", "country_id")} AS country
@@ -118,15 +126,20 @@ WHERE store_name IS NOT NULL
 
 DELIVERED_CUSTOMERS = _latest("sale_customer_id", CUSTOMER_VALUES, records.CUSTOMER_COLUMNS)
 
+STORED_PRODUCTS = f"""
+SELECT t.id, t.name, {_name("wh_lookup", "pet_category_id")} AS pet_category,
+    {_name("wh_lookup", "category_id")} AS category, {_name("wh_lookup", "brand_id")} AS brand,
+    {_name("wh_lookup", "material_id")} AS material, {_name("wh_lookup", "color_id")} AS color,
+    {_name("wh_lookup", "size_id")} AS size,
+    s.name AS supplier_name, s.email AS supplier_email, s.phone AS supplier_phone,
+    quantity, weight, rating, reviews, release_date, expiry_date, description
+FROM wh_product t LEFT JOIN wh_supplier s ON s.id = t.supplier_id
+"""
+
 UPSERTED_PRODUCTS = f"""
 {_latest("sale_product_id", PRODUCT_VALUES, records.PRODUCT_COLUMNS)}
 UNION ALL
-SELECT t.id, t.name, {_name("wh_lookup", "pet_category_id")}, {_name("wh_lookup", "category_id")},
-    {_name("wh_lookup", "brand_id")}, {_name("wh_lookup", "material_id")},
-    {_name("wh_lookup", "color_id")}, {_name("wh_lookup", "size_id")}, s.name, s.email, s.phone,
-    quantity, weight, rating, reviews, release_date, expiry_date, description, NULL
-FROM wh_product t LEFT JOIN wh_supplier s ON s.id = t.supplier_id
-ANTI JOIN staged_batches ON sale_product_id = t.id
+SELECT p.*, NULL FROM ({STORED_PRODUCTS}) p ANTI JOIN staged_batches ON sale_product_id = p.id
 """
 
 UPSERTED_CUSTOMERS = f"""
@@ -149,7 +162,7 @@ FROM wh_seller t ANTI JOIN staged_batches ON sale_seller_id = t.id
 APPENDED_FACTS = f"""
 WITH stores AS (
     SELECT min(s.id) AS stored_store_id, s.name, s.location, c.place
-    FROM wh_store s JOIN ({_STORED_CITIES}) c ON c.id = s.city_id GROUP BY ALL
+    FROM wh_store s JOIN ({STORED_CITIES}) c ON c.id = s.city_id GROUP BY ALL
 )
 SELECT batch_no, sale_date, sale_customer_id AS customer_id, sale_seller_id AS seller_id,
     sale_product_id AS product_id, stored_store_id, sale_quantity AS quantity,

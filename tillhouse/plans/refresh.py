@@ -1,6 +1,6 @@
 """Bringing reports up to date with deliveries, without reading old facts again for each one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import to_cents, to_money
@@ -20,8 +20,7 @@ _CHANGES_SCHEMA = (
     "revenue_added decimal(18,2), revenue decimal(18,2)"
 )
 
-# Notes in the store: the folder that holds each month, and the deliveries already counted.
-_MONTH_FOLDERS = "month_folders"
+# The note in the store that lists the deliveries already counted.
 _APPLIED = "monthly_revenue_batches"
 
 
@@ -36,8 +35,10 @@ def refresh_monthly_revenue(
     """
     if MONTHLY_REVENUE not in store.current():
         draft = store.begin()
+        draft.tables[MONTHLY_REVENUE] = TableFiles(_REPORT_SCHEMA)
+        draft.tables[MONTHLY_CHANGES] = TableFiles(_CHANGES_SCHEMA)
+        draft.notes[_APPLIED] = []
         _replace_months(draft, totals.by_month.withColumn("revenue", to_money("cents")))
-        draft.tables[MONTHLY_CHANGES], draft.notes[_APPLIED] = TableFiles(_CHANGES_SCHEMA), []
         draft.commit()
 
     pending = deliveries.where(~F.col("batch_no").isin(store.current().notes[_APPLIED]))
@@ -46,14 +47,23 @@ def refresh_monthly_revenue(
         .groupBy("batch_no", *year_and_month("sale_date"))
         .agg(F.count("*").alias("sales_added"), F.sum(to_cents("total_price")).alias("cents"))
     )
-    for (batch_no,) in sorted(additions.select("batch_no").distinct().collect()):
-        _apply_batch(store.begin(), additions.where(F.col("batch_no") == batch_no), batch_no)
+    touched = additions.groupBy("batch_no").agg(F.collect_list(_month_label())).collect()
+    for batch_no, months in sorted(touched):
+        draft = store.begin()
+        _add_sales(draft, additions.where(F.col("batch_no") == batch_no), months)
+        draft.notes[_APPLIED] = [*draft.notes[_APPLIED], batch_no]
+        draft.commit()
     return store.current()
 
 
-def _apply_batch(draft: Draft, additions: DataFrame, batch_no: int) -> None:
+def _month_label() -> Column:
+    return F.concat_ws("-", *MONTH).alias("month")
+
+
+def _add_sales(draft: Draft, additions: DataFrame, months: list[str]) -> None:
+    stored = draft.tables[MONTHLY_REVENUE].partitions("month", *months).read(draft.spark)
     earlier = F.coalesce(to_cents("revenue"), F.lit(0))
-    changes = additions.join(draft.snapshot().read(MONTHLY_REVENUE), list(MONTH), "left").select(
+    changes = additions.join(stored, list(MONTH), "left").select(
         "batch_no",
         *MONTH,
         "sales_added",
@@ -63,15 +73,12 @@ def _apply_batch(draft: Draft, additions: DataFrame, batch_no: int) -> None:
     logged = draft.write(MONTHLY_CHANGES, changes)
     draft.attach(MONTHLY_CHANGES, logged)
     _replace_months(draft, logged.read(draft.spark))
-    draft.notes[_APPLIED] = [*draft.notes[_APPLIED], batch_no]
-    draft.commit()
 
 
 def _replace_months(draft: Draft, months: DataFrame) -> None:
-    labelled = months.select(*MONTH, "revenue", F.format_string("%04d-%02d", *MONTH).alias("month"))
-    written = draft.write_partitions(MONTHLY_REVENUE, labelled, "month")
-    folders = draft.notes[_MONTH_FOLDERS] = draft.notes.get(_MONTH_FOLDERS, {}) | written
-    draft.tables[MONTHLY_REVENUE] = TableFiles(_REPORT_SCHEMA, tuple(folders.values()))
+    labelled = months.select(*MONTH, "revenue", _month_label())
+    written = draft.write(MONTHLY_REVENUE, labelled, partition_by="month")
+    draft.tables[MONTHLY_REVENUE] = draft.tables[MONTHLY_REVENUE].with_partitions(written)
 
 
 def category_revenue_change(totals: SalesTotals, deliveries: DataFrame) -> DataFrame:

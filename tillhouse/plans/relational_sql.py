@@ -1,5 +1,7 @@
 """What must come back from a database unchanged, in DuckDB SQL."""
 
+CUSTOMERS = "SELECT * FROM wh_customer"
+
 FACTS_WITH_PRODUCT_NAMES = """
 SELECT f.*, p.name AS product_name FROM wh_fact f LEFT JOIN wh_product p ON p.id = f.product_id
 """

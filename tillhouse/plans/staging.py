@@ -7,15 +7,15 @@ only its own few columns.
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import with_values
 from tillhouse.model.records import NUMBER_TYPES, SALE_REQUIRES
-from tillhouse.operators.merging import absent_from
 from tillhouse.settings import require
 from tillhouse.sources import csv_files
 from tillhouse.sources.csv_export import read_export
 from tillhouse.sources.inputs import read_flat_sales
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.scratch import materialize, scratch_path
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.members import rejects
 
@@ -44,12 +44,18 @@ def import_files(spark: SparkSession, source: str, target: str) -> Import:
     The verdict on every file is published with it, as the table ``file_audit``.
     """
     require(source=source, target=target)
-    files, draft = csv_files.read_files(spark, source), TableStore(spark, target).begin()
-    verdicts = csv_files.file_names(files).join(csv_files.audit(files), "file_name", "full")
-    draft.replace(FILE_AUDIT, verdicts.fillna({"status": csv_files.BAD_HEADER}))
-    refused = draft.snapshot().read(FILE_AUDIT).where(f"status != '{csv_files.OK}'")
-    draft.replace(STAGING, csv_files.parse(absent_from(files, refused, ["file_name"])))
-    return Import(draft.commit().read(STAGING), refused)
+    records, draft = csv_files.read_folder(spark, source), TableStore(spark, target).begin()
+    verdicts = materialize(csv_files.audit(records))
+    draft.replace(STAGING, _without_folder(csv_files.parse(records, verdicts)))
+    listed = csv_files.list_folder(spark, source).join(_without_folder(verdicts), "file_name", "left")
+    draft.replace(FILE_AUDIT, listed.drop("column_order").fillna({"status": csv_files.BAD_HEADER}))
+    published = draft.commit()
+    refused = published.read(FILE_AUDIT).where(F.col("status") != csv_files.OK)
+    return Import(published.read(STAGING), refused)
+
+
+def _without_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("file_name", F.substring_index("file_name", "/", -1))
 
 
 def stage_typed(records: DataFrame, target: str) -> DataFrame:

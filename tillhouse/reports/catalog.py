@@ -12,11 +12,15 @@ from tillhouse.reports.totals import SalesTotals
 
 @dataclass(frozen=True)
 class Report:
-    """A report table. Its ``sort_key`` is the storage order, which need not be a ranking."""
+    """A report table. Its ``sort_key`` is the storage order, which need not be a ranking.
+
+    The rows of a ``ranked`` report were sorted when they were numbered, and are not shuffled again.
+    """
 
     name: str
     build: Callable[[SalesTotals], DataFrame]
     sort_key: tuple[str, ...]
+    ranked: bool = False
 
 
 def _by_name(*reports: Report) -> dict[str, Report]:
@@ -56,10 +60,10 @@ REPORTS = _by_name(
 
 # One wide table per theme, which answers all three of its questions.
 THEMES = _by_name(
-    Report("product_sales_mart", product.product_theme, ("sales_rank",)),
-    Report("customer_sales_mart", customer.customer_theme, ("spending_rank",)),
+    Report("product_sales_mart", product.product_theme, ("sales_rank",), ranked=True),
+    Report("customer_sales_mart", customer.customer_theme, ("spending_rank",), ranked=True),
     Report("time_sales_mart", period.time_theme, MONTH),
-    Report("store_sales_mart", store.store_theme, ("revenue_rank",)),
-    Report("supplier_sales_mart", supplier.supplier_theme, ("revenue_rank",)),
-    Report("product_quality_mart", quality.quality_theme, ("reviews_rank",)),
+    Report("store_sales_mart", store.store_theme, ("revenue_rank",), ranked=True),
+    Report("supplier_sales_mart", supplier.supplier_theme, ("revenue_rank",), ranked=True),
+    Report("product_quality_mart", quality.quality_theme, ("reviews_rank",), ranked=True),
 )

@@ -1,8 +1,15 @@
 """Strict reading, and writing, of a CSV export of sale records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.model.records import RECORD_COLUMNS
+from tillhouse.sources import csv_files, csv_records
+from tillhouse.sources.scratch import materialize
+
+# Spark's own reader is several times cheaper per byte but gives each file to one task. Above this
+# size, that task would hold up the whole load.
+ONE_TASK_BYTES = 2**30
 
 # A header, quoted line breaks, doubled quotes, and white space that belongs to the value.
 _DIALECT = {
@@ -14,23 +21,36 @@ _DIALECT = {
 }
 
 
-class BadHeader(ValueError):
-    """A CSV export does not have the 50 columns of a sale record."""
+class BadExport(ValueError):
+    """A CSV export does not consist of sale records."""
 
 
-def read_export(spark: SparkSession, source: str) -> DataFrame:
+def read_export(spark: SparkSession, source: str, max_bytes: int = ONE_TASK_BYTES) -> DataFrame:
     """The records of a CSV file, folder or pattern as 50 text columns; empty fields are null.
 
     Columns are bound by name and may come in any order, but all files of an export share one
-    header. Another header, or a record with too few or too many fields, fails the read.
+    header. Another header, or a record with too few or too many fields, fails the read. Files
+    above ``max_bytes`` are each read by many tasks.
     """
-    records = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False).csv(source)
-    if sorted(records.columns) != sorted(RECORD_COLUMNS):
-        odd = sorted(set(records.columns).symmetric_difference(RECORD_COLUMNS))
-        raise BadHeader(f"missing or unknown columns in {source}: {', '.join(odd)}")
-    return records.selectExpr(*RECORD_COLUMNS)
+    scan = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False).csv(source)
+    if sorted(scan.columns) != sorted(RECORD_COLUMNS):
+        odd = sorted(set(scan.columns).symmetric_difference(RECORD_COLUMNS))
+        raise BadExport(f"missing or unknown columns in {source}: {', '.join(odd)}")
+    records = scan.where(F.col("_metadata.file_size") <= max_bytes).selectExpr(*RECORD_COLUMNS)
+    if csv_records.has_large_files(spark, source, max_bytes):
+        return records.unionByName(_read_large_files(spark, source, max_bytes))
+    return records
 
 
 def write_export(records: DataFrame, target: str) -> None:
     """Write rows as CSV files that :func:`read_export` reads back, into a new folder."""
     records.write.options(**_DIALECT, quoteAll=True).csv(target)
+
+
+def _read_large_files(spark: SparkSession, source: str, max_bytes: int) -> DataFrame:
+    records = materialize(csv_records.split_large_files(spark, source, max_bytes))
+    verdicts = materialize(csv_files.audit(records))
+    refused = verdicts.where(F.col("status") != csv_files.OK).drop("column_order").first()
+    if refused:
+        raise BadExport(f"unsound file: {refused.asDict()}")
+    return csv_files.parse(records, verdicts).drop("file_name")

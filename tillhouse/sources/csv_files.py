@@ -1,94 +1,111 @@
 """CSV files that cannot be trusted: each is judged on its own and taken whole or not at all.
 
-Spark's CSV reader applies one header to all files, stops at the first bad record or hides it,
-and rewrites line breaks inside values. So the texts are split here, with regular expressions
-that run in the JVM. A "files" DataFrame has a ``file_name`` and a ``content`` column.
+Spark's CSV source applies one header to all files and cannot say where in a file a record broke.
+So files are first cut into records (see :mod:`tillhouse.sources.csv_records`), and only the records
+of sound files reach Spark's CSV parser.
 """
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.model.records import RECORD_COLUMNS
+from tillhouse.model.records import RAW_SCHEMA, RECORD_COLUMNS
+from tillhouse.operators.lookups import look_up
+from tillhouse.sources import csv_records
 from tillhouse.sources.frames import small_frame
 
 OK, MALFORMED, BAD_HEADER = "ok", "malformed", "bad_header"
 
-# A doubled quote is two quoted runs in a row; an unclosed run reaches the end of the text. All
-# repetition is possessive, so that matching takes linear time and no stack however long a value.
-_QUOTED = r'"[^"]*+"?'
-_RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|\r(?!\n))++'
-_FIELD = rf'(?:{_QUOTED}|[^",]++)*+'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RECORD_COLUMNS) - 1}}}+\z"
+# Up to this size, a task holds a whole file in memory.
+WHOLE_FILE_BYTES = 32 * 2**20
 
+_FIELD = rf'(?:(?:{csv_records.QUOTED_RUN})++|[^,\n]*+)'
+_SOUND_RECORD = rf"\A(?>{_FIELD})(?>,{_FIELD}){{{len(RECORD_COLUMNS) - 1}}}\z"
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder with their texts."""
-    scan = spark.read.format("binaryFile").load(folder)
-    return scan.selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) content")
 
+def read_folder(spark: SparkSession, folder: str, max_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The records of a folder's files, whatever their sizes, with paths as file names."""
+    records = csv_records.split_small_files(spark, folder, max_bytes)
+    if csv_records.has_large_files(spark, folder, max_bytes):
+        return records.unionByName(csv_records.split_large_files(spark, folder, max_bytes))
+    return records
 
-def file_names(files: DataFrame) -> DataFrame:
-    """The names behind :func:`read_files`, including those of empty files, which yield no row."""
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]
-    return small_frame(files.sparkSession, names, "file_name string")
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file, including the empty ones that a scan passes over."""
+    uris = spark.read.format("binaryFile").load(folder).inputFiles()
+    names = [(unquote(uri.rpartition("/")[2]),) for uri in uris]
+    return small_frame(spark, names, "file_name string")
 
-def audit(files: DataFrame) -> DataFrame:
+
+def audit(records: DataFrame) -> DataFrame:
     """Each file's ``status``, its ``records``, the ``bad_records`` and the first of those.
 
     A header must hold the 50 column names, in any order, and a record 50 fields. Records count
-    from 1 after the header, and are not counted at all under a bad header.
+    from 1 after the header, and are not counted at all under a bad header. ``column_order`` is a
+    good header's list of names, where that is not the usual one.
     """
-    records = files.select("file_name", F.posexplode_outer(_records()).alias("position", "record"))
-    is_header = F.col("position") == 0
-    names_match = F.sort_array(_fields(F.col("record"))) == F.lit(sorted(RECORD_COLUMNS))
-    is_bad = ~is_header & ~F.col("record").rlike(_WHOLE_RECORD)
-    judged = records.select(
-        "file_name",
-        (is_header & names_match).alias("good_header"),
-        F.when(is_bad, F.col("position").cast("bigint")).alias("bad_position"),
+    is_header = F.expr("part = 0 AND position = 0")
+    bad_position = F.when(~F.col("record").rlike(_SOUND_RECORD), F.col("position"))
+    earlier = Window.partitionBy("file_name").orderBy("part")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    files = (
+        records.withColumn("bad_position", bad_position)
+        .withColumn("header", F.when(is_header, F.col("record")))
+        .groupBy("file_name", "part")
+        .agg(
+            F.count("record").alias("seen"),
+            F.count("bad_position").alias("bad"),
+            F.min("bad_position").alias("bad_position"),
+            F.max("header").alias("header"),
+        )
+        .withColumn("before", F.coalesce(F.sum("seen").over(earlier), F.lit(0)))
+        .groupBy("file_name")
+        .agg(
+            (F.sum("seen") - 1).alias("records"),
+            F.sum("bad").alias("bad_records"),
+            F.min(F.col("before") + F.col("bad_position")).alias("first_bad_record"),
+            F.max("header").alias("record"),
+        )
     )
-    readable, bad_records = F.bool_or("good_header"), F.count("bad_position")
-    status = F.when(readable, F.when(bad_records > 0, MALFORMED).otherwise(OK)).otherwise(BAD_HEADER)
-    return judged.groupBy("file_name").agg(
-        status.alias("status"),
-        F.when(readable, F.count("*") - 1).alias("records"),
-        F.when(readable, bad_records).alias("bad_records"),
-        F.when(readable, F.min("bad_position")).alias("first_bad_record"),
+    names = F.col("fields")
+    good = F.sort_array(names) == F.sort_array(_usual_order())
+    status = F.when(good, F.when(F.col("bad_records") > 0, MALFORMED).otherwise(OK))
+    return _with_fields(files).select(
+        "file_name",
+        status.otherwise(BAD_HEADER).alias("status"),
+        *(F.when(good, F.col(n)).alias(n) for n in ("records", "bad_records", "first_bad_record")),
+        F.when(good & (names != _usual_order()), names).alias("column_order"),
     )
 
 
-def parse(files: DataFrame) -> DataFrame:
-    """The records of files that passed the audit: ``file_name`` and 50 text columns.
+def parse(records: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``file_name`` and 50 text columns for each record of the files that passed the audit.
 
     Values are bound by each file's own header. Empty fields are null; nothing else is changed.
+    Only the verdicts on refused and reordered files are joined to the records.
     """
-    records = F.col("records")
-    split = files.select("file_name", _records().alias("records")).withColumn(
-        "header", _fields(records[0])
-    )
-    places = F.transform(
-        F.lit(list(RECORD_COLUMNS)), lambda name: F.array_position("header", name).cast("int") - 1
+    places = F.transform(_usual_order(), lambda name: F.array_position("column_order", name) - 1)
+    exceptions = verdicts.where(f"status != '{OK}' OR column_order IS NOT NULL").select(
+        "file_name", "status", places.cast("array<int>").alias("places")
     )
-    rows = split.withColumn("places", places).select(
-        "file_name", "places", F.explode(F.slice(records, 2, F.size(records))).alias("record")
-    )
-    values = (f"nullif(fields[places[{i}]], '') AS {n}" for i, n in enumerate(RECORD_COLUMNS))
-    return rows.withColumn("fields", _fields(F.col("record"))).selectExpr("file_name", *values)
-
+    accepted = look_up(
+        records.where("part > 0 OR position > 0"), {"file_name": exceptions}, ["part", "position"]
+    ).where(f"status IS NULL OR status = '{OK}'")
+    values = (f"fields[coalesce(places[{i}], {i})] AS {n}" for i, n in enumerate(RECORD_COLUMNS))
+    return _with_fields(accepted).selectExpr("file_name", *values)
 
-def _records() -> Column:
-    """The non-empty records of ``content``, header first, without their line ends."""
-    return F.regexp_extract_all("content", F.lit(_RECORD), 0)
 
+def _usual_order() -> Column:
+    return F.split(F.lit(",".join(RECORD_COLUMNS)), ",")
 
-def _fields(record: Column) -> Column:
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(raw, _unquoted)
 
-
-def _unquoted(field: Column) -> Column:
-    # After the opening quote, a doubled quote stands for one and a single quote closes the field.
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add the array of a record's ``fields``; null unless there are exactly 50."""
+    options = {"escape": '"', "columnNameOfCorruptRecord": "broken"}
+    parsed = F.from_csv("record", f"{RAW_SCHEMA}, broken string", options)
+    fields = ", ".join(f"parsed.{name}" for name in RECORD_COLUMNS)
+    return records.withColumn("parsed", parsed).withColumn(
+        "fields", F.expr(f"if(parsed.broken IS NULL, array({fields}), NULL)")
+    )

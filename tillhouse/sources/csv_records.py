@@ -1,0 +1,112 @@
+"""Cutting CSV texts and files into records, where quoted values may hold line breaks.
+
+Every function returns one row per non-empty record, the header included: ``file_name``, the
+``record`` without its line end, and its place as a ``part`` of the file and a ``position`` in that
+part. Both count from 0.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillhouse.operators.lookups import look_up
+from tillhouse.sources.scratch import materialize
+
+# A doubled quote is two quoted runs in a row, and an unclosed run reaches the end of the text.
+# Repetition is possessive, so matching takes linear time and no stack, however long a value is.
+QUOTED_RUN = r'"[^"]*+"?'
+_RECORD = rf'(?:{QUOTED_RUN}|[^"\r\n]++|\r(?!\n))++'
+
+
+def split_texts(files: DataFrame) -> DataFrame:
+    """The records of rows that each hold a ``file_name`` and that file's whole ``content``."""
+    records = F.regexp_extract_all("content", F.lit(_RECORD), 0)
+    # A file without records keeps one row of nulls, so that it is not lost from an audit.
+    cut = F.posexplode_outer(records).alias("position", "record")
+    return files.select("file_name", F.lit(0).alias("part"), cut)
+
+
+def split_small_files(spark: SparkSession, source: str, max_bytes: int) -> DataFrame:
+    """The records of the files of at most ``max_bytes``, each of which one task reads whole."""
+    files = _sized_files(spark, source).where(F.col("length") <= max_bytes)
+    return split_texts(files.select(_path(), F.col("content").cast("string")))
+
+
+def has_large_files(spark: SparkSession, source: str, max_bytes: int) -> bool:
+    """Whether any file is larger than ``max_bytes``. No content is read."""
+    return _sized_files(spark, source).where(F.col("_metadata.file_size") > max_bytes).count() > 0
+
+
+def split_large_files(spark: SparkSession, source: str, max_bytes: int) -> DataFrame:
+    """The records of the files above ``max_bytes``, each of which many tasks read together.
+
+    Spark gives such a file to a single task, as a reader that starts in the middle cannot tell
+    whether it is inside quotes. That depends only on whether the quotes before it are odd in
+    number. So the files are read as blocks of lines, the quotes of each block are counted, and a
+    record that is cut by a block's end is completed from the lines that follow.
+    """
+    lines = materialize(
+        spark.read.text(source, lineSep="\n")
+        .where(F.col("_metadata.file_size") > max_bytes)
+        .select(
+            _path(),
+            F.col("_metadata.file_block_start").alias("offset"),
+            F.monotonically_increasing_id().alias("line"),
+            F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) & 1 AS odd"""),
+            "value",
+        )
+    ).withColumn("block", F.concat_ws("@", "file_name", "offset"))
+    blocks = {"block": _blocks(lines).drop("file_name", "offset")}
+    continues = F.expr("starts_quoted AND coalesce(line <= first_odd_line, true)")
+    return _joined_lines(
+        look_up(lines, blocks, spread_by=["line"]).withColumn(
+            "part", F.when(continues, F.col("open_part")).otherwise(F.col("part"))
+        )
+    )
+
+
+def _sized_files(spark: SparkSession, source: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(source)
+
+
+def _path() -> Column:
+    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name")
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each block's ``part`` number, and the ``open_part`` where a record that it continues began."""
+    earlier = Window.partitionBy("file_name").orderBy("offset")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    can_start_records = F.expr("NOT starts_quoted OR first_odd_line IS NOT NULL")
+    return (
+        lines.groupBy("block", "file_name", "offset")
+        .agg(
+            F.sum("odd").alias("odd_lines"),
+            F.expr("min(line) FILTER (WHERE odd = 1) AS first_odd_line"),
+            F.bool_or(~_is_blank()).alias("has_text"),
+        )
+        .withColumn("starts_quoted", _is_odd(F.sum("odd_lines").over(earlier)))
+        .withColumn("part", F.count_if("has_text").over(earlier))
+        .withColumn("open_part", F.max(F.when(can_start_records, F.col("part"))).over(earlier))
+    )
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """Join lines into records. A part starts outside quotes and is about one block long."""
+    in_order = Window.partitionBy("file_name", "part").orderBy("offset", "line")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("offset", "line", "value"))).value, "\n")
+    return (
+        lines.withColumn("quoted", _is_odd(F.sum("odd").over(so_far) - F.col("odd")))
+        .where(F.col("quoted") | ~_is_blank())
+        .withColumn("position", F.count_if(~F.col("quoted")).over(so_far) - 1)
+        .groupBy("file_name", "part", "position")
+        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
+    )
+
+
+def _is_blank() -> Column:
+    return F.col("value").isin("", "\r")
+
+
+def _is_odd(count: Column) -> Column:
+    return count.bitwiseAND(1).eqNullSafe(1)

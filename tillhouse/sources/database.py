@@ -125,16 +125,22 @@ class Database:
         ]
 
 
-def session_database(spark: SparkSession) -> Database:
-    """The database named in the session's settings, or else a new embedded one."""
+def configured_database(spark: SparkSession) -> Database:
+    """The database that the session's settings name."""
     settings = {
         name.removeprefix(SETTINGS_PREFIX): value
         for name, value in spark.conf.getAll.items()
         if name.startswith(SETTINGS_PREFIX)
     }
-    if not settings:
-        return embedded_database(spark)
-    return Database(spark, settings.pop("url", None), settings)
+    require(**{f"{SETTINGS_PREFIX}url": settings.get("url")})
+    url, connections = settings.pop("url"), int(settings.pop("connections", Database.connections))
+    return Database(spark, url, settings, connections)
+
+
+def session_database(spark: SparkSession) -> Database:
+    """The configured database, or a new embedded one if the session says nothing of any."""
+    configured = any(name.startswith(SETTINGS_PREFIX) for name in spark.conf.getAll)
+    return configured_database(spark) if configured else embedded_database(spark)
 
 
 def embedded_database(spark: SparkSession) -> Database:

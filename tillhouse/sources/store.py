@@ -43,6 +43,16 @@ class TableFiles:
             return small_frame(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(*self.paths)
 
+    def partitions(self, column: str, *labels: object) -> "TableFiles":
+        """The folders of some labels, among files that were written with ``partition_by``."""
+        endings = tuple(f"/{column}={label}" for label in labels)
+        return TableFiles(self.schema, tuple(p for p in self.paths if p.endswith(endings)))
+
+    def with_partitions(self, newer: "TableFiles") -> "TableFiles":
+        """These partitions, with the newer ones in the place of those with the same label."""
+        by_label = {path.rpartition("/")[2]: path for path in self.paths + newer.paths}
+        return TableFiles(newer.schema, tuple(by_label.values()))
+
     def __add__(self, other: "TableFiles") -> "TableFiles":
         return TableFiles(other.schema, self.paths + other.paths)
 
@@ -128,22 +138,18 @@ class Draft:
         """The tables as they would be published now."""
         return Snapshot(self.spark, dict(self.tables), dict(self.notes), self._version)
 
-    def write(self, name: str, rows: DataFrame) -> TableFiles:
-        """Write rows to new files, without making them part of a table yet."""
-        path = f"{self._own_folder.location}/{name}-{uuid4().hex[:8]}"
-        rows.write.parquet(path)
-        return TableFiles(_ddl(rows.dtypes), (path,))
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
+        """Write rows to new files, without making them part of a table yet.
 
-    def write_partitions(self, name: str, rows: DataFrame, column: str) -> dict[str, str]:
-        """Write a folder per value of ``column``, a label that is not stored, and return them."""
+        ``partition_by`` names a column of plain labels. Each label gets a folder and is not stored.
+        """
         subfolder = f"{name}-{uuid4().hex[:8]}"
         path = f"{self._own_folder.location}/{subfolder}"
-        rows.write.partitionBy(column).parquet(path)
-        return {
-            entry.removeprefix(f"{column}="): f"{path}/{entry}"
-            for entry in self._own_folder.names(subfolder)
-            if entry.startswith(f"{column}=")
-        }
+        rows.write.parquet(path, partitionBy=partition_by)
+        if partition_by is None:
+            return TableFiles(_ddl(rows.dtypes), (path,))
+        folders = [f"{path}/{entry}" for entry in self._own_folder.names(subfolder) if "=" in entry]
+        return TableFiles(_ddl(rows.drop(partition_by).dtypes), tuple(folders))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""

@@ -1,6 +1,6 @@
 """Reading deliveries as a stream, and publishing each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,6 +35,17 @@ def writer(stream: DataFrame, target: str, name: str, every: str | None) -> Data
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. The first failure stops the others and is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def maintain(
     stream: DataFrame,
     target: str,

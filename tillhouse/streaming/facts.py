@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.tables import FACT
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.streaming.arrivals import staged_arrivals, writer
+from tillhouse.streaming.arrivals import await_all, staged_arrivals, writer
 from tillhouse.warehouse.identity import natural_key
 from tillhouse.warehouse.members import rejects, sales
 
@@ -36,6 +36,5 @@ def start_fact_load(
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's deliveries into a new fact table, and read that back."""
     target, arrivals = scratch_path(spark, "fact-stream"), staged_arrivals(spark, data_dir)
-    for query in start_fact_load(arrivals, target):
-        query.awaitTermination()
+    await_all(start_fact_load(arrivals, target))
     return spark.read.schema(as_facts(arrivals).schema).parquet(f"{target}/{FACT.name}")

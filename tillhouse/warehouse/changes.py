@@ -13,22 +13,21 @@ from tillhouse.operators.keys import running_id
 from tillhouse.operators.lookups import look_up
 from tillhouse.operators.merging import absent_from
 from tillhouse.warehouse.identity import natural_key
-from tillhouse.warehouse.members import members
 from tillhouse.warehouse.stored import Warehouse, named_columns
 
 _SALE_DETAILS = ("sale_date", "customer_id", "product_id", "total_price")
 
 
 def new_rows(
-    table: Table, records: DataFrame, stored: Warehouse, seed: int = 0, last_fact_id: int = 0
+    table: Table, members: DataFrame, stored: Warehouse, seed: int = 0, last_fact_id: int = 0
 ) -> DataFrame:
-    """The rows that the records add to a table, or put in the place of stored ones."""
-    rows = members(table.name, records)
+    """The rows that the members add to a table, or put in the place of stored ones."""
+    rows = members
     if table.merge is Merge.INSERT_IF_ABSENT:
         key = natural_key(table.name)
         rows = rows.withColumns({"id": key.new_id(seed), "key": key.text})
         if table.name in stored:
-            rows = absent_from(rows, stored_keys(stored, table.name), ["key"])
+            rows = absent_from(rows, _stored_keys(stored, table.name), ["key"])
     for column, reference in table.foreign_keys.items():
         if reference.names:
             rows = _resolve(rows, table, column, reference, stored, seed)
@@ -37,7 +36,12 @@ def new_rows(
     return rows.selectExpr(*table.stored_columns)
 
 
-def stored_keys(stored: Warehouse, table: str) -> DataFrame:
+def stored_ids(stored: Warehouse, table: str) -> DataFrame:
+    """The ``id`` to refer to for each stored natural ``key``; of several, the lowest."""
+    return _stored_keys(stored, table).groupBy("key").agg(F.min("id").alias("id"))
+
+
+def _stored_keys(stored: Warehouse, table: str) -> DataFrame:
     """The ``id`` and natural ``key`` of every stored member that records can match."""
     paths = named_columns(table)
     if table == "city":
@@ -62,11 +66,11 @@ def stored_keys(stored: Warehouse, table: str) -> DataFrame:
 def _resolve(
     rows: DataFrame, table: Table, column: str, reference: ForeignKey, stored: Warehouse, seed: int
 ) -> DataFrame:
-    """Add one foreign key column. Of several stored members with one key, the oldest is used."""
+    """Add one foreign key column."""
     key = natural_key(reference.parent, reference.names)
     if reference.parent not in stored:
         return rows.withColumn(column, key.new_id(seed))
-    known = stored_keys(stored, reference.parent).groupBy("key").agg(F.min("id").alias(column))
+    known = stored_ids(stored, reference.parent).withColumnRenamed("id", column)
     rows = rows.withColumn("key", key.text)
     if table.merge is Merge.APPEND:
         rows = look_up(rows, {"key": known}, spread_by=_SALE_DETAILS)

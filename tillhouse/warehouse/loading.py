@@ -1,73 +1,68 @@
-"""Loading records into a warehouse: the one routine behind full loads, deliveries and merges."""
+"""Loading records into a warehouse: the steps behind full loads, deliveries and merges.
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+A load first writes the new rows of all tables, side by side, and checks them as written. Only
+then does it make them part of their tables. Committing the draft is up to the caller.
+"""
+
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
 from tillhouse.model.tables import FACT, TABLES, Merge
-from tillhouse.operators.merging import absent_from, union_all
+from tillhouse.operators.merging import absent_from
 from tillhouse.sources.store import Draft, TableFiles, TableStore
 from tillhouse.warehouse.changes import new_rows
+from tillhouse.warehouse.members import members
 from tillhouse.warehouse.stored import LOOKUP, Warehouse, locate
 from tillhouse.warehouse.validation import Findings, inspect
 
-# Notes in the store that spare each load a scan of the stored tables.
+LOAD_LOG = "load_log"
+
+# Notes in the store that spare each load a scan of the stored facts.
 _ROW_COUNTS = "row_counts"
 _LAST_FACT_ID = "last_fact_id"
 
 _ID_SEEDS = 8
 
 
-@dataclass(frozen=True)
-class TableChange:
-    """What a load did to one table. ``rows_offered`` were checked, whether accepted or not."""
-
-    rows_offered: int
-    violations: int
-    rows_added: int
-    rows_updated: int
-    row_count: int
+class Changes(NamedTuple):
+    """New rows that are on disk and checked, but not yet part of their tables."""
 
+    files: Mapping[str, TableFiles]
+    findings: Findings
 
-@dataclass(frozen=True)
-class Load:
-    """The outcome of a load, by table."""
+    def of_delivery(self, batch_no: int) -> "Changes":
+        """One delivery's part of changes that were prepared ``per_delivery``."""
+        files = {name: every.partitions("delivery", batch_no) for name, every in self.files.items()}
+        return Changes(files, self.findings.of_delivery(batch_no))
 
-    tables: dict[str, TableChange]
 
-    @property
-    def accepted(self) -> bool:
-        """Whether all checks passed."""
-        return not any(change.violations for change in self.tables.values())
-
-
-def load_records(
+def prepare(
     draft: Draft,
     records: DataFrame,
     tables: Sequence[str] = tuple(TABLES),
+    *,
+    per_delivery: bool = False,
     check_ids_only: bool = False,
-    on_written: Callable[[str], None] = lambda table: None,
-) -> Load:
-    """Merge records into the given tables of a draft, which must include their ancestors.
-
-    The new rows of all tables are written side by side and then checked as written. If two hashed
-    ids clash, that is repeated with other hashes. If a check fails, the draft's tables stay as
-    they were. Committing is up to the caller. ``on_written`` is told the name of each table whose
-    new rows are on disk.
+) -> Changes:
+    """Write and check what the records bring to some tables, which must include their ancestors.
+
+    With ``per_delivery``, each delivery's rows get files of their own, to be applied one delivery
+    at a time. Should two hashed ids clash, the work is repeated with other hashes.
     """
     spark, stored = draft.spark, Warehouse(draft.snapshot())
-    noted = draft.notes.get(_ROW_COUNTS, {})
-    before = noted | count_rows(stored, (name for name in tables if name not in noted))
 
     def write(seed: int, name: str) -> tuple[str, TableFiles]:
         last_id = _last_fact_id(draft, stored) if name == FACT.name else 0
-        files = draft.write(name, new_rows(TABLES[name], records, stored, seed, last_id))
-        on_written(name)
-        return name, files
+        rows = new_rows(TABLES[name], members(name, records, per_delivery), stored, seed, last_id)
+        if per_delivery:
+            return name, draft.write(name, rows.selectExpr("*", "batch_no AS delivery"), "delivery")
+        return name, draft.write(name, rows)
 
     for seed in range(_ID_SEEDS):
         # Children are larger than their parents, so they start first.
@@ -76,19 +71,47 @@ def load_records(
         findings = inspect(spark, written, stored, check_ids_only)
         if not findings.ids_clash:
             break
+    return Changes(files, findings)
+
+
+def apply(draft: Draft, changes: Changes, on_table: Callable[[str], None] | None = None) -> None:
+    """Make sound changes part of the draft's tables. ``on_table`` hears of each finished one.
+
+    Inserted and appended rows are linked where they lie. Only a table with overwritten rows is
+    written again, without those rows.
+    """
+    changes.findings.require_sound()
+    stored, offered = Warehouse(draft.snapshot()), changes.findings.row_counts
+    counts = Counter(draft.notes.get(_ROW_COUNTS, {}))
+
+    def apply_to(name: str) -> None:
+        if TABLES[name].merge is Merge.UPSERT and offered[name] and name in stored:
+            updates = changes.files[name].read(draft.spark)
+            draft.replace(name, absent_from(stored.table(name), updates, ["id"]))
+            counts[name] = draft.tables[name].read(draft.spark).count()
+        if offered[name] or name not in draft.tables:
+            draft.attach(name, changes.files[name])
+        counts[name] += offered[name]
+        if on_table:
+            on_table(name)
 
-    after = dict(before)
-    if not findings.violations:
-        after |= _attach(draft, stored, files, findings, before)
-        draft.notes[_ROW_COUNTS] = after
-        if FACT.name in findings.last_ids:
-            draft.notes[_LAST_FACT_ID] = findings.last_ids[FACT.name]
-    return Load({name: _change(name, findings, before[name], after[name]) for name in tables})
+    map_concurrently(draft.spark, apply_to, changes.files)
+    if _ROW_COUNTS in draft.notes:
+        draft.notes[_ROW_COUNTS] = dict(counts)
+    if offered[FACT.name]:
+        draft.notes[_LAST_FACT_ID] = changes.findings.last_fact_id
+
+
+def row_counts(draft: Draft) -> dict[str, int]:
+    """The rows of all tables. They are counted once; from then on :func:`apply` keeps track."""
+    if _ROW_COUNTS not in draft.notes:
+        draft.notes[_ROW_COUNTS] = dict(Warehouse(draft.snapshot()).row_counts().collect())
+    return draft.notes[_ROW_COUNTS]
 
 
 def start_empty(draft: Draft) -> None:
-    """Leave the stored warehouse out of a draft, so that the next load replaces it."""
-    for name in (*TABLES, LOOKUP):
+    """Leave the stored warehouse and its history out of a draft, so that a load replaces it."""
+    for name in (*TABLES, LOOKUP, LOAD_LOG):
         draft.tables.pop(name, None)
     for note in (_ROW_COUNTS, _LAST_FACT_ID):
         draft.notes.pop(note, None)
@@ -109,42 +132,7 @@ def copy_warehouse(spark: SparkSession, source: str, target: str) -> TableStore:
     return store
 
 
-def count_rows(warehouse: Warehouse, tables: Iterable[str]) -> dict[str, int]:
-    """The rows of each table, counted in one job; 0 for a table that does not exist yet."""
-    counts = dict.fromkeys(tables, 0)
-    tagged = [warehouse.table(n).selectExpr(f"'{n}' AS name") for n in counts if n in warehouse]
-    return counts | dict(union_all(tagged).groupBy("name").count().collect() if tagged else [])
-
-
 def _last_fact_id(draft: Draft, stored: Warehouse) -> int:
     if _LAST_FACT_ID in draft.notes or FACT.name not in stored:
         return draft.notes.get(_LAST_FACT_ID, 0)
     return stored.table(FACT.name).agg(F.max("id")).first()[0] or 0
-
-
-def _attach(
-    draft: Draft,
-    stored: Warehouse,
-    files: dict[str, TableFiles],
-    findings: Findings,
-    before: dict[str, int],
-) -> dict[str, int]:
-    """Make the checked files part of their tables, and return the new row counts."""
-
-    def attach(name: str) -> tuple[str, int]:
-        kept, offered = before[name], findings.row_counts[name]
-        if TABLES[name].merge is Merge.UPSERT and kept and offered:
-            updates = files[name].read(draft.spark)
-            draft.replace(name, absent_from(stored.table(name), updates, ["id"]))
-            kept = draft.tables[name].read(draft.spark).count()
-        if offered or name not in draft.tables:
-            draft.attach(name, files[name])
-        return name, kept + offered
-
-    return dict(map_concurrently(draft.spark, attach, files))
-
-
-def _change(name: str, findings: Findings, before: int, after: int) -> TableChange:
-    offered, added = findings.row_counts[name], after - before
-    updated = 0 if findings.violations else offered - added
-    return TableChange(offered, findings.violations[name], added, updated, after)

@@ -45,11 +45,17 @@ _SALE_COLUMNS = {
 }
 
 
-def members(table: str, records: DataFrame) -> DataFrame:
-    """One row per member of ``table`` in the records, with the ``batch_no`` that decided it."""
+def members(table: str, records: DataFrame, per_delivery: bool = False) -> DataFrame:
+    """One row per member of ``table`` in the records, with the ``batch_no`` that decided it.
+
+    With ``per_delivery``, a member that is overwritten has a row for every delivery that names it.
+    """
     if "batch_no" not in records.columns:
         records = records.withColumn("batch_no", F.lit(None).cast("int"))
-    return _BUILDERS[table](records)
+    if table not in _OVERWRITTEN:
+        return _ADDED[table](records)
+    columns, describe = _OVERWRITTEN[table]
+    return describe(latest_records(records, f"sale_{table}_id", columns, per_delivery))
 
 
 def sales(records: DataFrame, keep: Sequence[str] = ("batch_no",)) -> DataFrame:
@@ -68,18 +74,19 @@ def rejects(records: DataFrame) -> DataFrame:
     return records.withColumn("reasons", reasons).where("reasons != ''")
 
 
-def latest_records(records: DataFrame, id_column: str, columns: Sequence[str]) -> DataFrame:
+def latest_records(
+    records: DataFrame, id_column: str, columns: Sequence[str], per_delivery: bool = False
+) -> DataFrame:
     """For each id, the first record of the latest delivery, cut down to what decides that.
 
     The result is valid input again, so winners can be kept and compared with later arrivals.
     """
-    candidates = (
-        with_values(records, ["id", id_column])
-        .dropna(subset=id_column)
-        .withColumn("latest_first", -F.col("batch_no").cast("bigint"))
-    )
+    candidates = with_values(records, ["id", id_column]).dropna(subset=id_column)
+    if per_delivery:
+        return first_row_per_key(candidates, [id_column, "batch_no"], ["id", *columns])
+    dated = candidates.withColumn("latest_first", -F.col("batch_no").cast("bigint"))
     order = ["latest_first", "batch_no", "id", *columns]
-    return first_row_per_key(candidates, [id_column], order).drop("latest_first")
+    return first_row_per_key(dated, [id_column], order).drop("latest_first")
 
 
 def as_customers(winners: DataFrame) -> DataFrame:
@@ -169,34 +176,31 @@ def _stores(records: DataFrame) -> DataFrame:
     )
 
 
-def _products(records: DataFrame) -> DataFrame:
-    winners = latest_records(records, "sale_product_id", PRODUCT_COLUMNS)
+def _as_products(winners: DataFrame) -> DataFrame:
     return _as_entity(winners, "product", PRODUCT_COLUMNS).withColumns(
         _only_if(F.isnotnull("supplier_name"), "supplier_email", "supplier_phone")
     )
 
 
-def _customers(records: DataFrame) -> DataFrame:
-    return as_customers(latest_records(records, "sale_customer_id", CUSTOMER_COLUMNS))
-
-
-def _sellers(records: DataFrame) -> DataFrame:
-    winners = latest_records(records, "sale_seller_id", SELLER_COLUMNS)
+def _as_sellers(winners: DataFrame) -> DataFrame:
     sellers = _as_entity(winners, "seller", SELLER_COLUMNS)
     return sellers.withColumn("postal_code", null_if_empty("postal_code"))
 
 
-_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
+_OVERWRITTEN = {
+    "product": (PRODUCT_COLUMNS, _as_products),
+    "customer": (CUSTOMER_COLUMNS, as_customers),
+    "seller": (SELLER_COLUMNS, _as_sellers),
+}
+
+_ADDED: dict[str, Callable[[DataFrame], DataFrame]] = {
     "country": _countries,
     "state": _states,
     "city": _cities,
     **{label: partial(_labels, label) for label in PRODUCT_LABELS},
     "supplier": _suppliers,
-    "product": _products,
     "pet_breed": _pet_breeds,
     "pet": _pets,
-    "customer": _customers,
-    "seller": _sellers,
     "store": _stores,
     "fact_sales": sales,
 }

@@ -1,13 +1,13 @@
 """Reading a stored warehouse, and following its references to names."""
 
 from collections.abc import Mapping
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.tables import PRODUCT_LABELS, TABLES
 from tillhouse.operators.merging import union_all
+from tillhouse.sources.frames import small_frame
 from tillhouse.sources.inputs import table_path
 from tillhouse.sources.store import Snapshot, TableFiles, TableStore
 
@@ -72,18 +72,10 @@ def named_columns(table: str) -> dict[str, str]:
     return columns
 
 
-class TableSource(Protocol):
-    """Anything that holds tables by name."""
-
-    def __contains__(self, name: str) -> bool: ...
-
-    def read(self, name: str) -> DataFrame: ...
-
-
 class Warehouse:
-    """The 17 tables, wherever they are kept."""
+    """The 17 tables of a snapshot. The nine small ones may lie partly in a lookup file."""
 
-    def __init__(self, source: TableSource):
+    def __init__(self, source: Snapshot):
         self._source = source
         self._opened: dict[str, DataFrame] = {}
 
@@ -130,6 +122,18 @@ class Warehouse:
             rows = rows.join(parent, F.expr(f"{prefix}_id = {prefix}__id"), "left")
         return rows.selectExpr(*(f"{'__'.join(path)} AS {name}" for name, path in paths.items()))
 
+    def row_counts(self) -> DataFrame:
+        """``table_name`` and ``row_count`` of all tables; 0 for one that does not exist yet."""
+        zeros = [(name, 0) for name in TABLES]
+        start = small_frame(self._source.spark, zeros, "table_name string, row_count int")
+        rows = [
+            self.table(name).selectExpr(f"'{name}' AS table_name", "1 AS row_count")
+            for name in TABLES
+            if name in self
+        ]
+        by_table = union_all([start, *rows]).groupBy("table_name")
+        return by_table.agg(F.sum("row_count").alias("row_count"))
+
     def spelled_out(self, table: str) -> DataFrame:
         """A dimension with names in place of references, and the delivery that wrote each row."""
         return self.view(table, named_columns(table) | {"batch_no": "batch_no"})

@@ -2,13 +2,14 @@
 
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
-from tillhouse.model.tables import TABLES, Merge
+from tillhouse.model.tables import FACT, TABLES, Merge
 from tillhouse.operators.constraints import (
     dangling_references,
     incomplete_rows,
@@ -18,14 +19,41 @@ from tillhouse.operators.constraints import (
 from tillhouse.warehouse.stored import Warehouse
 
 
+class ConstraintViolation(RuntimeError):
+    """Rows that break a constraint were about to become part of the warehouse."""
+
+
 @dataclass(frozen=True)
 class Findings:
-    """What the checks found in the written rows, by table."""
+    """What the checks found: rows per table and ``batch_no``, and violations per table."""
 
-    row_counts: Counter[str]
-    last_ids: dict[str, int]
+    delivered_rows: Mapping[tuple[str, int | None], int]
     violations: Counter[str]
     ids_clash: bool
+    last_fact_id: int | None
+
+    @property
+    def row_counts(self) -> Counter[str]:
+        """The checked rows of each table."""
+        counts: Counter[str] = Counter()
+        for (table, _), rows in self.delivered_rows.items():
+            counts[table] += rows
+        return counts
+
+    @property
+    def sound(self) -> bool:
+        """Whether all checks passed."""
+        return not self.violations
+
+    def require_sound(self) -> None:
+        """Fail unless all checks passed."""
+        if not self.sound:
+            raise ConstraintViolation(f"rows that break a constraint: {dict(self.violations)}")
+
+    def of_delivery(self, batch_no: int) -> "Findings":
+        """The same findings, counting only the rows of one delivery."""
+        own = {key: rows for key, rows in self.delivered_rows.items() if key[1] == batch_no}
+        return replace(self, delivered_rows=own)
 
 
 def inspect(
@@ -41,12 +69,13 @@ def inspect(
 
     def required_columns() -> list[Row]:
         required = {t.name: ("id",) if ids_only else ("id", *t.required) for t in tables}
-        return incomplete_rows(written, required).collect()
+        return incomplete_rows(written, required, by=["batch_no"]).collect()
 
     def primary_keys() -> list[Row]:
         # An upserted row shares its id with the one it replaces; new facts lie above stored ones.
         inserted = {t.name: merged[t.name] for t in tables if t.merge is Merge.INSERT_IF_ABSENT}
-        return repeated_ids({**written, **inserted}).collect()
+        versioned = {t.name: "batch_no" for t in tables if t.merge is Merge.UPSERT}
+        return repeated_ids({**written, **inserted}, within=versioned).collect()
 
     def natural_keys() -> list[Row]:
         keys = {t.name: t.unique for t in tables if t.unique}
@@ -60,13 +89,14 @@ def inspect(
     totals, clashes, *others = map_concurrently(spark, lambda check: check(), checks)
 
     violations: Counter[str] = Counter()
-    for found in (totals, clashes, *others):
-        violations += Counter({row.table_name: row.broken_rows for row in found})
+    for row in chain(totals, clashes, *others):
+        violations += {row.table_name: row.broken_rows}
+    fact_ids = (row.last_id for row in totals if row.table_name == FACT.name and not row.broken_rows)
     return Findings(
-        row_counts=Counter({row.table_name: row.row_count for row in totals}),
-        last_ids={row.table_name: row.last_id for row in totals},
+        delivered_rows={(row.table_name, row.batch_no): row.row_count for row in totals},
         violations=violations,
         ids_clash=bool(clashes),
+        last_fact_id=max(fact_ids, default=None),
     )
 
 
