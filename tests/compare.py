@@ -38,8 +38,11 @@ def assert_same_rows(actual, expected):
 
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order), strict=True):
-        close = (pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted)
-        assert got == tuple(close)
+        assert got == tuple(map(_tolerant, wanted))
+
+
+def _tolerant(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 
 
 def assert_matches(frame, data_dir, statement):

@@ -59,7 +59,8 @@ def write_folder(folder, **tables):
 def record(**changes):
     """A raw record that is a valid sale."""
     texts = {name: name.replace("_", " ") for name in RECORD_COLUMNS}
-    return texts | dict.fromkeys(NUMBER_TYPES, "1") | dict.fromkeys(DATE_COLUMNS, "1/2/2024") | changes
+    values = dict.fromkeys(NUMBER_TYPES, "1") | dict.fromkeys(DATE_COLUMNS, "1/2/2024")
+    return texts | values | changes
 
 
 def delivered(batch_no=1, **changes):
@@ -77,11 +78,12 @@ def facts(*sales):
 def awkward_tables(seed):
     """All inputs, drawn from so few values that ties, repeats, nulls and lost rows abound."""
     draw = random.Random(seed)
-    texts = ["a", "a", "a", "b", "b", "", " ", "A", "Unknown", "é", "é", "￮", "🐾"]
+    texts = ["a", "a", "a", "b", "b", "", " ", "A", "Unknown", "é", "e\u0301", "\uffee", "🐾"]
     days = ["1/2/2024", "01/02/2024", "12/31/2022", "2/29/2024", "3/1/2023"] * 4
     days += ["2/30/2024", "1/2/24", "2024-01-02", ""]
     integers = ["1", "2", "3", "9", "10", "01", " 2 ", "+3", "-1", "0"] * 3 + ["1.5", "", "n/a"]
-    decimals = ["1.005", "9.5", "10.01", "-2", "0", " 3.25", "1e1", ".5"] * 3 + ["1,5", "$2", "1e20"]
+    decimals = ["1.005", "9.5", "10.01", "-2", "0", " 3.25", "1e1", ".5"] * 3
+    decimals += ["1,5", "$2", "1e20"]
     amounts = [Decimal(text) for text in ("10.00", "10.01", "10.02", "-10.01", "0", "0.01", "4.9")]
     typed = {
         "string": texts,
@@ -104,13 +106,11 @@ def awkward_tables(seed):
         return [*rows, *rows[:20], *corrected]
 
     def stored(name, count, required=(), values=texts):
+        choices = typed | {"string": values}
+        columns = {column: choices.get(kind, amounts) for column, kind in _COLUMNS[name].items()}
         return [
-            {
-                column: pick(values if kind == "string" else typed.get(kind, amounts), column in required)
-                for column, kind in _COLUMNS[name].items()
-            }
-            | {"id": number}
-            for number in range(1, count + 1)
+            {column: pick(columns[column], column in required) for column in columns} | {"id": n}
+            for n in range(1, count + 1)
         ]
 
     raw = [source_row(lambda k: decimals if "decimal" in k else integers) for _ in range(300)]
@@ -137,7 +137,8 @@ def awkward_tables(seed):
         "wh_store": stores + [row | {"id": 16 + row["id"]} for row in stores[:4]],
         "wh_supplier": stored("wh_supplier", 20, ["name"]),
         "wh_city": [
-            row | {"country_id": pick([1, 1, 2, 99], True), "state_id": pick([None, None, 1, 2, 99])}
+            row
+            | {"country_id": pick([1, 1, 2, 99], True), "state_id": pick([None, None, 1, 2, 99])}
             for row in cities
         ],
         "wh_country": [{"id": n, "name": name} for n, name in enumerate(["a", "b", "Unknown"], 1)],

@@ -26,7 +26,7 @@ from tillhouse.sources.store import TableStore
 
 HEADER = ",".join(RECORD_COLUMNS)
 PLAIN = ",".join(["x"] * 50)
-PIECES = ["a", "b", ",", '"', '""', "\n", "\r\n", "\r", "\\", " ", "\t", "#", "é", "🐾", "﻿"]
+PIECES = ["a", "b", ",", '"', '""', "\n", "\r\n", "\r", "\\", " ", "\t", "#", "é", "🐾", "\ufeff"]
 READ_FAILURES = (BadExport, PySparkException, Py4JJavaError)
 
 
@@ -43,7 +43,7 @@ def random_file(draw):
     widths = draw.choices([50, 49, 51], [30, 1, 1], k=draw.randrange(12))
     rows = [header, *([random_value(draw) for _ in range(width)] for width in widths)]
     lines = [",".join(map(field, row)) + draw.choice(["\n", "\r\n", "\n\r\n\n"]) for row in rows]
-    return draw.choice(["", "\n"]) + "".join(lines[:-1]) + lines[-1].rstrip(draw.choice(["", "\r\n"]))
+    return draw.choice(["", "\n"]) + "".join(lines).rstrip(draw.choice(["", "\r\n"]))
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +73,7 @@ def folder(tmp_path, texts):
     return str(tmp_path / "in")
 
 
-def judge(texts):
+def read_in_python(texts):
     """The verdict on each file and the records of the sound ones."""
     verdicts, records = Counter(), Counter()
     for name, text in texts.items():
@@ -85,25 +85,25 @@ def judge(texts):
             verdicts[name, "malformed", len(rows), len(bad), bad[0]] += 1
         else:
             verdicts[name, "ok", len(rows), 0, None] += 1
-            for row in rows:
-                records[name, *(row[header.index(column)] or None for column in RECORD_COLUMNS)] += 1
+            places = [header.index(column) for column in RECORD_COLUMNS]
+            records.update((name, *(row[place] or None for place in places)) for row in rows)
     return verdicts, records
 
 
 def test_audit_of_the_sample_files(spark, sample_dir):
-    verdicts, _ = judge(dict(ask(sample_dir, "FROM sale_files")[1]))
+    verdicts, _ = read_in_python(dict(ask(sample_dir, "FROM sale_files")[1]))
     assert bag(csv_file_audit(spark, sample_dir)) == verdicts
 
 
 def test_audit_of_hostile_files(spark, tmp_path, texts):
     rows = [{"file_name": name, "content": text} for name, text in texts.items()]
-    verdicts, _ = judge(texts)
+    verdicts, _ = read_in_python(texts)
     assert {verdict[1] for verdict in verdicts} == {"ok", "malformed", "bad_header"}
     assert bag(csv_file_audit(spark, made_up.write_folder(tmp_path, sale_files=rows))) == verdicts
 
 
 def test_import_takes_sound_files_whole_and_lists_the_rest(spark, tmp_path, folder, texts):
-    verdicts, records = judge(texts)
+    verdicts, records = read_in_python(texts)
     import_files(spark, folder, str(tmp_path / "out"))
     again = import_files(spark, folder, str(tmp_path / "out"))
     assert bag(again.records) == records
@@ -112,12 +112,13 @@ def test_import_takes_sound_files_whole_and_lists_the_rest(spark, tmp_path, fold
 
 @pytest.mark.parametrize("block_bytes", [97, 1500])
 def test_files_read_in_blocks_give_the_same_records(spark, configure, folder, texts, block_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.maxPartitionNum": 8})
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    configure({"spark.sql.files.maxPartitionNum": 8})
     records = csv_files.read_folder(spark, folder, max_bytes=900).selectExpr(
         "substring_index(file_name, '/', -1) AS file_name", "part", "position", "record"
     )
     assert records.where("part > 3").count() > 0
-    verdicts, parsed = judge({name: text for name, text in texts.items() if text})
+    verdicts, parsed = read_in_python({name: text for name, text in texts.items() if text})
     assert bag(csv_files.audit(records).drop("column_order")) == verdicts
     assert bag(csv_files.parse(records, csv_files.audit(records))) == parsed
 
@@ -151,7 +152,8 @@ def test_staging_twice_leaves_one_copy(spark, tmp_path, data_dir):
 def test_export_columns_are_bound_by_name(spark, tmp_path, max_bytes):
     backwards = ",".join(reversed(RECORD_COLUMNS))
     (tmp_path / "a.csv").write_text(f"{backwards}\n{backwards.upper()}\n")
-    assert read_export(spark, str(tmp_path), max_bytes).collect() == [tuple(HEADER.upper().split(","))]
+    (row,) = read_export(spark, str(tmp_path), max_bytes).collect()
+    assert list(row) == HEADER.upper().split(",")
 
 
 @pytest.mark.parametrize("max_bytes", [2**30, 0])

@@ -66,7 +66,8 @@ def test_frequent_products_are_all_found_and_rare_ones_never(spark, data_dir):
     FROM wh_fact GROUP BY y, product_id
     """
     exact = {row[:2]: row[2:] for row in ask(data_dir, statement)[1]}
-    for year, product, year_orders, orders in estimates.approx_best_sellers(spark, data_dir).collect():
+    frequent = estimates.approx_best_sellers(spark, data_dir).collect()
+    for year, product, year_orders, orders in frequent:
         true_orders, true_year_orders = exact.pop((year, product))
         assert year_orders == true_year_orders
         assert abs(orders - true_orders) <= 0.001 * year_orders <= true_orders

@@ -28,7 +28,7 @@ READABLE = {
     "date": {"1/2/2021": date(2021, 1, 2), "02/29/2024": date(2024, 2, 29), "1/1/0001": date.min},
 }
 UNREADABLE = {
-    "int": ["", " ", "1.5", "1e2", "2147483648", "- 1", "\x017", "٣", "1_0", " 1"],
+    "int": ["", " ", "1.5", "1e2", "2147483648", "- 1", "\x017", "٣", "1_0", "\u00a01"],
     "decimal(14,2)": ["", "1,5", "$2", ".", "1e", "NaN", "٣", "999999999999.995", "1e999999999"],
     "date": ["2/30/2021", "1/2/21", "2021-01-02", " 1/2/2021", "1/2/2021\n", "1/2/2021 0:00"],
 }
@@ -81,7 +81,8 @@ def test_growth_is_the_exact_quotient_rounded_half_even(spark):
 
 def test_missing_text(spark):
     names = [("A", "B"), ("A", None), (None, None), ("", "B")]
-    assert evaluate(spark, full_name("a", "b"), names, "a string, b string") == ["A B", "A", "", " B"]
+    joined = evaluate(spark, full_name("a", "b"), names, "a string, b string")
+    assert joined == ["A B", "A", "", " B"]
     assert evaluate(spark, null_if_empty("a"), zip(["", " "]), "a string") == [None, " "]
 
 

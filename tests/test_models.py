@@ -90,7 +90,7 @@ def test_forecast_is_no_worse_than_last_year(spark, cents):
 
 def test_forecast_does_not_see_the_test_months(spark):
     plain = forecast(spark, growing)
-    changed = forecast(spark, lambda n, m: -growing(n, m) * n if m in MONTHS[-6:] else growing(n, m))
+    changed = forecast(spark, lambda n, m: growing(n, m) * (-n if m in MONTHS[-6:] else 1))
     assert [row.forecast_revenue for row in changed] == [row.forecast_revenue for row in plain]
 
 

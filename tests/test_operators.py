@@ -12,7 +12,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.keys import hashed_id, key_text, running_id
 from tillhouse.operators.lookups import look_up
 from tillhouse.operators.merging import first_row_per_key, upsert
-from tillhouse.operators.ranking import with_group_total, with_position
+from tillhouse.operators.ranking import with_group_totals, with_position
 from tillhouse.sources.frames import small_frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -33,7 +33,8 @@ def test_upsert_overwrites_with_nulls_too(spark):
 
 
 def test_keys_that_look_alike_get_different_ids(spark):
-    keys = [("a", None), (None, "a"), ("a", ""), ("a", "null"), ("ab", ""), ('a","', "b"), ("a", "b")]
+    keys = [("a", None), (None, "a"), ("a", ""), ("a", "null")]
+    keys += [("ab", ""), ('a","', "b"), ("a", "b")]
     frame = small_frame(spark, keys * 2, "x string, y string")
     ids = bag(frame.select(hashed_id("table", key_text("x", "y"))))
     assert list(ids.values()) == [2] * len(keys)
@@ -57,7 +58,7 @@ def test_positions_have_no_gaps_when_most_values_tie(spark, size):
 
 def test_rows_without_a_group_get_no_total(spark):
     frame = small_frame(spark, [("a", 1), ("a", 2), (None, 5)], "name string, amount int")
-    totalled = with_group_total(frame, "total", F.sum("amount"), ["name"])
+    totalled = with_group_totals(frame, F.sum("amount"), total=["name"])
     assert bag(totalled) == Counter([("a", 1, 3), ("a", 2, 3), (None, 5, None)])
 
 
@@ -76,7 +77,10 @@ def test_lookup_spreads_hot_and_null_keys_and_keeps_every_row(spark):
         [],
         [(node, node + 1) for node in range(300)],
         [(0, node) for node in range(1, 400)] + [(500, 501), (501, 500), (600, 600), (7, None)],
-        [(random.Random(n).randrange(300), random.Random(-n - 0.5).randrange(300)) for n in range(170)],
+        [
+            (random.Random(n).randrange(300), random.Random(-n - 0.5).randrange(300))
+            for n in range(170)
+        ],
     ],
     ids=["no edges", "long chain", "hub, repeats and loops", "random"],
 )
@@ -97,7 +101,8 @@ def test_components_match_a_search(spark, edges):
 
 def test_each_constraint_check_finds_its_fault(spark):
     schema = "id bigint, name string, parent_id bigint, version int"
-    children = [(1, "a", 9, 1), (1, None, 9, 2), (65, None, None, 2), (-1, "a", 5, 2), (63, "b", 5, 2)]
+    children = [(1, "a", 9, 1), (1, None, 9, 2), (65, None, None, 2)]
+    children += [(-1, "a", 5, 2), (63, "b", 5, 2)]
     tables = {
         "child": small_frame(spark, children, schema),
         "parent": small_frame(spark, [(5, "p", None, 1), (1, "p", None, 1)], schema),

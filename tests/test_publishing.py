@@ -84,7 +84,8 @@ def test_documents_and_wide_rows(export, name):
 @pytest.mark.parametrize("name", THEMES)
 def test_hashes(export, name):
     themes, folder, _ = export
-    expected, stream, hashes = keyed(name, themes[name]), io.BytesIO(content(folder, "key_value", name)), {}
+    expected, hashes = keyed(name, themes[name]), {}
+    stream = io.BytesIO(content(folder, "key_value", name))
 
     def word():
         text = stream.read(int(stream.readline().removeprefix(b"$")))

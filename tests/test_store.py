@@ -76,6 +76,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_concurrent_jobs_keep_their_order_and_report_failure(spark):
-    assert map_concurrently(spark, lambda n: spark.range(n).count(), range(12)) == list(range(12))
+    counts = map_concurrently(spark, lambda n: spark.range(2 * n).count(), range(12))
+    assert list(counts.items()) == [(n, 2 * n) for n in range(12)]
     with pytest.raises(ZeroDivisionError):
         map_concurrently(spark, lambda n: 1 / n, [1, 0, 2])

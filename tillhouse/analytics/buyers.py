@@ -90,6 +90,6 @@ def customer_cohort_retention(spark: SparkSession, warehouse_dir: str) -> DataFr
         F.count("*").alias("active_customers"), to_money(F.sum("cents")).alias("revenue")
     )
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
-    return activity.select(
-        "cohort_month", "months_since", size.alias("cohort_customers"), "active_customers", "revenue"
+    return activity.withColumn("cohort_customers", size).select(
+        "cohort_month", "months_since", "cohort_customers", "active_customers", "revenue"
     )

@@ -73,7 +73,7 @@ def _centres(scaled: DataFrame, segments: int) -> list[list[float]]:
         return means.setSeed(seed).fit(points)
 
     models = map_concurrently(scaled.sparkSession, fit, range(_STARTS))
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models.values(), key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
 
 

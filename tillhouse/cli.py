@@ -74,7 +74,8 @@ def load_deliveries(spark: SparkSession, source: str, target: str) -> None:
 
 def publish_reports(spark: SparkSession, source: str, target: str) -> None:
     """Rebuild the 18 reports from a warehouse."""
-    publishing.control_totals(publishing.publish_reports(spark, source, target)).show(truncate=False)
+    published = publishing.publish_reports(spark, source, target)
+    publishing.control_totals(published).show(truncate=False)
 
 
 def publish_themes(spark: SparkSession, source: str, target: str) -> None:

@@ -1,13 +1,13 @@
 """Submission of independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Hashable, Iterable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
+Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 JOBS_AT_ONCE = 8
@@ -15,8 +15,8 @@ JOBS_AT_ONCE = 8
 
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run ``action`` on every item, several at a time, and return the results in order.
+) -> dict[Item, Result]:
+    """Run ``action`` on every item, several at a time, and return each item's result.
 
     A load writes a few large tables and many tiny ones. Submitted together, the tiny ones fill
     cores that would otherwise idle. A failure cancels the actions that have not started.
@@ -24,7 +24,9 @@ def map_concurrently(
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
     try:
         # Wrapped once per item, so that each thread gets its own copy of the job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        jobs = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        for job in as_completed(jobs.values()):
+            job.result()
+        return {item: job.result() for item, job in jobs.items()}
     finally:
         pool.shutdown(cancel_futures=True)

@@ -8,7 +8,8 @@ FROM wh_supplier
 
 STORE_DIRECTORY = """
 SELECT s.id, s.name, coalesce(c.name, 'Unknown') AS city, coalesce(n.name, 'Unknown') AS country
-FROM wh_store s LEFT JOIN wh_city c ON c.id = s.city_id LEFT JOIN wh_country n ON n.id = s.country_id
+FROM wh_store s
+LEFT JOIN wh_city c ON c.id = s.city_id LEFT JOIN wh_country n ON n.id = s.country_id
 """
 
 SELLER_DIRECTORY = """

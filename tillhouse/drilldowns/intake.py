@@ -90,7 +90,7 @@ def ignored_supplier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_city_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered supplier city with its stored id, if any. Only cities without a state match."""
+    """Each delivered supplier city with its id among the stored cities that have no state."""
     columns = {"id": "id", "city": "name", "country": "country.name", "state_id": "state_id"}
     stateless = open_warehouse(spark, data_dir).view("city", columns).where("state_id IS NULL")
     places = ["supplier_city AS city", "supplier_country AS country"]

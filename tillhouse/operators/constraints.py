@@ -106,7 +106,7 @@ def dangling_references(
         table: ["id", f"stack({len(pairs)}, {', '.join(pairs)}) AS (link, missing_id)"]
         for table, pairs in values.items()
     }
-    names = ", ".join(f"array('{table}', '{column}', '{parent}')" for table, column, parent in links)
+    names = ", ".join("array('{}', '{}', '{}')".format(*link) for link in links)
     used = (
         _stacked(tables, unpivoted)
         .where("missing_id IS NOT NULL")
@@ -115,6 +115,7 @@ def dangling_references(
         .withColumn("link", F.expr(f"array({names})[link]"))
     )
     ids = _stacked(parents, {parent: ["id"] for _, _, parent in links})
-    return used.join(ids, F.expr("missing_id = id AND link[2] = table_name"), "left_anti").selectExpr(
+    dangling = used.join(ids, F.expr("missing_id = id AND link[2] = table_name"), "left_anti")
+    return dangling.selectExpr(
         "link[0] AS table_name", "link[1] AS column_name", "missing_id", "row_count", "first_id"
     )

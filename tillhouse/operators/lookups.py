@@ -23,8 +23,7 @@ def look_up(
     they are. For a larger one both sides are shuffled, with the rows of hot keys salted by the
     ``spread_by`` columns. Milder skew is left to adaptive execution.
     """
-    measured = map_concurrently(rows.sparkSession, _measured, dimensions.values())
-    sized = dict(zip(dimensions, measured, strict=True))
+    sized = map_concurrently(rows.sparkSession, lambda key: measured(dimensions[key]), dimensions)
     large = [key for key, dimension in sized.items() if not _fits_broadcast(dimension)]
     hot = hot_keys(rows, large) if large else {}
     # Shuffles come first, while the rows are still narrow.
@@ -35,6 +34,16 @@ def look_up(
     return rows
 
 
+def measured(dimension: DataFrame) -> DataFrame:
+    """Prepare a derived dimension for a join by writing it out, unless it is surely small.
+
+    Spark rates a join at the product of its inputs' sizes and an aggregate at about its input's.
+    It would shuffle the other side before learning the truth, and it cannot split a skewed join
+    that sits directly on an aggregate. A written table has neither drawback.
+    """
+    return dimension if _fits_broadcast(dimension) else materialize(dimension)
+
+
 def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     """The values that probably hold a large share of the rows, for each column.
 
@@ -68,8 +77,3 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the threshold up to which it broadcasts."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _measured(dimension: DataFrame) -> DataFrame:
-    """Give a dimension its true size. Spark rates a join at the product of its inputs' sizes."""
-    return dimension if _fits_broadcast(dimension) else materialize(dimension)

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookups import measured
 from tillhouse.sources.scratch import materialize
 
 # A monotonically increasing id holds the partition above this bit and the row number below.
@@ -31,6 +32,13 @@ def with_position(rows: DataFrame, name: str, order: Sequence[Column | str]) ->
     return numbered.withColumn(name, starts[partition] + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
 
 
-def with_group_total(rows: DataFrame, name: str, total: Column, by: Sequence[str]) -> DataFrame:
-    """Add the aggregate ``total`` of each row's group; null where a group column is null."""
-    return rows.join(rows.groupBy(*by).agg(total.alias(name)), list(by), "left")
+def with_group_totals(rows: DataFrame, total: Column, /, **groups: Sequence[str]) -> DataFrame:
+    """For each named grouping, add the aggregate ``total`` over the rows that share its columns.
+
+    The total is null for a row in which one of those columns is.
+    """
+    extended = rows
+    for name, by in groups.items():
+        totals = measured(rows.groupBy(*by).agg(total.alias(name)))
+        extended = extended.join(totals, list(by), "left")
+    return extended

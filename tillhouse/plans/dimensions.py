@@ -4,7 +4,6 @@ These are previews: nothing is written. The ids are those that a full load assig
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.model.tables import FACT, PRODUCT_LABELS, TABLES, Merge
 from tillhouse.operators.keys import running_id
@@ -72,7 +71,7 @@ def dim_product_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six name-only product dimensions in one list, told apart by ``dim_name``."""
     records = read_flat_sales(spark, data_dir)
     return union_all(
-        [preview(name, records).select(F.lit(name).alias("dim_name"), "*") for name in PRODUCT_LABELS]
+        [preview(name, records).selectExpr(f"'{name}' AS dim_name", "*") for name in PRODUCT_LABELS]
     )
 
 

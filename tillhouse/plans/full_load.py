@@ -21,7 +21,7 @@ _SUMMARY_SCHEMA = "table_name string, row_count bigint, violations bigint, publi
 # keeps the text of these numbers as well, so that a load from it picks the same records.
 _TIE_BREAKERS = tuple(n for n in (*CUSTOMER_COLUMNS, *PRODUCT_COLUMNS) if n in NUMBER_TYPES)
 
-# The names that a sale leads to, by the reference that the path starts from.
+# The names that a sale leads to, by the foreign key that their paths start from.
 _SALE_NAMES = {
     "customer_id": {
         "customer_country": "country.name",

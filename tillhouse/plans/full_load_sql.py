@@ -18,7 +18,7 @@ _MEMBERS = {
     "store": dimensions_sql.STORES,
     "fact_sales": FACTS,
 }
-_BUILT_ROWS = " UNION ALL ".join(f"SELECT '{name}' FROM ({rows})" for name, rows in _MEMBERS.items())
+_BUILT_ROWS = " UNION ALL ".join(f"SELECT '{name}' FROM ({sql})" for name, sql in _MEMBERS.items())
 
 BUILT_TABLES = f"""
 WITH built AS (SELECT dim_name FROM ({dimensions_sql.PRODUCT_LOOKUPS}) UNION ALL {_BUILT_ROWS}),

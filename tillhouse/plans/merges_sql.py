@@ -103,8 +103,8 @@ LEFT JOIN wh_city c ON c.id = s.city_id LEFT JOIN wh_country n ON n.id = c.count
 UNION ALL
 SELECT NULL, batch_no, {SUPPLIER_VALUES}
 FROM staged_batches b
-ANTI JOIN wh_supplier s
-    ON [s.name, s.email, s.phone] IS NOT DISTINCT FROM [supplier_name, supplier_email, supplier_phone]
+ANTI JOIN wh_supplier s ON [s.name, s.email, s.phone]
+    IS NOT DISTINCT FROM [supplier_name, supplier_email, supplier_phone]
 WHERE supplier_name IS NOT NULL
 {_deciding("supplier_name, supplier_email, supplier_phone", "ASC", records.SUPPLIER_COLUMNS)}
 """

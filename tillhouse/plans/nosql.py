@@ -105,7 +105,8 @@ def _graph_datasets(themes: Mapping[str, DataFrame]) -> Iterator[Dataset]:
         yield nodes(themes[name], key, label)
         linked = themes[name].dropna(subset=end_column)
         links = linked.select(bulk_files.graph_line(F.concat_ws(":", *key), end_column))
-        yield Dataset("graph", relationship, links, bulk_files.relationship_header(label, end_label))
+        header = bulk_files.relationship_header(label, end_label)
+        yield Dataset("graph", relationship, links, header)
         ends.setdefault(end_label, []).append(linked.select(F.col(end_column).alias("name")))
 
     # Categories, countries and years are nodes only because relationships end in them.

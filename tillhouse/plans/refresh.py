@@ -94,8 +94,8 @@ def category_revenue_change(totals: SalesTotals, deliveries: DataFrame) -> DataF
         .agg(F.sum(to_cents("total_price")).alias("delivered_cents"))
     )
     old = totals.warehouse.view("product", {"product_id": "id", "old_category": "category.name"})
-    overwritten = latest_records(deliveries, "sale_product_id", ["product_name", "product_category"])
-    new = overwritten.selectExpr("sale_product_id AS product_id", "batch_no", "product_category")
+    latest = latest_records(deliveries, "sale_product_id", ["product_name", "product_category"])
+    new = latest.selectExpr("sale_product_id AS product_id", "batch_no", "product_category")
     products = (
         stored.join(delivered, "product_id", "full")
         .join(old, "product_id", "left")

@@ -47,7 +47,8 @@ def import_files(spark: SparkSession, source: str, target: str) -> Import:
     records, draft = csv_files.read_folder(spark, source), TableStore(spark, target).begin()
     verdicts = materialize(csv_files.audit(records))
     draft.replace(STAGING, _without_folder(csv_files.parse(records, verdicts)))
-    listed = csv_files.list_folder(spark, source).join(_without_folder(verdicts), "file_name", "left")
+    every_file = csv_files.list_folder(spark, source)
+    listed = every_file.join(_without_folder(verdicts), "file_name", "left")
     draft.replace(FILE_AUDIT, listed.drop("column_order").fillna({"status": csv_files.BAD_HEADER}))
     published = draft.commit()
     refused = published.read(FILE_AUDIT).where(F.col("status") != csv_files.OK)

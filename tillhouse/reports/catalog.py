@@ -36,7 +36,9 @@ REPORTS = _by_name(
     Report("product_revenue_by_category", product.revenue_by_category, ("product_category",)),
     Report("product_rating_reviews", product.reviewed_products, _PRODUCT),
     Report("customer_top10_by_spending", customer.top_spenders, _CUSTOMER),
-    Report("customer_distribution_by_country", customer.purchases_by_country, ("customer_country",)),
+    Report(
+        "customer_distribution_by_country", customer.purchases_by_country, ("customer_country",)
+    ),
     Report("customer_avg_check", customer.average_checks, _CUSTOMER),
     Report("time_monthly_yearly_trends", period.monthly_revenue, MONTH),
     Report("time_revenue_period_comparison", period.month_over_month, MONTH),

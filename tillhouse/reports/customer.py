@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import mean_money, to_money
 from tillhouse.functions.text import full_name, or_unknown
-from tillhouse.operators.ranking import top_rows, with_group_total, with_position
+from tillhouse.operators.ranking import top_rows, with_group_totals, with_position
 from tillhouse.reports.totals import SalesTotals
 
 _NAME = {"first_name": "first_name", "last_name": "last_name"}
@@ -63,7 +63,7 @@ def customer_theme(totals: SalesTotals) -> DataFrame:
         mean_money("cents", "orders_count").alias("avg_check"),
     )
     ranked = with_position(buyers, "spending_rank", [F.desc("total_revenue"), "customer_id"])
-    counted = with_group_total(ranked, "country_customers", F.count("*"), ["customer_country"])
+    counted = with_group_totals(ranked, F.count("*"), country_customers=["customer_country"])
     return counted.select(*buyers.columns, "country_customers", "spending_rank")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import to_money
-from tillhouse.operators.ranking import top_rows, with_group_total, with_position
+from tillhouse.operators.ranking import top_rows, with_group_totals, with_position
 from tillhouse.reports.totals import SalesTotals
 
 CATEGORY = {"product_category": "category.name"}
@@ -62,7 +62,7 @@ def product_theme(totals: SalesTotals) -> DataFrame:
     products = sold_products(totals, {"product_name": "name"} | CATEGORY | OPINION)
     order = [F.desc("units"), F.desc("cents"), "product_id"]
     ranked = with_position(products.drop("price_cents", "priced_orders"), "sales_rank", order)
-    return with_group_total(ranked, "category_cents", F.sum("cents"), ["product_category"]).select(
+    return with_group_totals(ranked, F.sum("cents"), category_cents=["product_category"]).select(
         "product_id",
         "product_name",
         "product_category",

@@ -24,7 +24,8 @@ FROM ({WIDE_SALES}) WHERE product_category IS NOT NULL GROUP BY ALL
 """
 
 REVIEWED_PRODUCTS = f"""
-SELECT {SHOWN}, rating::double AS avg_rating, reviews::bigint AS reviews_count FROM ({SOLD_PRODUCTS})
+SELECT {SHOWN}, rating::double AS avg_rating, reviews::bigint AS reviews_count
+FROM ({SOLD_PRODUCTS})
 """
 
 PRODUCT_THEME = f"""

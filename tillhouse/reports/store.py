@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import mean_money, to_money
 from tillhouse.functions.text import or_unknown
-from tillhouse.operators.ranking import top_rows, with_group_total, with_position
+from tillhouse.operators.ranking import top_rows, with_group_totals, with_position
 from tillhouse.reports.totals import SalesTotals
 
 _NAME = {"store_name": "name"}
@@ -46,10 +46,9 @@ def average_checks(totals: SalesTotals) -> DataFrame:
 def store_theme(totals: SalesTotals) -> DataFrame:
     """Every store's revenue, average check and rank, beside the totals of its city and country."""
     stores = _selling_stores(totals, _NAME | _PLACE).withColumns(_place())
-    stores = with_position(stores, "revenue_rank", [F.desc("cents"), "store_id"])
-    in_city = with_group_total(stores, "city_cents", F.sum("cents"), list(_PLACE))
-    countries = stores.groupBy("store_country").agg(F.sum("cents").alias("country_cents"))
-    return in_city.join(countries, "store_country").select(
+    ranked = with_position(stores, "revenue_rank", [F.desc("cents"), "store_id"])
+    places = {"city_cents": ["store_country", "store_city"], "country_cents": ["store_country"]}
+    return with_group_totals(ranked, F.sum("cents"), **places).select(
         "store_id",
         "store_name",
         "store_city",

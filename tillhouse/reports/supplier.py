@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import mean_money, to_money
 from tillhouse.functions.text import or_unknown
-from tillhouse.operators.ranking import top_rows, with_group_total, with_position
+from tillhouse.operators.ranking import top_rows, with_group_totals, with_position
 from tillhouse.reports.product import sold_products
 from tillhouse.reports.totals import SalesTotals, sums
 
@@ -60,7 +60,7 @@ def supplier_theme(totals: SalesTotals) -> DataFrame:
     """Every supplier's range, revenue, mean price and rank, beside the total of its country."""
     suppliers = _selling_suppliers(totals, _NAME | _COUNTRY).select("*", _country()).drop("country")
     ranked = with_position(suppliers, "revenue_rank", [F.desc("cents"), "supplier_id"])
-    return with_group_total(ranked, "country_cents", F.sum("cents"), ["supplier_country"]).select(
+    return with_group_totals(ranked, F.sum("cents"), country_cents=["supplier_country"]).select(
         "supplier_id",
         "supplier_name",
         "supplier_country",

@@ -73,7 +73,7 @@ def _path() -> Column:
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """Each block's ``part`` number, and the ``open_part`` where a record that it continues began."""
+    """Each block's ``part`` number, and the ``open_part`` of the record that it continues."""
     earlier = Window.partitionBy("file_name").orderBy("offset")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     can_start_records = F.expr("NOT starts_quoted OR first_odd_line IS NOT NULL")
@@ -94,7 +94,8 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     """Join lines into records. A part starts outside quotes and is about one block long."""
     in_order = Window.partitionBy("file_name", "part").orderBy("offset", "line")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("offset", "line", "value"))).value, "\n")
+    own_lines = F.sort_array(F.collect_list(F.struct("offset", "line", "value")))
+    text = F.array_join(own_lines["value"], "\n")
     return (
         lines.withColumn("quoted", _is_odd(F.sum("odd").over(so_far) - F.col("odd")))
         .where(F.col("quoted") | ~_is_blank())

@@ -5,75 +5,78 @@ gets. No table therefore waits for its parent to be written, and a load into an
 needs no join at all.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.tables import TABLES, ForeignKey, Merge, Table
+from tillhouse.model.tables import TABLES, Merge, Table
 from tillhouse.operators.keys import running_id
-from tillhouse.operators.lookups import look_up
+from tillhouse.operators.lookups import look_up, measured
 from tillhouse.operators.merging import absent_from
 from tillhouse.warehouse.identity import natural_key
 from tillhouse.warehouse.stored import Warehouse, named_columns
 
 _SALE_DETAILS = ("sale_date", "customer_id", "product_id", "total_price")
 
+# Two keys hold a city: further paths that they need, and what a stored row must meet to be matched.
+# A city whose state or country was lost is not the city of that name without one.
+_INTACT_STATE = "(state_id IS NULL OR state IS NOT NULL)"
+_PLACED = {
+    "city": ({"state_id": "state_id"}, _INTACT_STATE),
+    "store": (
+        {"state_id": "city.state_id", "state": "city.state.name", "country": "city.country.name"},
+        f"{_INTACT_STATE} AND (city IS NULL OR country IS NOT NULL)",
+    ),
+}
+
+
+def stored_ids(stored: Warehouse, table: str) -> DataFrame:
+    """The ``id`` to refer to for each natural ``key`` in a stored table; of several, the lowest."""
+    place_paths, intact = _PLACED.get(table, ({}, "true"))
+    paths = {name: named_columns(table)[name] for name in ("id", *TABLES[table].identity)}
+    key = natural_key(table)
+    rows = stored.view(table, paths | place_paths).where(intact).where(key.complete)
+    return measured(rows.groupBy(key.text.alias("key")).agg(F.min("id").alias("id")))
+
 
 def new_rows(
-    table: Table, members: DataFrame, stored: Warehouse, seed: int = 0, last_fact_id: int = 0
+    table: Table,
+    members: DataFrame,
+    known: Mapping[str, DataFrame],
+    seed: int = 0,
+    last_fact_id: int = 0,
 ) -> DataFrame:
-    """The rows that the members add to a table, or put in the place of stored ones."""
+    """The rows that the members add to a table, or put in the place of stored ones.
+
+    ``known`` has the :func:`stored_ids` of those tables that already exist.
+    """
     rows = members
     if table.merge is Merge.INSERT_IF_ABSENT:
         key = natural_key(table.name)
-        rows = rows.withColumns({"id": key.new_id(seed), "key": key.text})
-        if table.name in stored:
-            rows = absent_from(rows, _stored_keys(stored, table.name), ["key"])
+        rows = rows.withColumn("id", key.new_id(seed))
+        if table.name in known:
+            rows = absent_from(rows.withColumn("key", key.text), known[table.name], ["key"])
     for column, reference in table.foreign_keys.items():
         if reference.names:
-            rows = _resolve(rows, table, column, reference, stored, seed)
+            rows = _resolve(rows, table, column, known, seed)
     if table.merge is Merge.APPEND:
         rows = rows.withColumn("id", running_id(last_fact_id))
     return rows.selectExpr(*table.stored_columns)
 
 
-def stored_ids(stored: Warehouse, table: str) -> DataFrame:
-    """The ``id`` to refer to for each stored natural ``key``; of several, the lowest."""
-    return _stored_keys(stored, table).groupBy("key").agg(F.min("id").alias("id"))
-
-
-def _stored_keys(stored: Warehouse, table: str) -> DataFrame:
-    """The ``id`` and natural ``key`` of every stored member that records can match."""
-    paths = named_columns(table)
-    if table == "city":
-        paths |= {"state_id": "state_id"}
-    if table == "store":
-        paths |= {
-            "state_id": "city.state_id",
-            "state": "city.state.name",
-            "country": "city.country.name",
-        }
-    wanted = ("id", "state_id", *TABLES[table].identity)
-    rows = stored.view(table, {name: path for name, path in paths.items() if name in wanted})
-    if table in ("city", "store"):
-        # A city whose state was lost is not the city of that name without a state.
-        rows = rows.where("state_id IS NULL OR state IS NOT NULL")
-    if table == "store":
-        rows = rows.where("city IS NULL OR country IS NOT NULL")
-    key = natural_key(table)
-    return rows.where(key.complete).select("id", key.text.alias("key"))
-
-
 def _resolve(
-    rows: DataFrame, table: Table, column: str, reference: ForeignKey, stored: Warehouse, seed: int
+    rows: DataFrame, table: Table, column: str, known: Mapping[str, DataFrame], seed: int
 ) -> DataFrame:
     """Add one foreign key column."""
+    reference = table.foreign_keys[column]
     key = natural_key(reference.parent, reference.names)
-    if reference.parent not in stored:
+    if reference.parent not in known:
         return rows.withColumn(column, key.new_id(seed))
-    known = stored_ids(stored, reference.parent).withColumnRenamed("id", column)
+    parents = known[reference.parent].withColumnRenamed("id", column)
     rows = rows.withColumn("key", key.text)
     if table.merge is Merge.APPEND:
-        rows = look_up(rows, {"key": known}, spread_by=_SALE_DETAILS)
+        rows = look_up(rows, {"key": parents}, spread_by=_SALE_DETAILS)
     else:
-        rows = rows.join(known, "key", "left")
+        rows = rows.join(parents, "key", "left")
     return rows.withColumn(column, F.coalesce(column, key.new_id(seed)))

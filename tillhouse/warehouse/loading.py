@@ -16,7 +16,7 @@ from tillhouse.concurrency import map_concurrently
 from tillhouse.model.tables import FACT, TABLES, Merge
 from tillhouse.operators.merging import absent_from
 from tillhouse.sources.store import Draft, TableFiles, TableStore
-from tillhouse.warehouse.changes import new_rows
+from tillhouse.warehouse.changes import new_rows, stored_ids
 from tillhouse.warehouse.members import members
 from tillhouse.warehouse.stored import LOOKUP, Warehouse, locate
 from tillhouse.warehouse.validation import Findings, inspect
@@ -56,17 +56,19 @@ def prepare(
     at a time. Should two hashed ids clash, the work is repeated with other hashes.
     """
     spark, stored = draft.spark, Warehouse(draft.snapshot())
+    keyed = [name for name in tables if TABLES[name].identity and name in stored]
+    known = map_concurrently(spark, partial(stored_ids, stored), keyed)
 
-    def write(seed: int, name: str) -> tuple[str, TableFiles]:
+    def write(seed: int, name: str) -> TableFiles:
         last_id = _last_fact_id(draft, stored) if name == FACT.name else 0
-        rows = new_rows(TABLES[name], members(name, records, per_delivery), stored, seed, last_id)
+        rows = new_rows(TABLES[name], members(name, records, per_delivery), known, seed, last_id)
         if per_delivery:
-            return name, draft.write(name, rows.selectExpr("*", "batch_no AS delivery"), "delivery")
-        return name, draft.write(name, rows)
+            return draft.write(name, rows.selectExpr("*", "batch_no AS delivery"), "delivery")
+        return draft.write(name, rows)
 
     for seed in range(_ID_SEEDS):
         # Children are larger than their parents, so they start first.
-        files = dict(map_concurrently(spark, partial(write, seed), reversed(tables)))
+        files = map_concurrently(spark, partial(write, seed), reversed(tables))
         written = {name: files[name].read(spark) for name in tables}
         findings = inspect(spark, written, stored, check_ids_only)
         if not findings.ids_clash:

@@ -86,17 +86,17 @@ def inspect(
         return _per_table(dangling_references(written, parents, merged), "row_count")
 
     checks = [required_columns, primary_keys, *(() if ids_only else (natural_keys, references))]
-    totals, clashes, *others = map_concurrently(spark, lambda check: check(), checks)
+    totals, clashes, *others = map_concurrently(spark, lambda check: check(), checks).values()
 
     violations: Counter[str] = Counter()
     for row in chain(totals, clashes, *others):
         violations += {row.table_name: row.broken_rows}
-    fact_ids = (row.last_id for row in totals if row.table_name == FACT.name and not row.broken_rows)
+    fact_ids = (row.last_id for row in totals if row.table_name == FACT.name)
     return Findings(
         delivered_rows={(row.table_name, row.batch_no): row.row_count for row in totals},
         violations=violations,
         ids_clash=bool(clashes),
-        last_fact_id=max(fact_ids, default=None),
+        last_fact_id=None if violations else max(fact_ids, default=None),
     )
 
 
