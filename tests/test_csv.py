@@ -9,8 +9,8 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests import made_up
 from tests.compare import ask, bag
@@ -20,7 +20,7 @@ from tillhouse.plans.staging import STAGING, import_files, stage_export
 from tillhouse.settings import MissingSetting
 from tillhouse.sources import csv_files
 from tillhouse.sources.csv_export import BadExport, read_export, write_export
-from tillhouse.sources.csv_records import split_large_files
+from tillhouse.sources.csv_records import FileListing, split_large_files
 from tillhouse.sources.inputs import read_flat_sales
 from tillhouse.sources.store import TableStore
 
@@ -114,7 +114,8 @@ def test_import_takes_sound_files_whole_and_lists_the_rest(spark, tmp_path, fold
 def test_files_read_in_blocks_give_the_same_records(spark, configure, folder, texts, block_bytes):
     configure({"spark.sql.files.maxPartitionBytes": block_bytes})
     configure({"spark.sql.files.maxPartitionNum": 8})
-    records = csv_files.read_folder(spark, folder, max_bytes=900).selectExpr(
+    records = FileListing(spark, folder).records(max_bytes=900)
+    records = records.selectExpr(
         "substring_index(file_name, '/', -1) AS file_name", "part", "position", "record"
     )
     assert records.where("part > 3").count() > 0
@@ -140,6 +141,17 @@ def test_export_round_trip_changes_only_empty_text(spark, tmp_path, max_bytes):
     assert bag(read_export(spark, str(tmp_path / "csv"), max_bytes)) == expected
 
 
+@pytest.mark.parametrize("max_bytes", [2**30, 0])
+@pytest.mark.parametrize("start", ["", "\ufeff"], ids=["plain", "byte order mark"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_quoted_line_breaks_stay_as_they_are(spark, tmp_path, line_end, start, max_bytes):
+    values = ["a\r\nb", "c\nd", "e\rf", *["x"] * 46, "last\r"]
+    record = ",".join(f'"{value}"' for value in values)
+    (tmp_path / "a.csv").write_bytes(line_end.join([start + HEADER, record, "", PLAIN]).encode())
+    expected = Counter([tuple(values), ("x",) * 50])
+    assert bag(read_export(spark, str(tmp_path), max_bytes)) == expected
+
+
 def test_staging_twice_leaves_one_copy(spark, tmp_path, data_dir):
     write_export(read_flat_sales(spark, data_dir).repartition(3), str(tmp_path / "csv"))
     stage_export(spark, str(tmp_path / "csv"), str(tmp_path / "out"))

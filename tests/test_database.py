@@ -6,9 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import bag
+from tests.made_up import record
+from tillhouse.functions.parsing import with_values
+from tillhouse.model.records import NUMBER_TYPES, RAW_SCHEMA
 from tillhouse.model.tables import TABLES
+from tillhouse.plans.full_load import rebuild
 from tillhouse.plans.publishing import publish_reports
-from tillhouse.plans.relational import fetch_warehouse, send_reports, send_warehouse
+from tillhouse.plans.relational import (
+    declare_keys,
+    fetch_staging,
+    fetch_warehouse,
+    key_declarations,
+    send_reports,
+    send_staging,
+    send_warehouse,
+)
+from tillhouse.plans.staging import STAGING
 from tillhouse.reports.catalog import REPORTS
 from tillhouse.settings import MissingSetting
 from tillhouse.sources.database import (
@@ -18,7 +31,9 @@ from tillhouse.sources.database import (
     session_database,
 )
 from tillhouse.sources.frames import small_frame
-from tillhouse.warehouse.stored import open_warehouse
+from tillhouse.sources.inputs import read_flat_sales
+from tillhouse.sources.store import TableStore
+from tillhouse.warehouse.stored import Warehouse, open_warehouse
 
 
 @pytest.fixture
@@ -35,6 +50,51 @@ def test_whole_warehouse_comes_back_unchanged(spark, database, awkward_dir, tmp_
         assert bag(fetched.table(name)) == bag(original.table(name))
 
 
+def test_declared_keys_are_enforced_and_do_not_block_the_next_sending(spark, database, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rebuild(store, spark.createDataFrame([record()], RAW_SCHEMA)).require_sound()
+    for _ in range(2):
+        send_warehouse(Warehouse(store.current()), database)
+        declare_keys(database, natural_keys=False)
+
+    fact = Warehouse(store.current()).table("fact_sales").drop("batch_no")
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append("fact_sales", fact)
+    with pytest.raises(Exception, match="violation of foreign key"):
+        database.append("fact_sales", fact.withColumns({"id": F.lit(-1), "store_id": F.lit(-1)}))
+
+
+def test_the_model_yields_every_key():
+    statements = [statement for table in TABLES.values() for statement in key_declarations(table)]
+    kinds = Counter(statement.split()[4] for statement in statements)
+    assert kinds == {"PRIMARY": 17, "UNIQUE": 13, "FOREIGN": 22}
+    assert 'ALTER TABLE state ADD UNIQUE ("name", "country_id")' in statements
+
+
+def test_statements_take_effect_together_or_not_at_all(database):
+    with pytest.raises(Exception, match="Syntax error"):
+        database.execute(["CREATE TABLE half (id BIGINT)", "NO STATEMENT"])
+    database.execute(["CREATE TABLE half (id BIGINT)"])
+    assert database.count("half") == 0
+
+
+def test_staged_records_come_back_unchanged(spark, database, awkward_dir, tmp_path):
+    store, records = TableStore(spark, str(tmp_path / "sent")), read_flat_sales(spark, awkward_dir)
+    store.replace(STAGING, records)
+    send_staging(store.current(), database, "records")
+    assert bag(fetch_staging(database, "records", str(tmp_path / "fetched"))) == bag(records)
+
+
+def test_typed_records_are_staged_with_those_that_lack_an_id(
+    spark, database, awkward_dir, tmp_path
+):
+    typed = with_values(read_flat_sales(spark, awkward_dir), NUMBER_TYPES)
+    assert not typed.where("id IS NULL").isEmpty()
+    database.replace("records", typed)
+    staged = fetch_staging(database, "records", str(tmp_path))
+    assert bag(with_values(staged, NUMBER_TYPES)) == bag(typed)
+
+
 @pytest.mark.parametrize(
     "ids",
     [

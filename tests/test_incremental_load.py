@@ -1,5 +1,6 @@
 """Deliveries: precedence between them, refusal, and restarts."""
 
+import random
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -9,12 +10,14 @@ import pytest
 from tests.compare import assert_unique_ids, bag
 from tests.made_up import delivered, facts, write_folder, write_table
 from tillhouse.model.tables import TABLES
+from tillhouse.plans.compaction import compact
 from tillhouse.plans.incremental_load import LoadStopped, load_deliveries, load_log
 from tillhouse.plans.merges import merge_tables
 from tillhouse.plans.refresh import MONTHLY_REVENUE, refresh_monthly_revenue
 from tillhouse.reports.totals import SalesTotals
-from tillhouse.sources.inputs import read_staged_batches
+from tillhouse.sources.inputs import deliveries_path, read_staged_batches
 from tillhouse.sources.store import TableStore
+from tillhouse.warehouse.backlog import MAX_DELIVERIES
 from tillhouse.warehouse.loading import copy_warehouse
 from tillhouse.warehouse.stored import Warehouse, open_warehouse
 
@@ -70,6 +73,62 @@ def test_stopped_load_shows_nothing_partial_and_resumes(spark, tmp_path):
     assert store.current() == finished
 
 
+def test_every_version_of_a_long_backlog_equals_loading_one_by_one(spark, tmp_path):
+    draw = random.Random(2)
+    named = [draw.sample(range(12), draw.randrange(4)) or [None] for _ in range(MAX_DELIVERIES + 3)]
+    records = [
+        delivered(batch_no, sale_customer_id=customer, customer_email=f"from {batch_no}")
+        for batch_no, customers in enumerate(named)
+        for customer in customers
+    ]
+    emails = dict.fromkeys(range(8, 14), "stored")
+    stored = [{"id": customer, "email": email} for customer, email in emails.items()]
+    data_dir = write_folder(tmp_path / "data", wh_customer=stored, staged_batches=records)
+    store, seen = copy_warehouse(spark, data_dir, str(tmp_path / "copy")), []
+
+    def look(batch_no, table):
+        if table == "fact_sales":
+            seen.append(store.current())
+
+    log = load_deliveries(spark, deliveries_path(data_dir), store.folder.location, look)
+    logged = {row.batch_no: row for row in log.where("table_name = 'customer'").collect()}
+    for batch_no, version in enumerate([*seen[1:], store.current()]):
+        customers = set(named[batch_no]) - {None}
+        assert logged[batch_no].rows_updated == len(customers & emails.keys())
+        emails |= dict.fromkeys(customers, f"from {batch_no}")
+        assert logged[batch_no].row_count == len(emails)
+        assert bag(version.read("customer").select("id", "email")) == Counter(emails.items())
+    assert len(seen) == len(named)
+
+
+def test_facts_get_unused_ids_although_the_highest_one_is_taken(spark, tmp_path):
+    stored = facts({"id": -5}, {"id": 7}, {"id": 2**63 - 1})
+    data_dir = write_folder(tmp_path / "data", wh_fact=stored, staged_batches=[delivered()] * 2)
+    store = copy_warehouse(spark, data_dir, str(tmp_path / "copy"))
+    for _ in range(2):
+        merged = merge_tables(store, read_staged_batches(spark, data_dir), "fact_sales")
+    assert merged.table("fact_sales").count() == 7
+    assert_unique_ids(merged.table("fact_sales"))
+
+
+def test_compaction_merges_small_folders_and_changes_no_row(spark, tmp_path):
+    source = write_table(tmp_path / "deliveries.parquet", "staged_batches", DELIVERIES)
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    target = store.folder.location
+    load_deliveries(spark, source, target)
+    before = store.current()
+    assert compact(spark, target, max_bytes=1) == []
+    assert store.current() == before
+
+    assert {"fact_sales", "store", "load_log"} <= set(compact(spark, target))
+    after = store.current()
+    for name, files in after.tables.items():
+        assert len(files.paths) <= 1
+        assert bag(after.read(name)) == bag(before.read(name))
+    load_deliveries(spark, source, target)
+    assert store.current() == after
+
+
 def test_merging_again_adds_facts_but_changes_no_dimension(spark, tmp_path, awkward_dir):
     store = copy_warehouse(spark, awkward_dir, str(tmp_path / "copy"))
     deliveries = read_staged_batches(spark, awkward_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import bag
 from tillhouse.operators import constraints
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.keys import hashed_id, key_text, running_id
+from tillhouse.operators.keys import FreeIds, free_ids, hashed_id, key_struct, key_text, running_id
 from tillhouse.operators.lookups import look_up
 from tillhouse.operators.merging import first_row_per_key, upsert
 from tillhouse.operators.ranking import with_group_totals, with_position
@@ -32,11 +32,12 @@ def test_upsert_overwrites_with_nulls_too(spark):
     assert bag(merged) == Counter([("old", 1), (None, 2), ("x", 3), ("new", 4)])
 
 
-def test_keys_that_look_alike_get_different_ids(spark):
+@pytest.mark.parametrize("as_one", [key_text, key_struct])
+def test_keys_that_look_alike_get_different_ids(spark, as_one):
     keys = [("a", None), (None, "a"), ("a", ""), ("a", "null")]
-    keys += [("ab", ""), ('a","', "b"), ("a", "b")]
+    keys += [("ab", ""), ('a","', "b"), ("a", "b"), ("a[1, ", "0]"), (None, None), ("", "")]
     frame = small_frame(spark, keys * 2, "x string, y string")
-    ids = bag(frame.select(hashed_id("table", key_text("x", "y"))))
+    ids = bag(frame.select(hashed_id("table", as_one("x", "y"))))
     assert list(ids.values()) == [2] * len(keys)
 
 
@@ -46,6 +47,19 @@ def test_running_ids_are_unique_above_the_last_and_never_wrap(spark):
     assert spark.range(1).select(running_id(2**63 - 1)).first()[0] is None
 
 
+@pytest.mark.parametrize(
+    ("used", "free"),
+    [
+        ([], FreeIds()),
+        ([-(2**63), -1], FreeIds()),
+        ([3, 10**15], FreeIds(after=10**15)),
+        ([3, 9, 2**63 - 5], FreeIds(9, 2**63 - 5)),
+    ],
+)
+def test_free_ids_lie_in_the_widest_gap(spark, used, free):
+    assert free_ids(small_frame(spark, zip(used), "id bigint")) == free
+
+
 @pytest.mark.parametrize("size", [0, 1, 3000])
 def test_positions_have_no_gaps_when_most_values_tie(spark, size):
     draw = random.Random(size)

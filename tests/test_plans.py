@@ -11,7 +11,7 @@ from tillhouse.model.records import RECORD_COLUMNS
 from tillhouse.model.tables import PRODUCT, TABLES
 from tillhouse.reports import customer, period, product, quality, store, supplier, wide
 from tillhouse.sources.inputs import read_flat_sales
-from tillhouse.warehouse.changes import new_rows, stored_ids
+from tillhouse.warehouse.changes import known_ids, new_rows
 from tillhouse.warehouse.members import members
 from tillhouse.warehouse.stored import open_warehouse
 
@@ -106,5 +106,5 @@ def test_a_dominant_supplier_is_split_by_adaptive_execution(
     }
     records = spark.range(30_000).selectExpr(*(f"{v} AS {name}" for name, v in values.items()))
     data_dir = write_folder(tmp_path, wh_supplier=[{"id": 1, "name": "dominant"}])
-    known = {"supplier": stored_ids(open_warehouse(spark, data_dir), "supplier")}
+    known = known_ids(open_warehouse(spark, data_dir), ["supplier"])
     assert "skew=true" in executed_plan(new_rows(PRODUCT, members("product", records), known))

@@ -8,7 +8,7 @@ import pytest
 
 from tillhouse.concurrency import map_concurrently
 from tillhouse.settings import MissingSetting
-from tillhouse.sources.scratch import materialize, shared_folder
+from tillhouse.sources.scratch import materialize, shared_folder, temporary_steps
 from tillhouse.sources.store import ConcurrentChange, TableStore
 
 
@@ -69,6 +69,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with temporary_steps(spark):
+        own = map_concurrently(spark, lambda size: materialize(spark.range(size)), [1, 2])
+        files = [Path(urlparse(uri).path) for rows in own.values() for uri in rows.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert (earlier.count(), materialize(spark.range(4)).count()) == (3, 4)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MissingSetting, match="spark.checkpoint.dir"):

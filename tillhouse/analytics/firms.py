@@ -11,7 +11,6 @@ from tillhouse.functions.money import to_money
 from tillhouse.functions.text import null_if_empty
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookups import look_up
-from tillhouse.reports.supplier import totals_by_supplier
 from tillhouse.reports.totals import SalesTotals
 from tillhouse.sources.scratch import materialize
 
@@ -46,7 +45,7 @@ def supplier_duplicate_groups(spark: SparkSession, warehouse_dir: str) -> DataFr
     totals = SalesTotals.open(spark, warehouse_dir)
     members = materialize(label_firms(totals.warehouse.table("supplier")))
     firms = (
-        members.join(totals_by_supplier(totals), "supplier_id", "left")
+        members.join(totals.suppliers(), "supplier_id", "left")
         .groupBy("firm")
         .agg(
             F.min("supplier_id").alias("group_id"),

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import to_money
 from tillhouse.functions.periods import month_number
 from tillhouse.functions.statistics import least_squares
-from tillhouse.reports.product import CATEGORY
 from tillhouse.reports.totals import SalesTotals, sums
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.scratch import materialize
@@ -38,7 +37,8 @@ _OLDER_YEAR_BAND = 0.1
 
 def revenue_by_category_and_month(totals: SalesTotals) -> DataFrame:
     """``cents`` per ``product_category``, the null one included, and running ``month`` number."""
-    categories = totals.warehouse.view("product", {"product_id": "id", **CATEGORY})
+    columns = {"product_id": "id", "product_category": "category.name"}
+    categories = totals.warehouse.view("product", columns)
     return (
         totals.facts.groupBy("product_id", F.trunc("sale_date", "month").alias("first_day"))
         .agg(*sums("cents"))

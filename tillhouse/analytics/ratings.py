@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.statistics import correlation, least_squares
-from tillhouse.reports.product import CATEGORY, OPINION, sold_products
 from tillhouse.reports.totals import SalesTotals
 
 
@@ -12,7 +11,8 @@ def rating_sales_regression(spark: SparkSession, warehouse_dir: str) -> DataFram
     """Per category, the least-squares line of units sold on rating, over its rated products."""
     slope, intercept = least_squares("rating", "units")
     return (
-        sold_products(SalesTotals.open(spark, warehouse_dir), CATEGORY | OPINION)
+        SalesTotals.open(spark, warehouse_dir)
+        .products("product_category", "rating")
         .dropna(subset=["product_category", "rating"])
         .groupBy("product_category")
         .agg(

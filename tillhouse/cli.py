@@ -8,10 +8,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import Literal, get_args
 
 from pyspark.sql import SparkSession
 
 from tillhouse.plans import (
+    compaction,
     end_to_end,
     full_load,
     incremental_load,
@@ -72,6 +74,11 @@ def load_deliveries(spark: SparkSession, source: str, target: str) -> None:
     log.where("table_name = 'fact_sales'").orderBy("batch_no", ascending=False).show(_SHOWN_ROWS)
 
 
+def compact(spark: SparkSession, target: str) -> None:
+    """Merge the small folders that deliveries have left in a warehouse."""
+    _log.info("compacted: %s", ", ".join(compaction.compact(spark, target)) or "nothing")
+
+
 def publish_reports(spark: SparkSession, source: str, target: str) -> None:
     """Rebuild the 18 reports from a warehouse."""
     published = publishing.publish_reports(spark, source, target)
@@ -83,9 +90,24 @@ def publish_themes(spark: SparkSession, source: str, target: str) -> None:
     publishing.publish_reports(spark, source, target, THEMES.values())
 
 
-def send_warehouse(spark: SparkSession, source: str) -> None:
-    """Replace the 17 warehouse tables in the configured database."""
-    relational.send_warehouse(open_warehouse(spark, source), configured_database(spark))
+def send_staging(spark: SparkSession, source: str, table: str = staging.STAGING) -> None:
+    """Replace a table of the configured database with the staged source records."""
+    relational.send_staging(TableStore(spark, source).current(), configured_database(spark), table)
+
+
+def fetch_staging(spark: SparkSession, target: str, table: str = staging.STAGING) -> None:
+    """Replace the staging table with the sale records in a table of the configured database."""
+    relational.fetch_staging(configured_database(spark), table, target)
+
+
+def send_warehouse(
+    spark: SparkSession, source: str, keys: Literal["all", "ids", "none"] = "all"
+) -> None:
+    """Replace the 17 warehouse tables in the configured database, and declare their keys."""
+    database = configured_database(spark)
+    relational.send_warehouse(open_warehouse(spark, source), database)
+    if keys != "none":
+        relational.declare_keys(database, natural_keys=keys == "all")
 
 
 def fetch_warehouse(spark: SparkSession, target: str) -> None:
@@ -134,8 +156,11 @@ _JOBS: Sequence[Callable[..., None]] = (
     load_staged,
     adopt,
     load_deliveries,
+    compact,
     publish_reports,
     publish_themes,
+    send_staging,
+    fetch_staging,
     send_warehouse,
     fetch_warehouse,
     send_reports,
@@ -155,9 +180,11 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         _, *options = inspect.signature(job).parameters.values()
         for option in options:
+            choices = get_args(option.annotation) or None
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=option.annotation,
+                type=str if choices else option.annotation,
+                choices=choices,
                 required=option.default is option.empty,
                 default=option.default,
             )

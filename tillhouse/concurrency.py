@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
-JOBS_AT_ONCE = 8
+JOBS_AT_ONCE = 12
 
 
 def map_concurrently(
@@ -24,9 +25,18 @@ def map_concurrently(
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
     try:
         # Wrapped once per item, so that each thread gets its own copy of the job properties.
-        jobs = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        jobs = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        }
         for job in as_completed(jobs.values()):
             job.result()
         return {item: job.result() for item, job in jobs.items()}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions, several at a time, and return their results in order."""
+    results = map_concurrently(spark, lambda place: actions[place](), range(len(actions)))
+    return list(results.values())

@@ -9,7 +9,6 @@ from tillhouse.functions.text import UNKNOWN
 from tillhouse.operators.lookups import look_up
 from tillhouse.operators.ranking import top_rows, with_position
 from tillhouse.reports.period import monthly_revenue
-from tillhouse.reports.product import sold_products
 from tillhouse.reports.totals import SalesTotals, sums
 
 # For each of a fact's references: the table it leads to, and the country found from there.
@@ -26,9 +25,9 @@ def _revenue() -> Column:
 
 def revenue_by_brand(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Revenue per brand name. Products without a brand are left out."""
-    products = sold_products(SalesTotals.open(spark, warehouse_dir), {"brand": "brand.name"})
-    brands = products.groupBy("brand").agg(*sums("cents")).where("brand IS NOT NULL")
-    return brands.select(F.col("brand").alias("product_brand"), _revenue())
+    products = SalesTotals.open(spark, warehouse_dir).products("product_brand")
+    brands = products.groupBy("product_brand").agg(*sums("cents"))
+    return brands.where("product_brand IS NOT NULL").select("product_brand", _revenue())
 
 
 def store_assortments(spark: SparkSession, warehouse_dir: str) -> DataFrame:

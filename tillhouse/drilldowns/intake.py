@@ -9,7 +9,7 @@ from tillhouse.model.records import NUMBER_TYPES, RECORD_COLUMNS
 from tillhouse.model.tables import STORE, SUPPLIER, TABLES
 from tillhouse.operators.merging import union_all
 from tillhouse.sources.inputs import read_flat_sales, read_staged_batches
-from tillhouse.warehouse.changes import stored_ids
+from tillhouse.warehouse.changes import known_ids
 from tillhouse.warehouse.identity import natural_key
 from tillhouse.warehouse.members import members, sales
 from tillhouse.warehouse.stored import open_warehouse
@@ -47,7 +47,7 @@ def assigned_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def of_table(name: str) -> DataFrame:
         key = natural_key(name)
-        ids = members(name, records).select(F.lit(name), key.text, key.new_id())
+        ids = members(name, records).select(key.table, F.to_json(F.array(*key.parts)), key.new_id())
         return ids.toDF("table_name", "natural_key", "id")
 
     return union_all([of_table(name) for name, table in TABLES.items() if table.identity])
@@ -108,7 +108,8 @@ def store_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = members(STORE.name, read_staged_batches(spark, data_dir))
     places = {key.parent: key.names for key in reversed(STORE.foreign_keys.values())}
     levels = places | {STORE.name: STORE.identity}
+    known = known_ids(warehouse, list(levels))
     for level, names in levels.items():
-        known = stored_ids(warehouse, level).withColumnRenamed("id", f"{level}_id")
-        stores = stores.withColumn("key", natural_key(level, names).text).join(known, "key", "left")
+        ids = known[level].withColumnRenamed("id", f"{level}_id")
+        stores = stores.withColumn("key", natural_key(level, names).text).join(ids, "key", "left")
     return stores.select(*STORE.identity, *(f"{level}_id" for level in levels))

@@ -77,6 +77,9 @@ PRODUCT_LABELS = (
     "pet_category",
 )
 
+# The dimensions that hold nothing but a name. Loads derive them all in one pass.
+NAME_ONLY = ("country", *PRODUCT_LABELS)
+
 STATE = Table(
     "state",
     {"name": "string", "country_id": "bigint"},

@@ -5,20 +5,18 @@ a ``bigint`` column ``id``.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.merging import union_all
-
 Tables = Mapping[str, DataFrame]
 
 
 def _stacked(tables: Tables, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """One frame with the given SQL expressions of each table, under its ``table_name``."""
-    return union_all(
-        [tables[name].selectExpr(f"'{name}' AS table_name", *own) for name, own in columns.items()]
-    )
+    rows = (tables[name].selectExpr(f"'{name}' table_name", *own) for name, own in columns.items())
+    return reduce(DataFrame.union, rows)
 
 
 def incomplete_rows(
@@ -98,7 +96,8 @@ def dangling_references(
         for table, references in foreign_keys.items()
         for column, parent in references.items()
     ]
-    # A link travels as its position in the list, which keeps the grouping key to two numbers.
+    # Links and parents travel as their positions in these lists, which keeps all keys numeric.
+    targets = sorted({parent for _, _, parent in links})
     values = {table: [] for table, _, _ in links}
     for position, (table, column, _) in enumerate(links):
         values[table].append(f"{position}, {column}")
@@ -106,16 +105,16 @@ def dangling_references(
         table: ["id", f"stack({len(pairs)}, {', '.join(pairs)}) AS (link, missing_id)"]
         for table, pairs in values.items()
     }
-    names = ", ".join("array('{}', '{}', '{}')".format(*link) for link in links)
     used = (
         _stacked(tables, unpivoted)
         .where("missing_id IS NOT NULL")
         .groupBy("link", "missing_id")
         .agg(F.count("*").alias("row_count"), F.min("id").alias("first_id"))
-        .withColumn("link", F.expr(f"array({names})[link]"))
     )
-    ids = _stacked(parents, {parent: ["id"] for _, _, parent in links})
-    dangling = used.join(ids, F.expr("missing_id = id AND link[2] = table_name"), "left_anti")
-    return dangling.selectExpr(
+    ids = _stacked(parents, {name: ["id", f"{i} AS target"] for i, name in enumerate(targets)})
+    target = f"array({', '.join(str(targets.index(parent)) for _, _, parent in links)})[link]"
+    dangling = used.join(ids, F.expr(f"missing_id = id AND {target} = target"), "left_anti")
+    names = ", ".join(f"array('{table}', '{column}')" for table, column, _ in links)
+    return dangling.withColumn("link", F.expr(f"array({names})[link]")).selectExpr(
         "link[0] AS table_name", "link[1] AS column_name", "missing_id", "row_count", "first_id"
     )

@@ -1,25 +1,43 @@
 """Surrogate keys that tasks assign on their own, with no sequence to share and no global sort."""
 
-from pyspark.sql import Column
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Used ids are summed up in blocks of 2^53, of which there are 1,024 among the positive numbers.
+_BLOCK_BITS = 53
+
+
+class FreeIds(NamedTuple):
+    """A range of ids that no row has. Both ends lie outside it."""
+
+    after: int = 0
+    before: int = 2**63 - 1
+
 
 def key_text(*parts: Column | str) -> Column:
     """Text parts as one string, equal for two rows exactly when all parts are.
 
     Null equals null, and differs from empty text. A plain join or grouping on this string
-    therefore treats a composite key with optional parts as one value.
+    therefore treats a composite key with optional parts as one value. The parts come first and
+    their lengths last, so that a sort can tell most keys apart by their first bytes.
     """
-    return F.to_json(F.array(*parts))
+    return F.concat_ws("", *parts, F.array(*map(F.octet_length, parts)).cast("string"))
 
 
-def hashed_id(namespace: str, key: Column, seed: int = 0) -> Column:
+def hashed_id(namespace: Column | str, key: Column, seed: int = 0) -> Column:
     """An id that depends only on a natural key, so a child can compute it without a join.
 
     Two of n keys share an id with a chance of about n² in 2⁶⁵. Loads check for that and move on
     to the next ``seed``.
     """
-    return F.xxhash64(F.lit(f"{namespace}:{seed}"), key)
+    return F.xxhash64(F.lit(seed), F.lit(namespace), key)
+
+
+def key_struct(*parts: Column | str) -> Column:
+    """Parts as one value to hash. A hash passes over nulls, so their places are marked."""
+    return F.struct(*parts, *map(F.isnull, parts))
 
 
 def running_id(after: int = 0) -> Column:
@@ -29,3 +47,15 @@ def running_id(after: int = 0) -> Column:
     They are not consecutive, and must be assigned after the last shuffle.
     """
     return F.try_add(F.monotonically_increasing_id() + 1, F.lit(after))
+
+
+def free_ids(rows: DataFrame) -> FreeIds:
+    """A wide range of positive numbers that are no row's ``id``.
+
+    That is everything above the highest id, unless a far-off id leaves more room below it.
+    """
+    blocks = rows.where("id > 0").groupBy(F.shiftright("id", _BLOCK_BITS))
+    used = sorted(blocks.agg(F.min("id").alias("low"), F.max("id").alias("high")).collect())
+    starts = [FreeIds().after, *(block.high for block in used)]
+    ends = [*(block.low for block in used), FreeIds().before]
+    return max(map(FreeIds, starts, ends), key=lambda gap: gap.before - gap.after)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.tables import FACT, PRODUCT_LABELS, TABLES, Merge
 from tillhouse.operators.keys import running_id
-from tillhouse.operators.merging import union_all
 from tillhouse.sources.inputs import read_flat_sales
+from tillhouse.warehouse.changes import new_names
 from tillhouse.warehouse.identity import natural_key
-from tillhouse.warehouse.members import members
+from tillhouse.warehouse.members import members, offered_names
 from tillhouse.warehouse.stored import named_columns
 
 
@@ -69,10 +69,8 @@ def dim_pet_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_product_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six name-only product dimensions in one list, told apart by ``dim_name``."""
-    records = read_flat_sales(spark, data_dir)
-    return union_all(
-        [preview(name, records).selectExpr(f"'{name}' AS dim_name", "*") for name in PRODUCT_LABELS]
-    )
+    offered = offered_names(read_flat_sales(spark, data_dir), PRODUCT_LABELS)
+    return new_names(offered, known={}).selectExpr("table_name AS dim_name", "id", "name")
 
 
 def dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:

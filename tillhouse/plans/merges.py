@@ -12,10 +12,10 @@ from tillhouse.model.tables import FACT, PRODUCT_LABELS, with_ancestors
 from tillhouse.operators.lookups import look_up
 from tillhouse.operators.merging import union_all
 from tillhouse.sources.inputs import read_staged_batches
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.scratch import scratch_path, temporary_steps
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.loading import apply, copy_warehouse, prepare
-from tillhouse.warehouse.stored import Warehouse
+from tillhouse.warehouse.stored import Warehouse, locate
 
 # How each small dimension fills the columns of the common list; the others are null.
 _LISTED_AS = {
@@ -29,7 +29,8 @@ _LISTED_AS = {
 def merge_tables(store: TableStore, deliveries: DataFrame, *tables: str) -> Warehouse:
     """Merge deliveries into some tables, as if by ascending ``batch_no`` but in a single pass."""
     draft = store.begin()
-    apply(draft, prepare(draft, deliveries, with_ancestors(*tables), check_ids_only=True))
+    with temporary_steps(store.spark):
+        apply(draft, prepare(draft, deliveries, with_ancestors(*tables), check_ids_only=True))
     return Warehouse(draft.commit())
 
 
@@ -95,9 +96,9 @@ def upsert_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the deliveries add. ``stored_store_id`` is null where the store is new."""
     warehouse = _merged(spark, data_dir, FACT.name)
-    new_stores = warehouse.table("store").dropna(subset="batch_no")
+    original = locate(spark, data_dir)
+    new_stores, added = (warehouse.added_since(original, name) for name in ("store", FACT.name))
     flags = new_stores.selectExpr("id AS store_id", "true AS store_is_new")
-    added = warehouse.table(FACT.name).dropna(subset="batch_no")
     return look_up(added, {"store_id": flags}, spread_by=["id"]).selectExpr(
         "id",
         "batch_no",

@@ -1,13 +1,16 @@
 """Bringing reports up to date with deliveries, without reading old facts again for each one."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_concurrently
 from tillhouse.functions.money import to_cents, to_money
 from tillhouse.functions.periods import MONTH, year_and_month
 from tillhouse.reports.totals import SalesTotals
 from tillhouse.sources.inputs import read_staged_batches
-from tillhouse.sources.scratch import materialize, scratch_path
+from tillhouse.sources.scratch import materialize, scratch_path, temporary_steps
 from tillhouse.sources.store import Draft, Snapshot, TableFiles, TableStore
 from tillhouse.warehouse.members import latest_records, sales
 
@@ -33,27 +36,35 @@ def refresh_monthly_revenue(
     month has its own folder, and a delivery replaces only the months that it has sales in, however
     old. Each change is also logged in ``monthly_revenue_changes``.
     """
-    if MONTHLY_REVENUE not in store.current():
-        draft = store.begin()
-        draft.tables[MONTHLY_REVENUE] = TableFiles(_REPORT_SCHEMA)
-        draft.tables[MONTHLY_CHANGES] = TableFiles(_CHANGES_SCHEMA)
-        draft.notes[_APPLIED] = []
-        _replace_months(draft, totals.by_month.withColumn("revenue", to_money("cents")))
-        draft.commit()
-
-    pending = deliveries.where(~F.col("batch_no").isin(store.current().notes[_APPLIED]))
-    additions = materialize(
+    report = store.current()
+    pending = deliveries.where(~F.col("batch_no").isin(report.notes.get(_APPLIED, [])))
+    monthly = (
         sales(pending)
         .groupBy("batch_no", *year_and_month("sale_date"))
         .agg(F.count("*").alias("sales_added"), F.sum(to_cents("total_price")).alias("cents"))
     )
-    touched = additions.groupBy("batch_no").agg(F.collect_list(_month_label())).collect()
-    for batch_no, months in sorted(touched):
-        draft = store.begin()
-        _add_sales(draft, additions.where(F.col("batch_no") == batch_no), months)
-        draft.notes[_APPLIED] = [*draft.notes[_APPLIED], batch_no]
-        draft.commit()
-    return store.current()
+    with temporary_steps(store.spark):
+        report, additions = run_concurrently(
+            store.spark, partial(_started, store, report, totals), partial(materialize, monthly)
+        )
+        touched = additions.groupBy("batch_no").agg(F.collect_list(_month_label())).collect()
+        for batch_no, months in sorted(touched):
+            draft = store.begin(report)
+            _add_sales(draft, additions.where(F.col("batch_no") == batch_no), months)
+            draft.notes[_APPLIED] = [*draft.notes[_APPLIED], batch_no]
+            report = draft.commit()
+    return report
+
+
+def _started(store: TableStore, current: Snapshot, totals: SalesTotals) -> Snapshot:
+    if MONTHLY_REVENUE in current:
+        return current
+    draft = store.begin(current)
+    draft.tables[MONTHLY_REVENUE] = TableFiles(_REPORT_SCHEMA)
+    draft.tables[MONTHLY_CHANGES] = TableFiles(_CHANGES_SCHEMA)
+    draft.notes[_APPLIED] = []
+    _replace_months(draft, totals.by_month.withColumn("revenue", to_money("cents")))
+    return draft.commit()
 
 
 def _month_label() -> Column:
@@ -77,7 +88,7 @@ def _add_sales(draft: Draft, additions: DataFrame, months: list[str]) -> None:
 
 def _replace_months(draft: Draft, months: DataFrame) -> None:
     labelled = months.select(*MONTH, "revenue", _month_label())
-    written = draft.write(MONTHLY_REVENUE, labelled, partition_by="month")
+    written = draft.write(MONTHLY_REVENUE, labelled, "month")
     draft.tables[MONTHLY_REVENUE] = draft.tables[MONTHLY_REVENUE].with_partitions(written)
 
 

@@ -9,13 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_concurrently
 from tillhouse.functions.parsing import with_values
 from tillhouse.model.records import NUMBER_TYPES, SALE_REQUIRES
 from tillhouse.settings import require
 from tillhouse.sources import csv_files
 from tillhouse.sources.csv_export import read_export
+from tillhouse.sources.csv_records import FileListing
 from tillhouse.sources.inputs import read_flat_sales
-from tillhouse.sources.scratch import materialize, scratch_path
+from tillhouse.sources.scratch import materialize, scratch_path, temporary_steps
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.members import rejects
 
@@ -35,7 +37,8 @@ class Import(NamedTuple):
 def stage_export(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the staging table with a CSV export. A malformed record fails the job."""
     require(source=source, target=target)
-    return TableStore(spark, target).replace(STAGING, read_export(spark, source))
+    with temporary_steps(spark):
+        return TableStore(spark, target).replace(STAGING, read_export(spark, source))
 
 
 def import_files(spark: SparkSession, source: str, target: str) -> Import:
@@ -44,12 +47,18 @@ def import_files(spark: SparkSession, source: str, target: str) -> Import:
     The verdict on every file is published with it, as the table ``file_audit``.
     """
     require(source=source, target=target)
-    records, draft = csv_files.read_folder(spark, source), TableStore(spark, target).begin()
-    verdicts = materialize(csv_files.audit(records))
-    draft.replace(STAGING, _without_folder(csv_files.parse(records, verdicts)))
-    every_file = csv_files.list_folder(spark, source)
-    listed = every_file.join(_without_folder(verdicts), "file_name", "left")
-    draft.replace(FILE_AUDIT, listed.drop("column_order").fillna({"status": csv_files.BAD_HEADER}))
+    files, draft = FileListing(spark, source), TableStore(spark, target).begin()
+    with temporary_steps(spark):
+        # Each file is read once, so it is staged as it was judged even if it changes meanwhile.
+        records = materialize(files.records())
+        verdicts = materialize(csv_files.audit(records))
+        judged = _without_folder(verdicts).drop("column_order")
+        listed = files.names().join(judged, "file_name", "left")
+        run_concurrently(
+            spark,
+            lambda: draft.replace(STAGING, _without_folder(csv_files.parse(records, verdicts))),
+            lambda: draft.replace(FILE_AUDIT, listed.fillna({"status": csv_files.BAD_HEADER})),
+        )
     published = draft.commit()
     refused = published.read(FILE_AUDIT).where(F.col("status") != csv_files.OK)
     return Import(published.read(STAGING), refused)

@@ -12,13 +12,7 @@ from tillhouse.functions.text import full_name, or_unknown
 from tillhouse.operators.ranking import top_rows, with_group_totals, with_position
 from tillhouse.reports.totals import SalesTotals
 
-_NAME = {"first_name": "first_name", "last_name": "last_name"}
-_COUNTRY = {"country": "country.name"}
-
-
-def _buyers(totals: SalesTotals, columns: dict[str, str]) -> DataFrame:
-    customers = totals.warehouse.view("customer", {"customer_id": "id", **columns})
-    return totals.by_customer.join(customers, "customer_id", "left")
+_NAME = ("first_name", "last_name")
 
 
 def _name() -> Column:
@@ -26,35 +20,36 @@ def _name() -> Column:
 
 
 def _country() -> Column:
-    return or_unknown("country").alias("customer_country")
+    return or_unknown("customer_country").alias("customer_country")
 
 
 def top_spenders(totals: SalesTotals, count: int = 10) -> DataFrame:
     """The customers with the highest total spending."""
-    spending = _buyers(totals, _NAME).select(_name(), to_money("cents").alias("total_revenue"))
+    spending = totals.customers(*_NAME).select(_name(), to_money("cents").alias("total_revenue"))
     return top_rows(spending, [F.desc("total_revenue"), "customer_full_name"], count)
 
 
 def purchases_by_country(totals: SalesTotals) -> DataFrame:
     """Purchases per customer country. ``customers_count`` counts a customer once per purchase."""
-    by_country = _buyers(totals, _COUNTRY).groupBy(_country())
+    by_country = totals.customers("customer_country").groupBy(_country())
     return by_country.agg(F.sum("orders_count").alias("customers_count"))
 
 
 def buyers_by_country(totals: SalesTotals) -> DataFrame:
     """The different buying customers of each country."""
-    return _buyers(totals, _COUNTRY).groupBy(_country()).agg(F.count("*").alias("customers_count"))
+    by_country = totals.customers("customer_country").groupBy(_country())
+    return by_country.agg(F.count("*").alias("customers_count"))
 
 
 def average_checks(totals: SalesTotals) -> DataFrame:
     """Each customer's average amount per sale."""
     average = mean_money("cents", "orders_count").alias("avg_check")
-    return _buyers(totals, _NAME).select(_name(), average)
+    return totals.customers(*_NAME).select(_name(), average)
 
 
 def customer_theme(totals: SalesTotals) -> DataFrame:
     """Every buyer's spending, average check and rank, beside the buyers of their country."""
-    buyers = _buyers(totals, _NAME | _COUNTRY).select(
+    buyers = totals.customers(*_NAME, "customer_country").select(
         "customer_id",
         _name(),
         _country(),

@@ -1,7 +1,5 @@
 """Products: what sells, and what it brings in."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,25 +7,17 @@ from tillhouse.functions.money import to_money
 from tillhouse.operators.ranking import top_rows, with_group_totals, with_position
 from tillhouse.reports.totals import SalesTotals
 
-CATEGORY = {"product_category": "category.name"}
-
-# The columns by which reports show a product, with their paths from the product table.
-DESCRIPTION = {
-    "product_name": "name",
-    **CATEGORY,
-    "product_brand": "brand.name",
-    "product_color": "color.name",
-    "product_size": "size.name",
-    "product_material": "material.name",
-}
-
-OPINION = {"rating": "rating", "reviews": "reviews"}
-
+# The columns by which reports show a product.
+DESCRIPTION = (
+    "product_name",
+    "product_category",
+    "product_brand",
+    "product_color",
+    "product_size",
+    "product_material",
+)
 
-def sold_products(totals: SalesTotals, columns: Mapping[str, str]) -> DataFrame:
-    """The totals of each stored product that has a sale, with the given columns of it."""
-    products = totals.warehouse.view("product", {"product_id": "id", **columns})
-    return totals.by_product.join(products, "product_id")
+OPINION = ("rating", "reviews")
 
 
 def reviewed_products(totals: SalesTotals) -> DataFrame:
@@ -35,7 +25,7 @@ def reviewed_products(totals: SalesTotals) -> DataFrame:
 
     The rating is the same on all of a product's sales, so it is also their average.
     """
-    return sold_products(totals, DESCRIPTION | OPINION).selectExpr(
+    return totals.products(*DESCRIPTION, *OPINION).selectExpr(
         *DESCRIPTION, "double(rating) AS avg_rating", "bigint(reviews) AS reviews_count"
     )
 
@@ -43,14 +33,14 @@ def reviewed_products(totals: SalesTotals) -> DataFrame:
 def best_sellers(totals: SalesTotals, count: int = 10) -> DataFrame:
     """The products with the most units sold; of equals, those with more revenue."""
     order = [F.desc("units"), F.desc("cents"), *DESCRIPTION]
-    best = top_rows(sold_products(totals, DESCRIPTION), order, count)
+    best = top_rows(totals.products(*DESCRIPTION), order, count)
     return best.selectExpr(*DESCRIPTION, "units AS total_quantity_sold")
 
 
 def revenue_by_category(totals: SalesTotals) -> DataFrame:
     """Revenue per category name. Products without a category are left out."""
     return (
-        sold_products(totals, CATEGORY)
+        totals.products("product_category")
         .dropna(subset="product_category")
         .groupBy("product_category")
         .agg(to_money(F.sum("cents")).alias("category_revenue"))
@@ -59,15 +49,12 @@ def revenue_by_category(totals: SalesTotals) -> DataFrame:
 
 def product_theme(totals: SalesTotals) -> DataFrame:
     """Every sold product's volume, revenue and best-seller rank, beside its category's revenue."""
-    products = sold_products(totals, {"product_name": "name"} | CATEGORY | OPINION)
-    order = [F.desc("units"), F.desc("cents"), "product_id"]
-    ranked = with_position(products.drop("price_cents", "priced_orders"), "sales_rank", order)
+    shown = ("product_name", "product_category", *OPINION)
+    sold = totals.products(*shown).select("product_id", *shown, "orders_count", "units", "cents")
+    ranked = with_position(sold, "sales_rank", [F.desc("units"), F.desc("cents"), "product_id"])
     return with_group_totals(ranked, F.sum("cents"), category_cents=["product_category"]).select(
         "product_id",
-        "product_name",
-        "product_category",
-        "rating",
-        "reviews",
+        *shown,
         "orders_count",
         F.col("units").alias("total_quantity_sold"),
         to_money("cents").alias("total_revenue"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.statistics import correlation
 from tillhouse.operators.ranking import top_rows, with_position
-from tillhouse.reports.product import DESCRIPTION, OPINION, reviewed_products, sold_products
+from tillhouse.reports.product import DESCRIPTION, OPINION, reviewed_products
 from tillhouse.reports.totals import SalesTotals
 
 
@@ -23,7 +23,7 @@ def rating_extremes(totals: SalesTotals) -> DataFrame:
 
 def rating_sales_correlation(totals: SalesTotals) -> DataFrame:
     """One row: the correlation of rating and units sold, each rated product being one point."""
-    return _correlation(sold_products(totals, OPINION))
+    return _correlation(totals.products(*OPINION))
 
 
 def most_reviewed(totals: SalesTotals) -> DataFrame:
@@ -34,8 +34,8 @@ def most_reviewed(totals: SalesTotals) -> DataFrame:
 
 def quality_theme(totals: SalesTotals) -> DataFrame:
     """Every sold product's rank by rating and by reviews, beside the overall correlation."""
-    products = sold_products(totals, {"product_name": "name"} | OPINION).select(
-        "product_id", "product_name", "rating", "reviews", "units"
+    products = totals.products("product_name", *OPINION).select(
+        "product_id", "product_name", *OPINION, "units"
     )
     rating, reviews, ties = F.desc("rating"), F.desc("reviews"), ["product_name", "product_id"]
     by_rating = with_position(products, "rating_rank", [rating, reviews, *ties])

@@ -4,50 +4,40 @@ Stores are told apart by id. One that the facts refer to but the warehouse lacks
 without a name and in an unknown place.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import mean_money, to_money
-from tillhouse.functions.text import or_unknown
+from tillhouse.functions.text import UNKNOWN
 from tillhouse.operators.ranking import top_rows, with_group_totals, with_position
 from tillhouse.reports.totals import SalesTotals
 
-_NAME = {"store_name": "name"}
-_PLACE = {"store_country": "country.name", "store_city": "city.name"}
-
-
-def _selling_stores(totals: SalesTotals, columns: dict[str, str]) -> DataFrame:
-    stores = totals.warehouse.view("store", {"store_id": "id", **columns})
-    return totals.by_store.join(stores, "store_id", "left")
-
-
-def _place() -> dict[str, Column]:
-    return {name: or_unknown(name) for name in _PLACE}
+_PLACE = ("store_country", "store_city")
 
 
 def top_stores(totals: SalesTotals, count: int = 5) -> DataFrame:
     """The stores with the highest revenue."""
-    best = top_rows(_selling_stores(totals, _NAME), [F.desc("cents"), "store_name"], count)
+    best = top_rows(totals.stores("store_name"), [F.desc("cents"), "store_name"], count)
     return best.select("store_name", to_money("cents").alias("total_revenue"))
 
 
 def revenue_by_place(totals: SalesTotals) -> DataFrame:
     """Revenue per country and city name. Cities of one name in one country count as one."""
-    stores = _selling_stores(totals, _PLACE).withColumns(_place())
+    stores = totals.stores(*_PLACE).fillna(UNKNOWN, _PLACE)
     return stores.groupBy(*_PLACE).agg(to_money(F.sum("cents")).alias("revenue"))
 
 
 def average_checks(totals: SalesTotals) -> DataFrame:
     """Each store's average amount per sale."""
     average = mean_money("cents", "orders_count").alias("avg_check")
-    return _selling_stores(totals, _NAME).select("store_name", average)
+    return totals.stores("store_name").select("store_name", average)
 
 
 def store_theme(totals: SalesTotals) -> DataFrame:
     """Every store's revenue, average check and rank, beside the totals of its city and country."""
-    stores = _selling_stores(totals, _NAME | _PLACE).withColumns(_place())
+    stores = totals.stores("store_name", *_PLACE).fillna(UNKNOWN, _PLACE)
     ranked = with_position(stores, "revenue_rank", [F.desc("cents"), "store_id"])
-    places = {"city_cents": ["store_country", "store_city"], "country_cents": ["store_country"]}
+    places = {"city_cents": _PLACE, "country_cents": ["store_country"]}
     return with_group_totals(ranked, F.sum("cents"), **places).select(
         "store_id",
         "store_name",

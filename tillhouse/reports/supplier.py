@@ -10,29 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import mean_money, to_money
 from tillhouse.functions.text import or_unknown
 from tillhouse.operators.ranking import top_rows, with_group_totals, with_position
-from tillhouse.reports.product import sold_products
-from tillhouse.reports.totals import SalesTotals, sums
-
-_NAME = {"supplier_name": "name"}
-_COUNTRY = {"country": "city.country.name"}
-
-
-def totals_by_supplier(totals: SalesTotals) -> DataFrame:
-    """The products' totals rolled up to one row per ``supplier_id``."""
-    return (
-        sold_products(totals, {"supplier_id": "supplier_id"})
-        .groupBy("supplier_id")
-        .agg(F.count("*").alias("products_sold"), *sums("cents", "price_cents", "priced_orders"))
-    )
-
-
-def _selling_suppliers(totals: SalesTotals, columns: dict[str, str]) -> DataFrame:
-    suppliers = totals.warehouse.view("supplier", {"supplier_id": "id", **columns})
-    return totals_by_supplier(totals).join(suppliers, "supplier_id")
+from tillhouse.reports.totals import SalesTotals
 
 
 def _country() -> Column:
-    return or_unknown("country").alias("supplier_country")
+    return or_unknown("supplier_country").alias("supplier_country")
 
 
 def _average_price() -> Column:
@@ -41,25 +23,26 @@ def _average_price() -> Column:
 
 def top_suppliers(totals: SalesTotals, count: int = 5) -> DataFrame:
     """The suppliers whose products bring the highest revenue."""
-    best = top_rows(_selling_suppliers(totals, _NAME), [F.desc("cents"), "supplier_name"], count)
+    best = top_rows(totals.suppliers("supplier_name"), [F.desc("cents"), "supplier_name"], count)
     return best.select("supplier_name", to_money("cents").alias("total_revenue"))
 
 
 def average_prices(totals: SalesTotals) -> DataFrame:
     """Each supplier's mean unit price. A sale counts once, whatever its quantity."""
-    return _selling_suppliers(totals, _NAME).select("supplier_name", _average_price())
+    return totals.suppliers("supplier_name").select("supplier_name", _average_price())
 
 
 def revenue_by_country(totals: SalesTotals) -> DataFrame:
     """Revenue per supplier country, over the sales that have a supplier."""
-    by_country = _selling_suppliers(totals, _COUNTRY).groupBy(_country())
+    by_country = totals.suppliers("supplier_country").groupBy(_country())
     return by_country.agg(to_money(F.sum("cents")).alias("revenue"))
 
 
 def supplier_theme(totals: SalesTotals) -> DataFrame:
     """Every supplier's range, revenue, mean price and rank, beside the total of its country."""
-    suppliers = _selling_suppliers(totals, _NAME | _COUNTRY).select("*", _country()).drop("country")
-    ranked = with_position(suppliers, "revenue_rank", [F.desc("cents"), "supplier_id"])
+    suppliers = totals.suppliers("supplier_name", "supplier_country")
+    placed = suppliers.withColumn("supplier_country", _country())
+    ranked = with_position(placed, "revenue_rank", [F.desc("cents"), "supplier_id"])
     return with_group_totals(ranked, F.sum("cents"), country_cents=["supplier_country"]).select(
         "supplier_id",
         "supplier_name",

@@ -1,22 +1,44 @@
-"""The fact table summed per product, customer, store and month.
+"""The fact table summed per product, customer, store, supplier and month.
 
 Reports sum first and attach names afterwards. The facts are then never joined or shuffled row by
 row: each task sends on one partial sum per key, however many of its rows a best seller holds.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import map_concurrently
+from tillhouse.concurrency import run_concurrently
 from tillhouse.functions.money import to_cents
 from tillhouse.functions.periods import year_and_month
 from tillhouse.model.tables import FACT
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.stored import Warehouse, open_warehouse
 
+# What reports show of each kind of member, with the path to it from the member's table.
+ATTRIBUTES = {
+    "product": {
+        "product_name": "name",
+        "product_category": "category.name",
+        "product_brand": "brand.name",
+        "product_color": "color.name",
+        "product_size": "size.name",
+        "product_material": "material.name",
+        "rating": "rating",
+        "reviews": "reviews",
+        "supplier_id": "supplier_id",
+    },
+    "customer": {
+        "first_name": "first_name",
+        "last_name": "last_name",
+        "customer_country": "country.name",
+    },
+    "store": {"store_name": "name", "store_city": "city.name", "store_country": "country.name"},
+    "supplier": {"supplier_name": "name", "supplier_country": "city.country.name"},
+}
+
 
 def sums(*measures: str) -> list[Column]:
     """The sum of each measure, under the same name, for rolling totals up a level."""
@@ -28,6 +50,8 @@ class SalesTotals:
 
     ``orders_count`` counts facts and ``units`` sums their quantity. ``cents`` is their revenue.
     ``price_cents`` sums the unit prices of the ``priced_orders`` that have one.
+
+    Nothing is computed ahead, so a single report reads only the columns and tables that it needs.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -53,20 +77,10 @@ class SalesTotals:
 
     @cached_property
     def by_product(self) -> DataFrame:
-        """One row per ``product_id`` of the facts."""
+        """One row per ``product_id`` of the facts, whether or not that product is stored."""
         measures = sums("orders_count", "units", "cents", "price_cents", "priced_orders")
         return self.facts.groupBy("product_id").agg(*measures)
 
-    @cached_property
-    def by_customer(self) -> DataFrame:
-        """One row per ``customer_id`` of the facts."""
-        return self.facts.groupBy("customer_id").agg(*sums("orders_count", "cents"))
-
-    @cached_property
-    def by_store(self) -> DataFrame:
-        """One row per ``store_id`` of the facts."""
-        return self.facts.groupBy("store_id").agg(*sums("orders_count", "cents"))
-
     @cached_property
     def by_month(self) -> DataFrame:
         """One row per calendar month with a fact. The calendar is consulted once per day."""
@@ -74,13 +88,59 @@ class SalesTotals:
         by_day = self.facts.groupBy("sale_date").agg(*measures)
         return by_day.groupBy(*year_and_month("sale_date")).agg(*measures)
 
-    @contextmanager
-    def shared(self) -> Iterator["SalesTotals"]:
-        """Compute the four totals once and keep them while several reports are built."""
-        totals = [self.by_product, self.by_customer, self.by_store, self.by_month]
-        try:
-            map_concurrently(self.facts.sparkSession, lambda rows: rows.persist().count(), totals)
-            yield self
-        finally:
-            for rows in totals:
-                rows.unpersist()
+    def products(self, *attributes: str) -> DataFrame:
+        """The totals of each stored product that has a sale, with at least these attributes."""
+        return self._described("product", self.by_product, attributes, "inner")
+
+    def customers(self, *attributes: str) -> DataFrame:
+        """The totals of each ``customer_id`` of the facts. A lost customer has null attributes."""
+        totals = self.facts.groupBy("customer_id").agg(*sums("orders_count", "cents"))
+        return self._described("customer", totals, attributes, "left")
+
+    def stores(self, *attributes: str) -> DataFrame:
+        """The totals of each ``store_id`` of the facts. A lost store has null attributes."""
+        totals = self.facts.groupBy("store_id").agg(*sums("orders_count", "cents"))
+        return self._described("store", totals, attributes, "left")
+
+    def suppliers(self, *attributes: str) -> DataFrame:
+        """The totals of each stored supplier's sold products, with at least these attributes."""
+        measures = sums("cents", "price_cents", "priced_orders")
+        by_supplier = self.products("supplier_id").groupBy("supplier_id")
+        totals = by_supplier.agg(F.count("*").alias("products_sold"), *measures)
+        return self._described("supplier", totals, attributes, "inner")
+
+    def _described(
+        self, table: str, totals: DataFrame, attributes: Iterable[str], how: str
+    ) -> DataFrame:
+        key, paths = f"{table}_id", {name: ATTRIBUTES[table][name] for name in attributes}
+        return totals.join(self.warehouse.view(table, {key: "id", **paths}), key, how)
+
+
+class SharedTotals(SalesTotals):
+    """Totals that are computed once, with all attributes, for many reports to read.
+
+    They are kept as tables in the shared folder, so a lost executor never costs a pass over the
+    facts, and each report is a query on one small table.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._kept: dict[str, DataFrame] = {}
+        # The suppliers' totals are rolled up from the products', which are kept on the way.
+        months, *_ = run_concurrently(
+            warehouse.spark,
+            lambda: materialize(self.by_month),
+            self.suppliers,
+            self.customers,
+            self.stores,
+        )
+        # The calendar bounds the months, so their reports can do without a shuffle.
+        self.by_month = months.coalesce(1)
+
+    def _described(
+        self, table: str, totals: DataFrame, attributes: Iterable[str], how: str
+    ) -> DataFrame:
+        if table not in self._kept:
+            described = super()._described(table, totals, ATTRIBUTES[table], how)
+            self._kept[table] = materialize(described)
+        return self._kept[table]

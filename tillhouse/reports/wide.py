@@ -6,16 +6,21 @@ from tillhouse.functions.text import UNKNOWN
 from tillhouse.model.tables import FACT
 from tillhouse.operators.lookups import look_up
 from tillhouse.reports.product import DESCRIPTION
+from tillhouse.reports.totals import ATTRIBUTES
 from tillhouse.warehouse.stored import Warehouse, open_warehouse
 
 _SALE = ("sale_date", "customer_id", "store_id", "quantity", "total_price", "unit_price")
-_PRODUCT = {**DESCRIPTION, "product_rating": "rating", "product_reviews": "reviews"}
+_PRODUCT = {
+    **{name: ATTRIBUTES["product"][name] for name in DESCRIPTION},
+    "product_rating": "rating",
+    "product_reviews": "reviews",
+}
 _CUSTOMER = {
     "customer_first_name": "first_name",
     "customer_last_name": "last_name",
     "customer_country": "country.name",
 }
-_STORE = {"store_name": "name", "store_city": "city.name", "store_country": "country.name"}
+_STORE = ATTRIBUTES["store"]
 _SUPPLIER = {
     "supplier_id": "supplier.id",
     "supplier_name": "supplier.name",

@@ -1,5 +1,7 @@
 """Strict reading, and writing, of a CSV export of sale records."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,23 +34,31 @@ def read_export(spark: SparkSession, source: str, max_bytes: int = ONE_TASK_BYTE
     header. Another header, or a record with too few or too many fields, fails the read. Files
     above ``max_bytes`` are each read by many tasks.
     """
-    scan = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False).csv(source)
-    if sorted(scan.columns) != sorted(RECORD_COLUMNS):
-        odd = sorted(set(scan.columns).symmetric_difference(RECORD_COLUMNS))
+    header = spark.read.text(source, lineSep="\n").where(~F.col("value").isin("", "\r")).first()
+    columns = next(csv.reader([header.value])) if header else []
+    if sorted(columns) != sorted(RECORD_COLUMNS):
+        odd = sorted(set(columns).symmetric_difference(RECORD_COLUMNS)) or ["a repeated name"]
         raise BadExport(f"missing or unknown columns in {source}: {', '.join(odd)}")
-    records = scan.where(F.col("_metadata.file_size") <= max_bytes).selectExpr(*RECORD_COLUMNS)
-    if csv_records.has_large_files(spark, source, max_bytes):
-        return records.unionByName(_read_large_files(spark, source, max_bytes))
-    return records
+
+    files = csv_records.FileListing(spark, source)
+    if header.value.endswith("\r"):
+        # In a file with CRLF line ends, Spark's reader would turn a quoted CRLF into LF.
+        return _strictly(files.records(min(max_bytes, csv_records.WHOLE_FILE_BYTES)))
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
+    scan = reader.csv(source, ", ".join(f"{name} string" for name in columns))
+    if files.largest <= max_bytes:
+        return scan.selectExpr(*RECORD_COLUMNS)
+    small = scan.where(F.col("_metadata.file_size") <= max_bytes).selectExpr(*RECORD_COLUMNS)
+    return small.unionByName(_strictly(csv_records.split_large_files(spark, source, max_bytes)))
 
 
 def write_export(records: DataFrame, target: str) -> None:
     """Write rows as CSV files that :func:`read_export` reads back, into a new folder."""
-    records.write.options(**_DIALECT, quoteAll=True).csv(target)
+    records.write.options(**_DIALECT).csv(target)
 
 
-def _read_large_files(spark: SparkSession, source: str, max_bytes: int) -> DataFrame:
-    records = materialize(csv_records.split_large_files(spark, source, max_bytes))
+def _strictly(records: DataFrame) -> DataFrame:
+    records = materialize(records)
     verdicts = materialize(csv_files.audit(records))
     refused = verdicts.where(F.col("status") != csv_files.OK).drop("column_order").first()
     if refused:

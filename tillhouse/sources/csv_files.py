@@ -5,40 +5,19 @@ So files are first cut into records (see :mod:`tillhouse.sources.csv_records`),
 of sound files reach Spark's CSV parser.
 """
 
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.model.records import RAW_SCHEMA, RECORD_COLUMNS
 from tillhouse.operators.lookups import look_up
 from tillhouse.sources import csv_records
-from tillhouse.sources.frames import small_frame
 
 OK, MALFORMED, BAD_HEADER = "ok", "malformed", "bad_header"
 
-# Up to this size, a task holds a whole file in memory.
-WHOLE_FILE_BYTES = 32 * 2**20
-
-_FIELD = rf'(?:(?:{csv_records.QUOTED_RUN})++|[^,\n]*+)'
+_FIELD = rf"(?:(?:{csv_records.QUOTED_RUN})++|[^,\n]*+)"
 _SOUND_RECORD = rf"\A(?>{_FIELD})(?>,{_FIELD}){{{len(RECORD_COLUMNS) - 1}}}\z"
 
 
-def read_folder(spark: SparkSession, folder: str, max_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of a folder's files, whatever their sizes, with paths as file names."""
-    records = csv_records.split_small_files(spark, folder, max_bytes)
-    if csv_records.has_large_files(spark, folder, max_bytes):
-        return records.unionByName(csv_records.split_large_files(spark, folder, max_bytes))
-    return records
-
-
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every file, including the empty ones that a scan passes over."""
-    uris = spark.read.format("binaryFile").load(folder).inputFiles()
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in uris]
-    return small_frame(spark, names, "file_name string")
-
-
 def audit(records: DataFrame) -> DataFrame:
     """Each file's ``status``, its ``records``, the ``bad_records`` and the first of those.
 

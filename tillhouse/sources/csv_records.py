@@ -1,21 +1,33 @@
 """Cutting CSV texts and files into records, where quoted values may hold line breaks.
 
-Every function returns one row per non-empty record, the header included: ``file_name``, the
+Records come as one row each, the header included and empty lines left out: ``file_name``, the
 ``record`` without its line end, and its place as a ``part`` of the file and a ``position`` in that
 part. Both count from 0.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookups import look_up
+from tillhouse.sources.filesystem import input_files
+from tillhouse.sources.frames import small_frame
 from tillhouse.sources.scratch import materialize
 
+# Up to this size, a task holds a whole file in memory.
+WHOLE_FILE_BYTES = 32 * 2**20
+
+_TASK_BYTES = 64 * 2**20
+
 # A doubled quote is two quoted runs in a row, and an unclosed run reaches the end of the text.
 # Repetition is possessive, so matching takes linear time and no stack, however long a value is.
 QUOTED_RUN = r'"[^"]*+"?'
 _RECORD = rf'(?:{QUOTED_RUN}|[^"\r\n]++|\r(?!\n))++'
 
+# Spreadsheets start a UTF-8 file with these three bytes, which are no part of its text.
+_WITHOUT_BYTE_ORDER_MARK = "if(substr(content, 1, 3) = x'EFBBBF', substr(content, 4), content)"
+
 
 def split_texts(files: DataFrame) -> DataFrame:
     """The records of rows that each hold a ``file_name`` and that file's whole ``content``."""
@@ -25,15 +37,33 @@ def split_texts(files: DataFrame) -> DataFrame:
     return files.select("file_name", F.lit(0).alias("part"), cut)
 
 
-def split_small_files(spark: SparkSession, source: str, max_bytes: int) -> DataFrame:
-    """The records of the files of at most ``max_bytes``, each of which one task reads whole."""
-    files = _sized_files(spark, source).where(F.col("length") <= max_bytes)
-    return split_texts(files.select(_path(), F.col("content").cast("string")))
+class FileListing:
+    """The files of a folder or pattern. They are listed once, and no content is read for that."""
 
+    def __init__(self, spark: SparkSession, source: str):
+        self._spark, self._source = spark, source
+        self._files = spark.read.format("binaryFile").load(source)
+        self._cores = spark.sparkContext.defaultParallelism
+        sizes = self._files.selectExpr("_metadata.file_size AS size").coalesce(self._cores)
+        self.largest, self._total = sizes.agg(F.max("size"), F.sum("size")).fillna(0).first()
 
-def has_large_files(spark: SparkSession, source: str, max_bytes: int) -> bool:
-    """Whether any file is larger than ``max_bytes``. No content is read."""
-    return _sized_files(spark, source).where(F.col("_metadata.file_size") > max_bytes).count() > 0
+    def names(self) -> DataFrame:
+        """The ``file_name`` of every file, including the empty ones that a scan passes over."""
+        names = [(unquote(uri.rpartition("/")[2]),) for uri in input_files(self._files)]
+        return small_frame(self._spark, names, "file_name string")
+
+    def records(self, max_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+        """The records of all files, with paths as file names.
+
+        A file of at most ``max_bytes`` is read whole. Spark would give a task only a few dozen
+        files however tiny they are, so tasks are sized by bytes instead.
+        """
+        small = self._files.where(F.col("length") <= max_bytes)
+        texts = small.select(_path(), F.expr(f"string({_WITHOUT_BYTE_ORDER_MARK}) AS content"))
+        records = split_texts(texts.coalesce(max(self._cores, self._total // _TASK_BYTES)))
+        if self.largest > max_bytes:
+            return records.unionByName(split_large_files(self._spark, self._source, max_bytes))
+        return records
 
 
 def split_large_files(spark: SparkSession, source: str, max_bytes: int) -> DataFrame:
@@ -64,10 +94,6 @@ def split_large_files(spark: SparkSession, source: str, max_bytes: int) -> DataF
     )
 
 
-def _sized_files(spark: SparkSession, source: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(source)
-
-
 def _path() -> Column:
     return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name")
 

@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
 from math import ceil
@@ -72,12 +72,27 @@ class Database:
             _log.warning("%s holds %d rows instead of %d", table, found, expected)
         raise RowCountMismatch(f"{table} holds {found} rows instead of {expected}")
 
+    def execute(self, statements: Iterable[str]) -> None:
+        """Run statements that move no rows, such as key declarations, in one transaction."""
+        jvm = self.spark._jvm
+        properties = getattr(jvm, "java.util.Properties")()
+        properties.putAll(dict(self.properties))
+        connection = getattr(jvm, "java.sql.DriverManager").getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
     def count(self, table: str) -> int:
         """A table's rows, counted by the database."""
         return int(self._ask(f"SELECT COUNT(*) AS n FROM {table}")[0][0])
 
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
-        """A whole table; given a non-null integer column, in ranges with about equal rows."""
+        """A whole table; given an integer column, in ranges of it with about equal rows."""
         return self.spark.read.jdbc(
             self.url,
             table,
@@ -94,7 +109,7 @@ class Database:
 
     def _balanced_ranges(self, table: str, column: str) -> list[str] | None:
         """Conditions that cut a table by row count. Equal spans would fail on one far-off id."""
-        extent = f"MIN({column}) AS low_id, MAX({column}) AS high_id, COUNT(*) AS n"
+        extent = f"MIN({column}) AS low_id, MAX({column}) AS high_id, COUNT({column}) AS n"
         whole = _IdRange(*self._ask(f"SELECT {extent} FROM {table}")[0])
         quota = ceil(whole.rows / self.connections)
         cuts, rows = [], 0
@@ -105,7 +120,7 @@ class Database:
         if not cuts:
             return None
         between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-        return [f"{column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
 
     def _histogram(self, table: str, column: str, span: _IdRange, quota: int) -> list[_IdRange]:
         """The span in ascending pieces, counted by the database, that hold at most the quota."""

@@ -1,8 +1,15 @@
 """Small-file operations on whatever file system Spark is configured to reach."""
 
+import fnmatch
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The URIs of a scan's files. ``DataFrame.inputFiles`` would call the JVM once for each."""
+    uris = getattr(scan.sparkSession._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles())
+    return uris.mkString(" ").split(" ") if uris.nonEmpty() else []
 
 
 class Folder:
@@ -25,6 +32,17 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted locations of the entries that match a pattern, such as ``sales/year=*``."""
+        found = [""]
+        for step in pattern.split("/"):
+            found = [f"{at}/{n}" for at in found for n in fnmatch.filter(self.names(at), step)]
+        return [self.location + entry for entry in found]
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._new_path(self.location)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(name))

@@ -1,14 +1,20 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.settings import MissingSetting
+from tillhouse.sources.filesystem import Folder
 
 SETTING = "spark.checkpoint.dir"
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives any one of them.
@@ -27,8 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used, in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/tillhouse/{application}/{purpose}-{uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,6 +42,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives the loss of any executor. Unlike a checkpoint, it also has a measured size
     for Spark to plan joins by, and can be read column by column.
     """
-    path = scratch_path(rows.sparkSession, "step")
+    path = f"{_job_folder.get() or _application_folder(rows.sparkSession)}/step-{uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep the tables that are materialized inside the block in a new folder, and then remove it.
+
+    This is for jobs that have written their result by the end of the block.
+    """
+    folder = Folder(spark, _application_folder(spark)).new_subfolder("job-")
+    outer = _job_folder.set(folder.location)
+    try:
+        yield
+    finally:
+        _job_folder.reset(outer)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tillhouse/{spark.sparkContext.applicationId}"

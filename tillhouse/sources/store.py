@@ -13,6 +13,7 @@ leaves nothing to undo. Published files are never changed or removed.
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from itertools import takewhile
 from typing import Any
 from uuid import uuid4
 
@@ -45,8 +46,8 @@ class TableFiles:
 
     def partitions(self, column: str, *labels: object) -> "TableFiles":
         """The folders of some labels, among files that were written with ``partition_by``."""
-        endings = tuple(f"/{column}={label}" for label in labels)
-        return TableFiles(self.schema, tuple(p for p in self.paths if p.endswith(endings)))
+        wanted = {f"{column}={label}" for label in labels}
+        return TableFiles(self.schema, tuple(p for p in self.paths if wanted & _labels(p)))
 
     def with_partitions(self, newer: "TableFiles") -> "TableFiles":
         """These partitions, with the newer ones in the place of those with the same label."""
@@ -56,6 +57,9 @@ class TableFiles:
     def __add__(self, other: "TableFiles") -> "TableFiles":
         return TableFiles(other.schema, self.paths + other.paths)
 
+    def __sub__(self, other: "TableFiles") -> "TableFiles":
+        return TableFiles(self.schema, tuple(p for p in self.paths if p not in other.paths))
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -99,9 +103,9 @@ class TableStore:
         versions = self._versions()
         return self._snapshot(versions[-1]) if versions else Snapshot(self.spark)
 
-    def begin(self) -> "Draft":
-        """Start a change to the newest version."""
-        return Draft(self.folder, self.current())
+    def begin(self, base: Snapshot | None = None) -> "Draft":
+        """Start a change to the newest version, or to ``base``, which must still be the newest."""
+        return Draft(self.folder, base or self.current())
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a single table and return it as read back."""
@@ -138,18 +142,19 @@ class Draft:
         """The tables as they would be published now."""
         return Snapshot(self.spark, dict(self.tables), dict(self.notes), self._version)
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
+    def write(self, name: str, rows: DataFrame, *partition_by: str) -> TableFiles:
         """Write rows to new files, without making them part of a table yet.
 
-        ``partition_by`` names a column of plain labels. Each label gets a folder and is not stored.
+        ``partition_by`` are columns of plain labels. Each label gets a folder and is not stored.
         """
         subfolder = f"{name}-{uuid4().hex[:8]}"
         path = f"{self._own_folder.location}/{subfolder}"
-        rows.write.parquet(path, partitionBy=partition_by)
-        if partition_by is None:
-            return TableFiles(_ddl(rows.dtypes), (path,))
-        folders = [f"{path}/{entry}" for entry in self._own_folder.names(subfolder) if "=" in entry]
-        return TableFiles(_ddl(rows.drop(partition_by).dtypes), tuple(folders))
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        schema = _ddl(column for column in rows.dtypes if column[0] not in partition_by)
+        if not partition_by:
+            return TableFiles(schema, (path,))
+        pattern = "/".join([subfolder, *(f"{column}=*" for column in partition_by)])
+        return TableFiles(schema, tuple(self._own_folder.matches(pattern)))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
@@ -178,6 +183,11 @@ class Draft:
         self._own_folder.remove()
 
 
+def _labels(path: str) -> set[str]:
+    """The ``column=label`` folders that a path ends in."""
+    return set(takewhile(lambda folder: "=" in folder, reversed(path.split("/"))))
+
+
 def _version_file(version: int) -> str:
     return f"{_VERSIONS}/{version:010d}.json"
 

@@ -60,22 +60,24 @@ def maintain(
     whose end it had not yet recorded, and one that the table already holds is then passed over.
     """
     store, note = TableStore(stream.sparkSession, target), f"{table}_micro_batch"
+    published = store.current()
 
     def publish(draft: Draft, number: int) -> None:
+        nonlocal published
         draft.notes[note] = number
-        draft.commit()
+        published = draft.commit()
 
     def apply(batch: DataFrame, number: int) -> None:
-        draft = store.begin()
-        if number > draft.notes[note]:
-            draft.replace(table, merge(draft.snapshot().read(table), batch))
+        if number > published.notes[note]:
+            draft = store.begin(published)
+            draft.replace(table, merge(published.read(table), batch))
             publish(draft, number)
         else:
             # An aggregation saves its state only when its output is consumed.
             batch.write.format("noop").mode("append").save()
 
-    if table not in store.current():
-        first = store.begin()
+    if table not in published:
+        first = store.begin(published)
         first.tables[table] = TableFiles(schema)
         publish(first, -1)
     return writer(stream, target, table, every).outputMode("update").foreachBatch(apply).start()

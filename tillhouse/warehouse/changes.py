@@ -5,16 +5,18 @@ gets. No table therefore waits for its parent to be written, and a load into an
 needs no join at all.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.tables import TABLES, Merge, Table
+from tillhouse.concurrency import map_concurrently
+from tillhouse.model.tables import NAME_ONLY, STORE, SUPPLIER, TABLES, Merge, Table
 from tillhouse.operators.keys import running_id
-from tillhouse.operators.lookups import look_up, measured
-from tillhouse.operators.merging import absent_from
-from tillhouse.warehouse.identity import natural_key
+from tillhouse.operators.lookups import look_up
+from tillhouse.operators.merging import absent_from, union_all
+from tillhouse.sources.scratch import materialize
+from tillhouse.warehouse.identity import name_key, natural_key
 from tillhouse.warehouse.stored import Warehouse, named_columns
 
 _SALE_DETAILS = ("sale_date", "customer_id", "product_id", "total_price")
@@ -31,13 +33,40 @@ _PLACED = {
 }
 
 
-def stored_ids(stored: Warehouse, table: str) -> DataFrame:
-    """The ``id`` to refer to for each natural ``key`` in a stored table; of several, the lowest."""
-    place_paths, intact = _PLACED.get(table, ({}, "true"))
-    paths = {name: named_columns(table)[name] for name in ("id", *TABLES[table].identity)}
-    key = natural_key(table)
-    rows = stored.view(table, paths | place_paths).where(intact).where(key.complete)
-    return measured(rows.groupBy(key.text.alias("key")).agg(F.min("id").alias("id")))
+def known_ids(stored: Warehouse, tables: Sequence[str]) -> dict[str, DataFrame]:
+    """For each of the tables that is stored and has a natural key, a list of :func:`stored_ids`.
+
+    Stores and suppliers grow with the business and get a list each. All others share one, so a
+    product finds its six labels in a single small table.
+    """
+    keyed = [name for name in tables if TABLES[name].identity and name in stored]
+    large = [name for name in keyed if name in (STORE.name, SUPPLIER.name)]
+    groups = [*((name,) for name in large), tuple(name for name in keyed if name not in large)]
+    lists = map_concurrently(
+        stored.spark, lambda group: materialize(stored_ids(stored, *group)), filter(None, groups)
+    )
+    return {name: ids for group, ids in lists.items() for name in group}
+
+
+def stored_ids(stored: Warehouse, *tables: str) -> DataFrame:
+    """The ``id`` to refer to for each natural ``key`` in stored tables; of several, the lowest."""
+
+    def keyed_rows(table: str) -> DataFrame:
+        place_paths, intact = _PLACED.get(table, ({}, "true"))
+        paths = {name: named_columns(table)[name] for name in ("id", *TABLES[table].identity)}
+        key = natural_key(table)
+        rows = stored.view(table, paths | place_paths).where(key.complete & F.expr(intact))
+        return rows.select(key.text.alias("key"), "id")
+
+    return union_all(list(map(keyed_rows, tables))).groupBy("key").agg(F.min("id").alias("id"))
+
+
+def new_names(offered: DataFrame, known: Mapping[str, DataFrame], seed: int = 0) -> DataFrame:
+    """The rows that offered names add to the name-only tables, each with its ``table_name``."""
+    key, stored = name_key(), [known[name] for name in NAME_ONLY if name in known]
+    if stored:
+        offered = absent_from(offered.withColumn("key", key.text), stored[0], ["key"])
+    return offered.select("table_name", key.new_id(seed).alias("id"), "name", "batch_no")
 
 
 def new_rows(
@@ -49,7 +78,7 @@ def new_rows(
 ) -> DataFrame:
     """The rows that the members add to a table, or put in the place of stored ones.
 
-    ``known`` has the :func:`stored_ids` of those tables that already exist.
+    ``known`` has the :func:`known_ids` of those tables that already exist.
     """
     rows = members
     if table.merge is Merge.INSERT_IF_ABSENT:

@@ -7,20 +7,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import all_present
-from tillhouse.model.tables import TABLES
-from tillhouse.operators.keys import hashed_id, key_text
+from tillhouse.model.tables import STORE, TABLES
+from tillhouse.operators.keys import hashed_id, key_struct, key_text
 
 
 class NaturalKey(NamedTuple):
     """A member's identity. Where it is not ``complete``, the names stand for no member."""
 
-    table: str
-    text: Column
+    table: Column
+    parts: Sequence[Column]
     complete: Column
 
+    @property
+    def text(self) -> Column:
+        """One string that no other member, of this table or another, has."""
+        return key_text(*self.parts, self.table)
+
     def new_id(self, seed: int = 0) -> Column:
         """The id that the member gets unless it is already stored; null if there is no member."""
-        return F.when(self.complete, hashed_id(self.table, self.text, seed))
+        return F.when(self.complete, hashed_id(self.table, key_struct(*self.parts), seed))
 
 
 def natural_key(table: str, names: Sequence[str | None] | None = None) -> NaturalKey:
@@ -31,8 +36,13 @@ def natural_key(table: str, names: Sequence[str | None] | None = None) -> Natura
         for part, name in zip(spec.identity, names or spec.identity, strict=True)
     }
     complete = all_present(*(value for part, value in parts.items() if part not in spec.optional))
-    if table == "store":
+    if spec is STORE:
         # A store is keyed on its city. Without one, its state and country tell nothing apart.
         has_city = all_present(parts["city"], parts["country"])
         parts |= {part: F.when(has_city, parts[part]) for part in ("city", "state", "country")}
-    return NaturalKey(table, key_text(*parts.values()), complete)
+    return NaturalKey(F.lit(table), list(parts.values()), complete)
+
+
+def name_key() -> NaturalKey:
+    """The identity of a ``name`` in a list that mixes name-only tables, each a ``table_name``."""
+    return NaturalKey(F.col("table_name"), [F.col("name")], F.isnotnull("name"))

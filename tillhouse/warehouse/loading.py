@@ -4,42 +4,41 @@ A load first writes the new rows of all tables, side by side, and checks them as
 then does it make them part of their tables. Committing the draft is up to the caller.
 """
 
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections import ChainMap, Counter
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.concurrency import map_concurrently
-from tillhouse.model.tables import FACT, TABLES, Merge
+from tillhouse.concurrency import map_concurrently, run_concurrently
+from tillhouse.model.tables import FACT, NAME_ONLY, TABLES, Merge
+from tillhouse.operators.keys import FreeIds, free_ids
 from tillhouse.operators.merging import absent_from
 from tillhouse.sources.store import Draft, TableFiles, TableStore
-from tillhouse.warehouse.changes import new_rows, stored_ids
-from tillhouse.warehouse.members import members
+from tillhouse.warehouse.changes import known_ids, new_names, new_rows
+from tillhouse.warehouse.members import members, offered_names
 from tillhouse.warehouse.stored import LOOKUP, Warehouse, locate
-from tillhouse.warehouse.validation import Findings, inspect
+from tillhouse.warehouse.validation import ConstraintViolation, Findings, inspect
 
 LOAD_LOG = "load_log"
 
+# Changes that are prepared per delivery have a folder under this label for each ``batch_no``.
+DELIVERY = "delivery"
+
 # Notes in the store that spare each load a scan of the stored facts.
 _ROW_COUNTS = "row_counts"
-_LAST_FACT_ID = "last_fact_id"
+_FREE_FACT_IDS = "free_fact_ids"
 
 _ID_SEEDS = 8
 
 
 class Changes(NamedTuple):
-    """New rows that are on disk and checked, but not yet part of their tables."""
+    """New rows that are on disk and checked, and the fact ids that they leave free."""
 
     files: Mapping[str, TableFiles]
     findings: Findings
-
-    def of_delivery(self, batch_no: int) -> "Changes":
-        """One delivery's part of changes that were prepared ``per_delivery``."""
-        files = {name: every.partitions("delivery", batch_no) for name, every in self.files.items()}
-        return Changes(files, self.findings.of_delivery(batch_no))
+    free_fact_ids: FreeIds | None
 
 
 def prepare(
@@ -56,66 +55,84 @@ def prepare(
     at a time. Should two hashed ids clash, the work is repeated with other hashes.
     """
     spark, stored = draft.spark, Warehouse(draft.snapshot())
-    keyed = [name for name in tables if TABLES[name].identity and name in stored]
-    known = map_concurrently(spark, partial(stored_ids, stored), keyed)
-
-    def write(seed: int, name: str) -> TableFiles:
-        last_id = _last_fact_id(draft, stored) if name == FACT.name else 0
-        rows = new_rows(TABLES[name], members(name, records, per_delivery), known, seed, last_id)
+    name_only = [name for name in tables if name in NAME_ONLY]
+    known, fact_ids = run_concurrently(
+        spark,
+        partial(known_ids, stored, tables),
+        partial(_free_fact_ids, draft, stored) if FACT.name in tables else FreeIds,
+    )
+
+    def write(name: str, rows: DataFrame, *labels: str) -> TableFiles:
         if per_delivery:
-            return draft.write(name, rows.selectExpr("*", "batch_no AS delivery"), "delivery")
-        return draft.write(name, rows)
+            rows, labels = rows.selectExpr("*", f"batch_no AS {DELIVERY}"), (*labels, DELIVERY)
+        return draft.write(name, rows, *labels)
+
+    def write_table(seed: int, name: str) -> dict[str, TableFiles]:
+        offered = members(name, records, per_delivery)
+        return {name: write(name, new_rows(TABLES[name], offered, known, seed, fact_ids.after))}
+
+    def write_names(seed: int) -> dict[str, TableFiles]:
+        rows = new_names(offered_names(records, name_only), known, seed)
+        files = write("names", rows, "table_name")
+        return {name: files.partitions("table_name", name) for name in name_only}
 
     for seed in range(_ID_SEEDS):
         # Children are larger than their parents, so they start first.
-        files = map_concurrently(spark, partial(write, seed), reversed(tables))
+        writes = [partial(write_table, seed, t) for t in reversed(tables) if t not in name_only]
+        writes += [partial(write_names, seed)] if name_only else []
+        files = dict(ChainMap(*run_concurrently(spark, *writes)))
         written = {name: files[name].read(spark) for name in tables}
         findings = inspect(spark, written, stored, check_ids_only)
         if not findings.ids_clash:
             break
-    return Changes(files, findings)
+    return Changes(files, findings, _ids_left(fact_ids, findings.last_fact_id))
 
 
-def apply(draft: Draft, changes: Changes, on_table: Callable[[str], None] | None = None) -> None:
-    """Make sound changes part of the draft's tables. ``on_table`` hears of each finished one.
+def apply(draft: Draft, changes: Changes) -> None:
+    """Make sound changes part of the draft's tables.
 
     Inserted and appended rows are linked where they lie. Only a table with overwritten rows is
     written again, without those rows.
     """
     changes.findings.require_sound()
-    stored, offered = Warehouse(draft.snapshot()), changes.findings.row_counts
-    counts = Counter(draft.notes.get(_ROW_COUNTS, {}))
-
-    def apply_to(name: str) -> None:
-        if TABLES[name].merge is Merge.UPSERT and offered[name] and name in stored:
-            updates = changes.files[name].read(draft.spark)
-            draft.replace(name, absent_from(stored.table(name), updates, ["id"]))
-            counts[name] = draft.tables[name].read(draft.spark).count()
-        if offered[name] or name not in draft.tables:
-            draft.attach(name, changes.files[name])
-        counts[name] += offered[name]
-        if on_table:
-            on_table(name)
-
-    map_concurrently(draft.spark, apply_to, changes.files)
-    if _ROW_COUNTS in draft.notes:
-        draft.notes[_ROW_COUNTS] = dict(counts)
-    if offered[FACT.name]:
-        draft.notes[_LAST_FACT_ID] = changes.findings.last_fact_id
+    stored, added = Warehouse(draft.snapshot()), changes.findings.row_counts
+
+    def drop_overwritten(name: str) -> int:
+        rows = stored.table(name)
+        draft.replace(name, absent_from(rows, changes.files[name].read(draft.spark), ["id"]))
+        if _ROW_COUNTS not in draft.notes:
+            return 0
+        return draft.notes[_ROW_COUNTS][name] - draft.tables[name].read(draft.spark).count()
+
+    contested = [n for n in added if TABLES[n].merge is Merge.UPSERT and n in stored]
+    dropped = map_concurrently(draft.spark, drop_overwritten, contested)
+    for name, files in changes.files.items():
+        if added[name] or name not in draft.tables:
+            draft.attach(name, files)
+    note_growth(draft, added - Counter(dropped), changes.free_fact_ids)
 
 
 def row_counts(draft: Draft) -> dict[str, int]:
-    """The rows of all tables. They are counted once; from then on :func:`apply` keeps track."""
+    """The rows of all tables. They are counted once; from then on the loads keep track."""
     if _ROW_COUNTS not in draft.notes:
         draft.notes[_ROW_COUNTS] = dict(Warehouse(draft.snapshot()).row_counts().collect())
     return draft.notes[_ROW_COUNTS]
 
 
+def note_growth(draft: Draft, added: Counter[str], free_fact_ids: FreeIds | None) -> None:
+    """Tell later loads by how many rows the tables grew, and where new fact ids may start."""
+    if _ROW_COUNTS in draft.notes:
+        counts = draft.notes[_ROW_COUNTS]
+        draft.notes[_ROW_COUNTS] = {name: rows + added[name] for name, rows in counts.items()}
+    if free_fact_ids:
+        draft.notes[_FREE_FACT_IDS] = list(free_fact_ids)
+
+
 def start_empty(draft: Draft) -> None:
     """Leave the stored warehouse and its history out of a draft, so that a load replaces it."""
     for name in (*TABLES, LOOKUP, LOAD_LOG):
         draft.tables.pop(name, None)
-    for note in (_ROW_COUNTS, _LAST_FACT_ID):
+    for note in (_ROW_COUNTS, _FREE_FACT_IDS):
         draft.notes.pop(note, None)
 
 
@@ -134,7 +151,15 @@ def copy_warehouse(spark: SparkSession, source: str, target: str) -> TableStore:
     return store
 
 
-def _last_fact_id(draft: Draft, stored: Warehouse) -> int:
-    if _LAST_FACT_ID in draft.notes or FACT.name not in stored:
-        return draft.notes.get(_LAST_FACT_ID, 0)
-    return stored.table(FACT.name).agg(F.max("id")).first()[0] or 0
+def _free_fact_ids(draft: Draft, stored: Warehouse) -> FreeIds:
+    if _FREE_FACT_IDS in draft.notes or FACT.name not in stored:
+        return FreeIds(*draft.notes.get(_FREE_FACT_IDS, ()))
+    return free_ids(stored.table(FACT.name))
+
+
+def _ids_left(free: FreeIds, last_used: int | None) -> FreeIds | None:
+    if last_used is None:
+        return None
+    if last_used >= free.before:
+        raise ConstraintViolation(f"the new facts do not fit into the unused ids, {free}")
+    return FreeIds(last_used, free.before)

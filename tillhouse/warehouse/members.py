@@ -8,7 +8,6 @@ lowest values. Records that are no sale still offer members.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from tillhouse.model.records import (
     SUPPLIER_COLUMNS,
     SUPPLIER_KEY_COLUMNS,
 )
-from tillhouse.model.tables import PRODUCT_LABELS
+from tillhouse.model.tables import NAME_ONLY, PRODUCT_LABELS
 from tillhouse.operators.merging import first_row_per_key
 from tillhouse.warehouse.identity import natural_key
 
@@ -44,20 +43,35 @@ _SALE_COLUMNS = {
     "product_price": "unit_price",
 }
 
+# The record columns that fill each name-only table.
+_NAME_SOURCES = {
+    "country": ("customer_country", "seller_country", "store_country", "supplier_country"),
+    **{label: (label,) for label in PRODUCT_LABELS},
+}
+
 
 def members(table: str, records: DataFrame, per_delivery: bool = False) -> DataFrame:
     """One row per member of ``table`` in the records, with the ``batch_no`` that decided it.
 
     With ``per_delivery``, a member that is overwritten has a row for every delivery that names it.
     """
-    if "batch_no" not in records.columns:
-        records = records.withColumn("batch_no", F.lit(None).cast("int"))
-    if table not in _OVERWRITTEN:
+    records = _with_batch_no(records)
+    if table in NAME_ONLY:
+        return offered_names(records, [table]).drop("table_name")
+    if table in _ADDED:
         return _ADDED[table](records)
     columns, describe = _OVERWRITTEN[table]
     return describe(latest_records(records, f"sale_{table}_id", columns, per_delivery))
 
 
+def offered_names(records: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The members of several name-only tables, each with its ``table_name``, from one scan."""
+    offers = [f"{i}, {column}" for i, table in enumerate(tables) for column in _NAME_SOURCES[table]]
+    stacked = f"stack({len(offers)}, {', '.join(offers)}) AS (place, name)"
+    table_name = F.lit(list(tables))[F.col("place")].alias("table_name")
+    return _distinct_offers(_with_batch_no(records), stacked).select(table_name, "name", "batch_no")
+
+
 def sales(records: DataFrame, keep: Sequence[str] = ("batch_no",)) -> DataFrame:
     """One typed row per record that is a sale, with the further columns in ``keep``."""
     values = record_values(records, _SALE_COLUMNS) | {"store_state": null_if_empty("store_state")}
@@ -97,6 +111,12 @@ def as_customers(winners: DataFrame) -> DataFrame:
     )
 
 
+def _with_batch_no(records: DataFrame) -> DataFrame:
+    if "batch_no" in records.columns:
+        return records
+    return records.withColumn("batch_no", F.lit(None).cast("int"))
+
+
 def _only_if(condition: Column, *names: str) -> dict[str, Column]:
     return {name: F.when(condition, F.col(name)) for name in names}
 
@@ -120,11 +140,6 @@ def _distinct_offers(records: DataFrame, *offers: str, optional: str = "") -> Da
     return complete.groupBy(*names).agg(F.min("batch_no").alias("batch_no"))
 
 
-def _countries(records: DataFrame) -> DataFrame:
-    roles = "customer_country, seller_country, store_country, supplier_country"
-    return _distinct_offers(records, f"explode(array({roles})) AS name")
-
-
 def _states(records: DataFrame) -> DataFrame:
     return _distinct_offers(records, "nullif(store_state, '') AS name", "store_country AS country")
 
@@ -136,10 +151,6 @@ def _cities(records: DataFrame) -> DataFrame:
     return _distinct_offers(records, offers, optional="state")
 
 
-def _labels(column: str, records: DataFrame) -> DataFrame:
-    return _distinct_offers(records, f"{column} AS name")
-
-
 _BREED = ("customer_pet_type AS type_name", "customer_pet_breed AS breed_name")
 
 
@@ -194,10 +205,8 @@ _OVERWRITTEN = {
 }
 
 _ADDED: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "country": _countries,
     "state": _states,
     "city": _cities,
-    **{label: partial(_labels, label) for label in PRODUCT_LABELS},
     "supplier": _suppliers,
     "pet_breed": _pet_breeds,
     "pet": _pets,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.tables import PRODUCT_LABELS, TABLES
 from tillhouse.operators.merging import union_all
-from tillhouse.sources.frames import small_frame
 from tillhouse.sources.inputs import table_path
 from tillhouse.sources.store import Snapshot, TableFiles, TableStore
 
@@ -76,6 +75,7 @@ class Warehouse:
     """The 17 tables of a snapshot. The nine small ones may lie partly in a lookup file."""
 
     def __init__(self, source: Snapshot):
+        self.spark = source.spark
         self._source = source
         self._opened: dict[str, DataFrame] = {}
 
@@ -101,6 +101,10 @@ class Warehouse:
         """The rows of one table, with references as ids."""
         return self._rows(name, f"dim_name = '{name}'")
 
+    def added_since(self, earlier: Snapshot, name: str) -> DataFrame:
+        """The rows that a table has gained since an earlier version. No older file is read."""
+        return (self._source.tables[name] - earlier.tables[name]).read(self.spark)
+
     def targets(self, name: str) -> DataFrame:
         """The rows that a reference to a table can find. A lookup file is matched by id alone."""
         return self._rows(name, "true")
@@ -124,15 +128,14 @@ class Warehouse:
 
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of all tables; 0 for one that does not exist yet."""
-        zeros = [(name, 0) for name in TABLES]
-        start = small_frame(self._source.spark, zeros, "table_name string, row_count int")
         rows = [
-            self.table(name).selectExpr(f"'{name}' AS table_name", "1 AS row_count")
-            for name in TABLES
+            self.table(name).selectExpr(f"{place} AS place", "1 AS rows")
+            for place, name in enumerate(TABLES)
             if name in self
         ]
-        by_table = union_all([start, *rows]).groupBy("table_name")
-        return by_table.agg(F.sum("row_count").alias("row_count"))
+        zeros = self.spark.range(len(TABLES), numPartitions=1).selectExpr("id place", "0 rows")
+        counts = union_all([zeros, *rows]).groupBy("place").agg(F.sum("rows").alias("row_count"))
+        return counts.select(F.lit(list(TABLES))[F.col("place")].alias("table_name"), "row_count")
 
     def spelled_out(self, table: str) -> DataFrame:
         """A dimension with names in place of references, and the delivery that wrote each row."""

@@ -2,13 +2,13 @@
 
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import map_concurrently
+from tillhouse.concurrency import run_concurrently
 from tillhouse.model.tables import FACT, TABLES, Merge
 from tillhouse.operators.constraints import (
     dangling_references,
@@ -50,10 +50,10 @@ class Findings:
         if not self.sound:
             raise ConstraintViolation(f"rows that break a constraint: {dict(self.violations)}")
 
-    def of_delivery(self, batch_no: int) -> "Findings":
-        """The same findings, counting only the rows of one delivery."""
-        own = {key: rows for key, rows in self.delivered_rows.items() if key[1] == batch_no}
-        return replace(self, delivered_rows=own)
+    def delivery_rows(self, batch_no: int) -> Counter[str]:
+        """The checked rows that one delivery has for each table."""
+        counts = self.delivered_rows.items()
+        return Counter({table: rows for (table, delivery), rows in counts if delivery == batch_no})
 
 
 def inspect(
@@ -61,21 +61,22 @@ def inspect(
 ) -> Findings:
     """Check required columns, primary and natural keys and references of the written rows.
 
-    They are compared with the stored rows too, but a fault among those alone is not held against
-    the load. A row that breaks several rules counts under each.
+    Inserted members are compared with the stored ones too, but a fault among those alone is not
+    held against the load. The large stored tables are not read: new facts have unused ids, and a
+    load writes every customer, seller and product that they refer to. A row that breaks several
+    rules counts under each.
     """
     tables = [TABLES[name] for name in written]
-    merged = {name: _with_stored(name, rows, stored) for name, rows in written.items()}
+    inserted = [table.name for table in tables if table.merge is Merge.INSERT_IF_ABSENT]
+    merged = {**written, **{name: _with_stored(name, written[name], stored) for name in inserted}}
 
     def required_columns() -> list[Row]:
         required = {t.name: ("id",) if ids_only else ("id", *t.required) for t in tables}
         return incomplete_rows(written, required, by=["batch_no"]).collect()
 
     def primary_keys() -> list[Row]:
-        # An upserted row shares its id with the one it replaces; new facts lie above stored ones.
-        inserted = {t.name: merged[t.name] for t in tables if t.merge is Merge.INSERT_IF_ABSENT}
         versioned = {t.name: "batch_no" for t in tables if t.merge is Merge.UPSERT}
-        return repeated_ids({**written, **inserted}, within=versioned).collect()
+        return repeated_ids(merged, within=versioned).collect()
 
     def natural_keys() -> list[Row]:
         keys = {t.name: t.unique for t in tables if t.unique}
@@ -86,7 +87,7 @@ def inspect(
         return _per_table(dangling_references(written, parents, merged), "row_count")
 
     checks = [required_columns, primary_keys, *(() if ids_only else (natural_keys, references))]
-    totals, clashes, *others = map_concurrently(spark, lambda check: check(), checks).values()
+    totals, clashes, *others = run_concurrently(spark, *checks)
 
     violations: Counter[str] = Counter()
     for row in chain(totals, clashes, *others):
