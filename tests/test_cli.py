@@ -2,8 +2,10 @@
 
 import pytest
 
-from tests.made_up import delivered, record, write_table
+from tests.compare import bag
+from tests.made_up import delivered, facts, record, write_folder, write_table
 from tillhouse.cli import main
+from tillhouse.sources.database import SETTINGS_PREFIX, embedded_database
 from tillhouse.sources.store import TableStore
 
 
@@ -28,6 +30,7 @@ def test_files_to_warehouse_to_deliveries_to_reports(spark, tmp_path, capsys):
     assert "broken.csv" in capsys.readouterr().out
     assert run("load-staged", target=warehouse) == 0
     assert run("load-deliveries", source=deliveries, target=warehouse) == 0
+    assert run("compact", target=warehouse) == 0
     assert run("publish-reports", source=warehouse, target=reports) == 0
 
     top_stores = TableStore(spark, str(reports)).current().read("store_top5_by_revenue")
@@ -35,6 +38,46 @@ def test_files_to_warehouse_to_deliveries_to_reports(spark, tmp_path, capsys):
     assert TableStore(spark, str(warehouse)).current().read("quarantine").count() == 1
 
 
+def test_staging_warehouse_and_reports_pass_through_a_database(spark, configure, tmp_path):
+    database = embedded_database(spark)
+    settings = {"url": database.url, **database.properties}
+    configure({SETTINGS_PREFIX + name: value for name, value in settings.items()})
+    files, staged, loaded, fetched, reports = (tmp_path / name for name in "abcde")
+    files.mkdir()
+    write_csv(files / "export.csv", record(), record(sale_total_price="2.50"))
+
+    assert run("import-files", source=files, target=staged) == 0
+    assert run("send-staging", source=staged) == 0
+    assert run("fetch-staging", target=loaded) == 0
+    assert run("load-staged", target=loaded) == 0
+    assert run("send-warehouse", source=loaded, keys="ids") == 0
+    assert run("fetch-warehouse", target=fetched) == 0
+    assert run("query", name="store_avg_check", source=fetched, target=reports) == 0
+    assert run("send-reports", source=reports) == 0
+    assert database.read("store_avg_check").collect() == [("store name", 1.75)]
+
+
+def test_an_adopted_warehouse_is_audited_table_by_table(spark, tmp_path):
+    twins = [{"id": 1, "name": "Twin"}, {"id": 2, "name": "Twin"}]
+    extract = write_folder(tmp_path / "extract", wh_store=twins, wh_fact=facts({"seller_id": 7}))
+    warehouse, audits = tmp_path / "warehouse", tmp_path / "audits"
+    assert run("adopt", source=extract, target=warehouse) == 0
+    for name in ("check_unique", "check_foreign_keys"):
+        assert run("query", name=name, source=warehouse, target=audits) == 0
+
+    found = TableStore(spark, str(audits)).current()
+    assert found.read("check_unique").collect() == [("store", 1, 2, 2)]
+    lost = {"customer_id": 1, "seller_id": 7, "product_id": 1}
+    expected = {("fact_sales", column, value, 1, 1): 1 for column, value in lost.items()}
+    assert bag(found.read("check_foreign_keys")) == expected
+
+
+def test_queries_are_listed_with_their_purpose(capsys):
+    assert run("list-queries") == 0
+    lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
+    assert ["time_yearly_trends", "Revenue for each year."] in lines
+
+
 @pytest.mark.usefixtures("spark")
 def test_refused_load_exits_with_an_error_and_publishes_no_report(tmp_path, caplog):
     source = write_csv(tmp_path / "export.csv", record(product_name=""))
@@ -49,3 +92,10 @@ def test_missing_settings_stop_a_job(tmp_path):
         run("load", source=tmp_path)
     assert run("load", source=tmp_path, target="") == 1
     assert run("send-reports", source=tmp_path) == 1
+    assert run("query", name="no_such_query", source=tmp_path) == 1
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_job_that_is_started_too_early_names_the_table_that_it_lacks(tmp_path, caplog):
+    assert run("load-staged", target=tmp_path) == 1
+    assert "no table staging" in caplog.text

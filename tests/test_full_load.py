@@ -4,7 +4,6 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_matches, bag
 from tests.made_up import record
@@ -93,8 +92,8 @@ def test_typed_staging_breaks_ties_on_the_source_text(spark, store):
 
 
 def test_clashing_ids_are_detected_and_replaced(spark, store, monkeypatch):
-    def clashing_at_first(namespace, key, seed):
-        return hashed_id(namespace, key if seed else F.lit("same"), seed)
+    def clashing_at_first(table, *parts, seed):
+        return hashed_id(table, *(parts if seed else ["'same'"]), seed=seed)
 
     monkeypatch.setattr(identity, "hashed_id", clashing_at_first)
     assert rebuild(store, frame(spark, record(store_name="A"), record(store_name="B"))).sound

@@ -12,7 +12,7 @@ from tests.made_up import delivered, facts, write_folder, write_table
 from tillhouse.model.tables import TABLES
 from tillhouse.plans.compaction import compact
 from tillhouse.plans.incremental_load import LoadStopped, load_deliveries, load_log
-from tillhouse.plans.merges import merge_tables
+from tillhouse.plans.merges import append_facts, merge_tables
 from tillhouse.plans.refresh import MONTHLY_REVENUE, refresh_monthly_revenue
 from tillhouse.reports.totals import SalesTotals
 from tillhouse.sources.inputs import deliveries_path, read_staged_batches
@@ -111,6 +111,29 @@ def test_facts_get_unused_ids_although_the_highest_one_is_taken(spark, tmp_path)
     assert_unique_ids(merged.table("fact_sales"))
 
 
+def test_a_store_whose_state_is_lost_is_matched_only_for_want_of_an_intact_one(spark, tmp_path):
+    place = {"store_location": None, "store_city": "Oak", "store_state": "", "store_country": "A"}
+    data_dir = write_folder(
+        tmp_path,
+        wh_country=[{"id": 1, "name": "A"}],
+        wh_city=[
+            {"id": 1, "name": "Oak", "state_id": 99, "country_id": 1},
+            {"id": 2, "name": "Oak", "country_id": 1},
+        ],
+        wh_store=[
+            {"id": 1, "name": "Twin", "city_id": 1},
+            {"id": 2, "name": "Twin", "city_id": 2},
+            {"id": 3, "name": "Single", "city_id": 1},
+        ],
+        staged_batches=[delivered(store_name=name, **place) for name in ("Twin", "Single")],
+    )
+    store = copy_warehouse(spark, data_dir, str(tmp_path / "copy"))
+    merged = merge_tables(store, read_staged_batches(spark, data_dir), "fact_sales")
+    assert merged.table("store").count() == 3
+    assert column(merged, "fact_sales", "store_id") == {2: 1, 3: 1}
+    assert bag(append_facts(spark, data_dir).select("stored_store_id")) == {(2,): 1, (None,): 1}
+
+
 def test_compaction_merges_small_folders_and_changes_no_row(spark, tmp_path):
     source = write_table(tmp_path / "deliveries.parquet", "staged_batches", DELIVERIES)
     store = TableStore(spark, str(tmp_path / "warehouse"))

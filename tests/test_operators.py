@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import bag
 from tillhouse.operators import constraints
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.keys import FreeIds, free_ids, hashed_id, key_struct, key_text, running_id
+from tillhouse.operators.keys import FreeIds, free_ids, hashed_id, key_text, running_id
 from tillhouse.operators.lookups import look_up
 from tillhouse.operators.merging import first_row_per_key, upsert
 from tillhouse.operators.ranking import with_group_totals, with_position
@@ -32,12 +32,12 @@ def test_upsert_overwrites_with_nulls_too(spark):
     assert bag(merged) == Counter([("old", 1), (None, 2), ("x", 3), ("new", 4)])
 
 
-@pytest.mark.parametrize("as_one", [key_text, key_struct])
+@pytest.mark.parametrize("as_one", [key_text, hashed_id])
 def test_keys_that_look_alike_get_different_ids(spark, as_one):
     keys = [("a", None), (None, "a"), ("a", ""), ("a", "null")]
     keys += [("ab", ""), ('a","', "b"), ("a", "b"), ("a[1, ", "0]"), (None, None), ("", "")]
     frame = small_frame(spark, keys * 2, "x string, y string")
-    ids = bag(frame.select(hashed_id("table", as_one("x", "y"))))
+    ids = bag(frame.select(as_one("x", "y")))
     assert list(ids.values()) == [2] * len(keys)
 
 

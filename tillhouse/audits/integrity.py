@@ -1,4 +1,11 @@
-"""Faults in a warehouse extract, whose files were copied at different moments and never checked."""
+"""Faults in a stored warehouse.
+
+Loads check what they write, but an extract's files were copied at different moments and never
+checked, and a warehouse that adopts one inherits its faults. Findings name an extract's tables by
+their files, and those of any other warehouse by their own names.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,37 +13,59 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import to_cents, to_money
 from tillhouse.model.tables import FACT, TABLES
 from tillhouse.operators.constraints import dangling_references, repeated_keys
-from tillhouse.warehouse.stored import EXTRACT_FILES, LOOKUP, extract, open_warehouse
+from tillhouse.sources.store import Snapshot
+from tillhouse.warehouse.stored import EXTRACT_FILES, LOOKUP, Warehouse, locate, open_warehouse
 
 
-def _file_of(table: str) -> str:
-    return EXTRACT_FILES.get(table, EXTRACT_FILES[LOOKUP])
+class _Layout(NamedTuple):
+    """Tables, the rows that references to each can find, and the keys that should hold."""
 
+    tables: dict[str, DataFrame]
+    targets: dict[str, DataFrame]
+    natural_keys: dict[str, tuple[str, ...]]
+    foreign_keys: dict[str, dict[str, str]]
 
-def _files(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    snapshot = extract(spark, data_dir)
-    return {file: snapshot.read(name) for name, file in EXTRACT_FILES.items()}
 
+def _layout(spark: SparkSession, location: str) -> _Layout:
+    snapshot = locate(spark, location)
+    if not snapshot.version:
+        return _extract_layout(snapshot)
+    warehouse = Warehouse(snapshot)
+    return _Layout(
+        tables={name: warehouse.table(name) for name in TABLES},
+        targets={name: warehouse.targets(name) for name in TABLES},
+        natural_keys={name: table.unique for name, table in TABLES.items() if table.unique},
+        foreign_keys={name: table.parents for name, table in TABLES.items()},
+    )
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The natural keys that several rows of a file share.
+
+def _extract_layout(snapshot: Snapshot) -> _Layout:
+    def file_of(table: str) -> str:
+        return EXTRACT_FILES.get(table, EXTRACT_FILES[LOOKUP])
+
+    files = {file: snapshot.read(name) for name, file in EXTRACT_FILES.items()}
+    natural_keys = {file_of(name): table.unique for name, table in TABLES.items() if table.unique}
+    natural_keys[file_of(LOOKUP)] = tuple(files[file_of(LOOKUP)].drop("id").columns)
+    foreign_keys: dict[str, dict[str, str]] = {file: {} for file in files}
+    for name, table in TABLES.items():
+        for column, parent in table.parents.items():
+            foreign_keys[file_of(name)][column] = file_of(parent)
+    return _Layout(files, files, natural_keys, foreign_keys)
+
+
+def check_unique(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The natural keys that several rows of a table share.
 
     Null equals null here, so this also finds the repeats that a database's UNIQUE lets through.
     """
-    files = _files(spark, data_dir)
-    keys = {_file_of(table.name): table.unique for table in TABLES.values() if table.unique}
-    keys[_file_of(LOOKUP)] = files[_file_of(LOOKUP)].drop("id").columns
-    return repeated_keys(files, keys).drop("broken_rows")
+    layout = _layout(spark, warehouse_dir)
+    return repeated_keys(layout.tables, layout.natural_keys).drop("broken_rows")
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The values of all 22 foreign keys that point to no row, with the rows that hold them."""
-    files = _files(spark, data_dir)
-    references: dict[str, dict[str, str]] = {file: {} for file in files}
-    for table in TABLES.values():
-        for column, parent in table.parents.items():
-            references[_file_of(table.name)][column] = _file_of(parent)
-    return dangling_references(files, references, files)
+    layout = _layout(spark, warehouse_dir)
+    return dangling_references(layout.tables, layout.foreign_keys, layout.targets)
 
 
 def copies_of_facts(facts: DataFrame) -> DataFrame:

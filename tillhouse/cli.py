@@ -1,7 +1,8 @@
 """The command line: ``python -m tillhouse <job> ...``, or the same through ``spark-submit``.
 
-Each job is a function below. Its parameters are the job's options, and those without a default are
-required. The master, the shared folder and the database come from Spark's own settings.
+Each job is a function below. Its parameters after the session are the job's options, and those
+without a default are required. The master, the shared folder and the database come from Spark's
+own settings.
 """
 
 import argparse
@@ -12,6 +13,7 @@ from typing import Literal, get_args
 
 from pyspark.sql import SparkSession
 
+from tillhouse import queries
 from tillhouse.plans import (
     compaction,
     end_to_end,
@@ -26,13 +28,17 @@ from tillhouse.reports.catalog import THEMES
 from tillhouse.settings import MissingSetting
 from tillhouse.sources.csv_export import BadExport
 from tillhouse.sources.database import configured_database
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import ConcurrentChange, MissingTable, TableStore
 from tillhouse.streaming import arrivals, customers, facts, revenue
 from tillhouse.warehouse.loading import copy_warehouse
 from tillhouse.warehouse.stored import open_warehouse
 from tillhouse.warehouse.validation import ConstraintViolation
 
 _SHOWN_ROWS = 100
+_SHOWN_CHARACTERS = 40
+
+# Faults of a job's input or settings. They are reported in one line, without a stack trace.
+_REFUSALS = (BadExport, ConcurrentChange, ConstraintViolation, MissingSetting, MissingTable)
 
 _log = logging.getLogger("tillhouse")
 
@@ -138,6 +144,25 @@ def stream(spark: SparkSession, source: str, warehouse: str, target: str, every:
     arrivals.await_all(queries)
 
 
+def query(spark: SparkSession, name: str, source: str, target: str = "") -> None:
+    """Run one report, audit or analysis on a folder, and show it or publish it as a table."""
+    known = queries.by_name()
+    if name not in known:
+        raise MissingSetting(f"no query is named {name}; see list-queries")
+    rows = known[name](spark, source)
+    if target:
+        rows = TableStore(spark, target).replace(name, rows)
+    rows.show(_SHOWN_ROWS, truncate=_SHOWN_CHARACTERS)
+
+
+def list_queries() -> None:
+    """List the names that the query job takes."""
+    for topic, named in queries.by_topic().items():
+        print(topic)
+        for name, function in named.items():
+            print(f"  {name:34} {inspect.getdoc(function).splitlines()[0]}")
+
+
 def tables(spark: SparkSession, target: str) -> None:
     """List the Parquet folders of each current table."""
     for name, files in TableStore(spark, target).current().tables.items():
@@ -166,6 +191,8 @@ _JOBS: Sequence[Callable[..., None]] = (
     send_reports,
     export_nosql,
     stream,
+    query,
+    list_queries,
     tables,
     unused_folders,
 )
@@ -178,8 +205,8 @@ def _parser() -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        _, *options = inspect.signature(job).parameters.values()
-        for option in options:
+        parameters = inspect.signature(job).parameters.values()
+        for option in (parameter for parameter in parameters if parameter.name != "spark"):
             choices = get_args(option.annotation) or None
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
@@ -191,15 +218,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(job_name: str) -> SparkSession:
+    """Jobs run unattended, so they serve no web page. Spark's event log keeps their history."""
+    builder = SparkSession.builder.appName(f"tillhouse {job_name}")
+    return builder.config("spark.ui.enabled", "false").getOrCreate()
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if its input is refused or a setting is missing."""
     options = vars(_parser().parse_args(arguments))
     job = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     _log.setLevel(logging.INFO)
+    if "spark" in inspect.signature(job).parameters:
+        options["spark"] = _session(job.__name__)
     try:
-        job(SparkSession.builder.appName(f"tillhouse {job.__name__}").getOrCreate(), **options)
-    except (BadExport, ConstraintViolation, MissingSetting) as error:
+        job(**options)
+    except _REFUSALS as error:
         _log.error("%s", error)
         return 1
     return 0

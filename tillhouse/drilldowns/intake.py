@@ -47,7 +47,8 @@ def assigned_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def of_table(name: str) -> DataFrame:
         key = natural_key(name)
-        ids = members(name, records).select(key.table, F.to_json(F.array(*key.parts)), key.new_id())
+        spelled = F.to_json(F.array(*map(F.expr, key.parts)))
+        ids = members(name, records).select(F.lit(name), spelled, key.new_id())
         return ids.toDF("table_name", "natural_key", "id")
 
     return union_all([of_table(name) for name, table in TABLES.items() if table.identity])

@@ -70,7 +70,7 @@ SELECT name, location, city, state, country,
     (SELECT min(l.id) FROM wh_lookup l JOIN wh_country n ON n.id = l.country_id
      WHERE dim_name = 'state' AND l.name = d.state AND n.name = d.country) AS state_id,
     (SELECT min(id) FROM ({STORED_CITIES}) WHERE place IS NOT DISTINCT FROM d.own_place) AS city_id,
-    (SELECT min(known_id) FROM ({STORED_STORES})
+    (SELECT coalesce(min(known_id) FILTER (intact), min(known_id)) FROM ({STORED_STORES})
      WHERE known_name = d.name AND known_location IS NOT DISTINCT FROM d.location
        AND place IS NOT DISTINCT FROM d.own_place) AS store_id
 FROM (

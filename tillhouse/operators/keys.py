@@ -16,28 +16,25 @@ class FreeIds(NamedTuple):
     before: int = 2**63 - 1
 
 
-def key_text(*parts: Column | str) -> Column:
-    """Text parts as one string, equal for two rows exactly when all parts are.
+def key_text(*parts: str) -> Column:
+    """SQL expressions of text as one string, equal for two rows exactly when all parts are.
 
     Null equals null, and differs from empty text. A plain join or grouping on this string
     therefore treats a composite key with optional parts as one value. The parts come first and
     their lengths last, so that a sort can tell most keys apart by their first bytes.
     """
-    return F.concat_ws("", *parts, F.array(*map(F.octet_length, parts)).cast("string"))
+    lengths = ", ".join(f"octet_length({part})" for part in parts)
+    return F.expr(f"concat_ws('', {', '.join(parts)}, string(array({lengths})))")
 
 
-def hashed_id(namespace: Column | str, key: Column, seed: int = 0) -> Column:
-    """An id that depends only on a natural key, so a child can compute it without a join.
+def hashed_id(*parts: str, seed: int = 0) -> Column:
+    """An id that depends only on the SQL expressions of a key, so a child needs no join for it.
 
-    Two of n keys share an id with a chance of about n² in 2⁶⁵. Loads check for that and move on
-    to the next ``seed``.
+    A hash passes over nulls, so their places are marked. Two of n keys share an id with a chance
+    of about n² in 2⁶⁵. Loads check for that and move on to the next ``seed``.
     """
-    return F.xxhash64(F.lit(seed), F.lit(namespace), key)
-
-
-def key_struct(*parts: Column | str) -> Column:
-    """Parts as one value to hash. A hash passes over nulls, so their places are marked."""
-    return F.struct(*parts, *map(F.isnull, parts))
+    marked = ", ".join(f"{part}, isnull({part})" for part in parts)
+    return F.expr(f"xxhash64({seed}, {marked})")
 
 
 def running_id(after: int = 0) -> Column:

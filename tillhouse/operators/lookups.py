@@ -66,14 +66,18 @@ def salted_lookup(
     columns, so a task that is run again sends every row the same way.
     """
     # Salts are hashed to partitions; several per partition even out the luck of that draw.
-    salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 8 * partitions
     ways = F.when(F.isnull(key) | F.col(key).isin(list(hot)), salts).otherwise(1).cast("bigint")
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), ways))
     repeated = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    if _fits_broadcast(dimension, pieces=partitions):
+        # Each task's part of the dimension fits in memory, which spares sorting the rows.
+        repeated = repeated.hint("shuffle_hash")
     return salted.join(repeated, [key, "salt"], "left").drop("salt")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the threshold up to which it broadcasts."""
+def _fits_broadcast(rows: DataFrame, pieces: int = 1) -> bool:
+    """Whether Spark's size estimate, per piece, is within the session's broadcast threshold."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= pieces * rows.sparkSession._jconf.autoBroadcastJoinThreshold()

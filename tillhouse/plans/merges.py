@@ -14,6 +14,7 @@ from tillhouse.operators.merging import union_all
 from tillhouse.sources.inputs import read_staged_batches
 from tillhouse.sources.scratch import scratch_path, temporary_steps
 from tillhouse.sources.store import TableStore
+from tillhouse.warehouse.changes import INTACT_STATE, STORE_PLACE
 from tillhouse.warehouse.loading import apply, copy_warehouse, prepare
 from tillhouse.warehouse.stored import Warehouse, locate
 
@@ -94,11 +95,15 @@ def upsert_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that the deliveries add. ``stored_store_id`` is null where the store is new."""
-    warehouse = _merged(spark, data_dir, FACT.name)
-    original = locate(spark, data_dir)
+    """The facts that the deliveries add.
+
+    ``stored_store_id`` is null unless the store was already stored, in a city that is intact.
+    """
+    warehouse, original = _merged(spark, data_dir, FACT.name), locate(spark, data_dir)
     new_stores, added = (warehouse.added_since(original, name) for name in ("store", FACT.name))
-    flags = new_stores.selectExpr("id AS store_id", "true AS store_is_new")
+    places = Warehouse(original).view("store", {"id": "id", **STORE_PLACE})
+    unmatched = places.where(f"NOT {INTACT_STATE}").select("id").union(new_stores.select("id"))
+    flags = unmatched.selectExpr("id AS store_id", "true AS unmatched")
     return look_up(added, {"store_id": flags}, spread_by=["id"]).selectExpr(
         "id",
         "batch_no",
@@ -106,7 +111,7 @@ def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id",
         "seller_id",
         "product_id",
-        "if(store_is_new, NULL, store_id) AS stored_store_id",
+        "if(unmatched, NULL, store_id) AS stored_store_id",
         "quantity",
         "total_price",
         "unit_price",

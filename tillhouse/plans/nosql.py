@@ -85,11 +85,15 @@ def export_themes(published: Snapshot, target: str) -> DataFrame:
     return lines.groupBy("store", "dataset").agg(F.count("*").alias("records"))
 
 
+def _joined(key: tuple[str, ...]) -> str:
+    return f"concat_ws(':', {', '.join(key)})"
+
+
 def _table_datasets(themes: Mapping[str, DataFrame]) -> Iterator[Dataset]:
     for name, rows in themes.items():
-        key = F.concat_ws(":", *ENTITIES[name].key)
+        key = _joined(ENTITIES[name].key)
         table = bulk_files.wide_table(rows, name, ENTITIES[name].key)
-        commands = bulk_files.hash_commands(rows, F.concat(F.lit(f"{name}:"), key))
+        commands = bulk_files.hash_commands(rows, f"'{name}:' || {key}")
         yield Dataset("wide_column", name, rows.select(bulk_files.wide_row(rows)), table)
         yield Dataset("document", name, rows.select(bulk_files.document(rows, key)))
         yield Dataset("key_value", name, rows.select(commands))
@@ -97,14 +101,14 @@ def _table_datasets(themes: Mapping[str, DataFrame]) -> Iterator[Dataset]:
 
 def _graph_datasets(themes: Mapping[str, DataFrame]) -> Iterator[Dataset]:
     def nodes(rows: DataFrame, key: tuple[str, ...], label: str) -> Dataset:
-        lines = rows.select(bulk_files.graph_line(F.concat_ws(":", *key), *rows.columns))
+        lines = rows.select(bulk_files.graph_line(_joined(key), *rows.columns))
         return Dataset("graph", label, lines, bulk_files.node_header(rows, label))
 
     ends: dict[str, list[DataFrame]] = {}
     for name, (key, label, relationship, end_label, end_column) in ENTITIES.items():
         yield nodes(themes[name], key, label)
         linked = themes[name].dropna(subset=end_column)
-        links = linked.select(bulk_files.graph_line(F.concat_ws(":", *key), end_column))
+        links = linked.select(bulk_files.graph_line(_joined(key), end_column))
         header = bulk_files.relationship_header(label, end_label)
         yield Dataset("graph", relationship, links, header)
         ends.setdefault(end_label, []).append(linked.select(F.col(end_column).alias("name")))

@@ -2,6 +2,8 @@
 
 Executors write these files in parallel, and each store takes them in at its own pace. No
 connector is needed, and a task that is run again cannot write to a live store twice.
+
+Keys and values are given as SQL expressions.
 """
 
 from collections.abc import Sequence
@@ -18,7 +20,7 @@ def _is_decimal(kind: str) -> bool:
     return kind.startswith("decimal")
 
 
-def document(rows: DataFrame, key: Column) -> Column:
+def document(rows: DataFrame, key: str) -> Column:
     """A line of Extended JSON for ``mongoimport``, with amounts as exact decimals."""
     fields = (
         f"if({name} IS NULL, NULL, named_struct('$numberDecimal', string({name}))) AS {name}"
@@ -26,7 +28,7 @@ def document(rows: DataFrame, key: Column) -> Column:
         else name
         for name, kind in rows.dtypes
     )
-    return F.to_json(F.struct(key.alias("_id"), *map(F.expr, fields)))
+    return F.expr(f"to_json(struct({key} AS _id, {', '.join(fields)}))")
 
 
 def wide_row(rows: DataFrame) -> Column:
@@ -47,24 +49,20 @@ def hash_commands(rows: DataFrame, key: Column) -> Column:
     The text lacks its last line feed, which the text writer adds.
     """
 
-    def sized(text: Column) -> Column:
-        return F.concat(F.lit("$"), F.octet_length(text), F.lit("\r\n"), text)
+    def sized(text: str) -> str:
+        return rf"'$' || octet_length({text}) || '\r\n' || {text}"
 
-    fields = [
-        F.concat(F.lit(f"${len(name)}\r\n{name}\r\n"), sized(F.col(name).cast("string")))
-        for name in rows.columns
-    ]
-    words = F.expr(" + ".join(["2", *(f"nvl2({name}, 2, 0)" for name in rows.columns)]))
-    delete = [F.lit("*2\r\n$3\r\nDEL"), sized(key)]
-    store = [F.concat(F.lit("*"), words, F.lit("\r\n$4\r\nHSET")), sized(key), *fields]
-    return F.concat(F.concat_ws("\r\n", *delete, *store), F.lit("\r"))
+    fields = (rf"'${len(n)}\r\n{n}\r\n' || {sized(f'string({n})')}" for n in rows.columns)
+    words = " + ".join(["2", *(f"nvl2({name}, 2, 0)" for name in rows.columns)])
+    delete = [r"'*2\r\n$3\r\nDEL'", sized(key)]
+    store = [rf"'*' || ({words}) || '\r\n$4\r\nHSET'", sized(key), *fields]
+    return F.expr(rf"concat_ws('\r\n', {', '.join(delete + store)}) || '\r'")
 
 
-def graph_line(*values: Column | str) -> Column:
+def graph_line(*values: str) -> Column:
     """A CSV record for ``neo4j-admin database import``. Only a null is left unquoted and empty."""
-    texts = (F.replace(F.concat(value, F.lit("")), F.lit('"'), F.lit('""')) for value in values)
-    quoted = (F.coalesce(F.concat(F.lit('"'), text, F.lit('"')), F.lit("")) for text in texts)
-    return F.concat_ws(",", *quoted)
+    quoted = (f"""nvl('"' || replace(string({v}), '"', '""') || '"', '')""" for v in values)
+    return F.expr(f"concat_ws(',', {', '.join(quoted)})")
 
 
 def node_header(rows: DataFrame, label: str) -> str:

@@ -58,7 +58,9 @@ def write_export(records: DataFrame, target: str) -> None:
 
 
 def _strictly(records: DataFrame) -> DataFrame:
-    records = materialize(records)
+    # Spreadsheets start a file with a byte order mark, which Spark's own reader skips too.
+    header = F.when(F.expr(csv_files.IS_HEADER), F.ltrim("record", F.lit("\ufeff")))
+    records = materialize(records.withColumn("record", header.otherwise(F.col("record"))))
     verdicts = materialize(csv_files.audit(records))
     refused = verdicts.where(F.col("status") != csv_files.OK).drop("column_order").first()
     if refused:

@@ -14,6 +14,8 @@ from tillhouse.sources import csv_records
 
 OK, MALFORMED, BAD_HEADER = "ok", "malformed", "bad_header"
 
+IS_HEADER = "(part = 0 AND position = 0)"
+
 _FIELD = rf"(?:(?:{csv_records.QUOTED_RUN})++|[^,\n]*+)"
 _SOUND_RECORD = rf"\A(?>{_FIELD})(?>,{_FIELD}){{{len(RECORD_COLUMNS) - 1}}}\z"
 
@@ -25,13 +27,12 @@ def audit(records: DataFrame) -> DataFrame:
     from 1 after the header, and are not counted at all under a bad header. ``column_order`` is a
     good header's list of names, where that is not the usual one.
     """
-    is_header = F.expr("part = 0 AND position = 0")
     bad_position = F.when(~F.col("record").rlike(_SOUND_RECORD), F.col("position"))
     earlier = Window.partitionBy("file_name").orderBy("part")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     files = (
         records.withColumn("bad_position", bad_position)
-        .withColumn("header", F.when(is_header, F.col("record")))
+        .withColumn("header", F.when(F.expr(IS_HEADER), F.col("record")))
         .groupBy("file_name", "part")
         .agg(
             F.count("record").alias("seen"),
@@ -70,7 +71,7 @@ def parse(records: DataFrame, verdicts: DataFrame) -> DataFrame:
         "file_name", "status", places.cast("array<int>").alias("places")
     )
     accepted = look_up(
-        records.where("part > 0 OR position > 0"), {"file_name": exceptions}, ["part", "position"]
+        records.where(f"NOT {IS_HEADER}"), {"file_name": exceptions}, ["part", "position"]
     ).where(f"status IS NULL OR status = '{OK}'")
     values = (f"fields[coalesce(places[{i}], {i})] AS {n}" for i, n in enumerate(RECORD_COLUMNS))
     return _with_fields(accepted).selectExpr("file_name", *values)

@@ -18,16 +18,15 @@ from tillhouse.sources.scratch import materialize
 # Up to this size, a task holds a whole file in memory.
 WHOLE_FILE_BYTES = 32 * 2**20
 
-_TASK_BYTES = 64 * 2**20
+_SIZE = "_metadata.file_size"
+_TINY_BYTES = 64 * 2**10
+_TINY_FILES_PER_TASK = 1000
 
 # A doubled quote is two quoted runs in a row, and an unclosed run reaches the end of the text.
 # Repetition is possessive, so matching takes linear time and no stack, however long a value is.
 QUOTED_RUN = r'"[^"]*+"?'
 _RECORD = rf'(?:{QUOTED_RUN}|[^"\r\n]++|\r(?!\n))++'
 
-# Spreadsheets start a UTF-8 file with these three bytes, which are no part of its text.
-_WITHOUT_BYTE_ORDER_MARK = "if(substr(content, 1, 3) = x'EFBBBF', substr(content, 4), content)"
-
 
 def split_texts(files: DataFrame) -> DataFrame:
     """The records of rows that each hold a ``file_name`` and that file's whole ``content``."""
@@ -44,8 +43,9 @@ class FileListing:
         self._spark, self._source = spark, source
         self._files = spark.read.format("binaryFile").load(source)
         self._cores = spark.sparkContext.defaultParallelism
-        sizes = self._files.selectExpr("_metadata.file_size AS size").coalesce(self._cores)
-        self.largest, self._total = sizes.agg(F.max("size"), F.sum("size")).fillna(0).first()
+        sizes = self._files.selectExpr(f"{_SIZE} AS size").coalesce(self._cores)
+        found = sizes.selectExpr("coalesce(max(size), 0)", f"count_if(size <= {_TINY_BYTES})")
+        self.largest, self._tiny_files = found.first()
 
     def names(self) -> DataFrame:
         """The ``file_name`` of every file, including the empty ones that a scan passes over."""
@@ -56,11 +56,15 @@ class FileListing:
         """The records of all files, with paths as file names.
 
         A file of at most ``max_bytes`` is read whole. Spark would give a task only a few dozen
-        files however tiny they are, so tasks are sized by bytes instead.
+        files however tiny they are, so the tiny ones are packed more tightly.
         """
-        small = self._files.where(F.col("length") <= max_bytes)
-        texts = small.select(_path(), F.expr(f"string({_WITHOUT_BYTE_ORDER_MARK}) AS content"))
-        records = split_texts(texts.coalesce(max(self._cores, self._total // _TASK_BYTES)))
+        whole = self._files.where(f"{_SIZE} <= {max_bytes}")
+        tiny, others = (
+            whole.where(condition).select(_path(), F.col("content").cast("string"))
+            for condition in (f"{_SIZE} <= {_TINY_BYTES}", f"{_SIZE} > {_TINY_BYTES}")
+        )
+        tasks = max(self._cores, self._tiny_files // _TINY_FILES_PER_TASK)
+        records = split_texts(others.unionByName(tiny.coalesce(tasks)))
         if self.largest > max_bytes:
             return records.unionByName(split_large_files(self._spark, self._source, max_bytes))
         return records
@@ -76,7 +80,7 @@ def split_large_files(spark: SparkSession, source: str, max_bytes: int) -> DataF
     """
     lines = materialize(
         spark.read.text(source, lineSep="\n")
-        .where(F.col("_metadata.file_size") > max_bytes)
+        .where(f"{_SIZE} > {max_bytes}")
         .select(
             _path(),
             F.col("_metadata.file_block_start").alias("offset"),

@@ -31,6 +31,10 @@ class ConcurrentChange(RuntimeError):
     """Another job published to the same store while this one was working."""
 
 
+class MissingTable(LookupError):
+    """A job needs a table that no earlier job has published."""
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """Where a table's Parquet files lie, and its schema as a DDL string."""
@@ -75,6 +79,8 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """One table's rows."""
+        if name not in self:
+            raise MissingTable(f"no table {name} has been published there")
         return self.tables[name].read(self.spark)
 
 

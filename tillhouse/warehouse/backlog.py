@@ -1,96 +1,98 @@
 """Several deliveries that are written and checked together, and then published one by one.
 
 Overwriting customers, sellers or products means writing their table again. A backlog does that
-once instead of once per delivery. The rows that no delivery names go into one folder. Every other
-row, stored or delivered, goes into a folder for its span: the deliveries from the one that brings
-it up to the one that overwrites it. Publishing a delivery is then only a choice of folders.
+once instead of once per delivery. Every row, stored or delivered, goes into the folder of its
+span: the steps from the delivery that brings it up to the one that overwrites it. Step 0 is the
+stored table. Publishing a delivery is then only a choice of folders::
+
+    span=0-2   stored rows that the second delivery overwrites
+    span=0-9   stored rows that no delivery names
+    span=2-9   rows of the second delivery that stay
 """
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import map_concurrently, run_concurrently
+from tillhouse.concurrency import map_concurrently
 from tillhouse.model.tables import TABLES, Merge
-from tillhouse.operators.merging import absent_from
 from tillhouse.sources.store import Draft, TableFiles
 from tillhouse.warehouse import loading
 
 # The spans grow with the square of the deliveries, so a longer backlog is loaded in parts.
 MAX_DELIVERIES = 8
 
+_NEVER = MAX_DELIVERIES + 1
 
-class _Versions(NamedTuple):
-    """An overwritten table at every step: 0 is the stored table, 1 follows the first delivery."""
 
-    untouched: TableFiles
-    spans: TableFiles
-    rows_added: Mapping[int, int]
+class _Version(NamedTuple):
+    """An overwritten table as one delivery leaves it."""
 
-    def at(self, step: int) -> TableFiles:
-        labels = (
-            f"{since}-{until}"
-            for since in range(step + 1)
-            for until in range(step + 1, MAX_DELIVERIES + 2)
-        )
-        return self.untouched + self.spans.partitions("span", *labels)
+    files: TableFiles
+    row_count: int
 
 
 class Backlog:
-    """The changes of some deliveries, on disk and checked. ``batch_nos`` are in ascending order."""
+    """The changes of the deliveries with the given numbers, on disk and checked."""
 
     def __init__(self, draft: Draft, deliveries: DataFrame, batch_nos: Sequence[int]):
-        self._batch_nos = list(batch_nos)
+        if len(batch_nos) > MAX_DELIVERIES:
+            raise ValueError(f"a backlog holds at most {MAX_DELIVERIES} deliveries")
+        self._batch_nos = sorted(batch_nos)
         records = deliveries.where(F.col("batch_no").isin(self._batch_nos))
         self._changes = loading.prepare(draft, records, per_delivery=True)
         self._changes.findings.require_sound()
         changed = self._changes.findings.row_counts
         overwritten = [name for name in changed if TABLES[name].merge is Merge.UPSERT]
-        self._versions = map_concurrently(draft.spark, partial(self._write, draft), overwritten)
+        write = partial(self._write_versions, draft)
+        self._versions = map_concurrently(draft.spark, write, overwritten)
 
     def apply(self, draft: Draft, batch_no: int, on_table: Callable[[str], None]) -> Counter[str]:
         """Add a delivery to a draft that holds all earlier ones; return its rows for each table.
 
         ``on_table`` hears of each table that has taken in the delivery.
         """
-        step = self._batch_nos.index(batch_no) + 1
         offered = self._changes.findings.delivery_rows(batch_no)
         added = offered.copy()
         for name in TABLES:
             if name in self._versions:
-                draft.tables[name] = self._versions[name].at(step)
-                added[name] = self._versions[name].rows_added.get(step, 0)
+                draft.tables[name], row_count = self._versions[name][batch_no]
+                added[name] = row_count - loading.row_counts(draft)[name]
             else:
                 draft.attach(name, self._changes.files[name].partitions(loading.DELIVERY, batch_no))
             on_table(name)
         loading.note_growth(draft, added, self._changes.free_fact_ids)
         return offered
 
-    def _write(self, draft: Draft, name: str) -> _Versions:
+    def _write_versions(self, draft: Draft, name: str) -> dict[int, _Version]:
         stored = draft.tables.get(name, TableFiles(TABLES[name].schema)).read(draft.spark)
         step = F.array_position(F.lit(self._batch_nos), F.col("batch_no"))
         delivered = self._changes.files[name].read(draft.spark).withColumn("since", step)
 
-        contested = stored.join(delivered, "id", "left_semi").withColumn("since", F.lit(0))
-        successors = Window.partitionBy("id").orderBy("since")
-        until = F.lead("since", default=MAX_DELIVERIES + 1).over(successors)
-        spans = (
-            delivered.unionByName(contested)
-            .withColumn("span", F.concat_ws("-", "since", until))
-            .where("span != '0-1'")
-            .drop("since")
-        )
-        newcomers = absent_from(delivered, stored, ["id"]).groupBy("id")
-        first_steps = newcomers.agg(F.min("since").alias("since")).groupBy("since").count()
-        return _Versions(
-            *run_concurrently(
-                draft.spark,
-                lambda: draft.write(name, absent_from(stored, delivered, ["id"])),
-                lambda: draft.write(name, spans, "span"),
-                lambda: dict(first_steps.collect()),
-            )
-        )
+        steps, sizes = range(1, len(self._batch_nos) + 1), Observation()
+        alive = (F.expr(f"count_if(since <= {n} AND {n} < until) AS step_{n}") for n in steps)
+        rows = _with_spans(stored, delivered).where("until > 1").observe(sizes, *alive)
+        labelled = rows.withColumn("span", F.concat_ws("-", "since", "until"))
+        files = draft.write(name, labelled.drop("since", "until"), "span")
+        return {
+            batch_no: _Version(files.partitions("span", *_spans_over(n)), sizes.get[f"step_{n}"])
+            for batch_no, n in zip(self._batch_nos, steps, strict=True)
+        }
+
+
+def _with_spans(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """All rows, each with the step ``since`` which it holds and the one ``until`` which it does."""
+    first_overwrite = delivered.groupBy("id").agg(F.min("since").alias("until"))
+    old = stored.join(first_overwrite, "id", "left").withColumn("since", F.lit(0))
+    next_step = F.lead("since").over(Window.partitionBy("id").orderBy("since"))
+    return old.unionByName(delivered.withColumn("until", next_step)).fillna(_NEVER, "until")
+
+
+def _spans_over(step: int) -> list[str]:
+    spans = product(range(step + 1), range(step + 1, _NEVER + 1))
+    return [f"{since}-{until}" for since, until in spans]

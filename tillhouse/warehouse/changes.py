@@ -6,30 +6,43 @@ needs no join at all.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
-from tillhouse.model.tables import NAME_ONLY, STORE, SUPPLIER, TABLES, Merge, Table
+from tillhouse.model.tables import CITY, NAME_ONLY, STORE, SUPPLIER, TABLES, Merge, Table
 from tillhouse.operators.keys import running_id
 from tillhouse.operators.lookups import look_up
 from tillhouse.operators.merging import absent_from, union_all
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.identity import name_key, natural_key
+from tillhouse.warehouse.identity import NAME_KEY, natural_key
 from tillhouse.warehouse.stored import Warehouse, named_columns
 
 _SALE_DETAILS = ("sale_date", "customer_id", "product_id", "total_price")
 
-# Two keys hold a city: further paths that they need, and what a stored row must meet to be matched.
-# A city whose state or country was lost is not the city of that name without one.
-_INTACT_STATE = "(state_id IS NULL OR state IS NOT NULL)"
-_PLACED = {
-    "city": ({"state_id": "state_id"}, _INTACT_STATE),
-    "store": (
-        {"state_id": "city.state_id", "state": "city.state.name", "country": "city.country.name"},
-        f"{_INTACT_STATE} AND (city IS NULL OR country IS NOT NULL)",
-    ),
+# Two keys hold a city, whose state or country may be lost. Such a city is not the city of that
+# name without one. Its store is matched as stateless, but only where no intact store matches.
+STORE_PLACE = {
+    "state_id": "city.state_id",
+    "state": "city.state.name",
+    "country": "city.country.name",
+}
+INTACT_STATE = "(state_id IS NULL OR state IS NOT NULL)"
+
+
+class _Matching(NamedTuple):
+    """Further paths that a key needs, and the stored rows that it may and would rather match."""
+
+    paths: Mapping[str, str] = {}
+    possible: str = "true"
+    preferred: str = "true"
+
+
+_MATCHING = {
+    CITY.name: _Matching({"state_id": "state_id"}, possible=INTACT_STATE),
+    STORE.name: _Matching(STORE_PLACE, "city IS NULL OR country IS NOT NULL", INTACT_STATE),
 }
 
 
@@ -52,21 +65,24 @@ def stored_ids(stored: Warehouse, *tables: str) -> DataFrame:
     """The ``id`` to refer to for each natural ``key`` in stored tables; of several, the lowest."""
 
     def keyed_rows(table: str) -> DataFrame:
-        place_paths, intact = _PLACED.get(table, ({}, "true"))
+        matching, key = _MATCHING.get(table, _Matching()), natural_key(table)
         paths = {name: named_columns(table)[name] for name in ("id", *TABLES[table].identity)}
-        key = natural_key(table)
-        rows = stored.view(table, paths | place_paths).where(key.complete & F.expr(intact))
-        return rows.select(key.text.alias("key"), "id")
+        return (
+            stored.view(table, {**paths, **matching.paths})
+            .where(key.complete & F.expr(matching.possible))
+            .select(key.text.alias("key"), "id", F.expr(f"{matching.preferred} AS preferred"))
+        )
 
-    return union_all(list(map(keyed_rows, tables))).groupBy("key").agg(F.min("id").alias("id"))
+    lowest = F.expr("coalesce(min(id) FILTER (WHERE preferred), min(id)) AS id")
+    return union_all([keyed_rows(table) for table in tables]).groupBy("key").agg(lowest)
 
 
 def new_names(offered: DataFrame, known: Mapping[str, DataFrame], seed: int = 0) -> DataFrame:
     """The rows that offered names add to the name-only tables, each with its ``table_name``."""
-    key, stored = name_key(), [known[name] for name in NAME_ONLY if name in known]
+    stored = [known[name] for name in NAME_ONLY if name in known]
     if stored:
-        offered = absent_from(offered.withColumn("key", key.text), stored[0], ["key"])
-    return offered.select("table_name", key.new_id(seed).alias("id"), "name", "batch_no")
+        offered = absent_from(offered.withColumn("key", NAME_KEY.text), stored[0], ["key"])
+    return offered.select("table_name", NAME_KEY.new_id(seed).alias("id"), "name", "batch_no")
 
 
 def new_rows(

@@ -6,17 +6,23 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import all_present
 from tillhouse.model.tables import STORE, TABLES
-from tillhouse.operators.keys import hashed_id, key_struct, key_text
+from tillhouse.operators.keys import hashed_id, key_text
+
+_PLACE = ("city", "state", "country")
 
 
 class NaturalKey(NamedTuple):
-    """A member's identity. Where it is not ``complete``, the names stand for no member."""
+    """A member's identity, as SQL expressions for the name of its table and for its parts."""
+
+    table: str
+    parts: Sequence[str]
+    needed_parts: Sequence[str]
 
-    table: Column
-    parts: Sequence[Column]
-    complete: Column
+    @property
+    def complete(self) -> Column:
+        """Whether the parts stand for a member at all."""
+        return F.expr(" AND ".join(f"{part} IS NOT NULL" for part in self.needed_parts))
 
     @property
     def text(self) -> Column:
@@ -25,24 +31,21 @@ class NaturalKey(NamedTuple):
 
     def new_id(self, seed: int = 0) -> Column:
         """The id that the member gets unless it is already stored; null if there is no member."""
-        return F.when(self.complete, hashed_id(self.table, key_struct(*self.parts), seed))
+        return F.when(self.complete, hashed_id(self.table, *self.parts, seed=seed))
+
+
+# The identity of a member in a list that mixes the name-only tables.
+NAME_KEY = NaturalKey("table_name", ["name"], ["name"])
 
 
 def natural_key(table: str, names: Sequence[str | None] | None = None) -> NaturalKey:
     """The identity of a member of ``table``, read from its own columns or from ``names``."""
     spec = TABLES[table]
-    parts = {
-        part: F.col(name) if name else F.lit(None).cast("string")
-        for part, name in zip(spec.identity, names or spec.identity, strict=True)
-    }
-    complete = all_present(*(value for part, value in parts.items() if part not in spec.optional))
+    sources = (name or "string(NULL)" for name in names or spec.identity)
+    parts = dict(zip(spec.identity, sources, strict=True))
     if spec is STORE:
         # A store is keyed on its city. Without one, its state and country tell nothing apart.
-        has_city = all_present(parts["city"], parts["country"])
-        parts |= {part: F.when(has_city, parts[part]) for part in ("city", "state", "country")}
-    return NaturalKey(F.lit(table), list(parts.values()), complete)
-
-
-def name_key() -> NaturalKey:
-    """The identity of a ``name`` in a list that mixes name-only tables, each a ``table_name``."""
-    return NaturalKey(F.col("table_name"), [F.col("name")], F.isnotnull("name"))
+        has_city = f"{parts['city']} IS NOT NULL AND {parts['country']} IS NOT NULL"
+        parts |= {part: f"if({has_city}, {parts[part]}, NULL)" for part in _PLACE}
+    needed = [value for part, value in parts.items() if part not in spec.optional]
+    return NaturalKey(f"'{table}'", list(parts.values()), needed)
