@@ -180,12 +180,24 @@ def test_unsound_export_fails_the_read(spark, tmp_path, text, max_bytes):
         read_export(spark, str(tmp_path), max_bytes).collect()
 
 
+def test_staging_binds_each_file_by_its_own_header(spark, tmp_path):
+    source, target = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+    for name, columns in {"a": RECORD_COLUMNS, "b": RECORD_COLUMNS[::-1]}.items():
+        (source / f"{name}.csv").write_text(f"{','.join(columns)}\n{','.join(columns).upper()}\n")
+    assert bag(stage_export(spark, str(source), target)) == {tuple(HEADER.upper().split(",")): 2}
+
+    (source / "c.csv").write_text("id\n1\n")
+    with pytest.raises(BadExport, match="c.csv"):
+        stage_export(spark, str(source), target)
+
+
 def test_failed_staging_keeps_the_earlier_table(spark, tmp_path):
     source, target = tmp_path / "a.csv", str(tmp_path / "out")
     source.write_text(f"{HEADER}\n{PLAIN}\n")
     stage_export(spark, str(source), target)
     source.write_text(f"{HEADER}\n{PLAIN}\n{PLAIN}\nx\n")
-    with pytest.raises(READ_FAILURES):
+    with pytest.raises(BadExport, match="a.csv"):
         stage_export(spark, str(source), target)
     assert TableStore(spark, target).current().read(STAGING).count() == 1
 

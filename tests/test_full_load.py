@@ -1,12 +1,16 @@
 """Rebuilding the warehouse and the reports from source records."""
 
+import json
 from collections import Counter
 from decimal import Decimal
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches, bag
 from tests.made_up import record
+from tillhouse.drilldowns.intake import assigned_ids
 from tillhouse.model.records import RAW_SCHEMA
 from tillhouse.model.tables import TABLES
 from tillhouse.operators.keys import hashed_id
@@ -83,6 +87,27 @@ def test_chain_credits_first_records_and_a_refused_load_changes_nothing(spark, s
     assert reports.current().read("store_avg_check").collect() == [("Other", Decimal(1))]
 
 
+def test_announced_ids_are_those_that_a_load_assigns(spark, store, awkward_dir):
+    assert rebuild(store, read_flat_sales(spark, awkward_dir)).sound
+    warehouse, expected = Warehouse(store.current()), Counter()
+    for table in (table for table in TABLES.values() if table.identity):
+        for row in warehouse.spelled_out(table.name).collect():
+            names = [row[part] for part in table.identity]
+            if table.name == "store" and row.city is None:
+                names[2:] = [None] * 3
+            expected[table.name, tuple(names), row.id] += 1
+    announced = assigned_ids(spark, awkward_dir).collect()
+    assert Counter((name, tuple(json.loads(key)), id_) for name, key, id_ in announced) == expected
+
+
+def test_facts_are_stored_in_date_order_within_each_file(spark, store, awkward_dir):
+    rebuild(store, read_flat_sales(spark, awkward_dir).repartition(2))
+    files = Warehouse(store.current()).table("fact_sales").inputFiles()
+    days = [pq.read_table(urlparse(file).path)["sale_date"].to_pylist() for file in files]
+    assert len(days) == 2
+    assert all(own == sorted(own) and own[0] < own[-1] for own in days)
+
+
 def test_typed_staging_breaks_ties_on_the_source_text(spark, store):
     ages = {"9": "Nine", "10": "Ten"}
     records = [record(customer_age=age, customer_country=name) for age, name in ages.items()]

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import read_date, record_values
 from tillhouse.functions.text import null_if_empty
 from tillhouse.model.records import NUMBER_TYPES, RECORD_COLUMNS
-from tillhouse.model.tables import STORE, SUPPLIER, TABLES
+from tillhouse.model.tables import NAME_ONLY, STORE, SUPPLIER, TABLES
 from tillhouse.operators.merging import union_all
 from tillhouse.sources.inputs import read_flat_sales, read_staged_batches
 from tillhouse.warehouse.changes import known_ids
-from tillhouse.warehouse.identity import natural_key
-from tillhouse.warehouse.members import members, sales
+from tillhouse.warehouse.identity import NAME_KEY, NaturalKey, natural_key
+from tillhouse.warehouse.members import members, offered_names, sales
 from tillhouse.warehouse.stored import open_warehouse
 
 
@@ -45,13 +45,14 @@ def assigned_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that a full load gives each natural key, for other systems to map their data by."""
     records = read_flat_sales(spark, data_dir)
 
-    def of_table(name: str) -> DataFrame:
-        key = natural_key(name)
+    def listed(offered: DataFrame, key: NaturalKey) -> DataFrame:
         spelled = F.to_json(F.array(*map(F.expr, key.parts)))
-        ids = members(name, records).select(F.lit(name), spelled, key.new_id())
+        ids = offered.select(F.expr(key.table), spelled, key.new_id())
         return ids.toDF("table_name", "natural_key", "id")
 
-    return union_all([of_table(name) for name, table in TABLES.items() if table.identity])
+    composite = [name for name, table in TABLES.items() if len(table.identity) > 1]
+    names = listed(offered_names(records, NAME_ONLY), NAME_KEY)
+    return union_all([names, *(listed(members(t, records), natural_key(t)) for t in composite)])
 
 
 def delivered_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,5 @@ def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataF
 
 
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``stored`` with each update in place of the row with its key, nulls included, or added.
-
-    ``updates`` is read only once, as the output of a streaming aggregation must be.
-    """
-    values = [name for name in stored.columns if name not in key]
-    both = stored.selectExpr("*", "true AS stale").unionByName(
-        updates.selectExpr("*", "false AS stale")
-    )
-    return first_row_per_key(both, key, ["stale", *values]).select(*stored.columns)
+    """``stored`` with each update in place of the row with its key, nulls included, or added."""
+    return absent_from(stored, updates, key).unionByName(updates).select(*stored.columns)

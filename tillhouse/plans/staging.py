@@ -4,6 +4,7 @@ Parsing CSV is the dearest step of a load. From the columnar copy, each of the 1
 only its own few columns.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tillhouse.functions.parsing import with_values
 from tillhouse.model.records import NUMBER_TYPES, SALE_REQUIRES
 from tillhouse.settings import require
 from tillhouse.sources import csv_files
-from tillhouse.sources.csv_export import read_export
+from tillhouse.sources.csv_export import copy_export
 from tillhouse.sources.csv_records import FileListing
 from tillhouse.sources.inputs import read_flat_sales
 from tillhouse.sources.scratch import materialize, scratch_path, temporary_steps
@@ -38,7 +39,7 @@ def stage_export(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the staging table with a CSV export. A malformed record fails the job."""
     require(source=source, target=target)
     with temporary_steps(spark):
-        return TableStore(spark, target).replace(STAGING, read_export(spark, source))
+        return copy_export(spark, source, partial(TableStore(spark, target).replace, STAGING))
 
 
 def import_files(spark: SparkSession, source: str, target: str) -> Import:

@@ -72,12 +72,9 @@ def maintain(
             draft = store.begin(published)
             draft.replace(table, merge(published.read(table), batch))
             publish(draft, number)
-        else:
-            # An aggregation saves its state only when its output is consumed.
-            batch.write.format("noop").mode("append").save()
 
     if table not in published:
         first = store.begin(published)
         first.tables[table] = TableFiles(schema)
         publish(first, -1)
-    return writer(stream, target, table, every).outputMode("update").foreachBatch(apply).start()
+    return writer(stream, target, table, every).foreachBatch(apply).start()

@@ -1,13 +1,18 @@
-"""Revenue tables that follow the deliveries, late sales included."""
+"""Revenue tables that follow the deliveries, late sales included.
 
-from pyspark.sql import DataFrame, SparkSession
+All measures add up, so a table is its own state: each micro-batch is summed into the stored rows.
+A streaming aggregation would keep the same few rows again, in one state store per shuffle
+partition, and could never drop any, since a sale may be late by any time.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import to_cents, to_money
 from tillhouse.functions.periods import MONTH, year_and_month
 from tillhouse.functions.text import or_unknown
-from tillhouse.operators.merging import upsert
+from tillhouse.reports.totals import sums
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming.arrivals import maintain, staged_arrivals
@@ -29,21 +34,19 @@ _DAILY_SCHEMA = (
 def start_monthly_revenue(
     arrivals: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep orders, units and revenue per month current. The stream's state is a row per month."""
-    running = (
-        sales(arrivals)
-        .groupBy(*year_and_month("sale_date"))
-        .agg(
-            F.count("*").alias("orders_count"),
-            F.sum("quantity").alias("items_sold"),
-            to_money(F.sum(to_cents("total_price"))).alias("revenue"),
-        )
+    """Keep orders, units and revenue per month current."""
+    arriving = sales(arrivals).select(
+        *year_and_month("sale_date"),
+        F.lit(1).alias("orders_count"),
+        F.col("quantity").alias("items_sold"),
+        to_cents("total_price").alias("cents"),
     )
 
-    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return upsert(stored, changed, MONTH)
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        months = _in_cents(stored).unionByName(batch).groupBy(*MONTH)
+        return months.agg(*sums("orders_count", "items_sold"), _revenue())
 
-    return maintain(running, target, MONTHLY_SALES, _MONTHLY_SCHEMA, merge, every)
+    return maintain(arriving, target, MONTHLY_SALES, _MONTHLY_SCHEMA, merge, every)
 
 
 def start_daily_revenue(
@@ -73,21 +76,20 @@ def start_daily_revenue(
             .withColumn("customer_country", or_unknown("country"))
             .drop("customer_id", "country")
         )
-        return (
-            stored.withColumn("cents", to_cents("revenue"))
-            .drop("revenue")
-            .unionByName(added)
-            .groupBy("sale_date", "customer_country")
-            .agg(
-                F.sum("orders_count").alias("orders_count"),
-                to_money(F.sum("cents")).alias("revenue"),
-                longest_delay,
-            )
-        )
+        days = _in_cents(stored).unionByName(added).groupBy("sale_date", "customer_country")
+        return days.agg(*sums("orders_count"), _revenue(), longest_delay)
 
     return maintain(arriving, target, DAILY_SALES, _DAILY_SCHEMA, merge, every)
 
 
+def _in_cents(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("cents", to_cents("revenue")).drop("revenue")
+
+
+def _revenue() -> Column:
+    return to_money(F.sum("cents")).alias("revenue")
+
+
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's deliveries into a new monthly table, and read that back."""
     target = scratch_path(spark, "monthly-stream")
