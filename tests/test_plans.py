@@ -21,7 +21,6 @@ ENDING_IN_ONE_TASK = {
     earnings.yearly_growth.__name__,
     quality.quality_rating_sales_correlation.__name__,
     sales.price_quantity_correlation.__name__,
-    "report_marts_publish",
 }
 
 

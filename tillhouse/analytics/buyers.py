@@ -63,19 +63,44 @@ def revenue_by_pet_type(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def revenue_geography_rollup(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Store revenue and buyers per city, state and country, and overall."""
+    """Store revenue and buyers per city, state and country, and overall.
+
+    A distinct count would shuffle the facts once for each of the four levels. Instead each
+    customer is counted in just one city of every wider place, which lets the counts add up.
+    """
     totals = SalesTotals.open(spark, warehouse_dir)
     stores = totals.warehouse.view("store", {"store_id": "id", **_PLACE})
-    level = F.lit(_LEVELS)[F.bit_count(F.grouping_id())]
-    return (
+    visits = (
         look_up(totals.facts, {"store_id": stores}, spread_by=["id"])
         .fillna(UNKNOWN, ["store_country", "store_city"])
-        .rollup(*_PLACE)
-        .agg(level.alias("geo_level"), *_measures(F.count_distinct("customer_id")))
+        .groupBy("customer_id", *_PLACE)
+        .agg(*sums("orders_count", "cents"))
+        .withColumn("first_up_to", _widest_new_level())
+    )
+    buyers = [f"{level}_buyers" for level in _LEVELS]
+    counts = (F.count_if(F.col("first_up_to") >= n).alias(name) for n, name in enumerate(buyers))
+    cities = visits.groupBy(*_PLACE).agg(*sums("orders_count", "cents"), *counts)
+    level = F.bit_count(F.grouping_id())
+    customers = F.array(*map(F.sum, buyers))[level]
+    return (
+        cities.rollup(*_PLACE)
+        .agg(F.lit(_LEVELS)[level].alias("geo_level"), *_measures(customers))
         .select("geo_level", *_PLACE, "orders_count", "customers_count", "revenue")
     )
 
 
+def _widest_new_level() -> Column:
+    """The widest level in which a city is a customer's first. The window has a row per city."""
+    cities = Window.partitionBy("customer_id").orderBy(*_PLACE)
+    country, state = (F.lag(name).over(cities) for name in ("store_country", "store_state"))
+    return (
+        F.when(country.isNull(), _LEVELS.index("all"))
+        .when(country != F.col("store_country"), _LEVELS.index("country"))
+        .when(~state.eqNullSafe(F.col("store_state")), _LEVELS.index("state"))
+        .otherwise(_LEVELS.index("city"))
+    )
+
+
 def customer_cohort_retention(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """How many customers of each first-purchase month buy in later months, and for how much."""
     facts = SalesTotals.open(spark, warehouse_dir).facts
