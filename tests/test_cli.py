@@ -72,6 +72,19 @@ def test_an_adopted_warehouse_is_audited_table_by_table(spark, tmp_path):
     assert bag(found.read("check_foreign_keys")) == expected
 
 
+def test_one_stream_job_keeps_all_four_tables(spark, tmp_path, empty_dir):
+    inbox, target = tmp_path / "inbox", tmp_path / "live"
+    inbox.mkdir()
+    write_table(inbox / "1.parquet", "staged_batches", [delivered(), delivered(sale_date="never")])
+    assert run("stream", source=inbox, warehouse=empty_dir, target=target) == 0
+
+    for name in ("fact_sales", "quarantine"):
+        assert spark.read.parquet(str(target / "facts" / name)).count() == 1
+    for name in ("monthly", "daily", "customers"):
+        published = TableStore(spark, str(target / name)).current()
+        assert [published.read(table).count() for table in published.tables] == [1]
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert run("list-queries") == 0
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -20,7 +20,9 @@ def first_row_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     holds a third of the rows sends one row per task through the shuffle.
     """
     first = F.min(F.struct(*order)).alias("first")
-    return rows.groupBy(*key).agg(first).select(*key, "first.*")
+    # Spark sorts the rows by key for this. Texts often start alike, so their hash goes first.
+    by_hash = [F.xxhash64(*key)] if dict(rows.dtypes)[key[0]] == "string" else []
+    return rows.groupBy(*by_hash, *key).agg(first).select(*key, "first.*")
 
 
 def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_concurrently
 from tillhouse.functions.money import to_cents, to_money
 from tillhouse.functions.periods import MONTH, year_and_month
+from tillhouse.reports.period import monthly_revenue
 from tillhouse.reports.totals import SalesTotals
 from tillhouse.sources.inputs import read_staged_batches
 from tillhouse.sources.scratch import materialize, scratch_path, temporary_steps
@@ -17,7 +18,6 @@ from tillhouse.warehouse.members import latest_records, sales
 MONTHLY_REVENUE = "monthly_revenue"
 MONTHLY_CHANGES = "monthly_revenue_changes"
 
-_REPORT_SCHEMA = "sales_year int, sales_month int, revenue decimal(18,2)"
 _CHANGES_SCHEMA = (
     "batch_no int, sales_year int, sales_month int, sales_added bigint, "
     "revenue_added decimal(18,2), revenue decimal(18,2)"
@@ -26,6 +26,9 @@ _CHANGES_SCHEMA = (
 # The note in the store that lists the deliveries already counted.
 _APPLIED = "monthly_revenue_batches"
 
+# Months are tiny but each is a file, so they are created by this many tasks side by side.
+_WRITERS = 8
+
 
 def refresh_monthly_revenue(
     totals: SalesTotals, deliveries: DataFrame, store: TableStore
@@ -47,49 +50,55 @@ def refresh_monthly_revenue(
         report, additions = run_concurrently(
             store.spark, partial(_started, store, report, totals), partial(materialize, monthly)
         )
-        touched = additions.groupBy("batch_no").agg(F.collect_list(_month_label())).collect()
-        for batch_no, months in sorted(touched):
-            draft = store.begin(report)
-            _add_sales(draft, additions.where(F.col("batch_no") == batch_no), months)
-            draft.notes[_APPLIED] = [*draft.notes[_APPLIED], batch_no]
-            report = draft.commit()
-    return report
+        changes = materialize(_changes(report.read(MONTHLY_REVENUE), additions))
+        return _publish_changes(store, report, changes)
 
 
 def _started(store: TableStore, current: Snapshot, totals: SalesTotals) -> Snapshot:
     if MONTHLY_REVENUE in current:
         return current
     draft = store.begin(current)
-    draft.tables[MONTHLY_REVENUE] = TableFiles(_REPORT_SCHEMA)
+    draft.tables[MONTHLY_REVENUE] = _write_months(draft, monthly_revenue(totals))
     draft.tables[MONTHLY_CHANGES] = TableFiles(_CHANGES_SCHEMA)
     draft.notes[_APPLIED] = []
-    _replace_months(draft, totals.by_month.withColumn("revenue", to_money("cents")))
     return draft.commit()
 
 
-def _month_label() -> Column:
-    return F.concat_ws("-", *MONTH).alias("month")
-
-
-def _add_sales(draft: Draft, additions: DataFrame, months: list[str]) -> None:
-    stored = draft.tables[MONTHLY_REVENUE].partitions("month", *months).read(draft.spark)
-    earlier = F.coalesce(to_cents("revenue"), F.lit(0))
-    changes = additions.join(stored, list(MONTH), "left").select(
+def _changes(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    """Each delivery's additions to a month, with the month's revenue once they are counted."""
+    so_far = F.sum("cents").over(Window.partitionBy(*MONTH).orderBy("batch_no"))
+    return additions.join(stored, list(MONTH), "left").select(
         "batch_no",
         *MONTH,
         "sales_added",
         to_money("cents").alias("revenue_added"),
-        to_money(earlier + F.col("cents")).alias("revenue"),
+        to_money(F.zeroifnull(to_cents("revenue")) + so_far).alias("revenue"),
     )
-    logged = draft.write(MONTHLY_CHANGES, changes)
-    draft.attach(MONTHLY_CHANGES, logged)
-    _replace_months(draft, logged.read(draft.spark))
 
 
-def _replace_months(draft: Draft, months: DataFrame) -> None:
-    labelled = months.select(*MONTH, "revenue", _month_label())
-    written = draft.write(MONTHLY_REVENUE, labelled, "month")
-    draft.tables[MONTHLY_REVENUE] = draft.tables[MONTHLY_REVENUE].with_partitions(written)
+def _publish_changes(store: TableStore, report: Snapshot, changes: DataFrame) -> Snapshot:
+    """Write the changes of all deliveries at once, and publish them delivery by delivery."""
+    work, labelled = store.begin(report), changes.selectExpr("*", "batch_no AS delivery")
+    log, months, deliveries = run_concurrently(
+        store.spark,
+        partial(work.write, MONTHLY_CHANGES, labelled, "delivery"),
+        partial(_write_months, work, labelled, "delivery"),
+        changes.select("batch_no").distinct().collect,
+    )
+    for (batch_no,) in sorted(deliveries):
+        draft = store.begin(report)
+        draft.attach(MONTHLY_CHANGES, log.partitions("delivery", batch_no))
+        touched = months.partitions("delivery", batch_no)
+        draft.tables[MONTHLY_REVENUE] = draft.tables[MONTHLY_REVENUE].with_partitions(touched)
+        draft.notes[_APPLIED] = [*draft.notes[_APPLIED], batch_no]
+        report = draft.commit()
+    return report
+
+
+def _write_months(draft: Draft, rows: DataFrame, *labels: str) -> TableFiles:
+    months = rows.select(*MONTH, "revenue", *labels, F.concat_ws("-", *MONTH).alias("month"))
+    spread = months.repartition(_WRITERS, "month")
+    return draft.write(MONTHLY_REVENUE, spread, *labels, "month")
 
 
 def category_revenue_change(totals: SalesTotals, deliveries: DataFrame) -> DataFrame:

@@ -3,13 +3,19 @@
 import fnmatch
 from uuid import uuid4
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import DataFrame, SparkSession
 
 
 def input_files(scan: DataFrame) -> list[str]:
-    """The URIs of a scan's files. ``DataFrame.inputFiles`` would call the JVM once for each."""
-    uris = getattr(scan.sparkSession._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles())
-    return uris.mkString(" ").split(" ") if uris.nonEmpty() else []
+    """The URIs of a scan's files, like ``DataFrame.inputFiles`` but quick for very many."""
+    return _as_strings(scan.sparkSession, scan._jdf.inputFiles())
+
+
+def _as_strings(spark: SparkSession, array: JavaArray) -> list[str]:
+    """Fetch a JVM array in one piece. Iterating over it would take a call per element."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
 class Folder:
@@ -30,7 +36,9 @@ class Folder:
         path = self._path(subfolder)
         if not self._files.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
+        utilities = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        entries = _as_strings(self._spark, utilities.stat2Paths(self._files.listStatus(path)))
+        return sorted(entry.rpartition("/")[2] for entry in entries)
 
     def matches(self, pattern: str) -> list[str]:
         """The sorted locations of the entries that match a pattern, such as ``sales/year=*``."""

@@ -121,9 +121,10 @@ def _resolve(
     if reference.parent not in known:
         return rows.withColumn(column, key.new_id(seed))
     parents = known[reference.parent].withColumnRenamed("id", column)
-    rows = rows.withColumn("key", key.text)
+    # With the fallback id computed first, the names need not pass through the join.
+    rows = rows.withColumns({"key": key.text, "new_id": key.new_id(seed)})
     if table.merge is Merge.APPEND:
         rows = look_up(rows, {"key": parents}, spread_by=_SALE_DETAILS)
     else:
         rows = rows.join(parents, "key", "left")
-    return rows.withColumn(column, F.coalesce(column, key.new_id(seed)))
+    return rows.withColumn(column, F.coalesce(column, "new_id"))
