@@ -4,6 +4,7 @@ The files built here, including the deliberately broken ones, are made up for th
 """
 
 import csv
+import gzip
 import io
 import random
 from collections import Counter
@@ -26,7 +27,7 @@ from tillhouse.sources.store import TableStore
 
 HEADER = ",".join(RECORD_COLUMNS)
 PLAIN = ",".join(["x"] * 50)
-PIECES = ["a", "b", ",", '"', '""', "\n", "\r\n", "\r", "\\", " ", "\t", "#", "é", "🐾", "\ufeff"]
+PIECES = [*'ab,"\n\r\\ \t#é🐾\ufeff\0', '""', "\r\n"]
 READ_FAILURES = (BadExport, PySparkException, Py4JJavaError)
 
 
@@ -54,6 +55,8 @@ def texts():
         "blank.csv": "\n\r\n",
         "header only.csv": HEADER,
         "50%+ é.csv": f"{HEADER}\n{PLAIN}\n{PLAIN}\n",
+        "marked header.csv": f"\ufeff{HEADER}\n{PLAIN}\n",
+        "marked value.csv": f"{HEADER}\n\ufeff{PLAIN}\n",
         "renamed.csv": f"{HEADER.replace('id', 'ID', 1)}\n{PLAIN}\n",
         "short header.csv": f"{HEADER.removeprefix('id,')}\n{PLAIN}\n",
         "long header.csv": f"{HEADER},id\n{PLAIN}\n",
@@ -152,6 +155,18 @@ def test_quoted_line_breaks_stay_as_they_are(spark, tmp_path, line_end, start, m
     assert bag(read_export(spark, str(tmp_path), max_bytes)) == expected
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_compressed_and_plain_files_are_read_alike(spark, tmp_path, line_end):
+    source, content = tmp_path / "in", f'{HEADER}{line_end}"a\r\nb"{PLAIN[1:]}{line_end}'.encode()
+    source.mkdir()
+    (source / "a.csv").write_bytes(content)
+    (source / "b.csv.gz").write_bytes(gzip.compress(content))
+    expected = {("a\r\nb", *["x"] * 49): 2}
+    assert bag(read_export(spark, str(source))) == expected
+    imported = import_files(spark, str(source), str(tmp_path / "out"))
+    assert bag(imported.records.drop("file_name")) == expected
+
+
 def test_staging_twice_leaves_one_copy(spark, tmp_path, data_dir):
     write_export(read_flat_sales(spark, data_dir).repartition(3), str(tmp_path / "csv"))
     stage_export(spark, str(tmp_path / "csv"), str(tmp_path / "out"))

@@ -25,7 +25,7 @@ ONE_TASK_BYTES = 2**30
 _DIALECT = {
     "header": True,
     "multiLine": True,
-    "escape": '"',
+    **csv_files.DOUBLED_QUOTES,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -63,7 +63,8 @@ def read_export(spark: SparkSession, source: str, max_bytes: int = ONE_TASK_BYTE
     header, or a record with too few or too many fields, fails the read. Files above ``max_bytes``
     are each read by many tasks.
     """
-    header = spark.read.text(source, lineSep="\n").where(~F.col("value").isin("", "\r")).first()
+    lines = spark.read.text(source, lineSep="\n").where("_metadata.file_block_start = 0")
+    header = lines.where(~F.col("value").isin("", "\r")).first()
     columns = next(csv.reader([header.value])) if header else []
     if sorted(columns) != sorted(RECORD_COLUMNS):
         odd = sorted(set(columns).symmetric_difference(RECORD_COLUMNS)) or ["a repeated name"]

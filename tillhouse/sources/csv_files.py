@@ -16,6 +16,9 @@ OK, MALFORMED, BAD_HEADER = "ok", "malformed", "bad_header"
 
 IS_HEADER = "(part = 0 AND position = 0)"
 
+# Only a quote escapes a quote. By default, Spark would give a NUL character that power too.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _FIELD = rf"(?:(?:{csv_records.QUOTED_RUN})++|[^,\n]*+)"
 _SOUND_RECORD = rf"\A(?>{_FIELD})(?>,{_FIELD}){{{len(RECORD_COLUMNS) - 1}}}\z"
 
@@ -83,8 +86,10 @@ def _usual_order() -> Column:
 
 def _with_fields(records: DataFrame) -> DataFrame:
     """Add the array of a record's ``fields``; null unless there are exactly 50."""
-    options = {"escape": '"', "columnNameOfCorruptRecord": "broken"}
-    parsed = F.from_csv("record", f"{RAW_SCHEMA}, broken string", options)
+    options = {**DOUBLED_QUOTES, "columnNameOfCorruptRecord": "broken"}
+    # The parser would skip a byte order mark that starts the first value, so a field goes before.
+    padded = F.concat(F.lit(","), "record")
+    parsed = F.from_csv(padded, f"padding string, {RAW_SCHEMA}, broken string", options)
     fields = ", ".join(f"parsed.{name}" for name in RECORD_COLUMNS)
     return records.withColumn("parsed", parsed).withColumn(
         "fields", F.expr(f"if(parsed.broken IS NULL, array({fields}), NULL)")

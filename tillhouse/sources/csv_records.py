@@ -19,6 +19,7 @@ from tillhouse.sources.scratch import materialize
 WHOLE_FILE_BYTES = 32 * 2**20
 
 _SIZE = "_metadata.file_size"
+_COMPRESSED = "_metadata.file_name RLIKE '[.](bz2|deflate|gz|lz4|snappy|zst)$'"
 _TINY_BYTES = 64 * 2**10
 _TINY_FILES_PER_TASK = 1000
 
@@ -43,9 +44,13 @@ class FileListing:
         self._spark, self._source = spark, source
         self._files = spark.read.format("binaryFile").load(source)
         self._cores = spark.sparkContext.defaultParallelism
-        sizes = self._files.selectExpr(f"{_SIZE} AS size").coalesce(self._cores)
-        found = sizes.selectExpr("coalesce(max(size), 0)", f"count_if(size <= {_TINY_BYTES})")
-        self.largest, self._tiny_files = found.first()
+        figures = [
+            f"coalesce(max({_SIZE}), 0)",
+            f"count_if({_SIZE} <= {_TINY_BYTES})",
+            f"count_if({_COMPRESSED})",
+        ]
+        sizes = self._files.select("_metadata").coalesce(self._cores)
+        self.largest, self._tiny_files, self._compressed_files = sizes.selectExpr(figures).first()
 
     def names(self) -> DataFrame:
         """The ``file_name`` of every file, including the empty ones that a scan passes over."""
@@ -55,18 +60,19 @@ class FileListing:
     def records(self, max_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
         """The records of all files, with paths as file names.
 
-        A file of at most ``max_bytes`` is read whole. Spark would give a task only a few dozen
-        files however tiny they are, so the tiny ones are packed more tightly.
+        A plain file of at most ``max_bytes`` is read whole. Spark would give a task only a few
+        dozen files however tiny they are, so the tiny ones are packed more tightly.
         """
-        whole = self._files.where(f"{_SIZE} <= {max_bytes}")
+        by_lines = f"({_SIZE} > {max_bytes} OR {_COMPRESSED})"
+        whole = self._files.where(f"NOT {by_lines}")
         tiny, others = (
             whole.where(condition).select(_path(), F.col("content").cast("string"))
             for condition in (f"{_SIZE} <= {_TINY_BYTES}", f"{_SIZE} > {_TINY_BYTES}")
         )
         tasks = max(self._cores, self._tiny_files // _TINY_FILES_PER_TASK)
         records = split_texts(others.unionByName(tiny.coalesce(tasks)))
-        if self.largest > max_bytes:
-            return records.unionByName(split_large_files(self._spark, self._source, max_bytes))
+        if self.largest > max_bytes or self._compressed_files:
+            return records.unionByName(_split_by_lines(self._spark, self._source, by_lines))
         return records
 
 
@@ -78,9 +84,13 @@ def split_large_files(spark: SparkSession, source: str, max_bytes: int) -> DataF
     number. So the files are read as blocks of lines, the quotes of each block are counted, and a
     record that is cut by a block's end is completed from the lines that follow.
     """
+    return _split_by_lines(spark, source, f"{_SIZE} > {max_bytes}")
+
+
+def _split_by_lines(spark: SparkSession, source: str, file_condition: str) -> DataFrame:
     lines = materialize(
         spark.read.text(source, lineSep="\n")
-        .where(f"{_SIZE} > {max_bytes}")
+        .where(file_condition)
         .select(
             _path(),
             F.col("_metadata.file_block_start").alias("offset"),
