@@ -11,7 +11,8 @@ from tillhouse.model.records import RECORD_COLUMNS
 from tillhouse.model.tables import PRODUCT, TABLES
 from tillhouse.reports import customer, period, product, quality, store, supplier, wide
 from tillhouse.sources.inputs import read_flat_sales
-from tillhouse.warehouse.changes import known_ids, new_rows
+from tillhouse.warehouse.changes import new_rows
+from tillhouse.warehouse.matching import known_ids
 from tillhouse.warehouse.members import members
 from tillhouse.warehouse.stored import open_warehouse
 

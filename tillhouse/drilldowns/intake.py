@@ -9,8 +9,8 @@ from tillhouse.model.records import NUMBER_TYPES, RECORD_COLUMNS
 from tillhouse.model.tables import NAME_ONLY, STORE, SUPPLIER, TABLES
 from tillhouse.operators.merging import union_all
 from tillhouse.sources.inputs import read_flat_sales, read_staged_batches
-from tillhouse.warehouse.changes import known_ids
 from tillhouse.warehouse.identity import NAME_KEY, NaturalKey, natural_key
+from tillhouse.warehouse.matching import known_ids
 from tillhouse.warehouse.members import members, offered_names, sales
 from tillhouse.warehouse.stored import open_warehouse
 

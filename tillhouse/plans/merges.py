@@ -14,8 +14,8 @@ from tillhouse.operators.merging import union_all
 from tillhouse.sources.inputs import read_staged_batches
 from tillhouse.sources.scratch import scratch_path, temporary_steps
 from tillhouse.sources.store import TableStore
-from tillhouse.warehouse.changes import INTACT_STATE, STORE_PLACE
 from tillhouse.warehouse.loading import apply, copy_warehouse, prepare
+from tillhouse.warehouse.matching import INTACT_STATE, STORE_PLACE
 from tillhouse.warehouse.stored import Warehouse, locate
 
 # How each small dimension fills the columns of the common list; the others are null.

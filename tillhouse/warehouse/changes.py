@@ -5,83 +5,26 @@ gets. No table therefore waits for its parent to be written, and a load into an
 needs no join at all.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import map_concurrently
-from tillhouse.model.tables import CITY, NAME_ONLY, STORE, SUPPLIER, TABLES, Merge, Table
+from tillhouse.model.tables import NAME_ONLY, Merge, Table
 from tillhouse.operators.keys import running_id
 from tillhouse.operators.lookups import look_up
-from tillhouse.operators.merging import absent_from, union_all
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.merging import absent_from
 from tillhouse.warehouse.identity import NAME_KEY, natural_key
-from tillhouse.warehouse.stored import Warehouse, named_columns
 
+# What tells the sales of one dominant store apart, so that they can be spread over tasks.
 _SALE_DETAILS = ("sale_date", "customer_id", "product_id", "total_price")
 
-# Two keys hold a city, whose state or country may be lost. Such a city is not the city of that
-# name without one. Its store is matched as stateless, but only where no intact store matches.
-STORE_PLACE = {
-    "state_id": "city.state_id",
-    "state": "city.state.name",
-    "country": "city.country.name",
-}
-INTACT_STATE = "(state_id IS NULL OR state IS NOT NULL)"
-
-
-class _Matching(NamedTuple):
-    """Further paths that a key needs, and the stored rows that it may and would rather match."""
-
-    paths: Mapping[str, str] = {}
-    possible: str = "true"
-    preferred: str = "true"
-
-
-_MATCHING = {
-    CITY.name: _Matching({"state_id": "state_id"}, possible=INTACT_STATE),
-    STORE.name: _Matching(STORE_PLACE, "city IS NULL OR country IS NOT NULL", INTACT_STATE),
-}
-
-
-def known_ids(stored: Warehouse, tables: Sequence[str]) -> dict[str, DataFrame]:
-    """For each of the tables that is stored and has a natural key, a list of :func:`stored_ids`.
-
-    Stores and suppliers grow with the business and get a list each. All others share one, so a
-    product finds its six labels in a single small table.
-    """
-    keyed = [name for name in tables if TABLES[name].identity and name in stored]
-    large = [name for name in keyed if name in (STORE.name, SUPPLIER.name)]
-    groups = [*((name,) for name in large), tuple(name for name in keyed if name not in large)]
-    lists = map_concurrently(
-        stored.spark, lambda group: materialize(stored_ids(stored, *group)), filter(None, groups)
-    )
-    return {name: ids for group, ids in lists.items() for name in group}
-
-
-def stored_ids(stored: Warehouse, *tables: str) -> DataFrame:
-    """The ``id`` to refer to for each natural ``key`` in stored tables; of several, the lowest."""
-
-    def keyed_rows(table: str) -> DataFrame:
-        matching, key = _MATCHING.get(table, _Matching()), natural_key(table)
-        paths = {name: named_columns(table)[name] for name in ("id", *TABLES[table].identity)}
-        return (
-            stored.view(table, {**paths, **matching.paths})
-            .where(key.complete & F.expr(matching.possible))
-            .select(key.text.alias("key"), "id", F.expr(f"{matching.preferred} AS preferred"))
-        )
-
-    lowest = F.expr("coalesce(min(id) FILTER (WHERE preferred), min(id)) AS id")
-    return union_all([keyed_rows(table) for table in tables]).groupBy("key").agg(lowest)
-
 
 def new_names(offered: DataFrame, known: Mapping[str, DataFrame], seed: int = 0) -> DataFrame:
     """The rows that offered names add to the name-only tables, each with its ``table_name``."""
-    stored = [known[name] for name in NAME_ONLY if name in known]
-    if stored:
-        offered = absent_from(offered.withColumn("key", NAME_KEY.text), stored[0], ["key"])
+    shared_list = next((known[name] for name in NAME_ONLY if name in known), None)
+    if shared_list is not None:
+        offered = absent_from(offered.withColumn("key", NAME_KEY.text), shared_list, ["key"])
     return offered.select("table_name", NAME_KEY.new_id(seed).alias("id"), "name", "batch_no")
 
 
@@ -94,7 +37,7 @@ def new_rows(
 ) -> DataFrame:
     """The rows that the members add to a table, or put in the place of stored ones.
 
-    ``known`` has the :func:`known_ids` of those tables that already exist.
+    ``known`` has the stored ids of the tables that exist (see :mod:`tillhouse.warehouse.matching`).
     """
     rows = members
     if table.merge is Merge.INSERT_IF_ABSENT:

@@ -16,7 +16,8 @@ from tillhouse.model.tables import FACT, NAME_ONLY, TABLES, Merge
 from tillhouse.operators.keys import FreeIds, free_ids
 from tillhouse.operators.merging import absent_from
 from tillhouse.sources.store import Draft, TableFiles, TableStore
-from tillhouse.warehouse.changes import known_ids, new_names, new_rows
+from tillhouse.warehouse.changes import new_names, new_rows
+from tillhouse.warehouse.matching import known_ids
 from tillhouse.warehouse.members import members, offered_names
 from tillhouse.warehouse.stored import LOOKUP, Warehouse, locate
 from tillhouse.warehouse.validation import ConstraintViolation, Findings, inspect
