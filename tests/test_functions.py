@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import growth_pct, mean_money, to_cents, to_money
+from tillhouse.functions.money import growth_pct, mean_money, sale_cents, to_cents, to_money
 from tillhouse.functions.parsing import read_as
 from tillhouse.functions.statistics import correlation, least_squares
 from tillhouse.functions.text import full_name, null_if_empty
@@ -56,6 +56,14 @@ def test_cents_lose_nothing(spark):
     assert back == amounts
 
 
+def test_a_sales_cents_are_exact_up_to_the_largest_amount(spark):
+    largest = 10**14 - 1
+    spread = f"id, -id, {largest} - id, id - {largest}, xxhash64(id) % {largest}, NULL"
+    cents = spark.range(200_000).selectExpr(f"explode(array({spread})) AS cents")
+    again = sale_cents(to_money("cents").cast("decimal(14,2)"))
+    assert cents.where(~again.eqNullSafe(cents.cents)).isEmpty()
+
+
 def test_mean_is_rounded_to_six_places_and_then_half_even(spark):
     expected = {
         (2001, 2): "10.00",

@@ -24,6 +24,15 @@ def to_cents(amount: Column | str) -> Column:
     return (_column(amount) * 100).cast("bigint")
 
 
+def sale_cents(amount: Column | str) -> Column:
+    """A single sale's ``decimal(14,2)`` amount as whole cents, for passes over all facts.
+
+    The result equals that of :func:`to_cents`: with 14 digits, a double is off by under 0.03
+    cents, which the rounding removes. It spares a decimal multiplication for every row.
+    """
+    return F.rint(_column(amount).cast("double") * 100).cast("bigint")
+
+
 def to_money(cents: Column | str) -> Column:
     """Whole cents as a report amount."""
     return _amount(cents).cast(MONEY)

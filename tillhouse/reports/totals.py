@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_concurrently
-from tillhouse.functions.money import to_cents
+from tillhouse.functions.money import sale_cents
 from tillhouse.functions.periods import year_and_month
 from tillhouse.model.tables import FACT
 from tillhouse.sources.scratch import materialize
@@ -69,8 +69,8 @@ class SalesTotals:
             {
                 "orders_count": F.lit(1),
                 "units": F.col("quantity"),
-                "cents": to_cents("total_price"),
-                "price_cents": to_cents("unit_price"),
+                "cents": sale_cents("total_price"),
+                "price_cents": sale_cents("unit_price"),
                 "priced_orders": F.isnotnull("unit_price").cast("int"),
             }
         )

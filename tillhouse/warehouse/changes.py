@@ -50,8 +50,7 @@ def new_rows(
             rows = _resolve(rows, table, column, known, seed)
     if table.merge is Merge.APPEND:
         # In date order, a file lets a reader of one period skip most of its pages.
-        by_date = rows.sortWithinPartitions("batch_no", "sale_date")
-        rows = by_date.withColumn("id", running_id(last_fact_id))
+        rows = rows.sortWithinPartitions("sale_date").withColumn("id", running_id(last_fact_id))
     return rows.selectExpr(*table.stored_columns)
 
 
