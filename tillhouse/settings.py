@@ -1,4 +1,9 @@
-"""Validation of the settings that jobs are started with."""
+"""The settings that jobs are started with, and those that they change for a while."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 
 
 class MissingSetting(ValueError):
@@ -10,3 +15,16 @@ def require(**settings: object) -> None:
     missing = [name for name, value in settings.items() if value is None or not str(value).strip()]
     if missing:
         raise MissingSetting(f"missing setting: {', '.join(missing)}")
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Run the jobs that start inside the block with other session settings."""
+    original = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in original.items():
+            spark.conf.set(name, value)
