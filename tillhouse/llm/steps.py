@@ -1,10 +1,10 @@
 """Running an operator of many steps without keeping what the steps leave on disk."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.settings import overriding
 from tillhouse.sources.scratch import scratch_path, temporary_steps
 
 # Every step ends in a written table, so its shuffle files are of no use once it has finished.
@@ -17,19 +17,7 @@ _STEP_SETTINGS = {
 def run_steps(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Write the result of ``compute`` to the shared folder, and drop the tables made on the way."""
     path = scratch_path(spark, "result")
-    with _step_settings(spark), temporary_steps(spark):
+    with overriding(spark, _STEP_SETTINGS), temporary_steps(spark):
         result = compute()
         result.write.parquet(path)
     return spark.read.schema(result.schema).parquet(path)
-
-
-@contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
-    original = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
-    try:
-        for name, value in _STEP_SETTINGS.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in original.items():
-            spark.conf.set(name, value)
