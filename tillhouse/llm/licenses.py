@@ -63,7 +63,8 @@ _NOT_WORDING = re.compile(
     re.MULTILINE,
 )
 
-_OPENING_CHARACTERS = 8
+# A known text with fewer letters and digits than this matches only a whole document.
+_OPENING_CHARACTERS = 4
 
 _PASSAGES = "array<struct<first_line: int, last_line: int, is_whole: boolean, digest: string>>"
 
@@ -90,7 +91,8 @@ def scan_licenses(docs: DataFrame, known: Sequence[KnownText] | None = None) ->
 
     Returns ``doc_id``, the ``digest`` of its whole canonical text, ``is_license_text`` (that digest
     is a known one) and ``matches``: for each known text in it, in order, its ``first_line`` and
-    ``last_line`` (from 1), ``license`` and ``terms``. A text known under two licences matches both.
+    ``last_line`` (from 1), ``license`` and ``terms``. A text known under two licences matches both,
+    and one that lies inside a longer known text is not listed.
 
     A null text is empty and matches nothing, and a long one is read whole. Each row gets a result,
     repeated or with a null id. Other columns are ignored, and no rows give no rows.
@@ -120,8 +122,16 @@ def scan_licenses(docs: DataFrame, known: Sequence[KnownText] | None = None) ->
             "count_if(is_whole) DIV size(collect_set(if(is_whole, struct(license, terms), NULL)))"
         ).alias("copies"),
     )
-    repeated = found.withColumn("copy", F.expr("explode(sequence(1, copies))"))
-    return repeated.selectExpr("doc_id", "whole_digest AS digest", "is_license_text", "matches")
+    covers = (
+        "other.first_line <= own.first_line AND own.last_line <= other.last_line"
+        " AND own.last_line - own.first_line < other.last_line - other.first_line"
+    )
+    return found.withColumn("copy", F.expr("explode(sequence(1, copies))")).selectExpr(
+        "doc_id",
+        "whole_digest AS digest",
+        "is_license_text",
+        f"filter(matches, own -> NOT exists(matches, other -> {covers})) AS matches",
+    )
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
