@@ -10,25 +10,23 @@ import random
 from collections import Counter
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from tests import made_up
 from tests.compare import ask, bag
 from tillhouse.audits.source import csv_file_audit
 from tillhouse.model.records import RAW_SCHEMA, RECORD_COLUMNS
-from tillhouse.plans.staging import STAGING, import_files, stage_export
+from tillhouse.plans.staging import STAGING, import_files, stage_export, stage_large_file
 from tillhouse.settings import MissingSetting
-from tillhouse.sources import csv_files
+from tillhouse.sources import csv_chunks
 from tillhouse.sources.csv_export import BadExport, read_export, write_export
-from tillhouse.sources.csv_records import FileListing, split_large_files
+from tillhouse.sources.csv_files import WHOLE_FILE_BYTES, CsvFiles
 from tillhouse.sources.inputs import read_flat_sales
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore
 
 HEADER = ",".join(RECORD_COLUMNS)
 PLAIN = ",".join(["x"] * 50)
 PIECES = [*'ab,"\n\r\\ \t#é🐾\ufeff\0', '""', "\r\n"]
-READ_FAILURES = (BadExport, PySparkException, Py4JJavaError)
 
 
 def random_value(draw):
@@ -63,6 +61,12 @@ def texts():
         "spaces.csv": f"{HEADER}\n{PLAIN}\n \n{PLAIN}",
         "cut early.csv": f'{HEADER}\n{PLAIN}\nx,"open\n{PLAIN}',
         "cut in last field.csv": f'{HEADER}\n{PLAIN[:-1]}"open, ""still""\nopen',
+        "cut after a line break.csv": f'{HEADER}\n{PLAIN[:-1]}"open\n',
+        "marked and cut.csv": f'\ufeff{HEADER}\n{PLAIN[:-1]}"open\nstill',
+        "cut in a line end.csv": f"{HEADER}\r\n{PLAIN}\r\n\r",
+        "stray quote.csv": f'{HEADER}\n12" bowl{PLAIN[1:]}\n"a\nb"{PLAIN[1:]}\n{PLAIN}"\n',
+        "upper case.csv": f"{HEADER.upper()}\n{PLAIN}\n",
+        "quoted records.csv": f'{HEADER}\n"{HEADER}\n{PLAIN}\n\n{PLAIN}\n"{PLAIN[1:]}\n',
         "many records.csv": HEADER + f'\r\n"two\r\nlines"{PLAIN[1:]}' * 200,
         "long value.csv": f'{HEADER}\n{PLAIN[:-1]}"' + 'line, ""quoted""\n' * 5000 + '"\n',
     }
@@ -80,7 +84,8 @@ def read_in_python(texts):
     """The verdict on each file and the records of the sound ones."""
     verdicts, records = Counter(), Counter()
     for name, text in texts.items():
-        header, *rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row] or [[]]
+        lines = io.StringIO(text.removeprefix("\ufeff"), newline="")
+        header, *rows = [row for row in csv.reader(lines) if row] or [[]]
         bad = [position for position, row in enumerate(rows, 1) if len(row) != 50]
         if sorted(header) != sorted(RECORD_COLUMNS):
             verdicts[name, "bad_header", None, None, None] += 1
@@ -113,26 +118,66 @@ def test_import_takes_sound_files_whole_and_lists_the_rest(spark, tmp_path, fold
     assert bag(again.refused) == Counter(verdict for verdict in verdicts if verdict[1] != "ok")
 
 
-@pytest.mark.parametrize("block_bytes", [97, 1500])
-def test_files_read_in_blocks_give_the_same_records(spark, configure, folder, texts, block_bytes):
+@pytest.mark.parametrize(("max_bytes", "block_bytes"), [(0, 97), (0, 2**20), (900, 1500)])
+def test_no_verdict_or_record_depends_on_how_files_are_split(
+    spark, configure, folder, texts, max_bytes, block_bytes
+):
     configure({"spark.sql.files.maxPartitionBytes": block_bytes})
     configure({"spark.sql.files.maxPartitionNum": 8})
-    records = FileListing(spark, folder).records(max_bytes=900)
-    records = records.selectExpr(
-        "substring_index(file_name, '/', -1) AS file_name", "part", "position", "record"
-    )
-    assert records.where("part > 3").count() > 0
-    verdicts, parsed = read_in_python({name: text for name, text in texts.items() if text})
-    assert bag(csv_files.audit(records).drop("column_order")) == verdicts
-    assert bag(csv_files.parse(records, csv_files.audit(records))) == parsed
+    reading = CsvFiles(spark, folder).read(max_bytes)
+    verdicts, records = read_in_python({name: text for name, text in texts.items() if text})
+    assert bag(reading.verdicts) == verdicts
+    assert bag(reading.records) == records
 
 
-def test_one_large_file_is_shared_between_tasks(spark, configure, tmp_path):
+@pytest.fixture
+def steps(monkeypatch):
+    """The rows of each intermediate table of reading in chunks, with the files that hold them."""
+    written = []
+
+    def record(rows):
+        table = materialize(rows)
+        written.append(table.select("*", "_metadata.file_path").collect())
+        return table
+
+    monkeypatch.setattr(csv_chunks, "materialize", record)
+    return written
+
+
+def test_one_large_file_is_shared_between_tasks(spark, configure, tmp_path, steps):
     configure({"spark.sql.files.maxPartitionBytes": 10_000})
     (tmp_path / "all.csv").write_text(HEADER + f'\n{PLAIN[:-1]}"two\nlines"' * 1000)
-    sizes = split_large_files(spark, str(tmp_path), 0).groupBy("part").count().collect()
-    assert sum(count for _, count in sizes) == 1001
-    assert max(count for _, count in sizes) < 100
+    staged = stage_large_file(spark, str(tmp_path / "all.csv"), str(tmp_path / "out"))
+    assert bag(staged) == {(*["x"] * 49, "two\nlines"): 1000}
+    assert len({row.file_path for row in steps[0]}) > 10
+    assert max(len(row.text) for row in steps[0]) < 10_200
+
+
+def test_an_unclosed_quote_is_refused_without_gathering_the_rest(spark, configure, tmp_path, steps):
+    configure({"spark.sql.files.maxPartitionBytes": 10_000})
+    (tmp_path / "all.csv").write_text(f'{HEADER}\n{PLAIN}\nx,"open' + f"\n{PLAIN}" * 2000)
+    with pytest.raises(BadExport, match="'records': 2, 'bad_records': 1, 'first_bad_record': 2"):
+        stage_large_file(spark, str(tmp_path / "all.csv"), str(tmp_path / "out"))
+    assert max(len(str(row)) for rows in steps for row in rows) < 12_000
+
+
+@pytest.mark.parametrize("max_bytes", [WHOLE_FILE_BYTES, 0])
+@pytest.mark.parametrize("copies", [(1, 9), (9, 1)], ids=["LF larger", "CRLF larger"])
+def test_a_file_is_read_alike_whatever_lies_beside_it(spark, tmp_path, copies, max_bytes):
+    for line_end, count in zip(("\r\n", "\n"), copies, strict=True):
+        lines = [HEADER, *[f'"a\r\nb"{PLAIN[1:]}'] * count, ""]
+        (tmp_path / f"{count}.csv").write_bytes(line_end.join(lines).encode())
+    assert bag(read_export(spark, str(tmp_path), max_bytes)) == {("a\r\nb", *["x"] * 49): 10}
+
+
+def test_a_file_that_spark_would_hide_is_refused_by_name(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ("1.csv", "_2.csv", ".3.csv", "_SUCCESS"):
+        (tmp_path / "in" / name).write_text(f"{HEADER}\n{PLAIN}\n")
+    imported = import_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert bag(imported.records.select("file_name")) == {("1.csv",): 1}
+    refused = bag(imported.refused.select("file_name", "status"))
+    assert refused == {("_2.csv", "hidden_name"): 1, (".3.csv", "hidden_name"): 1}
 
 
 @pytest.mark.parametrize("max_bytes", [2**30, 0])
@@ -191,7 +236,7 @@ def test_export_columns_are_bound_by_name(spark, tmp_path, max_bytes):
 )
 def test_unsound_export_fails_the_read(spark, tmp_path, text, max_bytes):
     (tmp_path / "a.csv").write_text(text)
-    with pytest.raises(READ_FAILURES):
+    with pytest.raises(BadExport):
         read_export(spark, str(tmp_path), max_bytes).collect()
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import read_as, with_values
 from tillhouse.model.records import RECORD_COLUMNS, SALE_REQUIRES, VALUE_TYPES, columns_starting
-from tillhouse.sources import csv_files
-from tillhouse.sources.csv_records import split_texts
+from tillhouse.sources.csv_files import read_texts
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.inputs import read_flat_sales, read_sale_files, read_staged_batches
 
@@ -113,4 +112,4 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the CSV files that would stop a strict load, and the first broken record in each."""
-    return csv_files.audit(split_texts(read_sale_files(spark, data_dir))).drop("column_order")
+    return read_texts(read_sale_files(spark, data_dir)).verdicts

@@ -4,7 +4,6 @@ Parsing CSV is the dearest step of a load. From the columnar copy, each of the 1
 only its own few columns.
 """
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +12,14 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import run_concurrently
 from tillhouse.functions.parsing import with_values
 from tillhouse.model.records import NUMBER_TYPES, SALE_REQUIRES
+from tillhouse.operators.merging import absent_from
 from tillhouse.settings import require
-from tillhouse.sources import csv_files
-from tillhouse.sources.csv_export import copy_export
-from tillhouse.sources.csv_records import FileListing
+from tillhouse.sources.csv_export import read_export
+from tillhouse.sources.csv_files import WHOLE_FILE_BYTES, CsvFiles
+from tillhouse.sources.csv_grammar import OK
 from tillhouse.sources.inputs import read_flat_sales
 from tillhouse.sources.scratch import materialize, scratch_path, temporary_steps
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import Snapshot, TableStore
 from tillhouse.warehouse.members import rejects
 
 STAGING = "staging"
@@ -35,38 +35,49 @@ class Import(NamedTuple):
     refused: DataFrame
 
 
-def stage_export(spark: SparkSession, source: str, target: str) -> DataFrame:
+def stage_export(
+    spark: SparkSession, source: str, target: str, max_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """Replace the staging table with a CSV export. A malformed record fails the job."""
     require(source=source, target=target)
     with temporary_steps(spark):
-        return copy_export(spark, source, partial(TableStore(spark, target).replace, STAGING))
+        return TableStore(spark, target).replace(STAGING, read_export(spark, source, max_bytes))
 
 
-def import_files(spark: SparkSession, source: str, target: str) -> Import:
+def stage_large_file(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Replace the staging table with one CSV file, which all cores share whatever its size."""
+    return stage_export(spark, source, target, max_bytes=0)
+
+
+def import_files(
+    spark: SparkSession, source: str, target: str, max_bytes: int = WHOLE_FILE_BYTES
+) -> Import:
     """Replace the staging table with the sound CSV files of a folder, and list the others.
 
     The verdict on every file is published with it, as the table ``file_audit``.
     """
     require(source=source, target=target)
-    files, draft = FileListing(spark, source), TableStore(spark, target).begin()
+    files, draft = CsvFiles(spark, source), TableStore(spark, target).begin()
     with temporary_steps(spark):
-        # Each file is read once, so it is staged as it was judged even if it changes meanwhile.
-        records = materialize(files.records())
-        verdicts = materialize(csv_files.audit(records))
-        judged = _without_folder(verdicts).drop("column_order")
-        listed = files.names().join(judged, "file_name", "left")
+        verdicts, records = files.read(max_bytes, once=True)
         run_concurrently(
             spark,
-            lambda: draft.replace(STAGING, _without_folder(csv_files.parse(records, verdicts))),
-            lambda: draft.replace(FILE_AUDIT, listed.fillna({"status": csv_files.BAD_HEADER})),
+            lambda: draft.replace(STAGING, records),
+            lambda: draft.replace(FILE_AUDIT, file_audit(files.listed(), verdicts)),
         )
     published = draft.commit()
-    refused = published.read(FILE_AUDIT).where(F.col("status") != csv_files.OK)
-    return Import(published.read(STAGING), refused)
+    return Import(published.read(STAGING), refused_files(published))
+
+
+def file_audit(listed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The verdicts on the files that were read, and the status of the other listed ones."""
+    unread = absent_from(listed, verdicts, ["file_name"])
+    return verdicts.unionByName(unread, allowMissingColumns=True)
 
 
-def _without_folder(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("file_name", F.substring_index("file_name", "/", -1))
+def refused_files(published: Snapshot) -> DataFrame:
+    """The files that the last import did not take, with the reasons."""
+    return published.read(FILE_AUDIT).where(F.col("status") != OK)
 
 
 def stage_typed(records: DataFrame, target: str) -> DataFrame:

@@ -1,99 +1,43 @@
-"""Strict reading, and writing, of a CSV export of sale records.
+"""Strict reading, and writing, of a CSV export of sale records."""
 
-Spark's CSV source reads the usual export: files of moderate size with one header and LF line ends.
-Anything else is read file by file, at several times the cost (see
-:mod:`tillhouse.sources.csv_files`).
-"""
-
-import csv
-from collections.abc import Callable
-from typing import TypeVar
-
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model.records import RECORD_COLUMNS
-from tillhouse.sources import csv_files
-from tillhouse.sources.csv_records import WHOLE_FILE_BYTES, FileListing, split_large_files
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.csv_files import WHOLE_FILE_BYTES, CsvFiles
+from tillhouse.sources.csv_grammar import OK
 
-# Spark's source gives each file to one task. Above this size, that task would hold up the load.
-ONE_TASK_BYTES = 2**30
-
-# A header, quoted line breaks, doubled quotes, and white space that belongs to the value.
+# A header, doubled quotes, and white space that belongs to the value. Only a quote escapes a
+# quote; by default, Spark would give a NUL character that power too.
 _DIALECT = {
     "header": True,
-    "multiLine": True,
-    **csv_files.DOUBLED_QUOTES,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# How Spark's source words the two faults that it finds only while it reads.
-_OTHER_HEADER = "CSV header"
-_MALFORMED_RECORD = "MALFORMED_RECORD_IN_PARSING"
-
-Result = TypeVar("Result")
-
 
 class BadExport(ValueError):
     """A CSV export does not consist of sale records."""
 
 
-def copy_export(spark: SparkSession, source: str, write: Callable[[DataFrame], Result]) -> Result:
-    """Hand an export's records to ``write``, even if its files order their columns differently.
-
-    That shows only while the files are read, and ``write`` is then called a second time.
-    """
-    try:
-        return write(read_export(spark, source))
-    except Py4JJavaError as error:
-        if _MALFORMED_RECORD in str(error):
-            raise BadExport(f"malformed record: {error.java_exception.getMessage()}") from error
-        if _OTHER_HEADER not in str(error):
-            raise
-    return write(_strictly(FileListing(spark, source).records()))
-
-
-def read_export(spark: SparkSession, source: str, max_bytes: int = ONE_TASK_BYTES) -> DataFrame:
+def read_export(spark: SparkSession, source: str, max_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The records of a CSV file, folder or pattern as 50 text columns; empty fields are null.
 
-    Columns are bound by name and may come in any order, but all files share one header. Another
-    header, or a record with too few or too many fields, fails the read. Files above ``max_bytes``
-    are each read by many tasks.
+    Each file's columns are bound by its own header. All files are checked before any record is
+    returned: a header without exactly the 50 names, or a record with too few or too many fields,
+    fails the read. Files above ``max_bytes`` are each read by many tasks, with the same result.
     """
-    lines = spark.read.text(source, lineSep="\n").where("_metadata.file_block_start = 0")
-    header = lines.where(~F.col("value").isin("", "\r")).first()
-    columns = next(csv.reader([header.value])) if header else []
-    if sorted(columns) != sorted(RECORD_COLUMNS):
-        odd = sorted(set(columns).symmetric_difference(RECORD_COLUMNS)) or ["a repeated name"]
-        raise BadExport(f"missing or unknown columns in {source}: {', '.join(odd)}")
-
-    files = FileListing(spark, source)
-    if header.value.endswith("\r"):
-        # In a file with CRLF line ends, Spark's source would turn a quoted CRLF into LF.
-        return _strictly(files.records(min(max_bytes, WHOLE_FILE_BYTES)))
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
-    scan = reader.csv(source, ", ".join(f"{name} string" for name in columns))
-    if files.largest <= max_bytes:
-        return scan.selectExpr(*RECORD_COLUMNS)
-    small = scan.where(F.col("_metadata.file_size") <= max_bytes).selectExpr(*RECORD_COLUMNS)
-    return small.unionByName(_strictly(split_large_files(spark, source, max_bytes)))
+    verdicts, records = CsvFiles(spark, source).read(max_bytes)
+    unsound = F.when(F.col("status") != OK, F.struct("*"))
+    n_files, refused = verdicts.agg(F.count("*"), F.min(unsound)).first()
+    if refused:
+        raise BadExport(f"unsound file: {refused.asDict()}")
+    if not n_files:
+        raise BadExport(f"no file with a header in {source}")
+    return records.drop("file_name")
 
 
 def write_export(records: DataFrame, target: str) -> None:
     """Write rows as CSV files that :func:`read_export` reads back, into a new folder."""
     records.write.options(**_DIALECT).csv(target)
-
-
-def _strictly(records: DataFrame) -> DataFrame:
-    """Parse records file by file, and fail unless every file is sound."""
-    # Spreadsheets start a file with a byte order mark, which Spark's source skips too.
-    header = F.when(F.expr(csv_files.IS_HEADER), F.ltrim("record", F.lit("\ufeff")))
-    records = materialize(records.withColumn("record", header.otherwise(F.col("record"))))
-    verdicts = materialize(csv_files.audit(records))
-    refused = verdicts.where(F.col("status") != csv_files.OK).drop("column_order").first()
-    if refused:
-        raise BadExport(f"unsound file: {refused.asDict()}")
-    return csv_files.parse(records, verdicts).drop("file_name")

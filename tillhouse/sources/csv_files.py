@@ -1,96 +1,133 @@
 """CSV files that cannot be trusted: each is judged on its own and taken whole or not at all.
 
-Spark's CSV source applies one header to all files and cannot say where in a file a record broke.
-So files are first cut into records (see :mod:`tillhouse.sources.csv_records`), and only the records
-of sound files reach Spark's CSV parser.
+Spark's CSV source applies one header and one kind of line end to all files, gives a file with
+quoted line breaks to a single task, and cannot say where in a file a record broke. So the files are
+read as text and cut up by :mod:`tillhouse.sources.csv_grammar`. A file's size decides only whether
+one task holds it whole or many share it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model.records import RAW_SCHEMA, RECORD_COLUMNS
-from tillhouse.operators.lookups import look_up
-from tillhouse.sources import csv_records
+from tillhouse.settings import overriding
+from tillhouse.sources import csv_grammar
+from tillhouse.sources.csv_chunks import read_in_chunks
+from tillhouse.sources.csv_grammar import BAD_HEADER, OK, SOUND_COMMAS, VERDICT
+from tillhouse.sources.filesystem import Folder, input_files
+from tillhouse.sources.frames import small_frame
+from tillhouse.sources.scratch import materialize
 
-OK, MALFORMED, BAD_HEADER = "ok", "malformed", "bad_header"
+# Spark reads no file whose name starts with an underscore or a dot.
+HIDDEN_NAME = "hidden_name"
 
-IS_HEADER = "(part = 0 AND position = 0)"
+# Up to this size, a task holds a whole file in memory.
+WHOLE_FILE_BYTES = 32 * 2**20
 
-# Only a quote escapes a quote. By default, Spark would give a NUL character that power too.
-DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_PATH, _SIZE = "_metadata.file_path AS file_name", "_metadata.file_size"
+_SUFFIXES = ("bz2", "deflate", "gz", "lz4", "snappy", "zst")
+_COMPRESSED = f"_metadata.file_name RLIKE '[.]({'|'.join(_SUFFIXES)})$'"
+_TINY_BYTES = 64 * 2**10
+_TINY_FILES_PER_TASK = 1000
 
-_FIELD = rf"(?:(?:{csv_records.QUOTED_RUN})++|[^,\n]*+)"
-_SOUND_RECORD = rf"\A(?>{_FIELD})(?>,{_FIELD}){{{len(RECORD_COLUMNS) - 1}}}\z"
+# Left alone, Spark would not share a file of a few megabytes among all cores.
+_SMALL_BLOCKS = {"spark.sql.files.openCostInBytes": _TINY_BYTES}
 
 
-def audit(records: DataFrame) -> DataFrame:
-    """Each file's ``status``, its ``records``, the ``bad_records`` and the first of those.
+class Reading(NamedTuple):
+    """Each file's verdict, and ``file_name`` and 50 text columns for the records of sound files.
 
-    A header must hold the 50 column names, in any order, and a record 50 fields. Records count
-    from 1 after the header, and are not counted at all under a bad header. ``column_order`` is a
-    good header's list of names, where that is not the usual one.
+    A verdict is a ``status``, the ``records``, the ``bad_records`` without 50 fields, and the first
+    of those. Records count from 1 after the header.
     """
-    bad_position = F.when(~F.col("record").rlike(_SOUND_RECORD), F.col("position"))
-    earlier = Window.partitionBy("file_name").orderBy("part")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    files = (
-        records.withColumn("bad_position", bad_position)
-        .withColumn("header", F.when(F.expr(IS_HEADER), F.col("record")))
-        .groupBy("file_name", "part")
-        .agg(
-            F.count("record").alias("seen"),
-            F.count("bad_position").alias("bad"),
-            F.min("bad_position").alias("bad_position"),
-            F.max("header").alias("header"),
-        )
-        .withColumn("before", F.coalesce(F.sum("seen").over(earlier), F.lit(0)))
-        .groupBy("file_name")
-        .agg(
-            (F.sum("seen") - 1).alias("records"),
-            F.sum("bad").alias("bad_records"),
-            F.min(F.col("before") + F.col("bad_position")).alias("first_bad_record"),
-            F.max("header").alias("record"),
-        )
-    )
-    names = F.col("fields")
-    good = F.sort_array(names) == F.sort_array(_usual_order())
-    status = F.when(good, F.when(F.col("bad_records") > 0, MALFORMED).otherwise(OK))
-    return _with_fields(files).select(
-        "file_name",
-        status.otherwise(BAD_HEADER).alias("status"),
-        *(F.when(good, F.col(n)).alias(n) for n in ("records", "bad_records", "first_bad_record")),
-        F.when(good & (names != _usual_order()), names).alias("column_order"),
-    )
 
+    verdicts: DataFrame
+    records: DataFrame
 
-def parse(records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``file_name`` and 50 text columns for each record of the files that passed the audit.
 
-    Values are bound by each file's own header. Empty fields are null; nothing else is changed.
-    Only the verdicts on refused and reordered files are joined to the records.
-    """
-    places = F.transform(_usual_order(), lambda name: F.array_position("column_order", name) - 1)
-    exceptions = verdicts.where(f"status != '{OK}' OR column_order IS NOT NULL").select(
-        "file_name", "status", places.cast("array<int>").alias("places")
+def read_texts(files: DataFrame) -> Reading:
+    """Read rows that each hold a ``file_name`` and that file's whole ``content``, in place."""
+    texts = files.select("file_name", csv_grammar.without_mark(F.col("content")).alias("text"))
+    commas = csv_grammar.commas(csv_grammar.outline("text"))
+    found = F.struct(
+        csv_grammar.header("text").alias("header"),
+        F.transform(commas, lambda count: count != SOUND_COMMAS).alias("faults"),
     )
-    accepted = look_up(
-        records.where(f"NOT {IS_HEADER}"), {"file_name": exceptions}, ["part", "position"]
-    ).where(f"status IS NULL OR status = '{OK}'")
-    values = (f"fields[coalesce(places[{i}], {i})] AS {n}" for i, n in enumerate(RECORD_COLUMNS))
-    return _with_fields(accepted).selectExpr("file_name", *values)
-
-
-def _usual_order() -> Column:
-    return F.split(F.lit(",".join(RECORD_COLUMNS)), ",")
-
-
-def _with_fields(records: DataFrame) -> DataFrame:
-    """Add the array of a record's ``fields``; null unless there are exactly 50."""
-    options = {**DOUBLED_QUOTES, "columnNameOfCorruptRecord": "broken"}
-    # The parser would skip a byte order mark that starts the first value, so a field goes before.
-    padded = F.concat(F.lit(","), "record")
-    parsed = F.from_csv(padded, f"padding string, {RAW_SCHEMA}, broken string", options)
-    fields = ", ".join(f"parsed.{name}" for name in RECORD_COLUMNS)
-    return records.withColumn("parsed", parsed).withColumn(
-        "fields", F.expr(f"if(parsed.broken IS NULL, array({fields}), NULL)")
+    # A filter is not pushed through a generator. Pushed down, it would scan each text again.
+    counted = texts.select("*", F.inline(F.array(found))).selectExpr(
+        "*",
+        "size(faults) - 1 AS records",
+        "size(array_remove(faults, false)) AS bad_records",
+        "nullif(array_position(faults, true), 0) - 1 AS first_bad_record",
     )
+    judged = csv_grammar.with_verdict(counted)
+    cut = F.posexplode_outer(csv_grammar.records("text")).alias("position", "record")
+    records = judged.where(F.col("status") == OK).select("file_name", "places", cut)
+    return Reading(judged.select(*VERDICT), csv_grammar.parse(records.where("position > 0")))
+
+
+class CsvFiles:
+    """The files of a folder or pattern. They are listed once, and no content is read for that."""
+
+    def __init__(self, spark: SparkSession, source: str):
+        self._spark, self._source = spark, source
+        self._files = spark.read.format("binaryFile").load(source)
+        self._cores = spark.sparkContext.defaultParallelism
+
+    def listed(self) -> DataFrame:
+        """The ``file_name`` of every file, with the ``status`` that it has if a scan passes it by.
+
+        That happens to empty files, and to the CSV files that Spark takes for hidden.
+        """
+        visible = input_files(self._files).select(_name("uri"), F.lit(BAD_HEADER).alias("status"))
+        endings = ",".join(["csv", "CSV", *(f"csv.{suffix}" for suffix in _SUFFIXES)])
+        names = Folder(self._spark, self._source).names_like(f"[_.]*.{{{endings}}}")
+        hidden = [(name, HIDDEN_NAME) for name in names]
+        return visible.union(small_frame(self._spark, hidden, "file_name string, status string"))
+
+    def read(
+        self,
+        max_bytes: int = WHOLE_FILE_BYTES,
+        skipped: DataFrame | None = None,
+        once: bool = False,
+    ) -> Reading:
+        """Read all files that are not empty, except those with a ``file_name`` in ``skipped``.
+
+        Files above ``max_bytes`` are shared among tasks. With ``once``, the others too are copied
+        first, so that a file is parsed as it was judged even if it changes meanwhile.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            named = rows.withColumn("file_name", _name("file_name"))
+            return named if skipped is None else named.join(skipped, "file_name", "left_anti")
+
+        large, tiny = f"({_SIZE} > {max_bytes} OR {_COMPRESSED})", f"{_SIZE} <= {_TINY_BYTES}"
+        sizes = self._files.select("_metadata").coalesce(self._cores)
+        n_large, n_tiny = sizes.selectExpr(f"count_if({large})", f"count_if({tiny})").first()
+
+        whole, columns = self._files.where(f"NOT {large}"), (_PATH, "string(content) AS content")
+        # Spark would give a task only a few dozen files however tiny they are.
+        tasks = max(self._cores, n_tiny // _TINY_FILES_PER_TASK)
+        texts = whole.where(f"NOT {tiny}").selectExpr(*columns)
+        texts = wanted(texts.union(whole.where(tiny).selectExpr(*columns).coalesce(tasks)))
+        reading = read_texts(materialize(texts) if once else texts)
+        if not n_large:
+            return reading
+
+        with overriding(self._spark, _SMALL_BLOCKS):
+            shared = read_in_chunks(self._lines(large))
+        return Reading(*(a.unionByName(wanted(b)) for a, b in zip(reading, shared, strict=True)))
+
+    def _lines(self, file_condition: str) -> DataFrame:
+        lines = self._spark.read.text(self._source, lineSep="\n").where(file_condition)
+        return lines.selectExpr(
+            _PATH,
+            f"if({_COMPRESSED}, NULL, {_SIZE}) AS size",
+            "_metadata.file_block_start AS offset",
+            "value || chr(10) AS line",
+        )
+
+
+def _name(uri: str) -> Column:
+    return F.expr(f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B')) AS file_name")

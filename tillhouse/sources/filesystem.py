@@ -7,9 +7,12 @@ from py4j.java_collections import JavaArray
 from pyspark.sql import DataFrame, SparkSession
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """The URIs of a scan's files, like ``DataFrame.inputFiles`` but quick for very many."""
-    return _as_strings(scan.sparkSession, scan._jdf.inputFiles())
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file of a scan, from Spark's own listing and without a trip to Python."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 
 
 def _as_strings(spark: SparkSession, array: JavaArray) -> list[str]:
@@ -34,10 +37,16 @@ class Folder:
     def names(self, subfolder: str) -> list[str]:
         """The sorted names of the entries in a subfolder; none if it does not exist."""
         path = self._path(subfolder)
-        if not self._files.exists(path):
-            return []
+        return self._names_of(self._files.listStatus(path)) if self._files.exists(path) else []
+
+    def names_like(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a pattern, such as ``_*.{csv,txt}``."""
+        found = self._files.globStatus(self._path(pattern))
+        return self._names_of(found) if found else []
+
+    def _names_of(self, statuses: JavaArray) -> list[str]:
         utilities = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        entries = _as_strings(self._spark, utilities.stat2Paths(self._files.listStatus(path)))
+        entries = _as_strings(self._spark, utilities.stat2Paths(statuses))
         return sorted(entry.rpartition("/")[2] for entry in entries)
 
     def matches(self, pattern: str) -> list[str]:
