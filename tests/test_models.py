@@ -94,6 +94,13 @@ def test_forecast_does_not_see_the_test_months(spark):
     assert [row.forecast_revenue for row in changed] == [row.forecast_revenue for row in plain]
 
 
+def test_the_oldest_month_affects_the_forecast(spark):
+    plain = forecast(spark, growing)
+    changed = forecast(spark, lambda n, m: growing(n, m) * (1.05 if m == MONTHS[0] else 1))
+    moves = [abs(a.forecast_revenue / b.forecast_revenue - 1) for a, b in zip(changed, plain)]
+    assert 1e-4 < min(moves) and max(moves) < 0.01
+
+
 def test_forecast_from_under_a_year_of_history_is_its_level(spark, tmp_path):
     data_dir = write_folder(
         tmp_path,

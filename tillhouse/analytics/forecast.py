@@ -7,11 +7,15 @@ One category's months are too noisy to show trend and season well, so the model
 Growth and the seasonal level come from all categories together. A category's deviation is how far
 it stood from its share in the same month a year earlier. Persistence is the part of such
 deviations that came back the next year: near 1 if categories have seasons of their own, near 0 if
-the deviations are chance. Medians keep one freak month from bending the model.
+the deviations are chance.
+
+Growth, levels and shares are means over all earlier months, in which a month counts half as much
+with every year of its age. Each is first drawn into a band around what is usual, so that one freak
+month cannot bend the model.
 """
 
 from collections.abc import Mapping
-from statistics import median
+from statistics import fmean, median
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,13 +30,12 @@ from tillhouse.sources.scratch import materialize
 TEST_MONTHS = 6
 
 _YEAR = 12
-_HISTORY = 2 * _YEAR
 
 # Growth fades, so only this power of last year's growth is carried forward.
 _DAMPING = 0.5
 
-# How far the year before last may differ from last year before it is taken for an outlier.
-_OLDER_YEAR_BAND = 0.1
+# How far a month's figure may differ from the usual one before it is taken for an outlier.
+_BAND = 0.1
 
 
 def revenue_by_category_and_month(totals: SalesTotals) -> DataFrame:
@@ -54,13 +57,14 @@ def backtest(monthly: DataFrame) -> DataFrame:
     categorised = F.sum(F.when(F.isnotnull("product_category"), F.col("cents")).otherwise(0))
     chain = dict(monthly.groupBy("month").agg(categorised).collect())
     first_test = max(chain, default=0) - TEST_MONTHS + 1
-    months = range(first_test - _HISTORY, first_test + TEST_MONTHS)
-    past = {month: chain[month] for month in months[:_HISTORY] if chain.get(month, 0) > 0}
+    months = range(min([first_test - _YEAR, *chain]), first_test + TEST_MONTHS)
+    past = {month: chain[month] for month in months[:-TEST_MONTHS] if chain.get(month, 0) > 0}
 
     growth = _yearly_growth(past)
+    levels = {month: _seasonal_level(past, month, growth) for month in months[-TEST_MONTHS:]}
     calendar = small_frame(
         monthly.sparkSession,
-        [(month, past.get(month), _seasonal_level(past, month, growth)) for month in months],
+        [(month, past.get(month), levels.get(month)) for month in months],
         "month int, chain_cents bigint, level double",
     )
     grid = (
@@ -72,7 +76,7 @@ def backtest(monthly: DataFrame) -> DataFrame:
         .fillna(0, ["cents"])
         .join(calendar, "month")
     )
-    fitted = _with_shares(grid)
+    fitted = _with_shares(grid, first_test)
     recurring = _persistence(fitted) * F.zeroifnull("last_deviation")
     expected = F.col("share") * F.col("level") + recurring
     forecast = F.coalesce(expected * growth**_DAMPING, "last_year_cents") / 100
@@ -86,29 +90,49 @@ def backtest(monthly: DataFrame) -> DataFrame:
     )
 
 
+def _weight(age):
+    """What a figure from so many months ago counts, for a number or a column."""
+    return 0.5 ** (age / _YEAR)
+
+
+def _banded_mean(figures: Mapping[int, float], usual: float) -> float:
+    banded = [min(max(figure / usual, 1 - _BAND), 1 + _BAND) for figure in figures.values()]
+    newest = max(figures)
+    return usual * fmean(banded, [_weight(newest - month) for month in figures])
+
+
 def _yearly_growth(past: Mapping[int, int]) -> float:
-    ratios = [cents / past[month - _YEAR] for month, cents in past.items() if month - _YEAR in past]
-    return median(ratios) if ratios else 1.0
+    ratios = {month: past[month] / past[month - _YEAR] for month in past if month - _YEAR in past}
+    return _banded_mean(ratios, median(list(ratios.values())[-_YEAR:])) if ratios else 1.0
 
 
 def _seasonal_level(past: Mapping[int, int], month: int, growth: float) -> float | None:
-    """The chain's revenue in this month of the last two years, at last year's size."""
-    last, older = past.get(month - _YEAR), past.get(month - 2 * _YEAR)
-    if last is None:
+    """The chain's revenue in this month of all earlier years, at last year's size."""
+    last = month - _YEAR
+    if last not in past:
         # With under a year of history there is no season to learn, only a level.
-        return float(median(past.values())) if past and month - _YEAR < min(past) else None
-    if older is None:
-        return float(last)
-    ratio = min(max(older * growth / last, 1 - _OLDER_YEAR_BAND), 1 + _OLDER_YEAR_BAND)
-    return last * (1 + ratio) / 2
+        return float(median(past.values())) if past and last < min(past) else None
+    grown, factor = {}, 1.0
+    for earlier in range(last, min(past) - 1, -_YEAR):
+        if earlier in past:
+            grown[earlier] = past[earlier] * factor
+        factor *= growth
+    return _banded_mean(grown, past[last])
 
 
-def _with_shares(grid: DataFrame) -> DataFrame:
+def _with_shares(grid: DataFrame, first_test: int) -> DataFrame:
     """Test months have no ``chain_cents``, so they enter neither shares nor deviations."""
-    category = Window.partitionBy("product_category")
-    in_order = category.orderBy("month")
+    in_order = Window.partitionBy("product_category").orderBy("month")
+    category = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    age, own = first_test - F.col("month"), F.col("cents") / F.col("chain_cents")
+    usual = F.median(F.when(age <= _YEAR, own)).over(Window.partitionBy("product_category"))
+    # The months in which a category was not on sale say nothing about its share.
+    weight = F.when(own != 0, _weight(age))
+    banded = F.least(F.greatest(F.try_divide(own, "usual"), F.lit(1 - _BAND)), F.lit(1 + _BAND))
+    mean = F.try_divide(F.sum(weight * banded).over(category), F.sum(weight).over(category))
     return (
-        grid.withColumn("share", F.median(F.col("cents") / F.col("chain_cents")).over(category))
+        grid.withColumn("usual", usual)
+        .withColumn("share", F.col("usual") * mean)
         .withColumn("deviation", F.expr("cents - share * chain_cents"))
         .withColumn("last_deviation", F.lag("deviation", _YEAR).over(in_order))
         .withColumn("last_year_cents", F.lag("cents", _YEAR).over(in_order))
