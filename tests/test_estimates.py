@@ -1,5 +1,6 @@
 """The sketches' error bounds, against exact counts."""
 
+import re
 from bisect import bisect_left, bisect_right
 
 import numpy as np
@@ -60,6 +61,12 @@ def test_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
     assert not exact
 
 
+def test_the_sketches_of_a_store_are_merged_in_two_levels(spark, sample_dir, capsys):
+    estimates.approx_check_quantiles(spark, sample_dir).explain()
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
+    assert ["merge_group" in key for key in keys] == [False, True]
+
+
 def test_frequent_products_are_all_found_and_rare_ones_never(spark, data_dir):
     statement = """
     SELECT year(sale_date) AS y, product_id, count(*), sum(count(*)) OVER (PARTITION BY y)

@@ -6,6 +6,7 @@ Each task condenses its rows into sketches of bounded size, and only those trave
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import sale_cents, to_money
 from tillhouse.functions.text import or_unknown
 from tillhouse.operators.lookups import look_up
 from tillhouse.reports.totals import SalesTotals
@@ -13,8 +14,9 @@ from tillhouse.reports.totals import SalesTotals
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 _REGISTER_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 1000
+# With this size, 99 of 100 quantiles of a KLL sketch are within 0.07% of their rank. An error of
+# 0.5% is some eighteen deviations away.
+_KLL_SIZE = 4096
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # With 6,000 counters a product's count is off by under 0.05% of the year's sales. Cutting at 0.15%
@@ -55,15 +57,24 @@ def approx_customers_by_country_year(spark: SparkSession, warehouse_dir: str) ->
 
 def approx_check_quantiles(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Each store's estimated median and high sale amounts, which the average check hides."""
-    quantiles = F.percentile_approx("total_price", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        SalesTotals.open(spark, warehouse_dir)
-        .facts.groupBy("store_id")
+    sketches = (
+        _with_merge_group(SalesTotals.open(spark, warehouse_dir).facts)
+        .groupBy("store_id", "merge_group")
         .agg(
-            F.count("*").alias("orders_count"),
-            *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)),
+            F.count("*").alias("orders"),
+            F.kll_sketch_agg_bigint(sale_cents("total_price"), _KLL_SIZE).alias("cents"),
         )
     )
+    stores = sketches.groupBy("store_id").agg(
+        F.sum("orders").alias("orders_count"),
+        F.expr(f"kll_merge_agg_bigint(cents, {_KLL_SIZE}) AS cents"),
+    )
+    cents = F.kll_sketch_get_quantile_bigint("cents", F.lit(list(_QUANTILES.values())))
+    amounts = (
+        to_money(cents[place]).cast("decimal(14,2)").alias(name)
+        for place, name in enumerate(_QUANTILES)
+    )
+    return stores.select("store_id", "orders_count", *amounts)
 
 
 def approx_best_sellers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
