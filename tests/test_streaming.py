@@ -3,10 +3,11 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import ask, assert_matches
-from tests.made_up import awkward_tables, write_table
+from tests.compare import ask, assert_matches, bag
+from tests.made_up import awkward_tables, delivered, write_table
 from tillhouse.plans.merges_sql import DELIVERED_CUSTOMERS
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import customers, facts, revenue
@@ -78,5 +79,26 @@ def test_daily_revenue(spark, run_in_pieces, awkward_dir):
 
 def test_customers(spark, run_in_pieces, awkward_dir):
     target = run_in_pieces(lambda rows, to: [customers.start_customer_upsert(rows, to)])
-    table = TableStore(spark, target).current().read(customers.CUSTOMERS)
-    assert_matches(table.drop(customers.SOURCE_RECORD), awkward_dir, DELIVERED_CUSTOMERS)
+    table = customers.current_customers(TableStore(spark, target).current())
+    assert_matches(table, awkward_dir, DELIVERED_CUSTOMERS)
+
+
+def test_a_small_micro_batch_writes_few_customers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(customers, "_MAX_FOLDERS", 2)
+    inbox, target = tmp_path / "inbox", tmp_path / "target"
+    inbox.mkdir()
+
+    def rows_written_for(batch_no, ids):
+        rows = [delivered(batch_no, sale_customer_id=n, customer_email=f"{n}") for n in ids]
+        write_table(inbox / f"{batch_no}.parquet", "staged_batches", rows)
+        earlier = set(target.glob("data/*/*/part-*"))
+        await_all([customers.start_customer_upsert(read_arrivals(spark, str(inbox)), str(target))])
+        written = set(target.glob("data/*/*/part-*")) - earlier
+        return sum(pq.read_metadata(file).num_rows for file in written)
+
+    assert rows_written_for(2, range(5000)) == 5000
+    assert rows_written_for(3, range(10)) == 10
+    # This one also folds the two small folders into one.
+    assert rows_written_for(1, range(4995, 5005)) == 10 + 20
+    table = customers.current_customers(TableStore(spark, str(target)).current())
+    assert bag(table.select("batch_no")) == {(1,): 5, (2,): 4990, (3,): 10}

@@ -54,7 +54,23 @@ def maintain(
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Replace a table, empty at first, with ``merge(its rows, micro-batch)`` as batches arrive.
+    """Replace a table, empty at first, with ``merge(its rows, micro-batch)`` as batches arrive."""
+
+    def replace(draft: Draft, batch: DataFrame) -> None:
+        draft.replace(table, merge(draft.snapshot().read(table), batch))
+
+    return follow(stream, target, table, schema, replace, every)
+
+
+def follow(
+    stream: DataFrame,
+    target: str,
+    table: str,
+    schema: str,
+    update: Callable[[Draft, DataFrame], None],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Have ``update`` change a table, empty at first, for each micro-batch.
 
     The micro-batch's number is published together with the table. Spark replays a micro-batch
     whose end it had not yet recorded, and one that the table already holds is then passed over.
@@ -70,7 +86,7 @@ def maintain(
     def apply(batch: DataFrame, number: int) -> None:
         if number > published.notes[note]:
             draft = store.begin(published)
-            draft.replace(table, merge(published.read(table), batch))
+            update(draft, batch)
             publish(draft, number)
 
     if table not in published:

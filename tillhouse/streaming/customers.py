@@ -1,22 +1,26 @@
-"""A customer table that follows the deliveries, the latest one winning."""
+"""A customer table that follows the deliveries, the latest one winning.
+
+A micro-batch only appends its own winners, so it costs what it brings. Readers settle the contests
+between appended and older rows, and now and then the job does so for good.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.records import CUSTOMER_COLUMNS
 from tillhouse.operators.merging import absent_from
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.store import TableStore
-from tillhouse.streaming.arrivals import maintain, staged_arrivals
+from tillhouse.sources.store import Draft, Snapshot, TableFiles, TableStore
+from tillhouse.streaming.arrivals import follow, staged_arrivals
 from tillhouse.warehouse.members import as_customers, latest_records
 from tillhouse.warehouse.stored import named_columns
 
-CUSTOMERS = "current_customers"
+# The deciding records. Each folder holds a customer at most once, and older folders are larger.
+CUSTOMER_RECORDS = "customer_records"
 
-# Each customer keeps the record that it came from, to be weighed against later arrivals.
-SOURCE_RECORD = "source_record"
-_RECORD = ("sale_customer_id", "batch_no", "id", *CUSTOMER_COLUMNS)
+_ID = "sale_customer_id"
+_MAX_FOLDERS = 16
 
 
 def start_customer_upsert(
@@ -25,27 +29,42 @@ def start_customer_upsert(
     """Keep one row per customer: the first record of the highest ``batch_no`` that names them.
 
     The outcome does not depend on the order of arrival, even if a delivery comes in pieces or
-    after a later one. The table is the only state, and only its contested rows are compared.
+    after a later one. The table is the only state; read it with :func:`current_customers`.
     """
-    records = arrivals.select(*_RECORD)
-    return maintain(records, target, CUSTOMERS, _described(records).schema.toDDL(), _merge, every)
+    records = arrivals.select(_ID, "batch_no", "id", *CUSTOMER_COLUMNS)
+    return follow(records, target, CUSTOMER_RECORDS, records.schema.toDDL(), _take_in, every)
+
+
+def current_customers(published: Snapshot) -> DataFrame:
+    """One row per customer. Of the oldest and largest folder, only contested rows are compared."""
+    records, files = published.read(CUSTOMER_RECORDS), published.tables[CUSTOMER_RECORDS]
+    if len(files.paths) > 1:
+        oldest = TableFiles(files.schema, files.paths[:1])
+        settled, newer = oldest.read(published.spark), (files - oldest).read(published.spark)
+        contested = settled.join(newer, _ID, "left_semi").unionByName(newer)
+        records = absent_from(settled, newer, [_ID]).unionByName(_winners(contested))
+    return as_customers(records).select(*named_columns("customer"), "batch_no")
 
 
-def _merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    challengers = latest_records(batch, "sale_customer_id", CUSTOMER_COLUMNS)
-    ids = challengers.selectExpr("sale_customer_id AS id")
-    holders = stored.join(ids, "id", "left_semi").select(f"{SOURCE_RECORD}.*")
-    winners = latest_records(holders.unionByName(challengers), "sale_customer_id", CUSTOMER_COLUMNS)
-    return absent_from(stored, ids, ["id"]).unionByName(_described(winners))
+def _winners(records: DataFrame) -> DataFrame:
+    return latest_records(records, _ID, CUSTOMER_COLUMNS)
 
 
-def _described(winners: DataFrame) -> DataFrame:
-    customers = as_customers(winners.withColumn(SOURCE_RECORD, F.struct(*_RECORD)))
-    return customers.select(*named_columns("customer"), "batch_no", SOURCE_RECORD)
+def _take_in(draft: Draft, batch: DataFrame) -> None:
+    draft.append(CUSTOMER_RECORDS, _winners(batch))
+    files = draft.tables[CUSTOMER_RECORDS]
+    if len(files.paths) <= _MAX_FOLDERS:
+        return
+    # A folder is folded only with later ones that outweigh it, so a row is seldom written again.
+    sizes = [Folder(draft.spark, path).size() for path in files.paths]
+    first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2)
+    newest = TableFiles(files.schema, files.paths[first:])
+    folded = draft.write(CUSTOMER_RECORDS, _winners(newest.read(draft.spark)))
+    draft.tables[CUSTOMER_RECORDS] = files - newest + folded
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's deliveries into a new customer table, and read that back."""
     target = scratch_path(spark, "customer-stream")
     start_customer_upsert(staged_arrivals(spark, data_dir), target).awaitTermination()
-    return TableStore(spark, target).current().read(CUSTOMERS).drop(SOURCE_RECORD)
+    return current_customers(TableStore(spark, target).current())
