@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches, bag
-from tests.made_up import record
+from tests.made_up import record, write_folder
 from tillhouse.drilldowns.intake import assigned_ids
 from tillhouse.model.records import RAW_SCHEMA
 from tillhouse.model.tables import TABLES
@@ -24,6 +24,7 @@ from tillhouse.sources.frames import small_frame
 from tillhouse.sources.inputs import read_flat_sales
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse import identity
+from tillhouse.warehouse.loading import ID_SEEDS
 from tillhouse.warehouse.stored import Warehouse
 
 
@@ -108,19 +109,29 @@ def test_facts_are_stored_in_date_order_within_each_file(spark, store, awkward_d
     assert all(own == sorted(own) and own[0] < own[-1] for own in days)
 
 
-def test_typed_staging_breaks_ties_on_the_source_text(spark, store):
+def test_typed_staging_breaks_ties_on_numbers(spark, store):
     ages = {"9": "Nine", "10": "Ten"}
     records = [record(customer_age=age, customer_country=name) for age, name in ages.items()]
     assert load_typed(frame(spark, *records), store.folder.location).sound
     customers = Warehouse(store.current()).spelled_out("customer")
-    assert customers.select("age", "country").collect() == [(10, "Ten")]
+    assert customers.select("age", "country").collect() == [(9, "Nine")]
 
 
-def test_clashing_ids_are_detected_and_replaced(spark, store, monkeypatch):
+def test_only_a_table_with_clashing_ids_gets_new_ones(spark, store, tmp_path, monkeypatch):
     def clashing_at_first(table, *parts, seed):
-        return hashed_id(table, *(parts if seed else ["'same'"]), seed=seed)
+        hidden = [f"if({table} = 'store' AND {seed} = 0, 'same', {part})" for part in parts]
+        return hashed_id(table, *hidden, seed=seed)
 
+    records = [record(store_name="A"), record(store_name="B")]
+    data_dir = write_folder(tmp_path / "data", flat_sales=records)
+    undisturbed = bag(assigned_ids(spark, data_dir).where("table_name != 'store'"))
     monkeypatch.setattr(identity, "hashed_id", clashing_at_first)
-    assert rebuild(store, frame(spark, record(store_name="A"), record(store_name="B"))).sound
-    names = Warehouse(store.current()).view("fact_sales", {"store": "store.name"})
-    assert bag(names) == Counter([("A",), ("B",)])
+    assert rebuild(store, frame(spark, *records)).sound
+    warehouse = Warehouse(store.current())
+    assert bag(warehouse.view("fact_sales", {"store": "store.name"})) == Counter([("A",), ("B",)])
+    assert store.current().notes[ID_SEEDS] == {"store": 1}
+
+    announced = assigned_ids(spark, data_dir)
+    assert bag(announced.where("table_name != 'store'")) == undisturbed
+    stores = announced.where("table_name = 'store'").select("id")
+    assert bag(stores) == bag(warehouse.table("store").select("id"))

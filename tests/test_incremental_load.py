@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,7 +13,12 @@ from tests.compare import assert_unique_ids, bag
 from tests.made_up import delivered, facts, write_folder, write_table
 from tillhouse.model.tables import TABLES
 from tillhouse.plans.compaction import compact
-from tillhouse.plans.incremental_load import LoadStopped, load_deliveries, load_log
+from tillhouse.plans.incremental_load import (
+    LoadStopped,
+    load_deliveries,
+    load_log,
+    stop_before_facts,
+)
 from tillhouse.plans.merges import append_facts, merge_tables
 from tillhouse.plans.refresh import MONTHLY_REVENUE, refresh_monthly_revenue
 from tillhouse.reports.totals import SalesTotals
@@ -60,7 +67,8 @@ def test_stopped_load_shows_nothing_partial_and_resumes(spark, tmp_path):
     assert column(warehouse, "supplier", "address") == {"first": 1}
     assert column(warehouse, "fact_sales", "store.name") == {"store name": 2, "New": 1}
     assert_unique_ids(warehouse.table("fact_sales"))
-    assert bag(log.where("batch_no > 1 AND rows_added + rows_updated + violations > 0")) == Counter(
+    changes = log.where("batch_no > 1 AND rows_added + rows_updated + violations > 0")
+    assert bag(changes.drop("source_rows", "late_rows")) == Counter(
         [
             (2, "product", False, 0, 0, 1, 1),
             *((3, name, True, 0, 1, 1, 0) for name in ("product", "customer", "seller")),
@@ -73,6 +81,63 @@ def test_stopped_load_shows_nothing_partial_and_resumes(spark, tmp_path):
     assert store.current() == finished
 
 
+def test_a_load_stopped_between_two_writes_ends_like_an_unbroken_one(spark, tmp_path):
+    source = write_table(tmp_path / "deliveries.parquet", "staged_batches", DELIVERIES)
+    broken, unbroken = (TableStore(spark, str(tmp_path / name)) for name in ("broken", "unbroken"))
+    load_deliveries(spark, source, broken.folder.location, before=3)
+    published, written = broken.current(), set(tmp_path.glob("broken/data/*/*"))
+    with pytest.raises(LoadStopped):
+        load_deliveries(spark, source, broken.folder.location, on_write=stop_before_facts())
+
+    left_over = set(tmp_path.glob("broken/data/*/*")) - written
+    tables = {folder.name.split("-")[0] for folder in left_over if any(folder.rglob("part-*"))}
+    assert "product" in tables and "fact_sales" not in tables
+    assert broken.current() == published
+
+    logs = [load_deliveries(spark, source, s.folder.location) for s in (broken, unbroken)]
+    assert bag(logs[0]) == bag(logs[1])
+    for name in TABLES:
+        ignored = ["id"] if name == "fact_sales" else []
+        one, other = (store.current().read(name).drop(*ignored) for store in (broken, unbroken))
+        assert bag(one) == bag(other)
+
+
+def test_loads_rewrite_only_touched_files_and_leave_the_old_ones_for_retention(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    columns = [f"CAST(NULL AS {kind}) AS {n}" for n, kind in TABLES["customer"].columns.items()]
+    customers = spark.range(40, numPartitions=4).selectExpr("id", *columns, "0 AS batch_no")
+    store.replace("customer", customers)
+
+    def live_files():
+        published = store.current()
+        uris = (uri for name in published.tables for uri in published.read(name).inputFiles())
+        return {Path(urlparse(uri).path) for uri in uris}
+
+    original = live_files()
+    for batch_no in (1, 2):
+        rows = [delivered(batch_no, sale_customer_id=15, customer_email=f"from {batch_no}")]
+        source = write_table(tmp_path / f"{batch_no}.parquet", "staged_batches", rows)
+        load_deliveries(spark, source, store.folder.location)
+    assert column(Warehouse(store.current()), "customer", "email") == {None: 39, "from 2": 1}
+    assert len(original & live_files()) == 3
+
+    unused = [Path(urlparse(entry).path) for entry in store.unused_folders()]
+    on_disk = set((tmp_path / "warehouse").rglob("part-*"))
+    listed = {file for file in on_disk if any(map(file.is_relative_to, unused))}
+    assert listed == on_disk - live_files() and len(listed) > 3
+
+
+def test_rows_under_a_finished_number_are_reported(spark, tmp_path, caplog):
+    (tmp_path / "in").mkdir()
+    source, target = str(tmp_path / "in"), str(tmp_path / "warehouse")
+    write_table(tmp_path / "in" / "first.parquet", "staged_batches", [delivered(7)])
+    assert load_deliveries(spark, source, target).first().late_rows == 0
+    write_table(tmp_path / "in" / "late.parquet", "staged_batches", [delivered(7)] * 11)
+    entry = load_deliveries(spark, source, target).where("table_name = 'fact_sales'").first()
+    assert (entry.source_rows, entry.late_rows, entry.row_count) == (1, 11, 1)
+    assert "delivery 7 has changed by +11 rows" in caplog.text
+
+
 def test_every_version_of_a_long_backlog_equals_loading_one_by_one(spark, tmp_path):
     draw = random.Random(2)
     named = [draw.sample(range(12), draw.randrange(4)) or [None] for _ in range(MAX_DELIVERIES + 3)]
@@ -111,7 +176,7 @@ def test_facts_get_unused_ids_although_the_highest_one_is_taken(spark, tmp_path)
     assert_unique_ids(merged.table("fact_sales"))
 
 
-def test_a_store_whose_state_is_lost_is_matched_only_for_want_of_an_intact_one(spark, tmp_path):
+def test_a_store_whose_state_is_lost_matches_no_record(spark, tmp_path):
     place = {"store_location": None, "store_city": "Oak", "store_state": "", "store_country": "A"}
     data_dir = write_folder(
         tmp_path,
@@ -129,8 +194,8 @@ def test_a_store_whose_state_is_lost_is_matched_only_for_want_of_an_intact_one(s
     )
     store = copy_warehouse(spark, data_dir, str(tmp_path / "copy"))
     merged = merge_tables(store, read_staged_batches(spark, data_dir), "fact_sales")
-    assert merged.table("store").count() == 3
-    assert column(merged, "fact_sales", "store_id") == {2: 1, 3: 1}
+    assert column(merged, "store", "name") == {"Twin": 2, "Single": 2}
+    assert column(merged, "fact_sales", "store.city_id") == {2: 2}
     assert bag(append_facts(spark, data_dir).select("stored_store_id")) == {(2,): 1, (None,): 1}
 
 
@@ -169,7 +234,9 @@ def test_merging_again_adds_facts_but_changes_no_dimension(spark, tmp_path, awkw
     assert after_two.total() - after_one.total() == after_one.total() - stored.total()
 
 
-def test_monthly_refresh_rewrites_only_touched_months_and_counts_a_delivery_once(spark, tmp_path):
+def test_monthly_refresh_rewrites_only_touched_months_and_counts_a_delivery_once(
+    spark, tmp_path, caplog
+):
     data_dir = write_folder(
         tmp_path / "data",
         wh_fact=facts({"sale_date": date(2023, 1, 5)}, {"sale_date": date(2023, 11, 5)}),
@@ -185,3 +252,7 @@ def test_monthly_refresh_rewrites_only_touched_months_and_counts_a_delivery_once
     assert bag(end.read(MONTHLY_REVENUE)) == Counter(months)
     (kept,) = set(start.tables[MONTHLY_REVENUE].paths) & set(end.tables[MONTHLY_REVENUE].paths)
     assert kept.endswith("2023-11")
+
+    again = refresh_monthly_revenue(totals, deliveries.union(deliveries), store)
+    assert bag(again.read(MONTHLY_REVENUE)) == Counter(months)
+    assert "delivery 2 has changed by +1 rows" in caplog.text

@@ -1,6 +1,7 @@
 """Address lists of the warehouse's suppliers, stores, sellers and customers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.text import full_name, or_unknown
 from tillhouse.warehouse.stored import open_warehouse
@@ -36,7 +37,17 @@ def pet_owners(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def people_on_file(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The personal details that the warehouse holds, once even if someone both buys and sells."""
+    """The personal details that the warehouse holds, once even if someone both buys and sells.
+
+    Rows are one person only if they agree in both names and in an email that is filled in. Each
+    person comes with their lowest id in either role.
+    """
     warehouse, details = open_warehouse(spark, warehouse_dir), ["first_name", "last_name", "email"]
-    customers, sellers = (warehouse.table(name).select(details) for name in ("customer", "seller"))
-    return customers.unionByName(sellers).dropna(how="all").distinct()
+    customers, sellers = (
+        warehouse.table(role).selectExpr(*details, f"id AS {role}_id")
+        for role in ("customer", "seller")
+    )
+    people = customers.unionByName(sellers, allowMissingColumns=True).dropna("all", subset=details)
+    alone = F.expr("if(trim(email) != '', NULL, struct(customer_id, seller_id)) AS alone")
+    ids = (F.min(name).alias(name) for name in ("customer_id", "seller_id"))
+    return people.groupBy(*details, alone).agg(*ids).drop("alone")

@@ -23,9 +23,14 @@ JOIN wh_lookup pet ON pet.id = c.pet_id JOIN wh_lookup breed ON breed.id = pet.p
 """
 
 PEOPLE_ON_FILE = """
-SELECT * FROM (
-    SELECT first_name, last_name, email FROM wh_customer
-    UNION
-    SELECT first_name, last_name, email FROM wh_seller
-) WHERE coalesce(first_name, last_name, email) IS NOT NULL
+WITH people AS (
+    SELECT first_name, last_name, email, id AS customer_id, NULL AS seller_id FROM wh_customer
+    UNION ALL
+    SELECT first_name, last_name, email, NULL, id FROM wh_seller
+)
+SELECT first_name, last_name, email, min(customer_id) AS customer_id, min(seller_id) AS seller_id
+FROM people WHERE trim(email, ' ') <> '' GROUP BY ALL
+UNION ALL
+FROM people
+WHERE coalesce(trim(email, ' '), '') = '' AND coalesce(first_name, last_name, email) IS NOT NULL
 """

@@ -1,5 +1,7 @@
 """Source records before their load: what to tell their senders, and what they will match."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from tillhouse.model.records import NUMBER_TYPES, RECORD_COLUMNS
 from tillhouse.model.tables import NAME_ONLY, STORE, SUPPLIER, TABLES
 from tillhouse.operators.merging import union_all
 from tillhouse.sources.inputs import read_flat_sales, read_staged_batches
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.identity import NAME_KEY, NaturalKey, natural_key
+from tillhouse.warehouse.loading import HASHING_ATTEMPTS
 from tillhouse.warehouse.matching import known_ids
 from tillhouse.warehouse.members import members, offered_names, sales
 from tillhouse.warehouse.stored import open_warehouse
@@ -43,16 +47,25 @@ def email_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assigned_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that a full load gives each natural key, for other systems to map their data by."""
-    records = read_flat_sales(spark, data_dir)
+    records, seeds = read_flat_sales(spark, data_dir), Counter()
 
     def listed(offered: DataFrame, key: NaturalKey) -> DataFrame:
         spelled = F.to_json(F.array(*map(F.expr, key.parts)))
-        ids = offered.select(F.expr(key.table), spelled, key.new_id())
+        ids = offered.select(F.expr(key.table), spelled, key.new_id(seeds))
         return ids.toDF("table_name", "natural_key", "id")
 
     composite = [name for name, table in TABLES.items() if len(table.identity) > 1]
-    names = listed(offered_names(records, NAME_ONLY), NAME_KEY)
-    return union_all([names, *(listed(members(t, records), natural_key(t)) for t in composite)])
+    offers = [(members(name, records), natural_key(name)) for name in composite]
+    offers.append((offered_names(records, NAME_ONLY), NAME_KEY))
+    # Like a load, move on to the next seed for a table in which two ids clash.
+    for _ in range(HASHING_ATTEMPTS):
+        ids = materialize(union_all([listed(*offer) for offer in offers]))
+        repeated = ids.groupBy("table_name", "id").count().where("count > 1")
+        clashing = [name for (name,) in repeated.select("table_name").distinct().collect()]
+        if not clashing:
+            break
+        seeds.update(clashing)
+    return ids
 
 
 def delivered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +92,14 @@ def resent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ignored_supplier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored suppliers that are first delivered with another address. A load keeps the old one."""
+    """Each other address that a stored supplier is delivered with. A load keeps the old one.
+
+    A record without an address proposes no change.
+    """
     stored = open_warehouse(spark, data_dir).table(SUPPLIER.name)
-    delivered = members(SUPPLIER.name, read_staged_batches(spark, data_dir))
+    details = [f"supplier_{name} AS {name}" for name in (*SUPPLIER.identity, "address")]
+    records = read_staged_batches(spark, data_dir).dropna(subset="supplier_address")
+    delivered = records.selectExpr(*details).distinct()
     same_supplier = [stored[part].eqNullSafe(delivered[part]) for part in SUPPLIER.identity]
     return (
         stored.join(delivered, same_supplier)

@@ -1,7 +1,7 @@
 """The looks at source records in DuckDB SQL."""
 
 from tillhouse.functions.rules_sql import DELIVERED_SALES, ascending, day, number
-from tillhouse.model.records import NUMBER_TYPES, STORE_COLUMNS, SUPPLIER_COLUMNS
+from tillhouse.model.records import NUMBER_TYPES, STORE_COLUMNS
 from tillhouse.plans.dimensions_sql import STORE_PLACE, STORE_VALUES
 from tillhouse.plans.merges_sql import STORED_CITIES, STORED_STORES
 
@@ -45,16 +45,12 @@ SELECT DISTINCT {_SALE}, batch_no, min(batch_no) OVER (PARTITION BY {_SALE}) AS
 FROM ({LOADABLE_SALES}) QUALIFY batch_no > first_batch_no
 """
 
-IGNORED_SUPPLIER_CHANGES = f"""
-SELECT s.id AS supplier_id, s.address AS stored_address, supplier_address AS delivered_address
-FROM wh_supplier s JOIN (
-    SELECT [supplier_name, supplier_email, supplier_phone] AS firm, supplier_address
-    FROM staged_batches
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY firm ORDER BY {ascending("batch_no", "id", *SUPPLIER_COLUMNS)}
-    )
-) ON firm IS NOT DISTINCT FROM [s.name, s.email, s.phone]
-WHERE s.address IS DISTINCT FROM supplier_address
+IGNORED_SUPPLIER_CHANGES = """
+SELECT DISTINCT s.id AS supplier_id, s.address AS stored_address,
+    supplier_address AS delivered_address
+FROM wh_supplier s JOIN staged_batches ON [s.name, s.email, s.phone]
+    IS NOT DISTINCT FROM [supplier_name, supplier_email, supplier_phone]
+WHERE supplier_address IS NOT NULL AND s.address IS DISTINCT FROM supplier_address
 """
 
 SUPPLIER_CITY_MATCHES = f"""
@@ -70,7 +66,7 @@ SELECT name, location, city, state, country,
     (SELECT min(l.id) FROM wh_lookup l JOIN wh_country n ON n.id = l.country_id
      WHERE dim_name = 'state' AND l.name = d.state AND n.name = d.country) AS state_id,
     (SELECT min(id) FROM ({STORED_CITIES}) WHERE place IS NOT DISTINCT FROM d.own_place) AS city_id,
-    (SELECT coalesce(min(known_id) FILTER (intact), min(known_id)) FROM ({STORED_STORES})
+    (SELECT min(known_id) FROM ({STORED_STORES})
      WHERE known_name = d.name AND known_location IS NOT DISTINCT FROM d.location
        AND place IS NOT DISTINCT FROM d.own_place) AS store_id
 FROM (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Used ids are summed up in blocks of 2^53, of which there are 1,024 among the positive numbers.
 _BLOCK_BITS = 53
+ID_BLOCK = 2**_BLOCK_BITS
 
 
 class FreeIds(NamedTuple):
@@ -27,7 +28,7 @@ def key_text(*parts: str) -> Column:
     return F.expr(f"concat_ws('', {', '.join(parts)}, string(array({lengths})))")
 
 
-def hashed_id(*parts: str, seed: int = 0) -> Column:
+def hashed_id(*parts: str, seed: int | str = 0) -> Column:
     """An id that depends only on the SQL expressions of a key, so a child needs no join for it.
 
     A hash passes over nulls, so their places are marked. Two of n keys share an id with a chance

@@ -6,7 +6,7 @@ from tillhouse.concurrency import map_concurrently
 from tillhouse.model.tables import TABLES
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.store import TableFiles, TableStore
-from tillhouse.warehouse.loading import LOAD_LOG
+from tillhouse.warehouse.loading import LOAD_LOG, LOADED_FILES
 
 SMALL_FOLDER_BYTES = 2**30
 
@@ -28,7 +28,7 @@ def compact(spark: SparkSession, target: str, max_bytes: int = SMALL_FOLDER_BYTE
         draft.tables[name] = files - small + draft.write(name, small.read(spark).hint("rebalance"))
         return True
 
-    tables = [name for name in (*TABLES, LOAD_LOG) if name in draft.tables]
+    tables = [name for name in (*TABLES, LOAD_LOG, LOADED_FILES) if name in draft.tables]
     merged = map_concurrently(spark, merge_small_folders, tables)
     if any(merged.values()):
         draft.commit()

@@ -1,6 +1,7 @@
 """Each warehouse table as the raw records of a data folder would fill it, shown with names.
 
-These are previews: nothing is written. The ids are those that a full load assigns.
+These are previews: nothing is written. The ids are those that a full load tries first. If two
+clash it moves on to others, which :func:`tillhouse.drilldowns.intake.assigned_ids` foresees.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model.records import CUSTOMER_COLUMNS, NUMBER_TYPES, PRODUCT_COLUMNS
 from tillhouse.model.tables import FACT, TABLES
 from tillhouse.operators.lookups import look_up
 from tillhouse.plans.staging import STAGING, stage_export, stage_typed
@@ -17,10 +16,6 @@ from tillhouse.warehouse.validation import Findings
 
 _SUMMARY_SCHEMA = "table_name string, row_count bigint, violations bigint, published boolean"
 
-# Records that share an id are ordered by their text, and '10' comes before '9'. Typed staging
-# keeps the text of these numbers as well, so that a load from it picks the same records.
-_TIE_BREAKERS = tuple(n for n in (*CUSTOMER_COLUMNS, *PRODUCT_COLUMNS) if n in NUMBER_TYPES)
-
 # The names that a sale leads to, by the foreign key that their paths start from.
 _SALE_NAMES = {
     "customer_id": {
@@ -72,11 +67,11 @@ def load_export(spark: SparkSession, source: str, target: str) -> Findings:
 
 
 def load_typed(records: DataFrame, target: str) -> Findings:
-    """Store raw records as the typed staging table and rebuild the warehouse from that table."""
-    with_text = records.withColumns({f"{name}_text": F.col(name) for name in _TIE_BREAKERS})
-    staged = stage_typed(with_text, target)
-    ordered_by_text = staged.withColumns({name: F.col(f"{name}_text") for name in _TIE_BREAKERS})
-    return rebuild(TableStore(records.sparkSession, target), ordered_by_text)
+    """Store raw records as the typed staging table and rebuild the warehouse from that table.
+
+    Ties between records are then decided on numbers, where raw text would put '10' before '9'.
+    """
+    return rebuild(TableStore(records.sparkSession, target), stage_typed(records, target))
 
 
 def load_summary(store: TableStore, findings: Findings) -> DataFrame:

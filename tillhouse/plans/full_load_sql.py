@@ -1,5 +1,7 @@
 """A freshly loaded warehouse in DuckDB SQL: the sizes of its tables, and its sales."""
 
+from tillhouse.functions.rules_sql import number
+from tillhouse.model.records import CUSTOMER_COLUMNS, NUMBER_TYPES, PRODUCT_COLUMNS
 from tillhouse.model.tables import TABLES
 from tillhouse.plans import dimensions_sql
 from tillhouse.plans.dimensions_sql import CUSTOMERS, FACTS, PRODUCTS, SELLERS, SUPPLIERS
@@ -37,7 +39,7 @@ FROM (
 )
 """
 
-SALES_WITH_NAMES = f"""
+_NAMED_SALES = f"""
 WITH products AS ({PRODUCTS})
 SELECT f.sale_date, f.customer_id, f.seller_id, f.product_id, f.quantity, f.total_price,
     f.unit_price, c.country AS customer_country, c.pet_name, c.pet_breed,
@@ -53,3 +55,15 @@ LEFT JOIN ({SUPPLIERS}) s ON s.name = p.supplier_name
     AND s.phone IS NOT DISTINCT FROM p.supplier_phone
 WHERE NOT EXISTS (FROM products WHERE name IS NULL)
 """
+
+# In typed staging, the numbers that describe a member break ties as numbers.
+_TYPED_TIES = ", ".join(
+    f"{number(column, NUMBER_TYPES[column])} AS {column}"
+    for column in (*CUSTOMER_COLUMNS, *PRODUCT_COLUMNS)
+    if column in NUMBER_TYPES
+)
+
+SALES_WITH_NAMES = f"""
+WITH staged AS (SELECT * REPLACE ({_TYPED_TIES}) FROM flat_sales)
+SELECT * FROM (WITH flat_sales AS (FROM staged) SELECT * FROM ({_NAMED_SALES}))
+"""

@@ -14,6 +14,10 @@ FROM (
 ) GROUP BY batch_no
 """
 
+ACCEPTED_RECORDS = f"""
+FROM staged_batches WHERE batch_no IN (SELECT batch_no FROM ({_BATCHES}) WHERE loaded)
+"""
+
 _UPSERTS = " UNION ALL ".join(
     f"""
     SELECT '{entity}', batch_no, member NOT IN (SELECT id FROM wh_{entity})
@@ -32,7 +36,7 @@ STORED_ROWS = "SELECT dim_name FROM wh_lookup UNION ALL " + " UNION ALL ".join(
 
 LOAD_LOG = f"""
 WITH batches AS ({_BATCHES}),
-accepted AS (FROM staged_batches WHERE batch_no IN (SELECT batch_no FROM batches WHERE loaded)),
+accepted AS ({ACCEPTED_RECORDS}),
 changes (table_name, batch_no, is_new) AS (
     WITH staged_batches AS (FROM accepted)
     SELECT dim_name, batch_no, true FROM ({NEW_LOOKUPS})

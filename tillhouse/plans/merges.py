@@ -15,7 +15,6 @@ from tillhouse.sources.inputs import read_staged_batches
 from tillhouse.sources.scratch import scratch_path, temporary_steps
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.loading import apply, copy_warehouse, prepare
-from tillhouse.warehouse.matching import INTACT_STATE, STORE_PLACE
 from tillhouse.warehouse.stored import Warehouse, locate
 
 # How each small dimension fills the columns of the common list; the others are null.
@@ -95,15 +94,10 @@ def upsert_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that the deliveries add.
-
-    ``stored_store_id`` is null unless the store was already stored, in a city that is intact.
-    """
+    """The facts that the deliveries add. ``stored_store_id`` is null where the store is new."""
     warehouse, original = _merged(spark, data_dir, FACT.name), locate(spark, data_dir)
     new_stores, added = (warehouse.added_since(original, name) for name in ("store", FACT.name))
-    places = Warehouse(original).view("store", {"id": "id", **STORE_PLACE})
-    unmatched = places.where(f"NOT {INTACT_STATE}").select("id").union(new_stores.select("id"))
-    flags = unmatched.selectExpr("id AS store_id", "true AS unmatched")
+    flags = new_stores.selectExpr("id AS store_id", "true AS is_new")
     return look_up(added, {"store_id": flags}, spread_by=["id"]).selectExpr(
         "id",
         "batch_no",
@@ -111,7 +105,7 @@ def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id",
         "seller_id",
         "product_id",
-        "if(unmatched, NULL, store_id) AS stored_store_id",
+        "if(is_new, NULL, store_id) AS stored_store_id",
         "quantity",
         "total_price",
         "unit_price",

@@ -20,10 +20,10 @@ WHERE c.state_id IS NULL OR s.id IS NOT NULL
 
 STORED_STORES = """
 SELECT s.id AS known_id, s.name AS known_name, s.location AS known_location,
-    c.state_id IS NULL OR l.id IS NOT NULL AS intact,
     CASE WHEN c.id IS NOT NULL THEN [c.name, l.name, n.name] END AS place
 FROM wh_store s LEFT JOIN wh_city c ON c.id = s.city_id
 LEFT JOIN wh_lookup l ON l.id = c.state_id LEFT JOIN wh_country n ON n.id = c.country_id
+WHERE c.state_id IS NULL OR l.id IS NOT NULL
 """
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import run_concurrently
 from tillhouse.functions.money import to_cents, to_money
 from tillhouse.functions.periods import MONTH, year_and_month
+from tillhouse.plans.incremental_load import report_late_rows
 from tillhouse.reports.period import monthly_revenue
 from tillhouse.reports.totals import SalesTotals
 from tillhouse.sources.inputs import read_staged_batches
@@ -23,8 +24,9 @@ _CHANGES_SCHEMA = (
     "revenue_added decimal(18,2), revenue decimal(18,2)"
 )
 
-# The note in the store that lists the deliveries already counted.
+# The notes in the store that list the deliveries already counted, and their records then.
 _APPLIED = "monthly_revenue_batches"
+_SOURCE_ROWS = "monthly_revenue_source_rows"
 
 # Months are tiny but each is a file, so they are created by this many tasks side by side.
 _WRITERS = 8
@@ -37,7 +39,8 @@ def refresh_monthly_revenue(
 
     The first run starts the report from ``totals``, which must not include the deliveries. Every
     month has its own folder, and a delivery replaces only the months that it has sales in, however
-    old. Each change is also logged in ``monthly_revenue_changes``.
+    old. Each change is also logged in ``monthly_revenue_changes``. Rows that have come under the
+    number of a counted delivery are left out, with a warning.
     """
     report = store.current()
     pending = deliveries.where(~F.col("batch_no").isin(report.notes.get(_APPLIED, [])))
@@ -47,11 +50,15 @@ def refresh_monthly_revenue(
         .agg(F.count("*").alias("sales_added"), F.sum(to_cents("total_price")).alias("cents"))
     )
     with temporary_steps(store.spark):
-        report, additions = run_concurrently(
-            store.spark, partial(_started, store, report, totals), partial(materialize, monthly)
+        report, additions, sizes = run_concurrently(
+            store.spark,
+            partial(_started, store, report, totals),
+            partial(materialize, monthly),
+            lambda: dict(deliveries.groupBy("batch_no").count().collect()),
         )
+        report_late_rows(dict(report.notes.get(_SOURCE_ROWS, [])), sizes)
         changes = materialize(_changes(report.read(MONTHLY_REVENUE), additions))
-        return _publish_changes(store, report, changes)
+        return _publish_changes(store, report, changes, sizes)
 
 
 def _started(store: TableStore, current: Snapshot, totals: SalesTotals) -> Snapshot:
@@ -76,7 +83,9 @@ def _changes(stored: DataFrame, additions: DataFrame) -> DataFrame:
     )
 
 
-def _publish_changes(store: TableStore, report: Snapshot, changes: DataFrame) -> Snapshot:
+def _publish_changes(
+    store: TableStore, report: Snapshot, changes: DataFrame, sizes: dict[int, int]
+) -> Snapshot:
     """Write the changes of all deliveries at once, and publish them delivery by delivery."""
     work, labelled = store.begin(report), changes.selectExpr("*", "batch_no AS delivery")
     log, months, deliveries = run_concurrently(
@@ -91,6 +100,8 @@ def _publish_changes(store: TableStore, report: Snapshot, changes: DataFrame) ->
         touched = months.partitions("delivery", batch_no)
         draft.tables[MONTHLY_REVENUE] = draft.tables[MONTHLY_REVENUE].with_partitions(touched)
         draft.notes[_APPLIED] = [*draft.notes[_APPLIED], batch_no]
+        counted = draft.notes.get(_SOURCE_ROWS, [])
+        draft.notes[_SOURCE_ROWS] = [*counted, [batch_no, sizes[batch_no]]]
         report = draft.commit()
     return report
 

@@ -36,13 +36,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def step_path(spark: SparkSession) -> str:
+    """A path that nothing has used, for what need not outlive :func:`temporary_steps`."""
+    return f"{_job_folder.get() or _application_folder(spark)}/step-{uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a table in the shared folder, and cut their lineage.
 
     The result survives the loss of any executor. Unlike a checkpoint, it also has a measured size
     for Spark to plan joins by, and can be read column by column.
     """
-    path = f"{_job_folder.get() or _application_folder(rows.sparkSession)}/step-{uuid4().hex}"
+    path = step_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

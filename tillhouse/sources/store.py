@@ -11,10 +11,12 @@ leaves nothing to undo. Published files are never changed or removed.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from itertools import takewhile
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +39,7 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's Parquet files lie, and its schema as a DDL string."""
+    """The files of a table, or folders of them, and its schema as a DDL string."""
 
     schema: str
     paths: tuple[str, ...] = ()
@@ -58,11 +60,30 @@ class TableFiles:
         by_label = {path.rpartition("/")[2]: path for path in self.paths + newer.paths}
         return TableFiles(newer.schema, tuple(by_label.values()))
 
+    def split_by(self, keys: DataFrame) -> tuple["TableFiles", "TableFiles"]:
+        """The files with a row that matches one of the ``keys``, and all the others."""
+        if not self.paths:
+            return self, self
+        spark = keys.sparkSession
+        rows = self.read(spark).select("_metadata.file_path", *keys.columns)
+        holders = rows.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        touched = sorted(unquote(uri).replace(":///", ":/", 1) for (uri,) in holders.collect())
+        opened = {file.rpartition("/")[0] for file in touched}.intersection(self.paths)
+        siblings = (
+            f"{folder}/{name}"
+            for folder in sorted(opened)
+            for name in Folder(spark, folder).names_like("[^_.]*")
+        )
+        others = TableFiles(self.schema, (*self.paths, *siblings))
+        taken = TableFiles(self.schema, (*touched, *opened))
+        return TableFiles(self.schema, tuple(touched)), others - taken
+
     def __add__(self, other: "TableFiles") -> "TableFiles":
         return TableFiles(other.schema, self.paths + other.paths)
 
     def __sub__(self, other: "TableFiles") -> "TableFiles":
-        return TableFiles(self.schema, tuple(p for p in self.paths if p not in other.paths))
+        dropped = set(other.paths)
+        return TableFiles(self.schema, tuple(p for p in self.paths if p not in dropped))
 
 
 @dataclass(frozen=True)
@@ -120,17 +141,26 @@ class TableStore:
         return draft.commit().read(name)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The data folders that none of the newest versions needs, for a retention job to delete.
+        """What none of the newest versions needs, for a retention job to delete.
 
-        The folder of a job that is still running is among them.
+        Of a folder that is partly in use, the unused subfolders and files are listed. The folder of
+        a job that is still running is listed too.
         """
         if keep_versions < 1:
             raise ValueError("the newest version must be kept")
         kept = map(self._snapshot, self._versions()[-keep_versions:])
         paths = {path for old in kept for files in old.tables.values() for path in files.paths}
-        prefix = f"{self.folder.location}/{_DATA}/"
-        used = {path.removeprefix(prefix).split("/")[0] for path in paths}
-        return [prefix + name for name in self.folder.names(_DATA) if name not in used]
+        used = {path.removeprefix(f"{self.folder.location}/") for path in paths}
+        partly_used = {str(parent) for path in used for parent in PurePosixPath(path).parents}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for name in self.folder.names(folder):
+                entry = f"{folder}/{name}"
+                if entry in used or name.startswith(("_", ".")):
+                    continue
+                yield from unused_in(entry) if entry in partly_used else [entry]
+
+        return [f"{self.folder.location}/{entry}" for entry in unused_in(_DATA)]
 
 
 class Draft:
@@ -148,19 +178,22 @@ class Draft:
         """The tables as they would be published now."""
         return Snapshot(self.spark, dict(self.tables), dict(self.notes), self._version)
 
+    def new_folder(self, name: str) -> Folder:
+        """An unused place among this draft's files."""
+        return Folder(self.spark, f"{self._own_folder.location}/{name}-{uuid4().hex[:8]}")
+
     def write(self, name: str, rows: DataFrame, *partition_by: str) -> TableFiles:
         """Write rows to new files, without making them part of a table yet.
 
         ``partition_by`` are columns of plain labels. Each label gets a folder and is not stored.
         """
-        subfolder = f"{name}-{uuid4().hex[:8]}"
-        path = f"{self._own_folder.location}/{subfolder}"
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        folder = self.new_folder(name)
+        rows.write.parquet(folder.location, partitionBy=list(partition_by) or None)
         schema = _ddl(column for column in rows.dtypes if column[0] not in partition_by)
         if not partition_by:
-            return TableFiles(schema, (path,))
-        pattern = "/".join([subfolder, *(f"{column}=*" for column in partition_by)])
-        return TableFiles(schema, tuple(self._own_folder.matches(pattern)))
+            return TableFiles(schema, (folder.location,))
+        pattern = "/".join(f"{column}=*" for column in partition_by)
+        return TableFiles(schema, tuple(folder.matches(pattern)))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""

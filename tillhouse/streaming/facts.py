@@ -6,27 +6,28 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.model.tables import FACT
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.streaming.arrivals import await_all, staged_arrivals, writer
-from tillhouse.warehouse.identity import natural_key
+from tillhouse.warehouse.identity import FIRST_SEEDS, Seeds, natural_key
 from tillhouse.warehouse.members import rejects, sales
 
 QUARANTINE = "quarantine"
 
 
-def as_facts(arrivals: DataFrame) -> DataFrame:
+def as_facts(arrivals: DataFrame, seeds: Seeds = FIRST_SEEDS) -> DataFrame:
     """The sales among the records. A store's id is a hash of its key, so it needs no state."""
     store = FACT.foreign_keys["store_id"]
-    store_id = natural_key(store.parent, store.names).new_id()
+    store_id = natural_key(store.parent, store.names).new_id(seeds)
     return sales(arrivals).withColumn("store_id", store_id).select("batch_no", *FACT.columns)
 
 
 def start_fact_load(
-    arrivals: DataFrame, target: str, every: str | None = None
+    arrivals: DataFrame, target: str, every: str | None = None, seeds: Seeds = FIRST_SEEDS
 ) -> list[StreamingQuery]:
     """Append sales to ``target/fact_sales`` and the other records to ``target/quarantine``.
 
-    Both are Spark file sinks, whose own log makes each row appear exactly once.
+    Both are Spark file sinks, whose own log makes each row appear exactly once. With the ``seeds``
+    of a warehouse, a store gets the id that a load of that warehouse would give it.
     """
-    tables = {FACT.name: as_facts(arrivals), QUARANTINE: rejects(arrivals)}
+    tables = {FACT.name: as_facts(arrivals, seeds), QUARANTINE: rejects(arrivals)}
     return [
         writer(rows, target, name, every).start(f"{target}/{name}", format="parquet")
         for name, rows in tables.items()

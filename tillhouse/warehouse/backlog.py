@@ -1,8 +1,8 @@
 """Several deliveries that are written and checked together, and then published one by one.
 
-Overwriting customers, sellers or products means writing their table again. A backlog does that
-once instead of once per delivery. Every row, stored or delivered, goes into the folder of its
-span: the steps from the delivery that brings it up to the one that overwrites it. Step 0 is the
+Overwriting customers, sellers or products means writing the files that hold them again. A backlog
+does that once instead of once per delivery. Every row, stored or delivered, goes into the folder of
+its span: the steps from the delivery that brings it up to the one that overwrites it. Step 0 is the
 stored table. Publishing a delivery is then only a choice of folders::
 
     span=0-2   stored rows that the second delivery overwrites
@@ -31,21 +31,27 @@ _NEVER = MAX_DELIVERIES + 1
 
 
 class _Version(NamedTuple):
-    """An overwritten table as one delivery leaves it."""
+    """An overwritten table as one delivery leaves it, and by how many rows that made it grow."""
 
     files: TableFiles
-    row_count: int
+    added: int
 
 
 class Backlog:
     """The changes of the deliveries with the given numbers, on disk and checked."""
 
-    def __init__(self, draft: Draft, deliveries: DataFrame, batch_nos: Sequence[int]):
+    def __init__(
+        self,
+        draft: Draft,
+        deliveries: DataFrame,
+        batch_nos: Sequence[int],
+        on_write: Callable[[str], None],
+    ):
         if len(batch_nos) > MAX_DELIVERIES:
             raise ValueError(f"a backlog holds at most {MAX_DELIVERIES} deliveries")
         self._batch_nos = sorted(batch_nos)
         records = deliveries.where(F.col("batch_no").isin(self._batch_nos))
-        self._changes = loading.prepare(draft, records, per_delivery=True)
+        self._changes = loading.prepare(draft, records, per_delivery=True, on_write=on_write)
         self._changes.findings.require_sound()
         changed = self._changes.findings.row_counts
         overwritten = [name for name in changed if TABLES[name].merge is Merge.UPSERT]
@@ -61,26 +67,29 @@ class Backlog:
         added = offered.copy()
         for name in TABLES:
             if name in self._versions:
-                draft.tables[name], row_count = self._versions[name][batch_no]
-                added[name] = row_count - loading.row_counts(draft)[name]
+                draft.tables[name], added[name] = self._versions[name][batch_no]
             else:
                 draft.attach(name, self._changes.files[name].partitions(loading.DELIVERY, batch_no))
             on_table(name)
-        loading.note_growth(draft, added, self._changes.free_fact_ids)
+        loading.note_growth(draft, added)
+        loading.note_ids(draft, self._changes.free_fact_ids, self._changes.id_seeds)
         return offered
 
     def _write_versions(self, draft: Draft, name: str) -> dict[int, _Version]:
-        stored = draft.tables.get(name, TableFiles(TABLES[name].schema)).read(draft.spark)
         step = F.array_position(F.lit(self._batch_nos), F.col("batch_no"))
         delivered = self._changes.files[name].read(draft.spark).withColumn("since", step)
+        stored = draft.tables.get(name, TableFiles(TABLES[name].schema))
+        touched, untouched = stored.split_by(delivered.select("id"))
 
-        steps, sizes = range(1, len(self._batch_nos) + 1), Observation()
-        alive = (F.expr(f"count_if(since <= {n} AND {n} < until) AS step_{n}") for n in steps)
-        rows = _with_spans(stored, delivered).where("until > 1").observe(sizes, *alive)
-        labelled = rows.withColumn("span", F.concat_ws("-", "since", "until"))
+        steps, growth = range(1, len(self._batch_nos) + 1), Observation()
+        added = (F.expr(f"count_if(since = {n}) - count_if(until = {n}) AS `{n}`") for n in steps)
+        rows = _with_spans(touched.read(draft.spark), delivered).observe(growth, *added)
+        labelled = rows.where("until > 1").withColumn("span", F.concat_ws("-", "since", "until"))
         files = draft.write(name, labelled.drop("since", "until"), "span")
         return {
-            batch_no: _Version(files.partitions("span", *_spans_over(n)), sizes.get[f"step_{n}"])
+            batch_no: _Version(
+                untouched + files.partitions("span", *_spans_over(n)), growth.get[str(n)]
+            )
             for batch_no, n in zip(self._batch_nos, steps, strict=True)
         }
 

@@ -14,25 +14,27 @@ from tillhouse.model.tables import NAME_ONLY, Merge, Table
 from tillhouse.operators.keys import running_id
 from tillhouse.operators.lookups import look_up
 from tillhouse.operators.merging import absent_from
-from tillhouse.warehouse.identity import NAME_KEY, natural_key
+from tillhouse.warehouse.identity import FIRST_SEEDS, NAME_KEY, Seeds, natural_key
 
 # What tells the sales of one dominant store apart, so that they can be spread over tasks.
 _SALE_DETAILS = ("sale_date", "customer_id", "product_id", "total_price")
 
 
-def new_names(offered: DataFrame, known: Mapping[str, DataFrame], seed: int = 0) -> DataFrame:
+def new_names(
+    offered: DataFrame, known: Mapping[str, DataFrame], seeds: Seeds = FIRST_SEEDS
+) -> DataFrame:
     """The rows that offered names add to the name-only tables, each with its ``table_name``."""
     shared_list = next((known[name] for name in NAME_ONLY if name in known), None)
     if shared_list is not None:
         offered = absent_from(offered.withColumn("key", NAME_KEY.text), shared_list, ["key"])
-    return offered.select("table_name", NAME_KEY.new_id(seed).alias("id"), "name", "batch_no")
+    return offered.select("table_name", NAME_KEY.new_id(seeds).alias("id"), "name", "batch_no")
 
 
 def new_rows(
     table: Table,
     members: DataFrame,
     known: Mapping[str, DataFrame],
-    seed: int = 0,
+    seeds: Seeds = FIRST_SEEDS,
     last_fact_id: int = 0,
 ) -> DataFrame:
     """The rows that the members add to a table, or put in the place of stored ones.
@@ -42,12 +44,12 @@ def new_rows(
     rows = members
     if table.merge is Merge.INSERT_IF_ABSENT:
         key = natural_key(table.name)
-        rows = rows.withColumn("id", key.new_id(seed))
+        rows = rows.withColumn("id", key.new_id(seeds))
         if table.name in known:
             rows = absent_from(rows.withColumn("key", key.text), known[table.name], ["key"])
     for column, reference in table.foreign_keys.items():
         if reference.names:
-            rows = _resolve(rows, table, column, known, seed)
+            rows = _resolve(rows, table, column, known, seeds)
     if table.merge is Merge.APPEND:
         # In date order, a file lets a reader of one period skip most of its pages.
         rows = rows.sortWithinPartitions("sale_date").withColumn("id", running_id(last_fact_id))
@@ -55,16 +57,16 @@ def new_rows(
 
 
 def _resolve(
-    rows: DataFrame, table: Table, column: str, known: Mapping[str, DataFrame], seed: int
+    rows: DataFrame, table: Table, column: str, known: Mapping[str, DataFrame], seeds: Seeds
 ) -> DataFrame:
     """Add one foreign key column."""
     reference = table.foreign_keys[column]
     key = natural_key(reference.parent, reference.names)
     if reference.parent not in known:
-        return rows.withColumn(column, key.new_id(seed))
+        return rows.withColumn(column, key.new_id(seeds))
     parents = known[reference.parent].withColumnRenamed("id", column)
     # With the fallback id computed first, the names need not pass through the join.
-    rows = rows.withColumns({"key": key.text, "new_id": key.new_id(seed)})
+    rows = rows.withColumns({"key": key.text, "new_id": key.new_id(seeds)})
     if table.merge is Merge.APPEND:
         rows = look_up(rows, {"key": parents}, spread_by=_SALE_DETAILS)
     else:

@@ -1,6 +1,7 @@
 """What makes two members the same, and the id that a new member gets."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.model.tables import STORE, TABLES
 from tillhouse.operators.keys import hashed_id, key_text
 
+# A table's ids are hashed with seed 0 until two of them clash.
+Seeds = Mapping[str, int]
+FIRST_SEEDS: Seeds = MappingProxyType({})
+
 _PLACE = ("city", "state", "country")
 
 
@@ -29,8 +34,10 @@ class NaturalKey(NamedTuple):
         """One string that no other member, of this table or another, has."""
         return key_text(*self.parts, self.table)
 
-    def new_id(self, seed: int = 0) -> Column:
+    def new_id(self, seeds: Seeds = FIRST_SEEDS) -> Column:
         """The id that the member gets unless it is already stored; null if there is no member."""
+        cases = " ".join(f"WHEN '{table}' THEN {seed}" for table, seed in seeds.items())
+        seed = f"CASE {self.table} {cases} ELSE 0 END" if seeds else 0
         return F.when(self.complete, hashed_id(self.table, *self.parts, seed=seed))
 
 

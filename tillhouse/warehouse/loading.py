@@ -5,7 +5,7 @@ then does it make them part of their tables. Committing the draft is up to the c
 """
 
 from collections import ChainMap, Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ from tillhouse.warehouse.stored import LOOKUP, Warehouse, locate
 from tillhouse.warehouse.validation import ConstraintViolation, Findings, inspect
 
 LOAD_LOG = "load_log"
+LOADED_FILES = "loaded_files"
 
 # Changes that are prepared per delivery have a folder under this label for each ``batch_no``.
 DELIVERY = "delivery"
@@ -31,15 +32,19 @@ DELIVERY = "delivery"
 _ROW_COUNTS = "row_counts"
 _FREE_FACT_IDS = "free_fact_ids"
 
-_ID_SEEDS = 8
+# The note of the seed with which each table's ids are hashed, where that is not 0.
+ID_SEEDS = "id_seeds"
+
+HASHING_ATTEMPTS = 8
 
 
 class Changes(NamedTuple):
-    """New rows that are on disk and checked, and the fact ids that they leave free."""
+    """New rows on disk and checked, the fact ids that they leave free, and their ids' seeds."""
 
     files: Mapping[str, TableFiles]
     findings: Findings
     free_fact_ids: FreeIds | None
+    id_seeds: Mapping[str, int]
 
 
 def prepare(
@@ -49,11 +54,13 @@ def prepare(
     *,
     per_delivery: bool = False,
     check_ids_only: bool = False,
+    on_write: Callable[[str], None] = lambda table: None,
 ) -> Changes:
     """Write and check what the records bring to some tables, which must include their ancestors.
 
     With ``per_delivery``, each delivery's rows get files of their own, to be applied one delivery
-    at a time. Should two hashed ids clash, the work is repeated with other hashes.
+    at a time. Should two hashed ids clash, the work is repeated with the next seed for their
+    table. ``on_write`` hears of each table before its rows are written.
     """
     spark, stored = draft.spark, Warehouse(draft.snapshot())
     name_only = [name for name in tables if name in NAME_ONLY]
@@ -68,49 +75,58 @@ def prepare(
             rows, labels = rows.selectExpr("*", f"batch_no AS {DELIVERY}"), (*labels, DELIVERY)
         return draft.write(name, rows, *labels)
 
-    def write_table(seed: int, name: str) -> dict[str, TableFiles]:
+    def write_table(name: str) -> dict[str, TableFiles]:
+        on_write(name)
         offered = members(name, records, per_delivery)
-        return {name: write(name, new_rows(TABLES[name], offered, known, seed, fact_ids.after))}
+        return {name: write(name, new_rows(TABLES[name], offered, known, seeds, fact_ids.after))}
 
-    def write_names(seed: int) -> dict[str, TableFiles]:
-        rows = new_names(offered_names(records, name_only), known, seed)
+    def write_names() -> dict[str, TableFiles]:
+        for name in name_only:
+            on_write(name)
+        rows = new_names(offered_names(records, name_only), known, seeds)
         files = write("names", rows, "table_name")
         return {name: files.partitions("table_name", name) for name in name_only}
 
-    for seed in range(_ID_SEEDS):
+    seeds = Counter(draft.notes.get(ID_SEEDS, {}))
+    for _ in range(HASHING_ATTEMPTS):
         # Children are larger than their parents, so they start first.
-        writes = [partial(write_table, seed, t) for t in reversed(tables) if t not in name_only]
-        writes += [partial(write_names, seed)] if name_only else []
+        writes = [partial(write_table, t) for t in reversed(tables) if t not in name_only]
+        writes += [write_names] if name_only else []
         files = dict(ChainMap(*run_concurrently(spark, *writes)))
         written = {name: files[name].read(spark) for name in tables}
         findings = inspect(spark, written, stored, check_ids_only)
-        if not findings.ids_clash:
+        if not findings.clashing_tables:
             break
-    return Changes(files, findings, _ids_left(fact_ids, findings.last_fact_id))
+        seeds.update(findings.clashing_tables)
+    return Changes(files, findings, _ids_left(fact_ids, findings.last_fact_id), dict(seeds))
 
 
 def apply(draft: Draft, changes: Changes) -> None:
     """Make sound changes part of the draft's tables.
 
-    Inserted and appended rows are linked where they lie. Only a table with overwritten rows is
+    Inserted and appended rows are linked where they lie. Only the files with overwritten rows are
     written again, without those rows.
     """
     changes.findings.require_sound()
     stored, added = Warehouse(draft.snapshot()), changes.findings.row_counts
 
     def drop_overwritten(name: str) -> int:
-        rows = stored.table(name)
-        draft.replace(name, absent_from(rows, changes.files[name].read(draft.spark), ["id"]))
-        if _ROW_COUNTS not in draft.notes:
+        ids = changes.files[name].read(draft.spark).select("id")
+        touched, others = draft.tables[name].split_by(ids)
+        if not touched.paths:
             return 0
-        return draft.notes[_ROW_COUNTS][name] - draft.tables[name].read(draft.spark).count()
+        rows = touched.read(draft.spark)
+        kept = draft.write(name, absent_from(rows, ids, ["id"]))
+        draft.tables[name] = others + kept
+        return rows.count() - kept.read(draft.spark).count() if _ROW_COUNTS in draft.notes else 0
 
     contested = [n for n in added if TABLES[n].merge is Merge.UPSERT and n in stored]
     dropped = map_concurrently(draft.spark, drop_overwritten, contested)
     for name, files in changes.files.items():
         if added[name] or name not in draft.tables:
             draft.attach(name, files)
-    note_growth(draft, added - Counter(dropped), changes.free_fact_ids)
+    note_growth(draft, added - Counter(dropped))
+    note_ids(draft, changes.free_fact_ids, changes.id_seeds)
 
 
 def row_counts(draft: Draft) -> dict[str, int]:
@@ -120,20 +136,25 @@ def row_counts(draft: Draft) -> dict[str, int]:
     return draft.notes[_ROW_COUNTS]
 
 
-def note_growth(draft: Draft, added: Counter[str], free_fact_ids: FreeIds | None) -> None:
-    """Tell later loads by how many rows the tables grew, and where new fact ids may start."""
+def note_growth(draft: Draft, added: Counter[str]) -> None:
+    """Tell later loads by how many rows the tables grew."""
     if _ROW_COUNTS in draft.notes:
         counts = draft.notes[_ROW_COUNTS]
         draft.notes[_ROW_COUNTS] = {name: rows + added[name] for name, rows in counts.items()}
+
+
+def note_ids(draft: Draft, free_fact_ids: FreeIds | None, seeds: Mapping[str, int]) -> None:
+    """Tell later loads where new fact ids may start, and how the ids of members are hashed."""
+    draft.notes[ID_SEEDS] = seeds
     if free_fact_ids:
         draft.notes[_FREE_FACT_IDS] = list(free_fact_ids)
 
 
 def start_empty(draft: Draft) -> None:
     """Leave the stored warehouse and its history out of a draft, so that a load replaces it."""
-    for name in (*TABLES, LOOKUP, LOAD_LOG):
+    for name in (*TABLES, LOOKUP, LOAD_LOG, LOADED_FILES):
         draft.tables.pop(name, None)
-    for note in (_ROW_COUNTS, _FREE_FACT_IDS):
+    for note in (_ROW_COUNTS, _FREE_FACT_IDS, ID_SEEDS):
         draft.notes.pop(note, None)
 
 

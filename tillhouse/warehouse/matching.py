@@ -19,27 +19,23 @@ from tillhouse.warehouse.stored import Warehouse, named_columns
 
 _GROWING = (STORE.name, SUPPLIER.name)
 
-# Two keys hold a city, whose state or country may be lost. Such a city is not the city of that
-# name without one. Its store is matched as stateless, but only where no intact store matches.
-STORE_PLACE = {
-    "state_id": "city.state_id",
-    "state": "city.state.name",
-    "country": "city.country.name",
-}
-INTACT_STATE = "(state_id IS NULL OR state IS NOT NULL)"
-
 
 class _Matching(NamedTuple):
-    """Further paths that a key needs, and the stored rows that it may and would rather match."""
+    """Further paths that a key needs, and the stored rows that it may match."""
 
     paths: Mapping[str, str] = {}
     possible: str = "true"
-    preferred: str = "true"
 
 
+# Two keys hold a city, whose state or country may be lost. Such a city is not the city of that
+# name without one, and neither it nor its stores match any record.
+_INTACT_STATE = "(state_id IS NULL OR state IS NOT NULL)"
 _MATCHING = {
-    CITY.name: _Matching({"state_id": "state_id"}, possible=INTACT_STATE),
-    STORE.name: _Matching(STORE_PLACE, "city IS NULL OR country IS NOT NULL", INTACT_STATE),
+    CITY.name: _Matching({"state_id": "state_id"}, _INTACT_STATE),
+    STORE.name: _Matching(
+        {"state_id": "city.state_id", "state": "city.state.name", "country": "city.country.name"},
+        f"{_INTACT_STATE} AND (city IS NULL OR country IS NOT NULL)",
+    ),
 }
 
 
@@ -70,8 +66,8 @@ def stored_ids(stored: Warehouse, *tables: str) -> DataFrame:
         return (
             stored.view(table, {**paths, **matching.paths})
             .where(key.complete & F.expr(matching.possible))
-            .select(key.text.alias("key"), "id", F.expr(f"{matching.preferred} AS preferred"))
+            .select(key.text.alias("key"), "id")
         )
 
-    lowest = F.expr("coalesce(min(id) FILTER (WHERE preferred), min(id)) AS id")
+    lowest = F.min("id").alias("id")
     return union_all([keyed_rows(table) for table in tables]).groupBy("key").agg(lowest)

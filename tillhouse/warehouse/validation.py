@@ -29,7 +29,7 @@ class Findings:
 
     delivered_rows: Mapping[tuple[str, int | None], int]
     violations: Counter[str]
-    ids_clash: bool
+    clashing_tables: frozenset[str]
     last_fact_id: int | None
 
     @property
@@ -96,7 +96,7 @@ def inspect(
     return Findings(
         delivered_rows={(row.table_name, row.batch_no): row.row_count for row in totals},
         violations=violations,
-        ids_clash=bool(clashes),
+        clashing_tables=frozenset(row.table_name for row in clashes),
         last_fact_id=None if violations else max(fact_ids, default=None),
     )
 
