@@ -16,12 +16,16 @@ from tillhouse.drilldowns import (
     sales_sql,
 )
 from tillhouse.plans import (
+    database_load,
+    database_load_sql,
     dimensions,
     dimensions_sql,
     full_load,
     full_load_sql,
     incremental_load,
     incremental_load_sql,
+    key_repair,
+    key_repair_sql,
     merges,
     merges_sql,
     publishing,
@@ -112,6 +116,7 @@ LOADS = {
     full_load.warehouse_load_from_staging: full_load_sql.SALES_WITH_NAMES,
     incremental_load.warehouse_incremental_load: incremental_load_sql.LOAD_LOG,
     incremental_load.incremental_load_resume: incremental_load_sql.RECONCILIATION,
+    key_repair.warehouse_key_repair: key_repair_sql.REMOVED_ROWS,
     relational.database_fact_transfer: relational_sql.FACTS_WITH_PRODUCT_NAMES,
     relational.customers_from_database: relational_sql.CUSTOMERS,
     relational.deliveries_to_database: intake_sql.LOADABLE_SALES,
@@ -182,6 +187,7 @@ WITH_ASSIGNED_IDS = {
     merges.merge_supplier: merges_sql.MERGED_SUPPLIERS,
     merges.merge_store: merges_sql.MERGED_STORES,
     merges.append_facts: merges_sql.APPENDED_FACTS,
+    database_load.database_incremental_load: database_load_sql.FACTS_WITH_MEMBERS,
 }
 
 

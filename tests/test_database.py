@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import bag
-from tests.made_up import record
+from tests.made_up import delivered, record, write_table
 from tillhouse.functions.parsing import with_values
 from tillhouse.model.records import NUMBER_TYPES, RAW_SCHEMA
 from tillhouse.model.tables import TABLES
+from tillhouse.plans.database_load import fill_database, load_into_database
 from tillhouse.plans.full_load import rebuild
 from tillhouse.plans.publishing import publish_reports
 from tillhouse.plans.relational import (
@@ -82,7 +83,54 @@ def test_staged_records_come_back_unchanged(spark, database, awkward_dir, tmp_pa
     store, records = TableStore(spark, str(tmp_path / "sent")), read_flat_sales(spark, awkward_dir)
     store.replace(STAGING, records)
     send_staging(store.current(), database, "records")
-    assert bag(fetch_staging(database, "records", str(tmp_path / "fetched"))) == bag(records)
+    fetched = fetch_staging(database, "records", str(tmp_path / "fetched"))
+    assert bag(fetched) == bag(records)
+    assert len(fetched.inputFiles()) > 1
+
+
+def test_rows_are_added_to_a_filled_table_together_or_not_at_all(spark, database):
+    database.replace("numbers", spark.range(3), "id bigint NOT NULL")
+    with pytest.raises(Exception, match="cannot accept a NULL"):
+        database.append_whole("numbers", spark.range(3, 50).selectExpr("nullif(id, 49) AS id"))
+    database.append_whole("numbers", spark.range(3, 5))
+    assert bag(database.read("numbers")) == Counter(zip(range(5)))
+
+
+def test_a_delivery_changes_the_database_whole_and_once(spark, database, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    rebuild(store, spark.createDataFrame([record()] * 3, RAW_SCHEMA)).require_sound()
+    fill_database(Warehouse(store.current()), database)
+    declare_keys(database, natural_keys=False)
+    rows = [
+        delivered(1, customer_email="first"),
+        delivered(2, product_name=None),
+        delivered(3, customer_email="last", store_name="New", sale_quantity=99),
+    ]
+    source = write_table(tmp_path / "deliveries.parquet", "staged_batches", rows)
+
+    def state():
+        email = database.read("customer").first().email
+        return email, *map(database.count, ("store", "fact_sales", "load_log"))
+
+    database.execute(['ALTER TABLE fact_sales ADD CONSTRAINT few CHECK ("quantity" < 99)'])
+    with pytest.raises(Exception, match="check constraint"):
+        load_into_database(database, source)
+    assert state() == ("first", 1, 4, 2)
+
+    database.execute(["ALTER TABLE fact_sales DROP CONSTRAINT few"])
+    sent, append = Counter(), Database.append
+
+    def counted_append(self, table, rows):
+        sent[table] += rows.count()
+        append(self, table, rows)
+
+    monkeypatch.setattr(Database, "append", counted_append)
+    for _ in range(2):
+        log = load_into_database(database, source)
+        assert state() == ("last", 2, 5, 3)
+    assert bag(log) == Counter([(1, 1, 0), (2, 1, 1), (3, 1, 0)])
+    changed = ("product", "customer", "seller", "store", "fact_sales")
+    assert sent == {f"incoming_{name}": 1 for name in changed}
 
 
 def test_typed_records_are_staged_with_those_that_lack_an_id(

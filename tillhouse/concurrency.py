@@ -15,14 +15,17 @@ JOBS_AT_ONCE = 12
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = JOBS_AT_ONCE,
 ) -> dict[Item, Result]:
     """Run ``action`` on every item, several at a time, and return each item's result.
 
     A load writes a few large tables and many tiny ones. Submitted together, the tiny ones fill
     cores that would otherwise idle. A failure cancels the actions that have not started.
     """
-    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    pool = ThreadPoolExecutor(at_once)
     try:
         # Wrapped once per item, so that each thread gets its own copy of the job properties.
         jobs = {

@@ -22,6 +22,11 @@ class Report:
     sort_key: tuple[str, ...]
     ranked: bool = False
 
+    @property
+    def sort_expression(self) -> str:
+        """The sort key as a column store's ORDER BY takes it, even if it is empty."""
+        return ", ".join(self.sort_key) or "tuple()"
+
 
 def _by_name(*reports: Report) -> dict[str, Report]:
     return {report.name: report for report in reports}
@@ -52,11 +57,7 @@ REPORTS = _by_name(
     Report("supplier_avg_product_price", supplier.average_prices, _SUPPLIER),
     Report("supplier_distribution_by_country", supplier.revenue_by_country, ("supplier_country",)),
     Report("quality_products_high_low_rating", quality.rating_extremes, _PRODUCT),
-    Report(
-        "quality_rating_sales_correlation",
-        quality.rating_sales_correlation,
-        ("rating_sales_correlation",),
-    ),
+    Report("quality_rating_sales_correlation", quality.rating_sales_correlation, ()),
     Report("quality_most_reviewed_products", quality.most_reviewed, _PRODUCT),
 )
 

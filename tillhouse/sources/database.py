@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 from math import ceil
@@ -29,6 +29,16 @@ class RowCountMismatch(RuntimeError):
     """A table does not hold the number of rows that were written to it."""
 
 
+def incoming(table: str) -> str:
+    """The name of the table in which rows wait until the database moves them to this one."""
+    return f"incoming_{table}"
+
+
+def quoted(columns: Iterable[str]) -> str:
+    """A list of column names in the exact case in which Spark creates them."""
+    return ", ".join(f'"{name}"' for name in columns)
+
+
 class _IdRange(NamedTuple):
     low: int
     high: int
@@ -56,15 +66,32 @@ class Database:
         """Add rows to an existing table, in one transaction per connection."""
         self._writer(rows, table).mode("append").save()
 
-    def replace(self, table: str, rows: DataFrame, schema: str = "", options: str = "") -> None:
-        """Make ``rows`` the whole content of a table, created anew with the given schema.
+    def append_whole(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a filled table exactly once and all together, by way of an incoming table."""
+        self.replace(incoming(table), rows)
+        columns = quoted(rows.columns)
+        move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {incoming(table)}"
+        self.execute([move, f"DROP TABLE {incoming(table)}"])
+
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        schema: str = "",
+        options: str = "",
+        created_by: Sequence[str] = (),
+    ) -> None:
+        """Make ``rows`` the whole content of a table, created anew from a schema or by statements.
 
         A task that is lost just after its commit is run again and writes its rows twice. So the
         rows are counted afterwards, and the table is written again if there are too many.
         """
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
-            self.create(table, schema or rows.schema.toDDL(), options)
+            if created_by:
+                self.execute(created_by, together=False)
+            else:
+                self.create(table, schema or rows.schema.toDDL(), options)
             self.append(table, rows)
             found = self.count(table)
             if found == expected:
@@ -72,25 +99,34 @@ class Database:
             _log.warning("%s holds %d rows instead of %d", table, found, expected)
         raise RowCountMismatch(f"{table} holds {found} rows instead of {expected}")
 
-    def execute(self, statements: Iterable[str]) -> None:
-        """Run statements that move no rows, such as key declarations, in one transaction."""
+    def execute(self, statements: Iterable[str], together: bool = True) -> None:
+        """Run statements whose rows stay in the database; ``together``, in one transaction."""
         jvm = self.spark._jvm
         properties = getattr(jvm, "java.util.Properties")()
         properties.putAll(dict(self.properties))
         connection = getattr(jvm, "java.sql.DriverManager").getConnection(self.url, properties)
         try:
-            connection.setAutoCommit(False)
+            connection.setAutoCommit(not together)
             for statement in statements:
                 connection.createStatement().execute(statement)
-            connection.commit()
+            if together:
+                connection.commit()
         finally:
-            connection.rollback()
+            if together:
+                connection.rollback()
             connection.close()
 
     def count(self, table: str) -> int:
         """A table's rows, counted by the database."""
         return int(self._ask(f"SELECT COUNT(*) AS n FROM {table}")[0][0])
 
+    def outer_ids(self, table: str, block: int) -> DataFrame:
+        """The lowest and highest positive ``id`` in each block of so many. No other row moves."""
+        ids = f'SELECT "id" AS k, "id" - MOD("id", {block}) AS bucket FROM {table} WHERE "id" > 0'
+        extent = "MIN(k) AS low_id, MAX(k) AS high_id"
+        ends = self._ask(f"SELECT {extent} FROM ({ids}) ids GROUP BY bucket")
+        return small_frame(self.spark, ((end,) for pair in ends for end in pair), "id bigint")
+
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         """A whole table; given an integer column, in ranges of it with about equal rows."""
         return self.spark.read.jdbc(
