@@ -12,9 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.made_up import awkward_tables, write_folder
-from tillhouse.plans.nosql import ENTITIES, export_themes
+from tillhouse.plans.nosql import ENTITIES, current_export, export_themes, marts_export_nosql
 from tillhouse.plans.publishing import publish_reports
 from tillhouse.reports.catalog import REPORTS, THEMES
+from tillhouse.sources.store import TableStore
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -26,20 +27,27 @@ def test_reports_are_stored_in_the_order_of_their_sort_key(spark, sample_dir, tm
         rows = [row for file in files for row in pq.read_table(file).to_pylist()]
         keys = [[(row[key] is not None, row[key]) for key in report.sort_key] for row in rows]
         assert keys and keys == sorted(keys)
-        assert report.sort_key[0] == next(iter(rows[0]))
+        unsorted = name == "quality_rating_sales_correlation"
+        assert report.sort_key[:1] == (() if unsorted else tuple(rows[0])[:1])
 
 
 @pytest.fixture(scope="module")
 def export(spark, tmp_path_factory):
-    """The theme tables, the folder of their export, and its record counts."""
+    """The theme tables, the folder of their second export, and its record counts."""
     folder, tables = tmp_path_factory.mktemp("nosql"), awkward_tables(seed=2)
     for product in tables["wh_product"][::2]:
         product["name"] = 'a "quoted",\r\nname \\ 🐾'
     data_dir = write_folder(folder / "data", **tables)
     published = publish_reports(spark, data_dir, str(folder / "themes"), THEMES.values())
-    counts = export_themes(published, str(folder / "out")).collect()
+    target = str(folder / "out")
+    export_themes(published, target)
+    first = current_export(spark, target)
+    counts = export_themes(published, target).collect()
+    (replaced,) = TableStore(spark, target).unused_folders()
+    assert first.startswith(replaced)
     themes = {name: [row.asDict() for row in published.read(name).collect()] for name in THEMES}
-    return themes, folder / "out", {(store, dataset): rows for store, dataset, rows in counts}
+    newest = Path(urlparse(current_export(spark, target)).path)
+    return themes, newest, {(row.store, row.dataset): row.records for row in counts}
 
 
 def content(folder, store, dataset):
@@ -83,8 +91,9 @@ def test_documents_and_wide_rows(export, name):
 
 @pytest.mark.parametrize("name", THEMES)
 def test_hashes(export, name):
-    themes, folder, _ = export
+    themes, folder, counts = export
     expected, hashes = keyed(name, themes[name]), {}
+    assert counts["key_value", name] == len(expected)
     stream = io.BytesIO(content(folder, "key_value", name))
 
     def word():
@@ -122,3 +131,7 @@ def test_graph(export, name):
     ends = {key: row.get(entity.end_column) for key, row in expected.items()}
     assert links == {key: str(end) for key, end in ends.items() if end is not None}
     assert set(links.values()) <= {node[0] for node in read(entity.end_label)[1:]}
+
+
+def test_an_empty_warehouse_exports_no_records(spark, empty_dir):
+    assert {row[2:] for row in marts_export_nosql(spark, empty_dir).collect()} == {(0, 0)}

@@ -1,17 +1,19 @@
 """Exporting the six theme tables for wide-column, graph, document and key-value stores.
 
-The target gets a folder of text files per store and dataset, and the table definitions and
-headers that the loaders need::
+Each export is a new folder under the target, with text files per store and dataset, and the table
+definitions and headers that the loaders need::
 
-    target/store=document/dataset=product_sales_mart/part-....txt
-    target/_definitions/wide_column/product_sales_mart.cql
-    target/_definitions/graph/Product.csv
+    store=document/dataset=product_sales_mart/part-....txt
+    _definitions/wide_column/product_sales_mart.cql
+    _definitions/graph/Product.csv
+
+It takes the place of the last export only once it is complete and its files have been measured.
 """
 
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import MONTH
@@ -21,8 +23,11 @@ from tillhouse.reports.catalog import THEMES
 from tillhouse.settings import require
 from tillhouse.sources import bulk_files
 from tillhouse.sources.filesystem import Folder
+from tillhouse.sources.frames import small_frame
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.store import Snapshot
+from tillhouse.sources.store import MissingTable, Snapshot, TableFiles, TableStore
+
+_EXPORT = "export"
 
 
 class Entity(NamedTuple):
@@ -63,26 +68,58 @@ _DEFINITION_SUFFIXES = {"wide_column": "cql", "graph": "csv"}
 
 
 def export_themes(published: Snapshot, target: str) -> DataFrame:
-    """Write the published theme tables for all four stores, in one job, into a new folder.
+    """Replace the export at ``target`` with the published theme tables, for all four stores.
 
-    Returns the number of records in each dataset.
+    Returns the records that were written to each dataset, and the bytes of its files.
     """
     require(target=target)
-    themes = {name: published.read(name) for name in ENTITIES}
+    spark, themes = published.spark, {name: published.read(name) for name in ENTITIES}
     datasets = [*_table_datasets(themes), *_graph_datasets(themes)]
-    lines = union_all(
-        [
-            lines.toDF("value").selectExpr(f"'{store}' AS store", f"'{name}' AS dataset", "value")
-            for store, name, lines, _ in datasets
-        ]
-    )
-    lines.write.partitionBy("store", "dataset").text(target)
-    folder = Folder(published.spark, target)
+    draft = TableStore(spark, target).begin()
+    folder = draft.new_folder(_EXPORT)
+    written = _write(datasets, folder)
     for store, name, _, definition in datasets:
         if definition:
             file = f"_definitions/{store}/{name}.{_DEFINITION_SUFFIXES[store]}"
             folder.create_text(file, definition)
-    return lines.groupBy("store", "dataset").agg(F.count("*").alias("records"))
+    for store, name, _, n_bytes in written:
+        files = Folder(spark, f"{folder.location}/store={store}/dataset={name}")
+        if n_bytes and files.size() != n_bytes:
+            raise OSError(f"{files.location} holds {files.size()} bytes instead of {n_bytes}")
+    draft.tables[_EXPORT] = TableFiles("value string", (folder.location,))
+    draft.commit()
+    return small_frame(spark, written, "store string, dataset string, records long, bytes long")
+
+
+def current_export(spark: SparkSession, target: str) -> str:
+    """The folder of the newest complete export."""
+    published = TableStore(spark, target).current()
+    if _EXPORT not in published:
+        raise MissingTable(f"nothing has been exported to {target}")
+    return published.tables[_EXPORT].paths[0]
+
+
+def _write(datasets: list[Dataset], folder: Folder) -> list[tuple[str, str, int, int]]:
+    """Write all datasets in one job, counting the records and bytes that reach the writer."""
+    lines = union_all(
+        [
+            lines.toDF("value").selectExpr(
+                f"'{store}' AS store", f"'{name}' AS dataset", f"{number} AS number", "value"
+            )
+            for number, (store, name, lines, _) in enumerate(datasets)
+        ]
+    )
+    sizes = (
+        f"array(count_if(number = {n}), sum(if(number = {n}, octet_length(value) + 1L, 0)))"
+        for n in range(len(datasets))
+    )
+    counted = Observation()
+    observed = lines.observe(counted, F.expr(f"array({', '.join(sizes)}) AS sizes"))
+    observed.drop("number").write.partitionBy("store", "dataset").text(folder.location, "none")
+    return [
+        (dataset.store, dataset.name, records, n_bytes or 0)
+        for dataset, (records, n_bytes) in zip(datasets, counted.get["sizes"], strict=True)
+    ]
 
 
 def _joined(key: tuple[str, ...]) -> str:
