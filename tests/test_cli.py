@@ -30,6 +30,7 @@ def test_files_to_warehouse_to_deliveries_to_reports(spark, tmp_path, capsys):
     assert "broken.csv" in capsys.readouterr().out
     assert run("load-staged", target=warehouse) == 0
     assert run("load-deliveries", source=deliveries, target=warehouse) == 0
+    assert run("repair-keys", target=warehouse) == 0
     assert run("compact", target=warehouse) == 0
     assert run("publish-reports", source=warehouse, target=reports) == 0
 

@@ -15,10 +15,14 @@ from pyspark.sql import SparkSession
 
 from tillhouse import queries
 from tillhouse.plans import (
+    column_store,
     compaction,
+    database_load,
     end_to_end,
+    file_load,
     full_load,
     incremental_load,
+    key_repair,
     nosql,
     publishing,
     relational,
@@ -30,8 +34,8 @@ from tillhouse.sources.csv_export import BadExport
 from tillhouse.sources.database import configured_database
 from tillhouse.sources.store import ConcurrentChange, MissingTable, TableStore
 from tillhouse.streaming import arrivals, customers, facts, revenue
-from tillhouse.warehouse.loading import copy_warehouse
-from tillhouse.warehouse.stored import open_warehouse
+from tillhouse.warehouse.loading import ID_SEEDS, copy_warehouse
+from tillhouse.warehouse.stored import locate, open_warehouse
 from tillhouse.warehouse.validation import ConstraintViolation
 
 _SHOWN_ROWS = 100
@@ -80,6 +84,20 @@ def load_deliveries(spark: SparkSession, source: str, target: str) -> None:
     log.where("table_name = 'fact_sales'").orderBy("batch_no", ascending=False).show(_SHOWN_ROWS)
 
 
+def load_files(spark: SparkSession, source: str, target: str) -> None:
+    """Merge the CSV files of a folder that the warehouse has not seen, as one delivery."""
+    summary = file_load.load_files(spark, source, target)
+    staging.refused_files(TableStore(spark, target).current()).show(_SHOWN_ROWS, truncate=False)
+    summary.show()
+    if not summary.first().loaded:
+        raise ConstraintViolation("the files would leave a product without a name")
+
+
+def repair_keys(spark: SparkSession, target: str) -> None:
+    """Merge the cities, stores and suppliers that are stored twice, and move their references."""
+    key_repair.repair_keys(spark, target).show(_SHOWN_ROWS)
+
+
 def compact(spark: SparkSession, target: str) -> None:
     """Merge the small folders that deliveries have left in a warehouse."""
     _log.info("compacted: %s", ", ".join(compaction.compact(spark, target)) or "nothing")
@@ -111,11 +129,17 @@ def send_warehouse(
 ) -> None:
     """Replace the 17 warehouse tables in the configured database, and declare their keys."""
     database = configured_database(spark)
-    relational.send_warehouse(open_warehouse(spark, source), database)
+    database_load.fill_database(open_warehouse(spark, source), database)
     if keys != "none":
         relational.declare_keys(database, natural_keys=keys == "all")
 
 
+def send_deliveries(spark: SparkSession, source: str) -> None:
+    """Merge the typed deliveries that the configured database has not seen into its tables."""
+    log = database_load.load_into_database(configured_database(spark), source)
+    log.orderBy("batch_no", ascending=False).show(_SHOWN_ROWS)
+
+
 def fetch_warehouse(spark: SparkSession, target: str) -> None:
     """Replace a warehouse with the 17 tables of the configured database."""
     relational.fetch_warehouse(configured_database(spark), target)
@@ -127,16 +151,29 @@ def send_reports(spark: SparkSession, source: str, table_options: str = "") -> N
     relational.send_reports(published, configured_database(spark), table_options)
 
 
+def send_column_store(spark: SparkSession, source: str) -> None:
+    """Check the 18 published reports and replace their tables in the configured column store."""
+    published = TableStore(spark, source).current()
+    column_store.send_to_column_store(published, configured_database(spark))
+
+
+def report_tables() -> None:
+    """Print the statements that create the 18 report tables in a column store."""
+    print(column_store.table_script(), end="")
+
+
 def export_nosql(spark: SparkSession, source: str, target: str) -> None:
     """Write the published theme tables as bulk-load files for four kinds of store."""
     nosql.export_themes(TableStore(spark, source).current(), target).show(_SHOWN_ROWS)
+    print(nosql.current_export(spark, target))
 
 
 def stream(spark: SparkSession, source: str, warehouse: str, target: str, every: str = "") -> None:
     """Keep facts, revenue and customers current from arriving files; once, or at an interval."""
     arriving = arrivals.read_arrivals(spark, source)
+    seeds = locate(spark, warehouse).notes.get(ID_SEEDS, {})
     queries = [
-        *facts.start_fact_load(arriving, f"{target}/facts", every),
+        *facts.start_fact_load(arriving, f"{target}/facts", every, seeds),
         revenue.start_monthly_revenue(arriving, f"{target}/monthly", every),
         revenue.start_daily_revenue(arriving, warehouse, f"{target}/daily", every),
         customers.start_customer_upsert(arriving, f"{target}/customers", every),
@@ -170,7 +207,7 @@ def tables(spark: SparkSession, target: str) -> None:
 
 
 def unused_folders(spark: SparkSession, target: str, keep_versions: int = 1) -> None:
-    """List the data folders that the newest versions no longer need."""
+    """List the folders and files that the newest versions no longer need."""
     print(*TableStore(spark, target).unused_folders(keep_versions), sep="\n")
 
 
@@ -181,14 +218,19 @@ _JOBS: Sequence[Callable[..., None]] = (
     load_staged,
     adopt,
     load_deliveries,
+    load_files,
+    repair_keys,
     compact,
     publish_reports,
     publish_themes,
     send_staging,
     fetch_staging,
     send_warehouse,
+    send_deliveries,
     fetch_warehouse,
     send_reports,
+    send_column_store,
+    report_tables,
     export_nosql,
     stream,
     query,
