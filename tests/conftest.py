@@ -67,7 +67,10 @@ def as_if_large(configure):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return str(Path(folder, "sf0.01"))
 
 
 @pytest.fixture(scope="session")
