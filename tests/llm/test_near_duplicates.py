@@ -37,7 +37,8 @@ def test_hashed_shingles_overlap_like_the_real_ones(texts, width):
 
 def pairs_of(sets, threshold, on_left=None):
     tokens = np.array([token for own in sets for token in sorted(own)], np.uint64)
-    found = similar_pairs(tokens, bounds_of(list(map(len, sets))), threshold, on_left)
+    sizes = np.array(list(map(len, sets)))
+    found = similar_pairs(tokens, bounds_of(sizes), sizes, threshold, on_left)
     return sorted(tuple(sorted(pair)) for pair in zip(*found))
 
 
@@ -90,6 +91,10 @@ def test_odd_rows_chains_and_groups_that_span_many_blocks(spark, monkeypatch):
         *(edited() for _ in range(60)),
         *(" ".join(line[start : start + 50]) for start in range(0, 150, 3)),
         *(f"{prose(2, 40)} {prose(n, n)}" for n in range(3, 20)),
+        # Filled-in templates that are linked directly, only through the blank one, and not at all.
+        *(f"{prose(5, 43)} a{n}" for n in range(9)),
+        *(prose(6, 43), *(f"{prose(6, 43)} a{n} b{n} c{n} d{n} e{n}" for n in range(9))),
+        *(f"{prose(7, 43)} e{n} d{n} c{n} b{n} a{n}" for n in range(9)),
         # 17 shingles of 20 are exactly the threshold, and 16 of 19 are just below it.
         *(" ".join(f"t{n}" for n in range(size)) for size in (23, 20)),
         *(" ".join(f"u{n}" for n in range(size)) for size in (22, 19)),

@@ -2,13 +2,17 @@
 
 1. Shingles are counted over the whole corpus. Two similar sets must share one of their rarest few,
    their prefix, so a document whose prefix occurs nowhere else is finished at once.
-2. Equal sets become one, however many copies there are.
+2. Shingles that occur only once matter only by their number. Sets that are equal apart from those
+   become one, whether they are exact copies or one template filled in a billion times.
 3. Each set joins the block of its most widely held prefix shingle. A shingle with too many holders
    for one task has several blocks. Two blocks meet only if they share a prefix shingle, and only
    with the sets that hold one.
 4. Signature trees join the blocks that meet. Pairs never leave their task: it reports each set's
    number of links and one set that stands for its local group.
 5. Local groups that share a set are united.
+
+Counting links takes every pair of blocks of a family of near copies that differ in what they share.
+That work is spread over tasks, but grows with the square of the family's size.
 """
 
 from fractions import Fraction
@@ -56,7 +60,7 @@ def jaccard_groups(
 
     def compute() -> DataFrame:
         profiles = materialize(_profiles(docs, shingle_words, ratio))
-        sets = materialize(_distinct_sets(profiles))
+        sets = materialize(_distinct_sets(profiles, ratio))
         meetings = _meetings(sets, block_shingles)
         groups = _groups(sets, materialize(_join_blocks(sets, meetings, ratio)))
         rows = profiles.select("doc_id", "n_shingles", "digest")
@@ -85,7 +89,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each document's set size and, if it may have a link, its set, digest and shared prefix."""
+    """Each document's set size and, if it may have a link, its shared shingles and prefix."""
 
     def keys_of(shard: Shard) -> np.ndarray:
         return shingle_sets(shard.data, shard.bounds, width)[0]
@@ -93,15 +97,17 @@ def _profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     def profile(shard: Shard, commonness: Commonness) -> pa.Table:
         hashes, bounds = shingle_sets(shard.data, shard.bounds, width)
         levels = commonness(hashes)
-        prefixes, sets = [], []
+        digests, prefixes, sets = [], [], []
         for start, end in pairwise(bounds.tolist()):
-            prefixes.append(_shared_prefix(hashes[start:end], levels[start:end], threshold))
-            sets.append(None if prefixes[-1] is None else hashes[start:end].tobytes())
+            own, own_levels = hashes[start:end], levels[start:end]
+            prefixes.append(_shared_prefix(own, own_levels, threshold))
+            sets.append(None if prefixes[-1] is None else own[own_levels > 0].tobytes())
+            digests.append(sets[-1] and xxhash.xxh3_128_digest(sets[-1], seed=len(own)))
         return pa.table(
             {
                 "doc_id": shard.doc_ids,
                 "n_shingles": np.diff(bounds),
-                "digest": pa.array([s and xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
+                "digest": pa.array(digests, pa.binary()),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
                 "shingles": pa.array(sets, pa.binary()),
             }
@@ -129,12 +135,17 @@ def _shared_prefix(
     return hashes[np.argsort(levels, kind="stable")[only_here : may_lack + 1]].view(np.int64)
 
 
-def _distinct_sets(profiles: DataFrame) -> DataFrame:
+def _distinct_sets(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row for all ``copies`` of a set, with the ``inner_links`` of each to the others."""
     alike = [F.first(name).alias(name) for name in ("n_shingles", "prefix", "shingles")]
+    overlap = F.expr("length(shingles) DIV 8")
+    union = 2 * F.col("n_shingles") - overlap
+    similar = overlap * threshold.denominator >= union * threshold.numerator
     return (
         profiles.where("digest IS NOT NULL")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *alike)
+        .withColumn("inner_links", F.when(similar, F.col("copies") - 1).otherwise(0))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
 
@@ -174,10 +185,11 @@ def _join_blocks(sets: DataFrame, meetings: DataFrame, threshold: Fraction) -> D
 
     def join(meeting: pa.Table) -> pa.Table:
         data, bounds = flat_bytes(meeting["shingles"])
-        set_ids, copies = meeting["set_id"].to_numpy(), meeting["copies"].to_numpy()
-        on_left = meeting["on_left"].to_numpy()
+        set_ids, copies, sizes, on_left = (
+            meeting[name].to_numpy() for name in ("set_id", "copies", "n_shingles", "on_left")
+        )
         sides = None if on_left.all() else on_left
-        a, b = similar_pairs(data.view(np.uint64), bounds // 8, threshold, sides)
+        a, b = similar_pairs(data.view(np.uint64), bounds // 8, sizes, threshold, sides)
         links = np.bincount(a, copies[b], len(copies)) + np.bincount(b, copies[a], len(copies))
         linked = np.flatnonzero(links)
         leaders = _lowest_connected(set_ids, a, b)[linked]
@@ -185,12 +197,13 @@ def _join_blocks(sets: DataFrame, meetings: DataFrame, threshold: Fraction) -> D
             {"set_id": set_ids[linked], "leader": leaders, "links": links[linked].astype(np.int64)}
         )
 
-    members = meetings.join(sets.select("set_id", "copies", "shingles"), "set_id").selectExpr(
+    members = meetings.join(sets, "set_id").selectExpr(
         "least(block, other) AS low",
         "greatest(block, other) AS high",
         "block <= other AS on_left",
         "set_id",
         "copies",
+        "n_shingles",
         "shingles",
     )
     return members.groupBy("low", "high").applyInArrow(join, "set_id long, leader long, links long")
@@ -211,7 +224,7 @@ def _lowest_connected(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarr
 
 
 def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``component_id`` and ``n_links`` of the documents with each ``digest``."""
+    """The ``component_id`` and ``n_links`` of the linked documents with each ``digest``."""
     linked = materialize(
         links.groupBy("set_id").agg(
             F.min("leader").alias("node"),
@@ -224,9 +237,9 @@ def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
         "digest",
         "first_id",
         "coalesce(node, set_id) AS node",
-        "coalesce(links, 0) + copies - 1 AS n_links",
+        "coalesce(links, 0) + inner_links AS n_links",
     )
-    labelled = look_up(nodes, {"node": united}, spread_by=["digest"])
+    labelled = look_up(nodes.where("n_links > 0"), {"node": united}, spread_by=["digest"])
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     firsts = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = look_up(labelled, {"component": firsts}, spread_by=["digest"])

@@ -26,14 +26,18 @@ class _Level(NamedTuple):
 
 
 def similar_pairs(
-    tokens: np.ndarray, bounds: np.ndarray, threshold: Fraction, on_left: np.ndarray | None = None
+    tokens: np.ndarray,
+    bounds: np.ndarray,
+    sizes: np.ndarray,
+    threshold: Fraction,
+    on_left: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of non-empty sets whose Jaccard similarity reaches ``threshold``, each pair once.
+    """The pairs of sets whose Jaccard similarity reaches ``threshold``, each pair once.
 
-    With ``on_left``, only pairs of a set that it marks and a set that it does not are sought.
+    Every set lists a token. Those that no other set holds need only be counted in its size. With
+    ``on_left``, only pairs of a set that it marks and a set that it does not are sought.
     """
-    sizes = np.diff(bounds)
-    bitmaps = _bitmaps(tokens, sizes)
+    bitmaps = _bitmaps(tokens, np.diff(bounds))
     # Sets of like size and content become siblings, which keeps the nodes' bounds tight.
     left = right = np.lexsort((tokens[bounds[:-1]], sizes))
     if on_left is not None:
