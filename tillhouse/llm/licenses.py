@@ -17,7 +17,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import read_documents
@@ -66,6 +66,9 @@ _NOT_WORDING = re.compile(
 # A known text with fewer letters and digits than this matches only a whole document.
 _OPENING_CHARACTERS = 4
 
+# What tells the passages of one row from those of another.
+_ROW = ("doc_id", "hash", "whole_digest")
+
 _PASSAGES = "array<struct<first_line: int, last_line: int, is_whole: boolean, digest: string>>"
 
 
@@ -109,28 +112,30 @@ def scan_licenses(docs: DataFrame, known: Sequence[KnownText] | None = None) ->
 
     digested = text_function(lambda: partial(_digest_texts, Canonicalizer(), lengths), _PASSAGES)
     passages = (
-        docs.select("doc_id", F.xxhash64("text").alias("text"), digested("text").alias("passages"))
-        .selectExpr("doc_id", "text", "passages[0].digest AS whole_digest", "inline(passages)")
+        docs.select("doc_id", F.xxhash64("text").alias("hash"), digested("text").alias("passages"))
+        .selectExpr("doc_id", "hash", "passages[0].digest AS whole_digest", "inline(passages)")
         .join(F.broadcast(digests), "digest", "left")
     )
-    match = "if(license IS NULL, NULL, struct(first_line, last_line, license, terms))"
-    found = passages.groupBy("doc_id", "text", "whole_digest").agg(
-        F.expr("bool_or(is_whole AND license IS NOT NULL) AS is_license_text"),
-        F.expr(f"sort_array(collect_set({match})) AS matches"),
-        # A row's whole text meets one row of the catalog for each of its licences.
-        F.expr(
-            "count_if(is_whole) DIV size(collect_set(if(is_whole, struct(license, terms), NULL)))"
-        ).alias("copies"),
-    )
-    covers = (
-        "other.first_line <= own.first_line AND own.last_line <= other.last_line"
-        " AND own.last_line - own.first_line < other.last_line - other.first_line"
+    # Passages in order of their first line, and the longer of two that share it first.
+    by_start = Window.partitionBy(*_ROW).orderBy(F.expr("first_line * 4294967296 - last_line"))
+    reached = F.max(F.when(F.isnotnull("license"), F.col("last_line")))
+    covered = F.zeroifnull(reached.over(by_start.rangeBetween(Window.unboundedPreceding, -1)))
+    match = F.when(
+        F.isnotnull("license") & (F.col("last_line") > covered),
+        F.struct("first_line", "last_line", "license", "terms"),
     )
-    return found.withColumn("copy", F.expr("explode(sequence(1, copies))")).selectExpr(
-        "doc_id",
-        "whole_digest AS digest",
-        "is_license_text",
-        f"filter(matches, own -> NOT exists(matches, other -> {covers})) AS matches",
+    # A row's whole text has met one row of the catalog for each of its licences.
+    copies = "count_if(is_whole) DIV size(collect_set(if(is_whole, struct(license, terms), NULL)))"
+    return (
+        passages.withColumn("match", match)
+        .groupBy(*_ROW)
+        .agg(
+            F.expr("bool_or(is_whole AND license IS NOT NULL) AS is_license_text"),
+            F.sort_array(F.collect_set("match")).alias("matches"),
+            F.expr(copies).alias("copies"),
+        )
+        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
+        .selectExpr("doc_id", "whole_digest AS digest", "is_license_text", "matches")
     )
 
 
