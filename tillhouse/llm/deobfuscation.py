@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from tillhouse.llm.arrays import bounds_of, factorize, ranges, run_bounds
 from tillhouse.llm.kneser_ney import ORDER, SYMBOL_BITS, CharacterModel, letter_table, symbols_of
-from tillhouse.llm.texts import as_strings, code_points, from_code_points
+from tillhouse.llm.texts import as_strings, code_points, from_code_points, stretches
 
 # The letters that digits and signs stand in for. A star hides a vowel.
 LOOKALIKES = {
@@ -86,7 +86,11 @@ class Deobfuscator:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """Each text's words, every one followed by a space. Null is empty."""
-        joined = [_SPACED_OUT.sub(_join_run, f" {text} ") for text in as_strings(texts)]
+        parts = map(self._restore_texts, stretches(as_strings(texts)))
+        return pc.binary_join_element_wise(*parts, "")
+
+    def _restore_texts(self, texts: list[str]) -> pa.Array:
+        joined = [_SPACED_OUT.sub(_join_run, f" {text} ") for text in texts]
         tokens = pc.utf8_split_whitespace(pa.array(joined, pa.string()))
         encoded = tokens.values.dictionary_encode()
         restored = self._restore_tokens(encoded.dictionary.to_numpy(zero_copy_only=False))

@@ -6,7 +6,7 @@ each scored by a model of the half that it is not in, so that no text is judged
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,7 +26,7 @@ from tillhouse.llm.kneser_ney import (
     texts_by_half,
     with_halves,
 )
-from tillhouse.llm.texts import as_strings, text_function
+from tillhouse.llm.texts import as_strings, stretches, text_function
 
 UNDETERMINED = "und"
 
@@ -115,14 +115,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cross_entropies(
-    models: Iterable[CharacterModel], texts: list[str], table: np.ndarray
+    models: Collection[CharacterModel], texts: list[str], table: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The bits per symbol of each text, a row for each model, and the texts' numbers of symbols."""
-    grams, bounds = grams_of(texts, table)
-    lengths = np.add.reduceat(grams != 0, bounds[:-1], dtype=np.int32)
-    distinct, places = factorize(grams)
-    totals = [np.add.reduceat(model.bits(distinct)[places], bounds[:-1]) for model in models]
-    return np.reshape(totals, (-1, len(texts))) / np.maximum(lengths, 1), lengths
+    totals, lengths = np.zeros((len(models), len(texts))), np.zeros(len(texts), np.int32)
+    for parts in stretches(texts):
+        grams, bounds = grams_of(parts, table)
+        lengths += np.add.reduceat(grams != 0, bounds[:-1], dtype=np.int32)
+        distinct, places = factorize(grams)
+        for bits, model in zip(totals, models, strict=True):
+            bits += np.add.reduceat(model.bits(distinct)[places], bounds[:-1])
+    return totals / np.maximum(lengths, 1), lengths
 
 
 def _excess(bits: np.ndarray, usual: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Handing texts from Spark to NumPy and back, a bounded number of bytes at a time."""
 
+import re
 import string
 from collections.abc import Callable, Iterator
 
@@ -14,6 +15,8 @@ from tillhouse.llm.arrays import bounds_of
 # The working arrays of an operator are a few dozen times as large as the text they describe.
 SLICE_BYTES = 2 << 20
 
+_WORD_END = re.compile(r"\S\S(?=[ \n])")
+
 
 def lower_ascii(text: Column | str) -> Column:
     """The text with A to Z in lower case, and all other characters as they are."""
@@ -53,6 +56,15 @@ def as_strings(texts: pa.Array) -> list[str]:
     return [value.decode(errors="replace") for value in values]
 
 
+def stretches(texts: list[str]) -> Iterator[list[str]]:
+    """A slice of texts as it is, or its one long text in consecutive parts that end with a word."""
+    start = 0
+    while len(texts) == 1 and (word := _WORD_END.search(texts[0], start + SLICE_BYTES)):
+        yield [texts[0][start : word.end()]]
+        start = word.end()
+    yield [texts[0][start:], *texts[1:]]
+
+
 def code_points(text: str) -> np.ndarray:
     """The characters of a text as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
