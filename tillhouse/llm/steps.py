@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.settings import overriding
-from tillhouse.sources.scratch import scratch_path, temporary_steps
+from tillhouse.sources.scratch import step_path, temporary_steps
 
 # Every step ends in a written table, so its shuffle files are of no use once it has finished.
 _STEP_SETTINGS = {
@@ -16,7 +16,7 @@ _STEP_SETTINGS = {
 
 def run_steps(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Write the result of ``compute`` to the shared folder, and drop the tables made on the way."""
-    path = scratch_path(spark, "result")
+    path = step_path(spark)
     with overriding(spark, _STEP_SETTINGS), temporary_steps(spark):
         result = compute()
         result.write.parquet(path)
