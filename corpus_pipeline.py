@@ -1,9 +1,14 @@
 """From raw documents to token files: identify, deduplicate, decontaminate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
-but the last return documents with their columns unchanged.
+but the last return documents with their columns unchanged. To keep the token files, run::
+
+    spark-submit corpus_pipeline.py --source corpus/ --target tokens/
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.corpus import read_benchmark, read_documents
@@ -11,8 +16,9 @@ from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.language import drop_unknown_languages, fit_languages
 from tillhouse.llm.mixing import cycling_weights, mix_sources
 from tillhouse.llm.near_duplicates import drop_near_duplicates
-from tillhouse.llm.token_output import export_and_verify
-from tillhouse.sources.scratch import materialize
+from tillhouse.llm.steps import run_steps
+from tillhouse.llm.token_output import default_tokenizer, export_and_verify, write_tokens
+from tillhouse.sources.scratch import materialize, temporary_steps
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +77,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Every stage reads long texts whole, passes extra columns by, and turns no rows into no rows.
     """
+    return run_steps(spark, lambda: _apply(spark, sf_dir, STAGES))
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a corpus folder's documents into a folder of token files."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--source", required=True, help="holds the documents and the benchmark")
+    parser.add_argument("--target", required=True, help="a new folder that all executors reach")
+    parser.add_argument("--tokenizer", help="its JSON file; else byte-level BPE in TOKENIZER_DIR")
+    options = parser.parse_args(arguments)
+    tokenizer = options.tokenizer or default_tokenizer()
+    builder = SparkSession.builder.appName("tillhouse corpus").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
+    with temporary_steps(spark):
+        write_tokens(_apply(spark, options.source, STAGES[:-1]), options.target, tokenizer)
+
+
+if __name__ == "__main__":
+    main()
