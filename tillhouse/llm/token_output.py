@@ -25,10 +25,10 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import run_bounds
 from tillhouse.llm.corpus import read_documents
-from tillhouse.llm.texts import binary_rows, slices
+from tillhouse.llm.texts import SLICE_BYTES, binary_rows, slices
 from tillhouse.llm.token_format import TokenFile, bits_for, write_token_file
 from tillhouse.llm.tokenizing import TextEncoder
-from tillhouse.settings import require
+from tillhouse.settings import overriding, require
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.scratch import materialize, scratch_path, temporary_steps
 
@@ -36,9 +36,11 @@ _FILES = (
     "part int, file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
 )
 
-_TEXT_AT_ONCE = 4 << 20
 _IDS_AT_ONCE = 1 << 19
 
+# A task's memory goes to the words that it remembers, not to text that waits in Spark's batches.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * SLICE_BYTES}
+
 
 def default_tokenizer() -> Path:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -53,7 +55,7 @@ def write_tokens(
     tokenizer_file: str | Path,
     end_id: int = 0,
     plain_specials: bool = False,
-    file_text_bytes: int = 128 << 20,
+    file_text_bytes: int = 64 << 20,
 ) -> None:
     """Encode each whole ``text``, append ``end_id``, and write the ids in order of ``doc_id``.
 
@@ -75,9 +77,11 @@ def write_tokens(
     bits = bits_for(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        # A task has one core. The library would start a thread and a cache for each of the machine.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = TextEncoder(definition, plain_specials)
         for batch in batches:
-            for rows in slices(batch["text"], _TEXT_AT_ONCE):
+            for rows in slices(batch["text"]):
                 ids, bounds = encoder.encode(batch["text"][rows])
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield batch["doc_id"][rows].to_numpy(), ended, bounds + np.arange(len(bounds))
@@ -92,7 +96,7 @@ def write_tokens(
     valid = ordered.sortWithinPartitions("doc_id", "text").withColumn(
         "text", F.make_valid_utf8("text")
     )
-    with temporary_steps(spark):
+    with overriding(spark, _SMALL_BATCHES), temporary_steps(spark):
         files = materialize(valid.mapInArrow(write, _FILES))
         # This window sees one row for each file.
         start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
@@ -142,7 +146,7 @@ def _file_count(texts: DataFrame, file_text_bytes: int) -> int:
     """Enough files to bound each, and to keep all cores busy until the last is written."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    at_once = min(cores, math.ceil(n_bytes / _TEXT_AT_ONCE))
+    at_once = min(cores, math.ceil(n_bytes / SLICE_BYTES))
     return at_once * math.ceil(n_bytes / file_text_bytes / at_once)
 
 
