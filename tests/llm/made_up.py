@@ -22,7 +22,7 @@ CLASHING = """
 
 
 def prose(seed, n_words, lang="ka"):
-    draw = random.Random(seed)
+    draw = random.Random(str(seed))
     words = ("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(n_words))
     return " ".join(words)
 

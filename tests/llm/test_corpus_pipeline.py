@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.compare import bag
 from tests.llm.made_up import frame, prose
+from tillhouse.llm.token_output import read_tokens
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.scratch import materialize
 
@@ -65,6 +66,13 @@ def test_odd_rows_in_each_stage(spark, corpus_dir, name, kept):
     assert ids_of(stage(spark, frame(spark, rows, DOCS), corpus_dir)) == Counter(kept)
 
 
+def test_the_command_keeps_its_token_files(spark, corpus_dir):
+    rows = [(doc_id, prose(doc_id % 2, 30), "ka", "only") for doc_id in (1, 2, 3)]
+    frame(spark, rows, DOCS).write.parquet(f"{corpus_dir}/documents.parquet")
+    corpus_pipeline.main(["--source", corpus_dir, "--target", f"{corpus_dir}/tokens"])
+    assert ids_of(read_tokens(spark, f"{corpus_dir}/tokens")) == Counter([1, 2])
+
+
 def test_no_rows_pass_through_all_stages(spark, corpus_dir):
     frame(spark, [], DOCS).write.parquet(f"{corpus_dir}/documents.parquet")
     result = corpus_pipeline.run(spark, corpus_dir)
