@@ -1,11 +1,10 @@
 """The automaton against looking up every window. The test items are made up."""
 
-import hashlib
 from collections import Counter
 
 import pytest
 
-from tests.compare import ask, bag
+from tests.compare import assert_matches
 from tests.llm import plain
 from tests.llm.made_up import ODD_TEXTS, frame, prose
 from tillhouse.llm.decontamination import (
@@ -14,20 +13,13 @@ from tillhouse.llm.decontamination import (
     drop_contaminated,
     find_contamination,
 )
+from tillhouse.llm.decontamination_sql import CONTAMINATION
 
 ITEMS = "item_id long, text string"
 
 
 def test_sample_documents(spark, sample_dir):
-    docs, items = (
-        ask(sample_dir, statement)[1]
-        for statement in ("SELECT doc_id, text FROM documents", "FROM benchmark")
-    )
-    expected = Counter(
-        (doc_id, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
-        for doc_id, words, hit, ids in plain.contamination(docs, items)
-    )
-    assert bag(benchmark_contamination(spark, sample_dir)) == expected
+    assert_matches(benchmark_contamination(spark, sample_dir), sample_dir, CONTAMINATION)
 
 
 @pytest.mark.parametrize("automaton_bytes", [AUTOMATON_BYTES, 600])
