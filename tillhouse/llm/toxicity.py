@@ -31,8 +31,7 @@ _STEM_LETTERS = (4, 5)
 _MAX_CUES = 4096
 _MAX_OCCURRENCES = 4_000_000
 
-# Stopping early keeps the cues that are well attested but have so far only come with others.
-_FITTING_STEPS = 6
+_FITTING_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -187,13 +186,17 @@ def _telling_cues(examples: DataFrame) -> list[str]:
 def _fit_noisy_or(
     cues: np.ndarray, holders: np.ndarray, toxic: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Expectation maximisation, which shares the blame for each toxic example among its cues."""
-    exposures = np.bincount(cues) + 1
-    chances = np.bincount(cues, toxic[holders]) / exposures
+    """Expectation maximisation, which shares the blame for each toxic example among its cues.
+
+    Each cue also gets one imagined example that is up to half toxic. A cue that has only ever come
+    with others then keeps about an even chance, unless clean examples speak against it.
+    """
+    exposures, n_toxic = np.bincount(cues) + 1, np.bincount(cues, toxic[holders])
+    chances, imagined = n_toxic / exposures, n_toxic / (n_toxic + 1) / 2
     without_cue = np.delete(toxic, holders)
     base_rate = (without_cue.sum() + toxic.mean()) / (len(without_cue) + 1)
     for _ in range(_FITTING_STEPS):
         spared = np.exp(np.bincount(holders, np.log1p(-chances[cues]), len(toxic)))
         surprise = toxic / (1 - (1 - base_rate) * spared)
-        chances *= np.bincount(cues, surprise[holders]) / exposures
+        chances = (chances * np.bincount(cues, surprise[holders]) + imagined) / exposures
     return chances, float(base_rate)
