@@ -20,6 +20,7 @@ from tillhouse.warehouse.stored import open_warehouse
 ENDING_IN_ONE_TASK = {
     period.time_revenue_period_comparison.__name__,
     earnings.yearly_growth.__name__,
+    quality.quality_products_high_low_rating.__name__,
     quality.quality_rating_sales_correlation.__name__,
     sales.price_quantity_correlation.__name__,
 }

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.statistics import correlation
-from tillhouse.operators.ranking import top_rows, with_position
+from tillhouse.operators.ranking import with_position
 from tillhouse.reports.product import DESCRIPTION, OPINION, reviewed_products
 from tillhouse.reports.totals import SalesTotals
 
@@ -14,11 +14,13 @@ def rating_extremes(totals: SalesTotals) -> DataFrame:
 
     An unrated product counts as the worst. If both look the same, there is one row.
     """
-    products = reviewed_products(totals)
-    ties = [F.desc("reviews_count"), *DESCRIPTION]
-    best = top_rows(products, [F.desc("avg_rating"), *ties], 1)
-    worst = top_rows(products, ["avg_rating", *ties], 1)
-    return best.unionByName(worst).drop("reviews_count").distinct()
+    ties = f"isnull(reviews_count), -reviews_count, struct({', '.join(DESCRIPTION)}, avg_rating)"
+    best, worst = (
+        F.expr(f"min(struct({rating}, {ties} AS shown)).shown")
+        for rating in ("isnull(avg_rating), -avg_rating", "avg_rating")
+    )
+    both = F.array_distinct(F.array_compact(F.array(best, worst)))
+    return reviewed_products(totals).agg(both.alias("extremes")).select(F.inline("extremes"))
 
 
 def rating_sales_correlation(totals: SalesTotals) -> DataFrame:
