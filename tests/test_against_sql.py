@@ -1,6 +1,10 @@
 """Every job whose result SQL can state, compared with DuckDB on sample, awkward and empty data."""
 
-from tests.compare import ask, assert_matches, assert_unique_ids, cases
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from tests.compare import ask, assert_matches, assert_same_rows, assert_unique_ids, cases
 from tillhouse.analytics import buyers, buyers_sql, firms, firms_sql, ratings, ratings_sql
 from tillhouse.audits import integrity, integrity_sql, source, source_sql
 from tillhouse.drilldowns import (
@@ -191,16 +195,44 @@ WITH_ASSIGNED_IDS = {
 }
 
 
+@pytest.fixture(scope="module")
+def running_jobs(request, spark):
+    """The jobs of all selected tests, a few at a time. Planning one keeps only one core busy."""
+
+    def run(job, folder):
+        result = job(spark, folder)
+        return result.dtypes, result.collect()
+
+    pool, started = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if "outcome" in test.fixturenames:
+            job, kind = (test.callspec.params[name] for name in ("job", "data_dir"))
+            folder = request.getfixturevalue(f"{kind}_dir")
+            started[job, folder] = pool.submit(run, job, folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(running_jobs, job, data_dir):
+    """A job's columns with their types, and its rows."""
+    return running_jobs.pop((job, data_dir)).result()
+
+
 @cases(REPORTS | AUDITS | LOADS | DRILLDOWNS)
-def test_result_equals_the_statement(spark, data_dir, job, statement):
-    assert_matches(job(spark, data_dir), data_dir, statement)
+def test_result_equals_the_statement(outcome, data_dir, statement):
+    (columns, rows), (expected_columns, expected_rows) = outcome, ask(data_dir, statement)
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
 @cases(WITH_ASSIGNED_IDS)
-def test_result_equals_the_statement_and_ids_are_unique(spark, data_dir, job, statement):
-    rows = job(spark, data_dir)
-    assert_matches(rows.drop("id"), data_dir, statement)
-    assert_unique_ids(rows)
+def test_result_equals_the_statement_and_ids_are_unique(outcome, data_dir, statement):
+    (columns, rows), (expected_columns, expected_rows) = outcome, ask(data_dir, statement)
+    place = columns.index(("id", "bigint"))
+    assert columns[:place] + columns[place + 1 :] == expected_columns
+    assert_same_rows((row[:place] + row[place + 1 :] for row in rows), expected_rows)
+    assert len({row.id for row in rows} - {None}) == len(rows)
 
 
 def test_facts_refer_to_the_store_that_they_name(spark, data_dir):
