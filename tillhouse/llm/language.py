@@ -13,7 +13,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import factorize
 from tillhouse.llm.corpus import in_fold, read_documents
