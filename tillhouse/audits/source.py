@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import read_as, with_values
 from tillhouse.model.records import RECORD_COLUMNS, SALE_REQUIRES, VALUE_TYPES, columns_starting
-from tillhouse.sources.csv_files import read_texts
+from tillhouse.sources.csv_files import judge_texts
+from tillhouse.sources.csv_grammar import VERDICT
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.inputs import read_flat_sales, read_sale_files, read_staged_batches
 
@@ -112,4 +113,4 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the CSV files that would stop a strict load, and the first broken record in each."""
-    return read_texts(read_sale_files(spark, data_dir)).verdicts
+    return judge_texts(read_sale_files(spark, data_dir)).select(*VERDICT)

@@ -70,7 +70,7 @@ def _stage_unseen(draft: Draft, source: str) -> DataFrame:
     files = CsvFiles(draft.spark, source)
     seen = draft.tables.get(loading.LOADED_FILES, TableFiles("file_name string")).read(draft.spark)
     unseen = absent_from(files.listed(), seen, ["file_name"])
-    verdicts, records = files.read(skipped=seen, once=True)
+    verdicts, records = files.read(skipped=seen)
     run_concurrently(
         draft.spark,
         lambda: draft.replace(TYPED_STAGING, with_values(records, NUMBER_TYPES)),

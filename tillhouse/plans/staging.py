@@ -18,7 +18,7 @@ from tillhouse.sources.csv_export import read_export
 from tillhouse.sources.csv_files import WHOLE_FILE_BYTES, CsvFiles
 from tillhouse.sources.csv_grammar import OK
 from tillhouse.sources.inputs import read_flat_sales
-from tillhouse.sources.scratch import materialize, scratch_path, temporary_steps
+from tillhouse.sources.scratch import scratch_path, temporary_steps
 from tillhouse.sources.store import Snapshot, TableStore
 from tillhouse.warehouse.members import rejects
 
@@ -59,7 +59,7 @@ def import_files(
     require(source=source, target=target)
     files, draft = CsvFiles(spark, source), TableStore(spark, target).begin()
     with temporary_steps(spark):
-        verdicts, records = files.read(max_bytes, once=True)
+        verdicts, records = files.read(max_bytes)
         run_concurrently(
             spark,
             lambda: draft.replace(STAGING, records),

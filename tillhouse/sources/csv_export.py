@@ -28,7 +28,7 @@ def read_export(spark: SparkSession, source: str, max_bytes: int = WHOLE_FILE_BY
     returned: a header without exactly the 50 names, or a record with too few or too many fields,
     fails the read. Files above ``max_bytes`` are each read by many tasks, with the same result.
     """
-    verdicts, records = CsvFiles(spark, source).read(max_bytes)
+    verdicts, records = CsvFiles(spark, source).read(max_bytes, all_or_none=True)
     unsound = F.when(F.col("status") != OK, F.struct("*"))
     n_files, refused = verdicts.agg(F.count("*"), F.min(unsound)).first()
     if refused:

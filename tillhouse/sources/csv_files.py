@@ -46,25 +46,21 @@ class Reading(NamedTuple):
     records: DataFrame
 
 
-def read_texts(files: DataFrame) -> Reading:
-    """Read rows that each hold a ``file_name`` and that file's whole ``content``, in place."""
+def judge_texts(files: DataFrame) -> DataFrame:
+    """Add the verdict to rows that each hold a ``file_name`` and that file's whole ``content``."""
     texts = files.select("file_name", csv_grammar.without_mark(F.col("content")).alias("text"))
     commas = csv_grammar.commas(csv_grammar.outline("text"))
-    found = F.struct(
-        csv_grammar.header("text").alias("header"),
-        F.transform(commas, lambda count: count != SOUND_COMMAS).alias("faults"),
-    )
-    # A filter is not pushed through a generator. Pushed down, it would scan each text again.
-    counted = texts.select("*", F.inline(F.array(found))).selectExpr(
+    found = {
+        "header": csv_grammar.header("text"),
+        "faults": F.transform(commas, lambda count: count != SOUND_COMMAS),
+    }
+    counted = texts.withColumns(found).selectExpr(
         "*",
         "size(faults) - 1 AS records",
         "size(array_remove(faults, false)) AS bad_records",
         "nullif(array_position(faults, true), 0) - 1 AS first_bad_record",
     )
-    judged = csv_grammar.with_verdict(counted)
-    cut = F.posexplode_outer(csv_grammar.records("text")).alias("position", "record")
-    records = judged.where(F.col("status") == OK).select("file_name", "places", cut)
-    return Reading(judged.select(*VERDICT), csv_grammar.parse(records.where("position > 0")))
+    return csv_grammar.with_verdict(counted)
 
 
 class CsvFiles:
@@ -90,12 +86,13 @@ class CsvFiles:
         self,
         max_bytes: int = WHOLE_FILE_BYTES,
         skipped: DataFrame | None = None,
-        once: bool = False,
+        all_or_none: bool = False,
     ) -> Reading:
         """Read all files that are not empty, except those with a ``file_name`` in ``skipped``.
 
-        Files above ``max_bytes`` are shared among tasks. With ``once``, the others too are copied
-        first, so that a file is parsed as it was judged even if it changes meanwhile.
+        Files above ``max_bytes`` are shared among tasks. Each file is read once and parsed as it
+        was judged, even if it changes meanwhile. With ``all_or_none``, small files are instead read
+        a second time, and their records may be used only if every verdict is good.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -104,14 +101,23 @@ class CsvFiles:
 
         large, tiny = f"({_SIZE} > {max_bytes} OR {_COMPRESSED})", f"{_SIZE} <= {_TINY_BYTES}"
         sizes = self._files.select("_metadata").coalesce(self._cores)
-        n_large, n_tiny = sizes.selectExpr(f"count_if({large})", f"count_if({tiny})").first()
+        kinds = (large, tiny, f"NOT ({large} OR {tiny})")
+        n_large, n_tiny, n_medium = sizes.selectExpr([f"count_if({k})" for k in kinds]).first()
 
         whole, columns = self._files.where(f"NOT {large}"), (_PATH, "string(content) AS content")
         # Spark would give a task only a few dozen files however tiny they are.
         tasks = max(self._cores, n_tiny // _TINY_FILES_PER_TASK)
         texts = whole.where(f"NOT {tiny}").selectExpr(*columns)
         texts = wanted(texts.union(whole.where(tiny).selectExpr(*columns).coalesce(tasks)))
-        reading = read_texts(materialize(texts) if once else texts)
+        judged = judge_texts(texts).select(*VERDICT, "places", "text")
+        judged = judged if all_or_none else materialize(judged)
+        sound = judged if all_or_none else judged.where(F.col("status") == OK)
+        cut = F.posexplode_outer(csv_grammar.records("text")).alias("position", "record")
+        records = sound.select("file_name", "places", cut).where("position > 0")
+        if 0 < 2 * n_medium <= self._cores and not n_tiny:
+            # So few files would leave most cores idle, here and in the load that follows.
+            records = records.repartition(self._cores, "file_name", "position")
+        reading = Reading(judged.select(*VERDICT), csv_grammar.parse(records))
         if not n_large:
             return reading
 

@@ -74,8 +74,15 @@ def parse(rows: DataFrame) -> DataFrame:
 
     Empty fields are null; nothing else is changed.
     """
-    values = (f"fields[places[{place}]] AS {name}" for place, name in enumerate(RECORD_COLUMNS))
-    return rows.withColumn("fields", _values(F.col("record"))).selectExpr("file_name", *values)
+
+    def in_order(found: Column) -> Column:
+        return F.transform("places", lambda place: found[place])
+
+    # As a lambda's argument the record is cut up once, not once for each place. Looking the places
+    # up in the last step instead would make its code too long for the JVM to compile.
+    fields = F.transform(F.array(_values(F.col("record"))), in_order)[0]
+    values = (f"get(fields, {place}) AS {name}" for place, name in enumerate(RECORD_COLUMNS))
+    return rows.withColumn("fields", fields).selectExpr("file_name", *values)
 
 
 def _values(record: Column) -> Column:
