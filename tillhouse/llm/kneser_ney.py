@@ -139,18 +139,10 @@ def count_grams(
                 F.sum("n").alias("n"), F.sum(F.col("n") * F.col("half")).alias("n_second")
             )
         )
-        share = max_grams // max(1, counts.select("label").distinct().count())
-        commonest_first = Window.partitionBy("label").orderBy(F.desc("n"))
-        least_counts = (
-            counts.groupBy("label", "n")
-            .count()
-            .withColumn("kept", F.sum("count").over(commonest_first))
-            .where(F.col("kept") <= share)
-            .groupBy("label")
-            .agg(F.min("n").alias("least"))
-        )
-        # One row for each label that keeps a gram, so no more than max_grams.
-        kept = counts.join(F.broadcast(least_counts), "label").where("n >= least").toArrow()
+        n_labels, most = counts.groupBy("label").count().agg(F.count("*"), F.max("count")).first()
+        if n_labels and most > max_grams // n_labels:
+            counts = _commonest(counts, max_grams // n_labels)
+        kept = counts.toArrow()
 
     by_label = {}
     for label in sorted(kept["label"].unique().to_pylist()):
@@ -160,6 +152,21 @@ def count_grams(
     return by_label
 
 
+def _commonest(counts: DataFrame, share: int) -> DataFrame:
+    """Each label's grams from the lowest count that leaves it no more than ``share`` of them."""
+    commonest_first = Window.partitionBy("label").orderBy(F.desc("n"))
+    least_counts = (
+        counts.groupBy("label", "n")
+        .count()
+        .withColumn("kept", F.sum("count").over(commonest_first))
+        .where(F.col("kept") <= share)
+        .groupBy("label")
+        .agg(F.min("n").alias("least"))
+    )
+    # One row for each label that keeps a gram, so no more than the grams that are kept.
+    return counts.join(F.broadcast(least_counts), "label").where("n >= least")
+
+
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = letter_table()
     for batch in batches:
