@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, scramble
-from tillhouse.llm.texts import as_strings, code_points, slices
+from tillhouse.llm.texts import as_strings, code_points, slices, stretches
 from tillhouse.sources.scratch import materialize, temporary_steps
 
 ORDER = 4
@@ -171,9 +171,8 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = letter_table()
     for batch in batches:
         for label, half, portions in texts_by_half(batch):
-            found = pa.concat_arrays(
-                [pc.value_counts(grams_of(texts, table)[0].view(np.int64)) for texts in portions]
-            )
+            seen = (grams_of(parts, table)[0] for texts in portions for parts in stretches(texts))
+            found = pa.concat_arrays([pc.value_counts(grams.view(np.int64)) for grams in seen])
             grams, places = np.unique(found.field("values"), return_inverse=True)
             counts = np.bincount(places, found.field("counts")).astype(np.int64)
             n_grams = np.count_nonzero(grams)
