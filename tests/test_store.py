@@ -9,7 +9,7 @@ import pytest
 from tillhouse.concurrency import map_concurrently
 from tillhouse.settings import MissingSetting
 from tillhouse.sources.scratch import materialize, shared_folder, temporary_steps
-from tillhouse.sources.store import ConcurrentChange, TableStore
+from tillhouse.sources.store import ConcurrentChange, TableFiles, TableStore
 
 
 @pytest.fixture
@@ -64,6 +64,18 @@ def test_unused_folders_are_listed_but_left(spark, store):
     assert store.unused_folders(keep_versions=2) == []
 
 
+def test_splitting_by_keys_neither_loses_nor_doubles_a_row(spark, store):
+    rows, keys, draft = spark.range(8, numPartitions=4), spark.range(1), store.begin()
+    nested = draft.new_folder("nested").location
+    rows.selectExpr("id", "id % 2 AS half").write.parquet(nested, partitionBy="half")
+
+    def counts(files):
+        return [part.read(spark).count() for part in files.split_by(keys)]
+
+    assert counts(draft.write("flat", rows)) == [2, 6]
+    assert counts(TableFiles("id bigint", (nested,))) == [8, 0]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -28,6 +28,9 @@ from tillhouse.sources.frames import small_frame
 _VERSIONS = "_versions"
 _DATA = "data"
 
+# Spark's own marks and checksums start with one of these.
+_HIDDEN = ("_", ".")
+
 
 class ConcurrentChange(RuntimeError):
     """Another job published to the same store while this one was working."""
@@ -68,11 +71,15 @@ class TableFiles:
         rows = self.read(spark).select("_metadata.file_path", *keys.columns)
         holders = rows.join(keys, keys.columns, "left_semi").select("file_path").distinct()
         touched = sorted(unquote(uri).replace(":///", ":/", 1) for (uri,) in holders.collect())
-        opened = {file.rpartition("/")[0] for file in touched}.intersection(self.paths)
+        opened = {file.rpartition("/")[0] for file in set(touched).difference(self.paths)}
+        if not opened.issubset(self.paths):
+            # An adopted folder has subfolders. It is written again whole, once.
+            return self, TableFiles(self.schema)
         siblings = (
             f"{folder}/{name}"
             for folder in sorted(opened)
-            for name in Folder(spark, folder).names_like("[^_.]*")
+            for name in Folder(spark, folder).names("")
+            if not name.startswith(_HIDDEN)
         )
         others = TableFiles(self.schema, (*self.paths, *siblings))
         taken = TableFiles(self.schema, (*touched, *opened))
@@ -156,7 +163,7 @@ class TableStore:
         def unused_in(folder: str) -> Iterator[str]:
             for name in self.folder.names(folder):
                 entry = f"{folder}/{name}"
-                if entry in used or name.startswith(("_", ".")):
+                if entry in used or name.startswith(_HIDDEN):
                     continue
                 yield from unused_in(entry) if entry in partly_used else [entry]
 
