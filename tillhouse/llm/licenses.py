@@ -111,9 +111,10 @@ def scan_licenses(docs: DataFrame, known: Sequence[KnownText] | None = None) ->
     digests = small_frame(docs.sparkSession, catalog, "digest string, license string, terms string")
 
     digested = text_function(lambda: partial(_digest_texts, Canonicalizer(), lengths), _PASSAGES)
+    # For a plain inline, Spark would first digest every text just to see that it has a passage.
     passages = (
-        docs.select("doc_id", F.xxhash64("text").alias("hash"), digested("text").alias("passages"))
-        .selectExpr("doc_id", "hash", "passages[0].digest AS whole_digest", "inline(passages)")
+        docs.select("doc_id", F.xxhash64("text").alias("hash"), digested("text").alias("found"))
+        .selectExpr("doc_id", "hash", "found[0].digest AS whole_digest", "inline_outer(found)")
         .join(F.broadcast(digests), "digest", "left")
     )
     # Passages in order of their first line, and the longer of two that share it first.
