@@ -58,9 +58,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 <
         "bigint(doc_id) AS doc_id", "coalesce(binary(text), X'') AS text"
     )
 
-    def compute() -> DataFrame:
+    def search_shards() -> DataFrame:
         shards = pack_shards(_stretches(texts, min_bytes, shard_bytes), shard_bytes)
-        within = materialize(_search_shards(shards, min_bytes))
+        return _search_shards(shards, min_bytes)
+
+    def compute() -> DataFrame:
+        # As a job of its own, so that the shards are gone before their pieces are shuffled.
+        within = run_steps(docs.sparkSession, search_shards)
         across = materialize(_merge_shards(within.where("anchor IS NOT NULL"), 16 * shard_bytes))
         edges = _search_variants(across.where("anchor IS NOT NULL"), min_bytes, shard_bytes)
         decided = within.union(across).where("anchor IS NULL").select(*edges.columns)
@@ -193,7 +197,8 @@ def _search_variants(pieces: DataFrame, length: int, shard_bytes: int) -> DataFr
 def _bucket_count(pieces: DataFrame, bucket_bytes: int) -> int:
     n_bytes = pieces.agg(F.sum("size")).first()[0] or 0
     partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, math.ceil(n_bytes / bucket_bytes))
+    # Buckets are hashed to partitions; several per partition even out the luck of that draw.
+    return max(6 * partitions, math.ceil(n_bytes / bucket_bytes))
 
 
 def _anchor_bytes(length: int) -> int:
