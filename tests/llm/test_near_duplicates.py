@@ -78,7 +78,8 @@ def test_sample_documents(spark, sample_dir):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_odd_rows_chains_and_groups_that_span_many_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_odd_rows_chains_and_groups_that_span_many_blocks(spark, monkeypatch, count_links):
     monkeypatch.setattr(near_duplicates, "_SHARD_BYTES", 3000)
     draw, base, line = random.Random(1), prose(1, 70).split(), [f"w{n}" for n in range(200)]
 
@@ -102,9 +103,32 @@ def test_odd_rows_chains_and_groups_that_span_many_blocks(spark, monkeypatch):
     ]
     docs = list(zip(draw.sample(range(-(10**12), 10**12), len(texts)), texts, strict=True))
     docs.append(docs[-3])
-    found = jaccard_groups(frame(spark, [*docs, (None, "one two")]), 4, 0.85, block_shingles=2000)
-    assert bag(found) == Counter(plain.jaccard_groups(docs, 4, 0.85))
-
-
-def test_no_rows(spark):
-    assert jaccard_groups(frame(spark, [])).collect() == []
+    rows = frame(spark, [*docs, (None, "one two")])
+    found = jaccard_groups(rows, 4, 0.85, block_shingles=2000, count_links=count_links)
+    expected = plain.jaccard_groups(docs, 4, 0.85)
+    assert bag(found) == Counter(row if count_links else row[:3] for row in expected)
+
+
+def test_a_large_family_is_connected_without_pairing_its_blocks(spark, monkeypatch):
+    seats, join_blocks = [], near_duplicates._join_blocks
+
+    def counting(sets, meetings, threshold):
+        seats.append(meetings.count())
+        return join_blocks(sets, meetings, threshold)
+
+    monkeypatch.setattr(near_duplicates, "_join_blocks", counting)
+    # Many copies share each edit, so that no two become one set. They fill 40 blocks.
+    base = prose(8, 120)
+    family = [f"head{a} {base} tail{b}" for a in range(20) for b in range(20)]
+    # The first is linked with one copy only, and the second with none.
+    strays = [f"head3 {base} tail7 {prose(9, 29)}", f"head3 {base} tail7 {prose(10, 30)}"]
+    docs = list(enumerate([*strays, *family]))
+    found = jaccard_groups(frame(spark, docs), block_shingles=2560, count_links=False)
+    groups = dict(found.select("doc_id", "component_id").collect())
+    assert groups == dict.fromkeys(range(len(docs)), 0) | {1: 1}
+    assert sum(seats) < 6 * len(docs)
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_no_rows(spark, count_links):
+    assert jaccard_groups(frame(spark, []), count_links=count_links).collect() == []

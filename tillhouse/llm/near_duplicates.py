@@ -4,15 +4,17 @@
    their prefix, so a document whose prefix occurs nowhere else is finished at once.
 2. Shingles that occur only once matter only by their number. Sets that are equal apart from those
    become one, whether they are exact copies or one template filled in a billion times.
-3. Each set joins the block of its most widely held prefix shingle. A shingle with too many holders
-   for one task has several blocks. Two blocks meet only if they share a prefix shingle, and only
-   with the sets that hold one.
+3. Each set joins the block of its most widely held prefix shingle. A shingle that draws too many
+   sets for one task has several blocks. Two blocks meet only if they share a prefix shingle, and
+   only with the sets that hold one.
 4. Signature trees join the blocks that meet. Pairs never leave their task: it reports each set's
    number of links and one set that stands for its local group.
 5. Local groups that share a set are united.
 
 Counting links takes every pair of blocks of a family of near copies that differ in what they share.
-That work is spread over tasks, but grows with the square of the family's size.
+That work is spread over tasks, but grows with the square of the family's size. The groups alone
+cost far less: a trial first joins a few random dealings of the crowded sets, block by block. The
+dealings overlap, which connects a family of any size, and its blocks then need not meet each other.
 """
 
 from fractions import Fraction
@@ -40,15 +42,23 @@ _SHINGLES_PER_BYTE = 1 / 6
 # A small set weighs as much as this many shingles, which bounds a block's sets as well.
 _LEAST_WEIGHT = 256
 
+# Up to this many blocks can all meet each other for no more than a trial would cost.
+_FEW_BLOCKS = 4
+
 
 def jaccard_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = 1 << 18
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_shingles: int = 1 << 18,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and
     ``n_links`` (the other rows it is linked with). No link is missed. Shingles are compared by
-    64-bit hash. ``block_shingles`` only sizes the tasks.
+    64-bit hash. ``block_shingles`` only sizes the tasks. Without ``count_links`` the groups are the
+    same, but there is no ``n_links``, and sets known to be connected are not compared.
 
     A null or wordless text has no shingles and no links, and a long one is compared whole. A
     repeated row is returned each time and linked with its repeats. Rows without a ``doc_id`` are
@@ -61,15 +71,15 @@ def jaccard_groups(
     def compute() -> DataFrame:
         profiles = materialize(_profiles(docs, shingle_words, ratio))
         sets = materialize(_distinct_sets(profiles, ratio))
-        meetings = _meetings(sets, block_shingles)
-        groups = _groups(sets, materialize(_join_blocks(sets, meetings, ratio)))
+        groups = _groups(sets, _links(sets, ratio, block_shingles, count_links))
         rows = profiles.select("doc_id", "n_shingles", "digest")
-        return look_up(rows, {"digest": groups}, spread_by=["doc_id"]).select(
+        found = look_up(rows, {"digest": groups}, spread_by=["doc_id"]).select(
             "doc_id",
             "n_shingles",
             F.coalesce("component_id", "doc_id").alias("component_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
+        return found if count_links else found.drop("n_links")
 
     return run_steps(docs.sparkSession, compute)
 
@@ -78,7 +88,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """One row of each group of ``jaccard_groups``, with the smallest id and all its columns."""
-    groups = jaccard_groups(docs, shingle_words, threshold)
+    groups = jaccard_groups(docs, shingle_words, threshold, count_links=False)
     firsts = groups.where("doc_id = component_id").select("doc_id")
     return docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "semi").dropDuplicates(["doc_id"])
 
@@ -150,30 +160,84 @@ def _distinct_sets(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _meetings(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Each set's own ``block``, with every ``other`` block that it must meet, itself included."""
-    held = sets.select("set_id", "n_shingles", F.explode("prefix").alias("token"))
-    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
-    tokens = held.groupBy("token").agg(
-        F.count("*").alias("holders"), F.ceil(weight / block_shingles).alias("n_blocks")
+def _links(sets: DataFrame, threshold: Fraction, block_shingles: int, each_once: bool) -> DataFrame:
+    """The local groups of all meetings, covering each link once or else enough to connect alike."""
+    candidates = materialize(_candidates(sets))
+    trial = None if each_once else materialize(_trial_meetings(candidates, block_shingles))
+    if trial is None or trial.isEmpty():
+        unrelated = candidates.withColumn("family", F.lit(None).cast("long"))
+        return _join_blocks(sets, _meetings(unrelated, block_shingles), threshold)
+    tried = _join_blocks(sets, trial, threshold)
+    meetings = _meetings(_with_families(candidates, tried, block_shingles), block_shingles)
+    return tried.unionByName(_join_blocks(sets, meetings, threshold))
+
+
+def _candidates(sets: DataFrame) -> DataFrame:
+    """The sets that share prefix shingles, with those ``tokens``, the most widely held first."""
+    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
+    held = sets.select("set_id", weight, F.explode("prefix").alias("token"))
+    tokens = held.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = look_up(held, {"token": tokens}, spread_by=["set_id"]).where("holders > 1")
+    ranked = F.sort_array(F.collect_list(F.struct("holders", "token")), asc=False)
+    return shared.groupBy("set_id", "weight").agg(ranked["token"].alias("tokens"))
+
+
+def _in_blocks(housed: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal the sets of each ``home`` at random into its ``n_blocks``, and add their ``block``."""
+    homes = housed.groupBy("home").agg(F.ceil(F.sum("weight") / block_shingles).alias("n_blocks"))
+    return (
+        look_up(housed, {"home": homes.where("n_blocks > 1")}, spread_by=["set_id"])
+        .fillna({"n_blocks": 1})
+        .withColumn("block", F.expr("xxhash64(home, pmod(xxhash64(home, set_id), n_blocks))"))
     )
-    shared = look_up(held, {"token": tokens.where("holders > 1")}, spread_by=["set_id"])
-    homes = (
-        shared.where("holders > 1")
-        .groupBy("set_id")
-        .agg(
-            F.max(F.struct("holders", "token", "n_blocks")).alias("home"),
-            F.collect_list("token").alias("tokens"),
-        )
-        .withColumn("block", F.expr("xxhash64(home.token, pmod(xxhash64(set_id), home.n_blocks))"))
+
+
+def _trial_meetings(candidates: DataFrame, block_shingles: int) -> DataFrame:
+    """Up to three blocks for each crowded set, each of which meets only itself.
+
+    Two belong to its first token. The third belongs to its second token, where it finds the near
+    copies that lack the first.
+    """
+    homes = "explode(array_append(slice(tokens, 1, 2), xxhash64(tokens[0]))) AS home"
+    dealt = _in_blocks(candidates.selectExpr("set_id", "weight", homes), block_shingles)
+    return dealt.where(f"n_blocks > {_FEW_BLOCKS}").selectExpr("set_id", "block", "block AS other")
+
+
+def _with_families(candidates: DataFrame, links: DataFrame, block_shingles: int) -> DataFrame:
+    """Name the ``family`` of the sets that the links connect to more than a block; else null."""
+    members = materialize(candidates.join(_united(links).drop("links"), "set_id", "left"))
+    families = (
+        members.groupBy("component")
+        .agg(F.sum("weight").alias("weight"))
+        .where(F.col("weight") > block_shingles)
+        .selectExpr("component", "component AS family")
     )
-    homes = materialize(homes.drop("home"))
+    return look_up(members, {"component": families}, spread_by=["set_id"])
+
 
-    placed = homes.select("set_id", "block", F.explode("tokens").alias("token"))
-    spread = placed.groupBy("token").agg(F.sort_array(F.collect_set("block")).alias("others"))
-    reached = look_up(placed, {"token": spread.where("size(others) > 1")}, spread_by=["set_id"])
+def _meetings(candidates: DataFrame, block_shingles: int) -> DataFrame:
+    """Each set's own ``block``, with every ``other`` block that it must meet.
+
+    A family has blocks of its own, which meet only those outside it. Any other also meets itself.
+    """
+    home = F.expr("if(family IS NULL, tokens[0], xxhash64(family))")
+    placed = _in_blocks(candidates.withColumn("home", home), block_shingles).select(
+        "set_id", "family", "block", F.explode("tokens").alias("token")
+    )
+    key = F.xxhash64("token", "family").alias("key")
+    outside = "filter(holders, h -> family IS NULL OR NOT (h.family <=> family)).block AS others"
+    spread = (
+        placed.groupBy("token")
+        .agg(F.sort_array(F.collect_set(F.struct("block", "family"))).alias("holders"))
+        .where("size(holders) > 1")
+        .withColumn("family", F.explode(F.array_distinct("holders.family")))
+        .select(key, F.expr(outside))
+    )
+    keyed = placed.select("set_id", "family", "block", key)
+    others = "coalesce(others, if(family IS NULL, array(block), array())) AS others"
     return (
-        reached.select("set_id", "block", F.coalesce("others", F.array("block")).alias("others"))
+        look_up(keyed, {"key": spread}, spread_by=["set_id"])
+        .selectExpr("set_id", "block", others)
         .groupBy("set_id", "block")
         .agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
         .select("set_id", "block", F.explode("others").alias("other"))
@@ -206,7 +270,8 @@ def _join_blocks(sets: DataFrame, meetings: DataFrame, threshold: Fraction) -> D
         "n_shingles",
         "shingles",
     )
-    return members.groupBy("low", "high").applyInArrow(join, "set_id long, leader long, links long")
+    found = "set_id long, leader long, links long"
+    return materialize(members.groupBy("low", "high").applyInArrow(join, found))
 
 
 def _lowest_connected(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -223,8 +288,8 @@ def _lowest_connected(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarr
     return lowest[roots]
 
 
-def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``component_id`` and ``n_links`` of the linked documents with each ``digest``."""
+def _united(links: DataFrame) -> DataFrame:
+    """Each linked set's number of ``links``, and the set that stands for its ``component``."""
     linked = materialize(
         links.groupBy("set_id").agg(
             F.min("leader").alias("node"),
@@ -232,15 +297,21 @@ def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
             F.sum("links").alias("links"),
         )
     )
-    united = connected_components(linked.selectExpr("node AS a", "explode(leaders) AS b"))
-    nodes = sets.join(linked, "set_id", "left").selectExpr(
+    components = connected_components(linked.selectExpr("node AS a", "explode(leaders) AS b"))
+    return look_up(linked, {"node": components}, spread_by=["set_id"]).selectExpr(
+        "set_id", "links", "coalesce(component, node) AS component"
+    )
+
+
+def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``component_id`` and ``n_links`` of the linked documents with each ``digest``."""
+    labelled = sets.join(_united(links), "set_id", "left").selectExpr(
         "digest",
         "first_id",
-        "coalesce(node, set_id) AS node",
+        "coalesce(component, set_id) AS component",
         "coalesce(links, 0) + inner_links AS n_links",
     )
-    labelled = look_up(nodes.where("n_links > 0"), {"node": united}, spread_by=["digest"])
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    labelled = materialize(labelled.where("n_links > 0"))
     firsts = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = look_up(labelled, {"component": firsts}, spread_by=["digest"])
     return named.select("digest", "component_id", "n_links")
