@@ -17,7 +17,9 @@ from tillhouse.llm.language import drop_unknown_languages, fit_languages
 from tillhouse.llm.mixing import cycling_weights, mix_sources
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.steps import run_steps
+from tillhouse.llm.texts import SMALL_BATCHES
 from tillhouse.llm.token_output import default_tokenizer, export_and_verify, write_tokens
+from tillhouse.settings import overriding
 from tillhouse.sources.scratch import materialize, temporary_steps
 
 
@@ -27,6 +29,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null texts and texts without a letter go too, as do all if none declares a language. A text
     without a ``lang`` is judged like any other, and repeated rows stay or go together.
     """
+    _use_small_batches(spark)
     return drop_unknown_languages(docs, fit_languages(docs))
 
 
@@ -36,6 +39,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and wordless texts are linked with nothing and stay. Of repeated rows one stays, and rows
     without an id go.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -44,6 +48,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
@@ -77,7 +82,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Every stage reads long texts whole, passes extra columns by, and turns no rows into no rows.
     """
-    return run_steps(spark, lambda: _apply(spark, sf_dir, STAGES))
+    with overriding(spark, SMALL_BATCHES):
+        return run_steps(spark, lambda: _apply(spark, sf_dir, STAGES))
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """The setting outlasts a stage's call, as its rows are computed only when they are written."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
 
 
 def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:

@@ -1,7 +1,9 @@
 """Handing texts from Spark to NumPy and back, a bounded number of bytes at a time."""
 
+import ctypes
 import re
 import string
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,6 +17,9 @@ from tillhouse.llm.arrays import bounds_of
 # The working arrays of an operator are a few dozen times as large as the text they describe.
 SLICE_BYTES = 2 << 20
 
+# Spark holds several copies of each batch that it sends to Python, all of them outside its heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * SLICE_BYTES}
+
 _WORD_END = re.compile(r"\S\S(?=[ \n])")
 
 
@@ -75,6 +80,13 @@ def from_code_points(points: np.ndarray) -> str:
     return points.astype("<u4", copy=False).tobytes().decode("utf-32-le")
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A Python worker outlives its task, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_function(
     prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
 ) -> Callable[[Column | str], Column]:
@@ -85,5 +97,6 @@ def text_function(
         for texts in batches:
             for rows in slices(texts):
                 yield function(texts[rows])
+        release_memory()
 
     return F.arrow_udf(apply, result_type)

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import run_bounds
 from tillhouse.llm.corpus import read_documents
-from tillhouse.llm.texts import SLICE_BYTES, binary_rows, slices
+from tillhouse.llm.texts import SLICE_BYTES, SMALL_BATCHES, binary_rows, release_memory, slices
 from tillhouse.llm.token_format import TokenFile, bits_for, write_token_file
 from tillhouse.llm.tokenizing import TextEncoder
 from tillhouse.settings import overriding, require
@@ -38,9 +38,6 @@ _FILES = (
 
 _IDS_AT_ONCE = 1 << 19
 
-# A task's memory goes to the words that it remembers, not to text that waits in Spark's batches.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * SLICE_BYTES}
-
 
 def default_tokenizer() -> Path:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -90,13 +87,14 @@ def write_tokens(
         first = next(batches, None)
         if first is not None:
             yield _write_file(location, encode(chain([first], batches)), bits)
+            release_memory()
 
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text")
     ordered = texts.repartitionByRange(_file_count(texts, file_text_bytes), "doc_id")
     valid = ordered.sortWithinPartitions("doc_id", "text").withColumn(
         "text", F.make_valid_utf8("text")
     )
-    with overriding(spark, _SMALL_BATCHES), temporary_steps(spark):
+    with overriding(spark, SMALL_BATCHES), temporary_steps(spark):
         files = materialize(valid.mapInArrow(write, _FILES))
         # This window sees one row for each file.
         start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
