@@ -20,11 +20,14 @@ def require(**settings: object) -> None:
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Run the jobs that start inside the block with other session settings."""
-    original = {name: spark.conf.get(name) for name in settings}
+    original = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in original.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
