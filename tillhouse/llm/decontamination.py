@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import merge_spans
 from tillhouse.llm.corpus import read_benchmark, read_documents
-from tillhouse.llm.texts import lower_ascii, slices
+from tillhouse.llm.texts import lower_ascii, release_memory, slices
 from tillhouse.sources.scratch import materialize
 
 # The window text that one automaton holds. It needs about 50 times as much memory in each task.
@@ -123,6 +123,8 @@ def _add_findings(windows: pa.Table, text: str, findings: str) -> Column:
                 values = texts[rows].cast(pa.large_binary()).fill_null(b"").to_pylist()
                 pairs = zip(values, earlier[rows].to_pylist(), strict=True)
                 yield pa.array([_scan_text(automaton, *pair) for pair in pairs], earlier.type)
+        automaton.clear()
+        release_memory()
 
     return F.arrow_udf(scan, _FINDINGS)(text, findings)
 

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.llm.texts import SMALL_BATCHES
 from tillhouse.settings import overriding
 from tillhouse.sources.scratch import step_path, temporary_steps
 
@@ -17,7 +18,7 @@ _STEP_SETTINGS = {
 def run_steps(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Write the result of ``compute`` to the shared folder, and drop the tables made on the way."""
     path = step_path(spark)
-    with overriding(spark, _STEP_SETTINGS), temporary_steps(spark):
+    with overriding(spark, _STEP_SETTINGS | SMALL_BATCHES), temporary_steps(spark):
         result = compute()
         result.write.parquet(path)
     return spark.read.schema(result.schema).parquet(path)

@@ -17,8 +17,17 @@ from tillhouse.llm.arrays import bounds_of
 # The working arrays of an operator are a few dozen times as large as the text they describe.
 SLICE_BYTES = 2 << 20
 
-# Spark holds several copies of each batch that it sends to Python, all of them outside its heap.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * SLICE_BYTES}
+# Spark's buffers are sized for rows of a few dozen bytes, not for documents or shards of them.
+SMALL_BATCHES = {
+    # It holds several copies of each batch that it sends to Python, all of them outside its heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 * SLICE_BYTES,
+    # Each thread of a vectored read keeps a buffer outside the heap, as large as a column chunk.
+    "parquet.hadoop.vectored.io.enabled": "false",
+    "spark.sql.parquet.columnarReaderBatchSize": 512,
+    # A row group is read and written whole, and by default its size is first checked at row 100.
+    "parquet.block.size": 8 * SLICE_BYTES,
+    "parquet.page.size.row.check.min": 1,
+}
 
 _WORD_END = re.compile(r"\S\S(?=[ \n])")
 
