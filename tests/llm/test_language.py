@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import ask, bag
 from tests.llm.made_up import SYLLABLES, frame, prose
-from tillhouse.llm.kneser_ney import CharacterModel, count_grams, grams_of, letter_table
+from tillhouse.llm.kneser_ney import CharacterModel, count_grams, fit_models, grams_of, letter_table
 from tillhouse.llm.language import document_languages, drop_unknown_languages, fit_languages
 
 DOCS = "doc_id long, text string, lang string"
@@ -50,16 +50,29 @@ def test_probabilities_add_up_to_one(context):
     assert np.exp2(-bits).sum() == pytest.approx(1)
 
 
-def test_counts_cover_all_texts_and_the_rarest_grams_make_room(spark):
-    texts = [prose(n, 40) for n in range(30)]
+def test_counts_cover_all_texts_and_models_keep_every_gram(spark, tmp_path, as_if_large):
+    # The last text's grams fill all 64 bits.
+    texts = [*(prose(n, 40) for n in range(30)), "힣말힣말힣 말힣"]
     expected = Counter(gram for text in texts for gram in spelled_grams(text))
     rows = frame(spark, [("a", text) for text in texts], "name string, text string")
-    labelled = rows.selectExpr("name AS label", "text")
-    _, counts = count_grams(labelled)["a"]
-    assert sorted(counts.sum(axis=0)) == sorted(expected.values())
-    _, kept = count_grams(labelled, max_grams=50)["a"]
-    assert 30 < kept.shape[1] <= 50
-    assert sorted(kept.sum(axis=0)) == sorted(expected.values())[-kept.shape[1] :]
+    counts = count_grams(rows.selectExpr("name AS label", "text"))
+    assert sorted(row.n for row in counts.collect()) == sorted(expected.values())
+    grams, _ = grams_of([*texts, prose(-1, 40, "zy"), "힣힣힣힣"], letter_table())
+    for max_grams in (50, len(expected)):
+        model = fit_models(counts, str(tmp_path / f"models {max_grams}"), max_grams)["a"]
+        assert np.array_equal(model.bits(grams), model_of(" ".join(texts)).bits(grams))
+
+
+def test_a_tiny_max_grams_changes_no_result(spark):
+    learned = [(n, prose(n, 5 + n, lang), lang) for n in range(40) for lang in ("ka", "ol")]
+    strays = [(n, prose(n, 2), f"stray{n}") for n in range(10)]
+    unlabelled = [(n, f"{prose(-1, n, 'ol')} {prose(-2, 30, 'zy')}", None) for n in (0, 100)]
+    docs = frame(spark, [*learned, *strays, *unlabelled], DOCS)
+    usual, tiny = fit_languages(docs), fit_languages(docs, max_grams=50)
+    assert (tiny.usual_bits, tiny.tolerance) == (usual.usual_bits, usual.tolerance)
+    rows = docs.select(usual.identify("text"), tiny.identify("text")).collect()
+    assert all(expected == found for expected, found in rows)
+    assert {found.rejected for _, found in rows} == {False, True}
 
 
 def test_held_out_sample_documents(spark, sample_dir):

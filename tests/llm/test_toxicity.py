@@ -85,6 +85,15 @@ def test_disguised_insults_and_odd_rows(spark):
         assert bool(found.cues) == (text in toxic)
 
 
+def test_a_tiny_max_grams_changes_no_spelling(spark, model):
+    text = f"{SENTENCE} " * 20 + prose(0, 300)
+    fitted = fit_toxicity(frame(spark, [(1, text)]), frame(spark, [], LABELS), max_grams=5)
+    grams, _ = grams_of([text], letter_table())
+    assert np.array_equal(fitted.spelling.bits(grams), model.bits(grams))
+    restored = frame(spark, [(1, "5i11y l0$3r")]).select(fitted.restore("text"))
+    assert restored.first()[0] == "silly loser"
+
+
 def test_no_rows(spark):
     docs = frame(spark, [(1, "word")])
     found = fit_toxicity(docs.limit(0), frame(spark, [], LABELS)).assess("text")

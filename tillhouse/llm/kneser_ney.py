@@ -7,22 +7,24 @@ stands for a word's end and for the places before its start.
 
 import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, scramble
+from tillhouse.llm.paged_arrays import PagedArray, write_arrays
 from tillhouse.llm.texts import as_strings, code_points, slices, stretches
 from tillhouse.sources.scratch import materialize, temporary_steps
 
 ORDER = 4
 SYMBOL_BITS = 16
 
-# The grams of all models together. Tasks receive the models, at about 30 bytes a gram.
+# Models with up to so many grams together are held in memory, at about 30 bytes a gram.
 MAX_GRAMS = 2_000_000
 
 # The scripts from Latin to Myanmar, many of which write vowels or accents as combining marks.
@@ -90,6 +92,16 @@ class CharacterModel:
         return np.where(grams == 0, 0, -np.log2(probability))
 
 
+class _PagedModel(CharacterModel):
+    """The same model, on the arrays that Spark has smoothed."""
+
+    def __init__(self, arrays: Mapping[tuple, PagedArray], label: str):
+        self._orders = {
+            order: (arrays[label, order, "discounted"], arrays[label, order, "left_over"])
+            for order in range(ORDER, 0, -1)
+        }
+
+
 class _HashArray:
     """Values beside the sorted hashes of their keys."""
 
@@ -124,47 +136,62 @@ def texts_by_half(batch: pa.RecordBatch) -> Iterator[tuple[str, int, Iterator[li
         yield group["l"], group["h"], (as_strings(texts[rows]) for rows in slices(texts))
 
 
-def count_grams(
-    labelled: DataFrame, max_grams: int = MAX_GRAMS
-) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """For each ``label``, the grams of all its texts and a row of their counts for each half.
-
-    Every text is counted whole. If a label then has more than its equal share of ``max_grams``, its
-    rarest grams are left to the smoothing.
-    """
+def count_grams(labelled: DataFrame) -> DataFrame:
+    """Every ``gram`` of each ``label``, with its count ``n`` and that in half 1, ``n_second``."""
     partial = with_halves(labelled).mapInArrow(_count, "label string, half int, gram long, n long")
-    with temporary_steps(labelled.sparkSession):
-        counts = materialize(
-            partial.groupBy("label", "gram").agg(
-                F.sum("n").alias("n"), F.sum(F.col("n") * F.col("half")).alias("n_second")
-            )
+    return materialize(
+        partial.groupBy("label", "gram").agg(
+            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("half")).alias("n_second")
         )
-        n_labels, most = counts.groupBy("label").count().agg(F.count("*"), F.max("count")).first()
-        if n_labels and most > max_grams // n_labels:
-            counts = _commonest(counts, max_grams // n_labels)
-        kept = counts.toArrow()
-
-    by_label = {}
-    for label in sorted(kept["label"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["label"], label))
-        grams, total, second = (own[name].to_numpy() for name in ("gram", "n", "n_second"))
-        by_label[label] = grams.view(np.uint64), np.stack([total - second, second])
-    return by_label
-
-
-def _commonest(counts: DataFrame, share: int) -> DataFrame:
-    """Each label's grams from the lowest count that leaves it no more than ``share`` of them."""
-    commonest_first = Window.partitionBy("label").orderBy(F.desc("n"))
-    least_counts = (
-        counts.groupBy("label", "n")
-        .count()
-        .withColumn("kept", F.sum("count").over(commonest_first))
-        .where(F.col("kept") <= share)
-        .groupBy("label")
-        .agg(F.min("n").alias("least"))
     )
-    # One row for each label that keeps a gram, so no more than the grams that are kept.
-    return counts.join(F.broadcast(least_counts), "label").where("n >= least")
+
+
+def fit_models(
+    counts: DataFrame, folder: str, max_grams: int = MAX_GRAMS
+) -> dict[str, CharacterModel]:
+    """The model of each ``label``, in order of name, from every ``gram`` and its count ``n``.
+
+    Beyond ``max_grams`` grams, Spark smooths the models and writes them to the new ``folder``, and
+    tasks search them on disk. That changes no probability.
+    """
+    counts = counts.select("label", "gram", "n").where("n > 0")
+    if counts.count() > max_grams:
+        with temporary_steps(counts.sparkSession):
+            arrays = write_arrays(_smoothed(counts), ["label", "length", "kind"], folder)
+        return {label: _PagedModel(arrays, label) for label in sorted({key[0] for key in arrays})}
+
+    held, models = counts.toArrow(), {}
+    for label in sorted(held["label"].unique().to_pylist()):
+        own = held.filter(pc.equal(held["label"], label))
+        models[label] = CharacterModel(own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy())
+    return models
+
+
+def _smoothed(counts: DataFrame) -> DataFrame:
+    """The entries of the arrays that :class:`CharacterModel` computes, for all labels at once."""
+
+    def entries(rows: DataFrame, order: int, kind: str, key: str, value: str, fallback: int):
+        named = f"{order} AS length", f"'{kind}' AS kind", f"{fallback} AS fallback"
+        return rows.selectExpr("label", *named, f"{key} AS key", f"{value} AS value")
+
+    discount = F.expr("(count_if(n = 1) + 1) / (count_if(n = 1) + 2 * count_if(n = 2) + 2)")
+    found = []
+    for order in range(ORDER, 0, -1):
+        if order < ORDER:
+            shorter = F.col("gram").bitwiseAND(2 ** (SYMBOL_BITS * order) - 1).alias("gram")
+            counts = materialize(counts.groupBy("label", shorter).agg(F.count("*").alias("n")))
+        grams = counts.withColumn("context", F.shiftrightunsigned("gram", SYMBOL_BITS))
+        contexts = materialize(
+            grams.groupBy("label", "context")
+            .agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
+            .join(F.broadcast(counts.groupBy("label").agg(discount.alias("discount"))), "label")
+        )
+        grams = grams.join(contexts, ["label", "context"])
+        found += [
+            entries(grams, order, "discounted", "gram", "(n - discount) / total", 0),
+            entries(contexts, order, "left_over", "context", "discount * followers / total", 1),
+        ]
+    return reduce(lambda rows, more: rows.unionByName(more), found)
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import factorize
 from tillhouse.llm.corpus import in_fold, read_documents
@@ -20,12 +21,14 @@ from tillhouse.llm.kneser_ney import (
     MAX_GRAMS,
     CharacterModel,
     count_grams,
+    fit_models,
     grams_of,
     letter_table,
     texts_by_half,
     with_halves,
 )
 from tillhouse.llm.texts import as_strings, stretches, text_function
+from tillhouse.sources.scratch import scratch_path, step_path, temporary_steps
 
 UNDETERMINED = "und"
 
@@ -81,13 +84,15 @@ def fit_languages(
     """Learn from ``text`` and ``lang`` of all rows that have both; a repeated row counts again.
 
     About the share ``false_rejections`` of texts like these will be rejected. A language with too
-    few texts to calibrate rejects none. ``max_grams`` bounds the size of the models. Other columns
-    are ignored, and no rows give an identifier that knows no language.
+    few texts to calibrate rejects none. Every gram is kept: models of more than ``max_grams`` are
+    searched on disk instead of in memory, with the same results. Other columns are ignored, and no
+    rows give an identifier that knows no language.
     """
-    labelled = docs.selectExpr("string(lang) AS label", "text")
-    counted = count_grams(labelled, max_grams)
-    models = {lang: CharacterModel(grams, n.sum(axis=0)) for lang, (grams, n) in counted.items()}
-    tally = _tally_unseen_texts(labelled, counted)
+    spark, labelled = docs.sparkSession, docs.selectExpr("string(lang) AS label", "text")
+    with temporary_steps(spark):
+        counts = count_grams(labelled)
+        models = fit_models(counts, scratch_path(spark, "languages"), max_grams)
+        tally = _tally_unseen_texts(labelled, counts, max_grams)
     if not len(tally):
         return LanguageIdentifier(models, {}, _LEAST_TOLERANCE)
 
@@ -135,14 +140,13 @@ def _quantile(values: np.ndarray, weights: np.ndarray, share: float) -> float:
     return float(np.quantile(values, share, weights=weights, method="inverted_cdf"))
 
 
-def _tally_unseen_texts(labelled: DataFrame, counted: Mapping[str, tuple]) -> pa.Table:
+def _tally_unseen_texts(labelled: DataFrame, counts: DataFrame, max_grams: int) -> pa.Table:
     """How many texts of a language have each rounded cross-entropy and rounded length."""
-    judges = {
-        (lang, half): CharacterModel(grams, counts[1 - half])
-        for lang, (grams, counts) in counted.items()
-        for half in (0, 1)
-        if counts[1 - half].any()
-    }
+    judges = {}
+    for half, in_other_half in enumerate(["n_second", "n - n_second"]):
+        others = counts.withColumn("n", F.expr(in_other_half))
+        models = fit_models(others, step_path(counts.sparkSession), max_grams)
+        judges |= {(lang, half): model for lang, model in models.items()}
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = letter_table()

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import in_fold, read_documents, read_labels
 from tillhouse.llm.deobfuscation import Deobfuscator
-from tillhouse.llm.kneser_ney import CharacterModel, count_grams
+from tillhouse.llm.kneser_ney import MAX_GRAMS, CharacterModel, count_grams, fit_models
 from tillhouse.llm.texts import text_function
 from tillhouse.sources.frames import small_frame
-from tillhouse.sources.scratch import materialize, temporary_steps
+from tillhouse.sources.scratch import materialize, scratch_path, temporary_steps
 
 # The lengths of the word beginnings that can be cues, so that unseen forms of a word count too.
 _STEM_LETTERS = (4, 5)
@@ -77,18 +77,23 @@ class ToxicityModel:
         return pa.record_batch(fields).to_struct_array()
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_grams: int = MAX_GRAMS
+) -> ToxicityModel:
     """Learn spelling from every ``text``, and cues from those with a ``toxic`` label.
 
     The cues are fitted on at most ``max_examples`` labelled documents, drawn by a hash of their id.
+    The spelling keeps every gram; beyond ``max_grams`` it is searched on disk instead of in memory.
 
     Null labels and ids are skipped, and a null text is empty. Copies of a text are one example,
     toxic if any is. Other columns are ignored. Without examples there are no cues, and all texts
     score 0.
     """
-    counted = count_grams(docs.selectExpr("'' AS label", "text"))
-    grams, counts = counted.get("", (np.zeros(0, np.uint64), np.zeros((2, 0))))
-    untrained = ToxicityModel(CharacterModel(grams, counts.sum(axis=0)), {}, 0.0)
+    with temporary_steps(docs.sparkSession):
+        counts = count_grams(docs.selectExpr("'' AS label", "text"))
+        models = fit_models(counts, scratch_path(docs.sparkSession, "spelling"), max_grams)
+    spelling = models.get("") or CharacterModel(np.zeros(0, np.uint64), np.zeros(0))
+    untrained = ToxicityModel(spelling, {}, 0.0)
 
     drawn = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
