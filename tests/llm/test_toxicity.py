@@ -13,10 +13,12 @@ import pytest
 from tests.compare import ask
 from tests.llm.made_up import ODD_TEXTS, frame, prose
 from tests.llm.test_language import model_of
+from tillhouse.llm import toxicity
 from tillhouse.llm.deobfuscation import Deobfuscator
 from tillhouse.llm.kneser_ney import grams_of, letter_table
 from tillhouse.llm.texts import code_points
 from tillhouse.llm.toxicity import document_toxicity, fit_toxicity
+from tillhouse.sources.frames import small_frame
 
 LABELS = "doc_id long, toxic int"
 SENTENCE = "you are a stupid idiot and a silly loser so good luck with all that"
@@ -94,6 +96,30 @@ def test_a_tiny_max_grams_changes_no_spelling(spark, model):
     assert restored.first()[0] == "silly loser"
 
 
+def test_every_telling_cue_stays(spark):
+    insults = list(map("".join, product("bcdfghjklmnpqrstv", repeat=3)))
+    toxic = [" ".join(random.Random(n).sample(insults, len(insults))) for n in range(12)]
+    docs = frame(spark, list(enumerate([*toxic, "aa ee " * 60_000, "oo"])))
+    model = fit_toxicity(docs, frame(spark, [(n, int(n < 12)) for n in range(14)], LABELS))
+    assert set(model.cues) == {f"{insult} " for insult in insults}
+    scores = frame(spark, list(enumerate(insults))).select(model.assess("text")["score"])
+    assert min(score for (score,) in scores.collect()) > model.base_rate
+
+
+def test_cues_summed_by_tasks_equal_those_summed_in_one_process(spark, monkeypatch):
+    def example(n):
+        words = f"{prose(n, 9)} {'idiot' * (n % 5 == 0)} {'loser' * (n % 7 == 0)} {prose(-n, 5)}"
+        return n, int(n % 5 == 0 or (n % 7 == 0 and n > 30)), words
+
+    examples = small_frame(spark, map(example, range(200)), "example long, toxic int, words string")
+    # The two must agree after any number of steps, and each step by tasks is a job.
+    monkeypatch.setattr(toxicity, "_FITTING_STEPS", 4)
+    cues, base_rate = toxicity._fit_cues(examples)
+    assert {"idiot ", "loser "} <= set(cues)
+    monkeypatch.setattr(toxicity, "_LOCAL_OCCURRENCES", 10)
+    assert toxicity._fit_cues(examples) == (pytest.approx(cues, rel=1e-12), base_rate)
+
+
 def test_no_rows(spark):
     docs = frame(spark, [(1, "word")])
     found = fit_toxicity(docs.limit(0), frame(spark, [], LABELS)).assess("text")

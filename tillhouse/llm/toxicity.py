@@ -6,7 +6,7 @@ insult therefore counts as much in a book as in a comment.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,9 +27,8 @@ from tillhouse.sources.scratch import materialize, scratch_path, temporary_steps
 # The lengths of the word beginnings that can be cues, so that unseen forms of a word count too.
 _STEM_LETTERS = (4, 5)
 
-# The size of the model, and of the table of its cues in the examples that the fit holds in memory.
-_MAX_CUES = 4096
-_MAX_OCCURRENCES = 4_000_000
+# Up to so many cues in toxic examples are summed in one process, and more by Spark.
+_LOCAL_OCCURRENCES = 4_000_000
 
 _FITTING_STEPS = 200
 
@@ -128,24 +127,24 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_cues(examples: DataFrame) -> tuple[dict[str, float], float]:
     """Each cue's probability of making a text toxic, and that of a text without any being so."""
-    verdicts = examples.select("example", "toxic").toArrow().sort_by("example")
-    toxic = verdicts["toxic"].to_numpy()
-    if not 0 < toxic.sum() < len(toxic):
-        return {}, float(toxic.any())
+    n_examples, n_toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
+    if not 0 < n_toxic < n_examples:
+        return {}, float(n_toxic > 0)
 
     names = _telling_cues(examples)
-    numbered = small_frame(examples.sparkSession, enumerate(names), "number short, cue string")
-    holdings = (
-        examples.selectExpr("example", "explode(split(words, ' ')) AS word")
-        .select("example", _cues_of_word())
+    if not names:
+        return {}, n_toxic / n_examples
+    numbered = small_frame(examples.sparkSession, enumerate(names), "number int, cue string")
+    holdings = materialize(
+        examples.selectExpr("example", "toxic", "explode(split(words, ' ')) AS word")
+        .select("example", "toxic", _cues_of_word())
         .join(F.broadcast(numbered), "cue")
-        .groupBy("example")
+        .groupBy("example", "toxic")
         .agg(F.sort_array(F.collect_set("number")).alias("cues"))
-        .toArrow()
     )
-    held = holdings["cues"].take(pc.index_in(verdicts["example"], holdings["example"]))
-    cues, holders = pc.list_flatten(held).to_numpy(), pc.list_parent_indices(held).to_numpy()
-    chances, base_rate = _fit_noisy_or(cues, holders, toxic)
+    n_holders, n_toxic_holders = holdings.selectExpr("count(*)", "count_if(toxic = 1)").first()
+    base_rate = (n_toxic - n_toxic_holders + n_toxic / n_examples) / (n_examples - n_holders + 1)
+    chances = _fit_noisy_or(holdings, base_rate)
     return dict(zip(names, chances.tolist(), strict=True)), base_rate
 
 
@@ -179,29 +178,49 @@ def _telling_cues(examples: DataFrame) -> list[str]:
         f"n_toxic * ln(n_toxic / n / {usual}D)"
         f" + n_clean * ln(greatest(n_clean, 1) / n / {1 - usual}D)"
     )
-    ranked = (
-        counted.where(F.expr(f"n_toxic / n > {max(usual, 0.5)}D") & (evidence > math.log(n_cues)))
-        .orderBy(evidence.desc(), "cue")
-        .limit(_MAX_CUES)
-        .toArrow()
-    )
-    return ranked["cue"].filter(np.cumsum(ranked["n"]) <= _MAX_OCCURRENCES).to_pylist()
+    telling = F.expr(f"n_toxic / n > {max(usual, 0.5)}D") & (evidence > math.log(n_cues))
+    return sorted(counted.where(telling).select("cue").toArrow()["cue"].to_pylist())
 
 
-def _fit_noisy_or(
-    cues: np.ndarray, holders: np.ndarray, toxic: np.ndarray
-) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(holdings: DataFrame, base_rate: float) -> np.ndarray:
     """Expectation maximisation, which shares the blame for each toxic example among its cues.
 
     Each cue also gets one imagined example that is up to half toxic. A cue that has only ever come
     with others then keeps about an even chance, unless clean examples speak against it.
     """
-    exposures, n_toxic = np.bincount(cues) + 1, np.bincount(cues, toxic[holders])
+    counted = (
+        holdings.selectExpr("explode(cues) AS cue", "toxic")
+        .groupBy("cue")
+        .agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
+        .toArrow()
+        .sort_by("cue")
+    )
+    exposures, n_toxic = counted["n"].to_numpy() + 1, counted["n_toxic"].to_numpy()
+    toxic = holdings.where("toxic = 1")
+    if n_toxic.sum() <= _LOCAL_OCCURRENCES:
+        surprises = partial(_surprises, toxic.toArrow().sort_by("example")["cues"].combine_chunks())
+    else:
+        surprises = partial(_surprises_by_tasks, toxic.select("cues"))
     chances, imagined = n_toxic / exposures, n_toxic / (n_toxic + 1) / 2
-    without_cue = np.delete(toxic, holders)
-    base_rate = (without_cue.sum() + toxic.mean()) / (len(without_cue) + 1)
     for _ in range(_FITTING_STEPS):
-        spared = np.exp(np.bincount(holders, np.log1p(-chances[cues]), len(toxic)))
-        surprise = toxic / (1 - (1 - base_rate) * spared)
-        chances = (chances * np.bincount(cues, surprise[holders]) + imagined) / exposures
-    return chances, float(base_rate)
+        chances = (chances * surprises(chances, base_rate) + imagined) / exposures
+    return chances
+
+
+def _surprises(held: pa.Array, chances: np.ndarray, base_rate: float) -> np.ndarray:
+    """For each cue, the sum of one over the score of the toxic examples that hold it."""
+    cues, holders = pc.list_flatten(held).to_numpy(), pc.list_parent_indices(held).to_numpy()
+    spared = np.exp(np.bincount(holders, np.log1p(-chances)[cues], len(held)))
+    return np.bincount(cues, (1 / (1 - (1 - base_rate) * spared))[holders], len(chances))
+
+
+def _surprises_by_tasks(toxic: DataFrame, chances: np.ndarray, base_rate: float) -> np.ndarray:
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(chances))
+        for batch in batches:
+            sums += _surprises(batch["cues"], chances, base_rate)
+        yield pa.record_batch({"cue": np.flatnonzero(sums), "surprise": sums[sums != 0]})
+
+    parts = toxic.mapInArrow(add_up, "cue long, surprise double")
+    cues, sums = parts.groupBy("cue").sum("surprise").toArrow().columns
+    return np.bincount(cues.to_numpy(), sums.to_numpy(), len(chances))
