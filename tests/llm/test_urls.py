@@ -74,6 +74,23 @@ def test_features_of_one_url(spark):
     assert (row.suffix_share, row.suffix_block_rate) == (0.25, 0.5)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_every_suffix_has_its_own_statistics(spark, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    draw = random.Random(0)
+    labelled = [(f"http://a.s{n}/", draw.random() < 0.5) for n in range(100, 700)]
+    model = fit_url_model(frame(spark, labelled, LABELLED))
+    pages = frame(spark, [*enumerate(url for url, _ in labelled), (600, "http://a.new/")], PAGES)
+
+    rate = np.mean([blocked for _, blocked in labelled])
+    expected = [*((1 / 600, (blocked + 10 * rate) / 11) for _, blocked in labelled), (0, rate)]
+    described = urls._with_features(urls._with_parts(pages), model.suffixes, model.other_suffixes)
+    found = sorted(described.select("page_id", "suffix_share", "suffix_block_rate").collect())
+    assert [row[1:] for row in found] == expected
+    verdicts = [row.verdict == "block" for row in sorted(judge_urls(pages, model).collect())]
+    assert verdicts[:600] == [blocked for _, blocked in labelled]
+
+
 def test_trees_learn_an_interaction(spark):
     points = np.random.default_rng(0).uniform(-1, 1, (3000, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(float)

@@ -1,7 +1,7 @@
 """Filtering URLs by rules, and by boosted trees on their spelling where no rule fits.
 
 Parsing, rules, features and trees are all SQL expressions. Judging a table is one scan, with no
-shuffle and no Python in any task.
+Python in any task. It shuffles only if the table of host suffixes is too large to broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.boosted_trees import BoostedTrees, fit_trees
 from tillhouse.llm.corpus import read_pages
 from tillhouse.llm.texts import lower_ascii
+from tillhouse.operators.lookups import look_up
+from tillhouse.sources.scratch import scratch_path
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -38,8 +40,8 @@ PAGE_RULES = (
 # Words in a host's name that mark advertising, adult, gambling, drug and spam sites.
 UNWANTED_HOST_WORDS = "ads adult bets betting casino pills poker porn spam viagra xxx".split()
 
-# The most common host suffixes get statistics of their own.
-_SUFFIXES = 256
+# So many of the commonest host suffixes stand in the query itself. The others are looked up.
+_INLINE_SUFFIXES = 256
 
 
 def _share(text: str, characters: str) -> str:
@@ -78,10 +80,15 @@ _FEATURES = {
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees, and each suffix's share of the labelled URLs and block rate; None is any other."""
+    """Trees, and each suffix's share of the labelled URLs and block rate.
+
+    ``suffixes`` holds the commonest, and None for one that no labelled URL has. If there are more,
+    ``other_suffixes`` is the table of them, in the shared folder.
+    """
 
     trees: BoostedTrees
     suffixes: Mapping[str | None, tuple[float, float]]
+    other_suffixes: DataFrame | None = None
 
 
 def fit_url_model(labelled: DataFrame, max_examples: int = 20_000) -> UrlModel:
@@ -92,11 +99,14 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 20_000) -> UrlModel:
     are ignored, and no rows give a model that blocks nothing.
     """
     rows = labelled.selectExpr("url", "int(boolean(blocked)) AS blocked").dropna()
-    suffixes = _suffix_statistics(_with_parts(rows))
-    drawn = rows.distinct().orderBy(F.xxhash64("url"), "url", "blocked").limit(max_examples)
-    described = _with_features(_with_parts(drawn), suffixes).select("blocked", *_FEATURES)
-    examples = np.array(list(map(tuple, described.collect()))).reshape(-1, 1 + len(_FEATURES))
-    return UrlModel(fit_trees(list(_FEATURES), examples[:, 1:], examples[:, 0]), suffixes)
+    suffixes, others = _suffix_statistics(_with_parts(rows))
+    order = F.xxhash64("url"), "url", "blocked"
+    drawn = rows.distinct().orderBy(*order).limit(max_examples)
+    described = _with_features(_with_parts(drawn), suffixes, others)
+    # A lookup may reorder the rows, and the fit must not depend on that.
+    found = sorted(map(tuple, described.select(*order, *_FEATURES).collect()))
+    examples = np.array([row[2:] for row in found]).reshape(-1, 1 + len(_FEATURES))
+    return UrlModel(fit_trees(list(_FEATURES), examples[:, 1:], examples[:, 0]), suffixes, others)
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
@@ -111,7 +121,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
     one is read whole. Each row gets a result, repeated or with a null id. Other columns are
     ignored, and no rows give no rows.
     """
-    described = _with_features(_with_parts(pages.select("page_id", "url")), model.suffixes)
+    parts = _with_parts(pages.select("page_id", "url"))
+    described = _with_features(parts, model.suffixes, model.other_suffixes)
     judged = described.withColumns(
         {"fitting": _fitting_rule(rules), "block_score": model.trees.probability()}
     )
@@ -152,25 +163,45 @@ def _with_parts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(parts: DataFrame, suffixes: Mapping[str | None, tuple]) -> DataFrame:
+def _with_features(
+    parts: DataFrame, suffixes: Mapping[str | None, tuple], others: DataFrame | None = None
+) -> DataFrame:
     listed = [name for name in suffixes if name is not None]
     by_suffix = F.map_from_arrays(
         F.lit(listed).cast("array<string>"),
         F.lit([list(suffixes[name]) for name in listed]).cast("array<array<double>>"),
     )
-    statistics = F.coalesce(F.try_element_at(by_suffix, "suffix"), F.lit(list(suffixes[None])))
+    own = F.try_element_at(by_suffix, "suffix")
+    if others is not None:
+        parts = look_up(parts, {"suffix": others}, spread_by=parts.columns)
+        own = F.coalesce(own, "suffix_statistics")
+    statistics = F.coalesce(own, F.lit(list(suffixes[None])))
     features = (f"double({expression}) AS {name}" for name, expression in _FEATURES.items())
     return parts.withColumn("suffix_statistics", statistics).selectExpr("*", *features)
 
 
-def _suffix_statistics(parts: DataFrame) -> dict[str | None, tuple[float, float]]:
-    """A suffix's block rate leans on the overall one as if it had ten more, average URLs."""
-    counted = parts.rollup("suffix").agg(F.count("*").alias("n"), F.sum("blocked"))
-    rows = counted.orderBy(F.desc("n"), "suffix").limit(_SUFFIXES + 1).collect()
+def _suffix_statistics(parts: DataFrame) -> tuple[dict[str | None, tuple], DataFrame | None]:
+    """The statistics of the commonest suffixes, and the table of all others if there are any.
+
+    A suffix's block rate leans on the overall one as if it had ten more, average URLs.
+    """
+    counted = parts.rollup("suffix").agg(F.count("*").alias("n"), F.sum("blocked").alias("blocked"))
+    # The first row is the total, and one row more than fits shows that there are others.
+    rows = counted.orderBy(F.desc("n"), "suffix").limit(_INLINE_SUFFIXES + 2).collect()
     _, total, total_blocked = rows[0] if rows else (None, 1, 0)
     rate = total_blocked / total
-    common = {name: (n / total, (blocked + 10 * rate) / (n + 10)) for name, n, blocked in rows[1:]}
-    return common | {None: (0.0, rate)}
+
+    def statistics(n: int | Column, blocked: int | Column) -> tuple:
+        return n / total, (blocked + 10 * rate) / (n + 10)
+
+    common = {name: statistics(n, blocked) for name, n, blocked in rows[1 : _INLINE_SUFFIXES + 1]}
+    others = None
+    if len(rows) > _INLINE_SUFFIXES + 1:
+        path = scratch_path(parts.sparkSession, "suffixes")
+        own = F.array(*statistics(F.col("n"), F.col("blocked"))).alias("suffix_statistics")
+        counted.where(~F.col("suffix").isin(list(common))).select("suffix", own).write.parquet(path)
+        others = parts.sparkSession.read.parquet(path)
+    return common | {None: (0.0, rate)}, others
 
 
 def _fitting_rule(rules: Sequence[Rule]) -> Column:
