@@ -38,6 +38,9 @@ def read_export(spark: SparkSession, source: str, max_bytes: int = WHOLE_FILE_BY
     return records.drop("file_name")
 
 
-def write_export(records: DataFrame, target: str) -> None:
-    """Write rows as CSV files that :func:`read_export` reads back, into a new folder."""
-    records.write.options(**_DIALECT).csv(target)
+def write_export(records: DataFrame, target: str, header: bool = True) -> None:
+    """Write rows as CSV files that :func:`read_export` reads back, into a new folder.
+
+    Without ``header``, the files are parts to be joined behind one.
+    """
+    records.write.options(**_DIALECT).csv(target, header=header)
