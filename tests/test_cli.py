@@ -58,6 +58,18 @@ def test_staging_warehouse_and_reports_pass_through_a_database(spark, configure,
     assert database.read("store_avg_check").collect() == [("store name", 1.75)]
 
 
+def test_an_incomplete_extract_is_sent_only_without_keys(spark, configure, tmp_path):
+    database = embedded_database(spark)
+    configure({f"{SETTINGS_PREFIX}url": database.url})
+    # Made up for the test: a state without its country.
+    folder = write_folder(tmp_path, wh_lookup=[{"id": 1, "dim_name": "state", "name": "Nowhere"}])
+
+    with pytest.raises(Exception, match="cannot accept a NULL"):
+        run("send-warehouse", source=folder, keys="ids")
+    assert run("send-warehouse", source=folder, keys="none") == 0
+    assert database.read("state").collect() == [(1, "Nowhere", None)]
+
+
 def test_an_adopted_warehouse_is_audited_table_by_table(spark, tmp_path):
     twins = [{"id": 1, "name": "Twin"}, {"id": 2, "name": "Twin"}]
     extract = write_folder(tmp_path / "extract", wh_store=twins, wh_fact=facts({"seller_id": 7}))

@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import bag
-from tests.made_up import delivered, record, write_table
+from tests.made_up import delivered, facts, record, write_folder, write_table
 from tillhouse.functions.parsing import with_values
 from tillhouse.model.records import NUMBER_TYPES, RAW_SCHEMA
 from tillhouse.model.tables import TABLES
-from tillhouse.plans.database_load import fill_database, load_into_database
+from tillhouse.plans.database_load import (
+    database_incremental_load,
+    fill_database,
+    load_into_database,
+)
 from tillhouse.plans.full_load import rebuild
 from tillhouse.plans.publishing import publish_reports
 from tillhouse.plans.relational import (
@@ -26,6 +30,7 @@ from tillhouse.plans.staging import STAGING
 from tillhouse.reports.catalog import REPORTS
 from tillhouse.settings import MissingSetting
 from tillhouse.sources.database import (
+    SETTINGS_PREFIX,
     Database,
     RowCountMismatch,
     embedded_database,
@@ -133,6 +138,32 @@ def test_a_delivery_changes_the_database_whole_and_once(spark, database, tmp_pat
     assert sent == {f"incoming_{name}": 1 for name in changed}
 
 
+def test_incomplete_stored_members_stay_and_refuse_no_delivery(
+    spark, database, configure, tmp_path
+):
+    settings = {"url": database.url, **database.properties}
+    configure({SETTINGS_PREFIX + name: value for name, value in settings.items()})
+    # Made up for the test: a breed without its animal, and a state without its country.
+    incomplete = [
+        {"id": 1, "dim_name": "pet_breed", "name": "Stray"},
+        {"id": 2, "dim_name": "state", "name": "Nowhere"},
+    ]
+    folder = write_folder(
+        tmp_path, wh_lookup=incomplete, wh_fact=facts({}), staged_batches=[delivered()]
+    )
+
+    loaded = database_incremental_load(spark, folder).select("stored_id", "store_name")
+    assert bag(loaded) == Counter([(1, None), (None, "store name")])
+    assert bag(database.read("pet_breed").drop("id")) == Counter(
+        [(None, "Stray"), ("customer pet type", "customer pet breed")]
+    )
+    assert bag(database.read("state").where("id = 2")) == Counter([(2, "Nowhere", None)])
+    with pytest.raises(Exception, match="'breed_name' +cannot accept a NULL"):
+        database.execute(["INSERT INTO pet_breed VALUES (3, 'dog', NULL)"])
+    with pytest.raises(Exception, match="'type_name' +cannot accept a NULL"):
+        send_warehouse(open_warehouse(spark, folder), database, ["pet_breed"])
+
+
 def test_typed_records_are_staged_with_those_that_lack_an_id(
     spark, database, awkward_dir, tmp_path
 ):

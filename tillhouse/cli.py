@@ -129,7 +129,7 @@ def send_warehouse(
 ) -> None:
     """Replace the 17 warehouse tables in the configured database, and declare their keys."""
     database = configured_database(spark)
-    database_load.fill_database(open_warehouse(spark, source), database)
+    database_load.fill_database(open_warehouse(spark, source), database, keep_faults=keys == "none")
     if keys != "none":
         relational.declare_keys(database, natural_keys=keys == "all")
 
